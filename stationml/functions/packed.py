@@ -15,12 +15,13 @@ ERRONEOUS_CODES = ("3", "7")
 FAULTS = ("malformed", "bad_quality", "missing", "not_number")
 
 _ANY_ELEMENT = "[^,]*+"
-_ELEMENT_END = r"(?:,|\z)"
+_ELEMENT_END = "(?![^,])"
+_GOOD_QUALITY = f"(?![{''.join(ERRONEOUS_CODES)}]{_ELEMENT_END}){_ANY_ELEMENT}"
 
 
-def _none_of(*texts: str) -> str:
-    """A lookahead that fails if the coming element is exactly one of the texts."""
-    return f"(?!(?:{'|'.join(map(re.escape, texts))}){_ELEMENT_END})"
+def _other_than(text: str) -> str:
+    """A lookahead that fails if the coming element is exactly the text."""
+    return f"(?!{re.escape(text)}{_ELEMENT_END})"
 
 
 @dataclass(frozen=True)
@@ -40,20 +41,16 @@ class PackedField:
 
     def has_good_quality(self) -> Column:
         """Whether the quality code exists and is not an erroneous one."""
-        return self._matches({self.quality_at: _none_of(*ERRONEOUS_CODES) + _ANY_ELEMENT})
+        return self._matches({self.quality_at: _GOOD_QUALITY})
 
     def is_reported(self) -> Column:
         """Whether the value exists and differs, as text, from the missing marker."""
-        return self._matches({self.value_at: _none_of(self.missing_marker) + _ANY_ELEMENT})
+        return self._matches({self.value_at: _other_than(self.missing_marker) + _ANY_ELEMENT})
 
     def is_usable(self) -> Column:
         """Whether the field has good quality, is reported and holds a number."""
-        return self._matches(
-            {
-                self.value_at: _none_of(self.missing_marker) + NUMBER_PATTERN,
-                self.quality_at: _none_of(*ERRONEOUS_CODES) + _ANY_ELEMENT,
-            }
-        )
+        number = _other_than(self.missing_marker) + NUMBER_PATTERN
+        return self._matches({self.value_at: number, self.quality_at: _GOOD_QUALITY})
 
     def fault(self) -> Column:
         """The first of `FAULTS` that applies; null for a usable field."""
@@ -79,8 +76,9 @@ class PackedField:
     def _matches(self, patterns: dict[int, str]) -> Column:
         """Whether the elements at the given positions exist and match. Never null."""
         elements = [patterns.get(at, _ANY_ELEMENT) for at in range(max(patterns) + 1)]
+        pattern = f"^{','.join(elements)}{_ELEMENT_END}".removesuffix(_ANY_ELEMENT + _ELEMENT_END)
         field = F.col(self.column)
-        return field.isNotNull() & field.rlike(f"^{','.join(elements)}{_ELEMENT_END}")
+        return field.isNotNull() & field.rlike(pattern)
 
 
 # The six measurements of a surface report: raw column, reading, position of the value, position

@@ -1,13 +1,10 @@
-"""Numbers and CSV fields held in text."""
+"""Numbers held in text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Stricter than a cast, which would also accept "NaN", "1e3" and "12d".
-NUMBER_PATTERN = r" *+[+-]?+[0-9]++(?:\.[0-9]++)?+ *+"
-
-# A comma and the field after it. A quoted field is captured with its opening quote only.
-_CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+|[^,]*+)[^,]*+'
+NUMBER_PATTERN = r" *+[+-]?+\d++(?:\.\d++)?+ *+"
 
 
 def is_number(text: Column) -> Column:
@@ -18,14 +15,3 @@ def is_number(text: Column) -> Column:
 def to_number(text: Column) -> Column:
     """The number that the text holds, or null."""
     return F.when(is_number(text), text.try_cast("double"))
-
-
-def csv_fields(line: Column) -> Column:
-    """Cut a CSV line of any width into fields, each still to be passed through `csv_value`."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD_PATTERN), 1)
-
-
-def csv_value(field: Column) -> Column:
-    """The text of one element of `csv_fields` without its quoting; null if it is empty."""
-    unquoted = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '"'), None).when(field.startswith('"'), unquoted).otherwise(field)

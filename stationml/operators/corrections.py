@@ -1,22 +1,37 @@
-"""Revising clean rows with later messages about the same reports."""
+"""Messages of the feed: dropping redeliveries, and revising clean rows with later messages."""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationml.batches import Batches
 from stationml.operators.cleaning import all_of, column_checks, with_calendar, with_readings
 from stationml.schema import CLEAN_COLUMNS, COORDINATES, RAW_COLUMNS, REPORT_KEY, require_columns
 
 # Of two messages, the later is the one that is greater in these columns.
 MESSAGE_ORDER = ("received_at", "message_id")
 
+# The most report keys, at about 100 bytes each, that are sent to every executor.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Drop redeliveries, however late they come. On a stream this keeps every id in state."""
+    if messages.isStreaming:
+        # Spark combines duplicates before the shuffle for tables only. Without this step, a flood
+        # of copies of one message would all travel to a single task.
+        messages = messages.mapInArrow(_first_copies, messages.schema)
     return messages.dropDuplicates(["message_id"])
 
 
+def _first_copies(batches: Batches) -> Batches:
+    for batch in batches:
+        _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
+
+
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``order`` columns.
 
@@ -28,7 +43,7 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def as_unrevised(rows: DataFrame) -> DataFrame:
-    """Give clean rows the columns of `to_revisions`, marking them as not from any message."""
+    """Give clean rows the columns of `latest_revisions`, marking them as not from any message."""
     return rows.select(
         *CLEAN_COLUMNS,
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
@@ -37,11 +52,11 @@ def as_unrevised(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_revisions(messages: DataFrame) -> DataFrame:
-    """Decode the messages that name a report, which takes a valid time.
+def latest_revisions(messages: DataFrame) -> DataFrame:
+    """Each report's latest message, decoded. It takes a valid time to name a report.
 
-    One that fails cleaning is ``retracted``: it withdraws its report. Retractions are kept as
-    rows so that an older message, delivered again later, cannot bring the report back.
+    A message that fails cleaning is ``retracted``: it withdraws its report. Retractions are kept
+    as rows so that an older message, delivered again later, cannot bring the report back.
     """
     require_columns(messages, [*MESSAGE_ORDER, *RAW_COLUMNS])
     decoded = (
@@ -49,20 +64,25 @@ def to_revisions(messages: DataFrame) -> DataFrame:
         .where(F.isnotnull("observed_at"))
         .withColumn("retracted", ~all_of(column_checks().values()))
         .withColumns({name: F.col(name).cast("float") for name in COORDINATES})
+        .select(*CLEAN_COLUMNS, *MESSAGE_ORDER, "retracted")
     )
-    return decoded.select(*CLEAN_COLUMNS, *MESSAGE_ORDER, "retracted")
+    return latest_by(decoded, REPORT_KEY, MESSAGE_ORDER)
 
 
-def apply_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+def apply_revisions(stored: DataFrame, revisions: DataFrame, n_revisions: int) -> DataFrame:
     """Let each revised report's latest message replace all its rows; other rows stay.
 
     The outcome does not depend on the order of revisions or on how often one is applied.
+
+    Few revisions are broadcast, and the stored rows stay where they are. With more, both sides are
+    shuffled, and adaptive execution splits up a report that has very many copies. It can do that
+    only if no aggregate feeds the join directly, so pass revisions that were checkpointed.
     """
     from_message = F.isnotnull("message_id")
     latest = latest_by(stored.where(from_message).unionByName(revisions), REPORT_KEY, MESSAGE_ORDER)
-    revised_reports = revisions.select(*REPORT_KEY).distinct()
-    # The right side has one row per key, and adaptive execution splits a skewed left side.
-    untouched = stored.where(~from_message).join(revised_reports, list(REPORT_KEY), "left_anti")
+    strategy = "broadcast" if n_revisions <= MAX_BROADCAST_KEYS else "merge"
+    revised = revisions.select(*REPORT_KEY).hint(strategy)
+    untouched = stored.where(~from_message).join(revised, list(REPORT_KEY), "left_anti")
     return untouched.unionByName(latest)
 
 

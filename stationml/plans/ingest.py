@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationml.operators.cleaning import clean, rejected
-from stationml.operators.corrections import apply_revisions, as_unrevised, to_revisions
+from stationml.operators.corrections import apply_revisions, as_unrevised, latest_revisions
 from stationml.operators.splitting import with_split
-from stationml.runtime import cached
-from stationml.schema import CLEAN_COLUMNS
+from stationml.runtime import checkpoint, in_parallel
+from stationml.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from stationml.sources.archives import DAMAGED, check_archives, list_archives, read_archives
-from stationml.sources.parquet import write_table
-from stationml.sources.tables import StoredTable
+from stationml.sources.outputs import replace_output, write_table
+from stationml.sources.tables import BatchedTable, VersionedTable
 
 _LEDGER_SCHEMA = "archive_name string, run string, status string, n_lines bigint, n_clean bigint"
 
 
-def monthly_table(spark: SparkSession, folder: str) -> StoredTable:
+def monthly_table(spark: SparkSession, folder: str) -> VersionedTable:
     """A stored table of clean rows, divided by year and month."""
-    return StoredTable(spark, folder, partition_by=("year", "month"))
+    return VersionedTable(spark, folder, partition_by=("year", "month"))
 
 
 def ingest_archives(spark: SparkSession, archive_folder: str, output_folder: str) -> DataFrame:
@@ -29,8 +29,8 @@ def ingest_archives(spark: SparkSession, archive_folder: str, output_folder: str
     Returns the raw table as written.
     """
     checked = check_archives(list_archives(spark, archive_folder))
-    damaged = checked.where(F.col("status") == DAMAGED).select(F.col("name").alias("archive_name"))
-    write_table(damaged, f"{output_folder}/damaged")
+    damaged = checked.where(F.col("status") == DAMAGED).select("archive_name")
+    replace_output(damaged, f"{output_folder}/damaged")
     return write_table(read_archives(checked), f"{output_folder}/raw")
 
 
@@ -39,8 +39,12 @@ def sort_out_reports(reports: DataFrame, output_folder: str) -> tuple[DataFrame,
 
     The job fails unless every report is in one of them.
     """
-    passed = write_table(clean(reports), f"{output_folder}/clean")
-    quarantined = write_table(rejected(reports), f"{output_folder}/quarantine")
+    tables = {"clean": clean(reports), "quarantine": rejected(reports)}
+    passed, quarantined = in_parallel(
+        reports.sparkSession,
+        lambda name: write_table(tables[name], f"{output_folder}/{name}"),
+        tables,
+    )
     n_passed, n_quarantined, n_reports = passed.count(), quarantined.count(), reports.count()
     if n_passed + n_quarantined != n_reports:
         raise RuntimeError(
@@ -49,9 +53,9 @@ def sort_out_reports(reports: DataFrame, output_folder: str) -> tuple[DataFrame,
     return passed, quarantined
 
 
-def publish_clean_table(sources: Mapping[str, DataFrame], folder: str) -> StoredTable:
-    """Replace a table with the clean rows of all sources, tagged by ``origin`` and with ``split``."""
-    tagged = (clean(reports).withColumn("origin", F.lit(origin)) for origin, reports in sources.items())
+def publish_clean_table(sources: Mapping[str, DataFrame], folder: str) -> VersionedTable:
+    """Replace a table with the clean rows of all sources, with their ``origin`` and ``split``."""
+    tagged = (clean(raw).withColumn("origin", F.lit(origin)) for origin, raw in sources.items())
     rows = with_split(reduce(DataFrame.unionByName, tagged))
     table = monthly_table(rows.sparkSession, folder)
     table.replace(rows.select("origin", *CLEAN_COLUMNS, "split"))
@@ -59,51 +63,54 @@ def publish_clean_table(sources: Mapping[str, DataFrame], folder: str) -> Stored
 
 
 class ArchiveLoader:
-    """Adds the clean rows of newly uploaded archives to a table, with a ledger of those handled."""
+    """Adds the clean rows of newly uploaded archives to a table, with a ledger of those handled.
+
+    Each version of the ledger vouches for the batch of rows with the same number. The rows go in
+    first. After a stop between the two writes, that batch is not yet read, and the next run
+    replaces it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.table = StoredTable(spark, f"{folder}/clean")
-        self.ledger = StoredTable(spark, f"{folder}/ledger")
+        self._rows = BatchedTable(spark, f"{folder}/clean", f"archive_name string, {CLEAN_SCHEMA}")
+        self.ledger = VersionedTable(spark, f"{folder}/ledger")
         self.ledger.create(_LEDGER_SCHEMA)
 
+    def clean_rows(self) -> DataFrame:
+        """The clean rows, with ``archive_name``, of all archives in the ledger."""
+        return self._rows.read(last_batch=self.ledger.version())
+
     def load_new(self, archive_folder: str, run: str) -> None:
-        """Load the archives that are not in the ledger, and enter them under the name of this run.
-
-        The rows go in first, as the batch that the ledger is waiting for. After a stop between
-        the two writes, the next run puts the same batch again, which replaces it.
-        """
-        batch = self.ledger.version()
-        handled = self.ledger.read(batch).select(F.col("archive_name").alias("name"))
-        new = list_archives(self._spark, archive_folder).join(handled, "name", "left_anti")
+        """Load the archives that are not in the ledger, and enter them under this run's name."""
+        version = self.ledger.version()
+        entered, listing = self.ledger.read(version), list_archives(self._spark, archive_folder)
+        new = listing.join(entered, listing["name"] == entered["archive_name"], "left_anti")
         checked = check_archives(new)
         if checked.isEmpty():
             return
-        with cached(read_archives(checked)) as reports:
-            stored = self.table.put_batch(clean(reports, keep=["archive_name"]), batch)
-            entries = checked.select(F.col("name").alias("archive_name"), F.lit(run).alias("run"), "status")
-            for name, rows in (("n_lines", reports), ("n_clean", stored)):
-                counts = rows.groupBy("archive_name").agg(F.count("*").alias(name))
-                entries = entries.join(counts, "archive_name", "left")
-            self.ledger.put_batch(entries.fillna(0), batch)
+        stored = self._rows.put(clean(read_archives(checked), keep=["archive_name"]), version + 1)
+        counts = stored.groupBy("archive_name").agg(F.count("*").alias("n_clean"))
+        entries = checked.join(counts, "archive_name", "left").withColumn("run", F.lit(run))
+        self.ledger.replace(entered.union(entries.select(*entered.columns).fillna(0)))
 
 
-def start_revisable_table(reports: DataFrame, folder: str) -> StoredTable:
+def start_revisable_table(reports: DataFrame, folder: str) -> VersionedTable:
     """Store the clean rows of raw reports as a table that `merge_corrections` can revise."""
     table = monthly_table(reports.sparkSession, folder)
     table.replace(as_unrevised(clean(reports)))
     return table
 
 
-def merge_corrections(messages: DataFrame, table: StoredTable) -> None:
+def merge_corrections(messages: DataFrame, table: VersionedTable) -> None:
     """Insert, replace and withdraw stored reports as their latest messages say.
 
     Only the months that the messages touch are read and rewritten, and they change in one step.
     Merging messages again, or in another order, gives the same table. Read it through
     `current_reports`, which hides withdrawn reports.
     """
+    revisions = checkpoint(latest_revisions(messages))
     period = F.col("year") * 12 + F.col("month")
-    with cached(to_revisions(messages)) as revisions:
-        touched = revisions.agg(F.collect_set(period)).first()[0]
-        if touched:
-            table.replace_partitions(apply_revisions(table.read().where(period.isin(touched)), revisions))
+    count, touched = revisions.agg(F.count("*"), F.collect_set(period)).first()
+    if count:
+        stored = table.read().where(period.isin(touched))
+        table.replace_partitions(apply_revisions(stored, revisions, count))

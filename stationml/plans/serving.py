@@ -17,7 +17,7 @@ from stationml.runtime import small_table
 from stationml.schema import CLEAN_COLUMNS, LABEL, REPORT_KEY
 from stationml.sources.csv_folder import read_csv_folder
 from stationml.sources.model_store import ModelRegistry
-from stationml.sources.parquet import write_table
+from stationml.sources.outputs import write_table
 
 logger = logging.getLogger(__name__)
 

@@ -1,86 +1,69 @@
-"""The streaming jobs, each run until it has worked off the dataset; the result is its final table."""
+"""The streaming jobs, each run until it has worked off the dataset and returning its table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationml.plans.serving import promote_if_better
 from stationml.queries import dataset
-from stationml.runtime import small_table, work_folder
+from stationml.runtime import work_folder
 from stationml.schema import FEED_SCHEMA, LABEL, OBSERVATIONS_SCHEMA
-from stationml.sources.model_store import ModelRegistry
-from stationml.sources.tables import StoredTable
 from stationml.streaming import ingest, learning, monitoring, scoring
 from stationml.streaming.streams import read_parquet_stream
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the uploaded CSV files, picked up by a stream that watches their folder."""
-    folder = work_folder(spark, "file-ingest")
-    ingest.start_file_ingest(spark, dataset.csv_folder(spark, data_dir), folder).awaitTermination()
-    return StoredTable(spark, f"{folder}/clean").read()
+    inbox, folder = dataset.csv_folder(spark, data_dir), work_folder(spark, "file-ingest")
+    return ingest.start_file_ingest(spark, inbox, folder).final()
 
 
 def stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's clean rows, once per message; the other messages go to a quarantine."""
     folder = work_folder(spark, "feed-cleaning")
-    ingest.start_feed_cleaning(dataset.feed_stream(spark, data_dir), folder).awaitTermination()
-    return StoredTable(spark, f"{folder}/clean").read()
+    passed, quarantine = ingest.start_feed_cleaning(dataset.feed_stream(spark, data_dir), folder)
+    quarantine.query.awaitTermination()
+    return passed.final()
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every usable delivery of the feed, with or without its own temperature."""
     model, folder = dataset.saved_model(spark, data_dir), work_folder(spark, "feed-scoring")
-    scoring.start_scoring(dataset.feed_stream(spark, data_dir), model, folder).awaitTermination()
-    return StoredTable(spark, f"{folder}/predictions").read()
+    return scoring.start_scoring(dataset.feed_stream(spark, data_dir), model, folder).final()
 
 
 def stream_latest_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's latest observed and estimated temperature."""
     model, folder = dataset.saved_model(spark, data_dir), work_folder(spark, "latest-estimates")
-    messages = dataset.feed_stream(spark, data_dir)
-    scoring.start_latest_estimates(messages, model, folder).awaitTermination()
-    latest = StoredTable(spark, f"{folder}/latest").read()
-    return latest.select("station", "message_id", "observed_at", LABEL, "prediction")
+    latest = scoring.start_latest_estimates(dataset.feed_stream(spark, data_dir), model, folder)
+    return latest.final().select("station", "message_id", "observed_at", LABEL, "prediction")
 
 
 def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily RMSE, R-squared and bias of the model in use, to notice when it goes stale."""
     model, folder = dataset.saved_model(spark, data_dir), work_folder(spark, "error-monitor")
     messages = dataset.feed_stream(spark, data_dir)
-    monitoring.start_error_monitor(messages, model, folder).awaitTermination()
-    return StoredTable(spark, f"{folder}/errors").read()
+    return monitoring.start_error_monitor(messages, model, folder).final()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty measurements per hour of arrival and field, to notice a failing feed early."""
     folder = work_folder(spark, "quality-monitor")
-    monitoring.start_quality_monitor(dataset.feed_stream(spark, data_dir), folder).awaitTermination()
-    return StoredTable(spark, f"{folder}/faults").read()
+    return monitoring.start_quality_monitor(dataset.feed_stream(spark, data_dir), folder).final()
 
 
 def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and intercept of a linear model that is updated as reports stream in."""
-    folder = work_folder(spark, "linear-refit")
-    registry = ModelRegistry(spark, f"{folder}/model")
     path = dataset.table_path(data_dir, "observations")
     reports = read_parquet_stream(spark, path, OBSERVATIONS_SCHEMA)
-    learning.start_linear_refit(reports, registry, folder).awaitTermination()
-    rows = []
-    if registry.version():
-        model, n_train = registry.load(), registry.note()["n_train"]
-        terms = [*zip(model.features, model.coefficients), ("intercept", model.intercept)]
-        rows = [(term, coefficient, n_train) for term, coefficient in terms]
-    return small_table(spark, rows, "term string, coefficient double, n_train bigint")
+    return learning.start_linear_refit(reports, work_folder(spark, "linear-refit")).final()
 
 
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every usable delivery, by the best model that existed when it arrived.
 
-    The feed is replayed in three periods of equal traffic, in order of arrival. A scoring and a
-    retraining stream run side by side: the first starts with the saved model in use and never
-    stops; the second refits boosted trees on the reports so far after each period but the last.
-    ``model_version`` rises each time a better model takes over. Without a saved model to start
-    from, there are no rows.
+    The feed is taken in three periods of equal traffic, in order of arrival. A scoring stream
+    starts with the saved model in use and runs throughout. A retraining stream refits boosted
+    trees on the reports so far after each period but the last. ``model_version`` rises each time
+    a better model takes over. Without a saved model to start from, there are no rows.
     """
     feed, registry = dataset.feed(spark, data_dir), dataset.model_registry(spark, data_dir)
     if not registry.version():
@@ -88,19 +71,17 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, folder = work_folder(spark, "feed"), work_folder(spark, "retrain-and-swap")
     messages = read_parquet_stream(spark, inbox, FEED_SCHEMA)
     old_rows = dataset.clean_rows(spark, data_dir)
-    *earlier_periods, last_period = _periods_of_arrival(feed, 3)
-    scorer = learning.start_scoring_with_latest(messages, registry, f"{folder}/scoring", "0 seconds")
+    periods = _periods_of_arrival(feed, 3)
+    predictions = scoring.start_scoring_from_registry(messages, registry, folder, "0.2 seconds")
     try:
-        for period in earlier_periods:
+        for period in periods:
             period.write.parquet(inbox, mode="append")
-            trainer = learning.start_retraining(messages, old_rows, registry, f"{folder}/training")
-            trainer.awaitTermination()
-            scorer.processAllAvailable()
-        last_period.write.parquet(inbox, mode="append")
-        scorer.processAllAvailable()
+            predictions.query.processAllAvailable()
+            if period is not periods[-1]:
+                learning.start_retraining(messages, old_rows, registry, folder).final()
     finally:
-        scorer.stop()
-    return StoredTable(spark, f"{folder}/scoring/predictions").read()
+        predictions.query.stop()
+    return predictions.read()
 
 
 def _periods_of_arrival(feed: DataFrame, count: int) -> list[DataFrame]:

@@ -6,47 +6,47 @@ once to check them, and once to take rows or files from those that passed.
 
 import gzip
 import hashlib
-import io
 import tarfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from stationml.batches import Batches, summarise_partitions
 from stationml.runtime import checkpoint
 from stationml.sources import storage
-from stationml.sources.csv_folder import parse_reports
-from stationml.sources.files import BUFFER_BYTES, LISTING_SCHEMA, FileAccess, contained_path, list_files
-from stationml.sources.text_blocks import (
-    CSV_SUFFIXES,
-    GZIP_ERRORS,
-    INFLATION,
-    cut_blocks,
-    inflates,
-    read_blocks,
-    task_count,
-)
+from stationml.sources.csv_text import INFLATION, CsvText, TaggedBlocks, parse_reports, task_count
+from stationml.sources.files import BUFFER_BYTES, FileAccess, contained_path, list_files
+from stationml.sources.text_blocks import CSV_SUFFIXES, GZIP_ERRORS, Block, cut_blocks
 
 OK, DAMAGED = "ok", "damaged"
 _ARCHIVE_ERRORS = (tarfile.TarError, *GZIP_ERRORS)
 
+# A gzip file ends with the CRC-32 and the length of its content.
+_GZIP_TRAILER_BYTES = 8
+
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of a folder's archives."""
     return list_files(spark, folder, (".tar.gz", ".tgz"))
 
 
+def stored_checksums(archives: DataFrame) -> DataFrame:
+    """Each listed archive's name, size and the checksum at its end. Nothing else is read."""
+    return _for_each_archive(archives, _trailer, "name string, size bigint, checksum binary")
+
+
 def check_archives(archives: DataFrame) -> DataFrame:
-    """Read the listed archives through, now, and add each one's ``status``: ok or damaged.
+    """Read the listed archives through, now, and find each one's ``status``: ok or damaged.
 
-    ``unreadable`` numbers the gzipped CSV members that are broken inside a sound archive.
+    ``n_lines`` and ``text_bytes`` measure its CSV data. ``unreadable`` numbers the gzipped CSV
+    members that are broken inside a sound archive.
+    """
+    schema = """
+        archive_name string, path string, status string,
+        n_lines bigint, text_bytes bigint, unreadable array<int>
     """
-    schema = f"{LISTING_SCHEMA}, status string, unreadable array<int>"
     return _for_each_archive(archives, _check, schema)
 
 
@@ -55,8 +55,13 @@ def read_archives(checked: DataFrame) -> DataFrame:
 
     Rows have ``archive_name``, ``member_path`` and the columns of `parse_reports`.
     """
-    sound = checked.where(F.col("status") == OK).withColumn("text_bytes", F.col("size") * INFLATION)
-    return parse_reports(read_blocks(sound, ["archive_name", "member_path"], _member_blocks))
+    return parse_reports(text_of_archives(checked))
+
+
+def text_of_archives(checked: DataFrame) -> CsvText:
+    """The text of the CSV members of the sound archives from `check_archives`."""
+    sound = checked.where(F.col("status") == OK)
+    return CsvText(sound, ("archive_name", "member_path"), _read_members)
 
 
 def extract_archives(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
@@ -77,16 +82,15 @@ def _for_each_archive(
     archives: DataFrame, work: Callable[[FileAccess, dict], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Spread archives over tasks and keep the rows that ``work`` gives, so that it runs once."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Iterator[tuple]:
         access = FileAccess()
-        rows = (row for batch in batches for one in batch.to_pylist() for row in work(access, one))
-        for chunk in batched(rows, 1_000):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+        for batch in batches:
+            for archive in batch.to_pylist():
+                yield from work(access, archive)
 
     tasks = task_count(archives, (archives.agg(F.sum("size")).first()[0] or 0) * INFLATION)
-    return checkpoint(archives.repartition(tasks).mapInArrow(run, schema))
+    return checkpoint(summarise_partitions(archives.repartition(tasks), run, schema))
 
 
 class _StrictHeader(tarfile.TarInfo):
@@ -104,10 +108,11 @@ class _StrictHeader(tarfile.TarInfo):
 
 def _members(access: FileAccess, archive: dict) -> Iterator[tuple[int, tarfile.TarInfo, BinaryIO]]:
     """Number, header and content of each regular member. Raises if the archive is not whole."""
+    options = {"tarinfo": _StrictHeader, "encoding": "utf-8", "errors": "replace"}
     with (
-        io.BufferedReader(access.open(archive["path"]), BUFFER_BYTES) as stored,
+        access.open(archive["path"]) as stored,
         gzip.open(stored) as inflated,
-        tarfile.TarFile(fileobj=inflated, tarinfo=_StrictHeader, encoding="utf-8", errors="replace") as tar,
+        tarfile.TarFile(fileobj=inflated, **options) as tar,
     ):
         for number, member in enumerate(iter(tar.next, None)):
             if member.isreg():
@@ -117,23 +122,42 @@ def _members(access: FileAccess, archive: dict) -> Iterator[tuple[int, tarfile.T
             pass
 
 
+def _blocks(member: tarfile.TarInfo, content: BinaryIO) -> Iterable[Block]:
+    if not member.name.endswith(CSV_SUFFIXES):
+        return ()
+    return cut_blocks(gzip.open(content) if member.name.endswith(".gz") else content)
+
+
+def _trailer(access: FileAccess, archive: dict) -> Iterator[tuple]:
+    with access.open(archive["path"]) as stored:
+        stored.seek(max(archive["size"] - _GZIP_TRAILER_BYTES, 0))
+        yield archive["name"], archive["size"], stored.read(_GZIP_TRAILER_BYTES)
+
+
 def _check(access: FileAccess, archive: dict) -> Iterator[tuple]:
-    status, unreadable = OK, []
+    n_lines, text_bytes, unreadable = 0, 0, []
     try:
         for number, member, content in _members(access, archive):
-            if member.name.endswith(".csv.gz") and not inflates(content):
+            try:
+                sizes = [(len(block.lines()), len(block.text)) for block in _blocks(member, content)]
+            except GZIP_ERRORS:
+                # If the fault lies with the archive itself, reading on raises it again.
                 unreadable.append(number)
+            else:
+                n_lines += sum(lines for lines, _ in sizes)
+                text_bytes += sum(size for _, size in sizes)
     except _ARCHIVE_ERRORS:
-        status = DAMAGED
-    yield archive["name"], archive["path"], archive["size"], status, unreadable
+        yield archive["name"], archive["path"], DAMAGED, 0, 0, []
+    else:
+        yield archive["name"], archive["path"], OK, n_lines, text_bytes, unreadable
 
 
-def _member_blocks(access: FileAccess, archive: dict) -> Iterator[tuple]:
+def _read_members(access: FileAccess, archive: dict) -> TaggedBlocks:
     unreadable = set(archive["unreadable"])
     for number, member, content in _members(access, archive):
-        if member.name.endswith(CSV_SUFFIXES) and number not in unreadable:
-            for block in cut_blocks(gzip.open(content) if member.name.endswith(".gz") else content):
-                yield archive["name"], member.name, *block
+        if number not in unreadable:
+            for block in _blocks(member, content):
+                yield (archive["archive_name"], member.name), block
 
 
 class _Digesting:
@@ -150,7 +174,7 @@ class _Digesting:
 
 def _extract(access: FileAccess, archive: dict, folder: str) -> Iterator[tuple]:
     try:
-        last = {contained_path(member.name): number for number, member, _ in _members(access, archive)}
+        last = {contained_path(member.name): at for at, member, _ in _members(access, archive)}
     except _ARCHIVE_ERRORS:
         yield archive["name"], "", DAMAGED, None, None
         return

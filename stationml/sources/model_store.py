@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from stationml.models.mllib import from_pipeline
 from stationml.models.records import MODEL_SCHEMA, Model, UnusableModelError, from_record, model_table
 from stationml.sources import storage
-from stationml.sources.tables import StoredTable
+from stationml.sources.outputs import replace_output
+from stationml.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def read_models(spark: SparkSession, path: str, names: Sequence[str] | None = No
 
 def save_model(spark: SparkSession, model: Model, folder: str, name: str | None = None) -> None:
     """Save a model as a model table with one row, leaving nothing of an earlier one there."""
-    model_table(spark, {name or model.family: model}).write.parquet(folder, mode="overwrite")
+    replace_output(model_table(spark, {name or model.family: model}), folder)
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
@@ -73,15 +74,15 @@ class ModelRegistry:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = StoredTable(spark, folder)
+        self._table = VersionedTable(spark, folder)
 
     def version(self) -> int:
         """How many models have been published."""
         return self._table.version()
 
-    def note(self) -> dict:
-        """What was noted with the model in use."""
-        return self._table.note()
+    def note(self, version: int | None = None) -> dict:
+        """What was noted with the model in use, or with an earlier one."""
+        return self._table.note(version)
 
     def publish(self, model: Model, name: str, note: dict | None = None) -> None:
         """Make a model the one in use."""

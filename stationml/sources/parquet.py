@@ -2,26 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stationml.functions.times import month_label, to_time
 from stationml.schema import OBSERVATIONS_SCHEMA, RAW_COLUMNS, require_columns
 from stationml.sources import storage
+from stationml.sources.outputs import replace_output
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Raw reports from a Parquet file or folder, which must have the columns cleaning needs."""
+    """Raw reports from a Parquet file or folder, which must have the columns cleaning needs.
+
+    Columns may also be titled as in the CSV files: in upper case, and with ``DATE`` for the time.
+    """
     reports = spark.read.parquet(path)
+    names = [name.lower() for name in reports.columns]
+    if "obs_date" not in names:
+        names = ["obs_date" if name == "date" else name for name in names]
+    reports = reports.toDF(*names)
     require_columns(reports, RAW_COLUMNS)
     return reports
 
 
-def write_table(table: DataFrame, folder: str) -> DataFrame:
-    """Write a table as Parquet, replacing an earlier one, and return what was written."""
-    table.write.parquet(folder, mode="overwrite")
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
-
-
 def write_by_month(reports: DataFrame, folder: str) -> None:
     """Store raw reports unchanged with one subfolder per ``obs_month``, replacing the folder.
 
@@ -30,14 +31,14 @@ def write_by_month(reports: DataFrame, folder: str) -> None:
     """
     require_columns(reports, RAW_COLUMNS)
     obs_month = F.coalesce(month_label(to_time(F.col("obs_date"))), F.lit("unknown"))
-    writer = reports.withColumn("obs_month", obs_month).write.partitionBy("obs_month")
-    writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    replace_output(reports.withColumn("obs_month", obs_month), folder, partition_by=["obs_month"])
 
 
 def read_by_month(spark: SparkSession, folder: str, schema: str = OBSERVATIONS_SCHEMA) -> DataFrame:
     """Read what `write_by_month` wrote. A filter on ``obs_month`` skips the other subfolders."""
-    # A declared schema would turn a missing column into nulls, so look at the files first.
-    if any(name.startswith("obs_month=") for name in storage.list_names(spark, folder)):
-        read_reports(spark, folder)
-    columns = StructType.fromDDL(schema).names
-    return spark.read.schema(f"{schema}, obs_month string").parquet(folder).select("obs_month", *columns)
+    # A declared schema would turn a missing column into nulls, so look at one month's files first.
+    months = [name for name in storage.list_names(spark, folder) if name.startswith("obs_month=")]
+    if months:
+        require_columns(spark.read.parquet(f"{folder}/{months[0]}"), RAW_COLUMNS)
+    stored = spark.read.schema(f"{schema}, obs_month string").parquet(folder)
+    return stored.select("obs_month", *stored.columns[:-1])

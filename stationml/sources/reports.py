@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationml.runtime import small_table
+from stationml.sources.outputs import replace_output
 
 METRICS_SCHEMA = """
     model string, selection string, best_params map<string, double>,
@@ -20,17 +21,19 @@ def write_report(report: DataFrame, folder: str, order_by: str, headers: dict[st
     """
     ordered = report.repartition(1).sortWithinPartitions(order_by)
     titled = ordered.select(*(F.col(name).alias(title) for name, title in headers.items()))
-    titled.write.csv(folder, mode="overwrite", header=True)
+    replace_output(titled, folder, "csv", header=True)
 
 
 def write_coefficients(report: DataFrame, folder: str) -> None:
     """Write a coefficient report in feature order."""
-    write_report(report, folder, "feature_index", {"feature": "Feature", "coefficient": "Coefficient"})
+    headers = {"feature": "Feature", "coefficient": "Coefficient"}
+    write_report(report, folder, "feature_index", headers)
 
 
 def write_importances(report: DataFrame, folder: str) -> None:
     """Write one model's importances, largest first."""
-    write_report(report, folder, "importance_rank", {"feature": "Feature", "importance": "Importance"})
+    headers = {"feature": "Feature", "importance": "Importance"}
+    write_report(report, folder, "importance_rank", headers)
 
 
 def write_metrics(
@@ -44,21 +47,21 @@ def write_metrics(
 
     The scores are rounded half up to four decimals.
     """
-    table = small_table(spark, scores, "model string, params map<string, double>, rmse double, r2 double")
-    records = table.select(
+    schema = "model string, best_params map<string, double>, rmse double, r2 double"
+    records = small_table(spark, scores, schema).select(
         "model",
         F.lit(selection).alias("selection"),
-        F.col("params").alias("best_params"),
+        "best_params",
         F.round("rmse", 4).alias("rmse_test"),
         F.round("r2", 4).alias("r2_test"),
         F.lit(data_split).alias("data_split"),
     )
-    records.write.option("maxRecordsPerFile", 1).json(folder, mode="overwrite", ignoreNullFields=False)
+    replace_output(records, folder, "json", maxRecordsPerFile=1, ignoreNullFields=False)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Read metrics records. Each may be on one line or several, and a file may hold many."""
     # A line break cannot occur inside a JSON string, so one between braces separates records.
-    records = F.regexp_replace("value", r"\}\s*\n\s*\{", "},{")
-    parsed = F.from_json(F.concat(F.lit("["), records, F.lit("]")), f"array<struct<{METRICS_SCHEMA}>>", {"mode": "FAILFAST"})
+    records = F.concat(F.lit("["), F.regexp_replace("value", r"\}\s*\n\s*\{", "},{"), F.lit("]"))
+    parsed = F.from_json(records, f"array<struct<{METRICS_SCHEMA}>>", {"mode": "FAILFAST"})
     return spark.read.text(path, wholetext=True).select(F.inline(parsed))

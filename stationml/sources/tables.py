@@ -1,28 +1,62 @@
-"""Parquet tables that change in one step, so that a failed job leaves the earlier one readable."""
+"""Parquet tables that a job can change safely, although it may stop at any moment."""
 
 import uuid
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationml.runtime import small_table
 from stationml.sources import storage
+from stationml.sources.outputs import write_table
 
 
 @dataclass(frozen=True)
-class StoredTable:
-    """A folder of Parquet writes, and numbered versions that each list the writes in force.
-
-    Every write goes to a new subfolder and counts only once a version lists it. Nothing is ever
-    overwritten or deleted, so readers are undisturbed, and a job can be written to the table that
-    it reads. One job may write to a table at a time.
-    """
+class BatchedTable:
+    """A table that grows by numbered batches, each in its own subfolder."""
 
     spark: SparkSession
     folder: str
-    partition_by: Sequence[str] = ()
+    schema: str
+
+    def put(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch and return it as stored. Putting it again after a stop doubles nothing."""
+        return write_table(rows, f"{self.folder}/batch={batch}")
+
+    def read(self, last_batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those up to a last one."""
+        if not storage.exists(self.spark, self.folder):
+            return small_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.folder)
+        if last_batch is not None:
+            rows = rows.where(F.col("batch") <= last_batch)
+        return rows.drop("batch")
+
+
+class VersionedTable:
+    """A table that changes in one step, so that a failed job leaves the earlier one readable.
+
+    Every write goes to a new subfolder and counts only once a small, numbered version file lists
+    it. So readers are undisturbed, and a job can write to the table that it reads. One job may
+    write to a table at a time.
+
+    Earlier versions stay, except that a stream which replaces a table every minute can pass
+    ``keep_last``: of the subfolders that this very object wrote, only the last so many are kept.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: Sequence[str] = (),
+        keep_last: int | None = None,
+    ) -> None:
+        self.spark, self.folder = spark, folder
+        self._partition_by, self._keep_last = partition_by, keep_last
+        self._own_writes: deque[str] = deque()
 
     def version(self) -> int:
         """The number of the latest version, counted from 1; 0 if nothing was ever written."""
@@ -40,11 +74,16 @@ class StoredTable:
         state = self._state(version)
         if not state:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
-        return self._scan(StructType.fromJson(state["schema"]), state["parts"])
+        schema = StructType.fromJson(state["schema"])
+        if not state["parts"]:
+            return small_table(self.spark, [], schema.toDDL())
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        paths = (f"{self.folder}/{path}" for path in state["parts"].values())
+        return reader.parquet(*paths).select(*schema.names)
 
-    def note(self) -> dict:
-        """What the job that wrote the latest version noted with it."""
-        return self._state().get("note", {})
+    def note(self, version: int | None = None) -> dict:
+        """What the job that wrote the latest version, or an earlier one, noted with it."""
+        return self._state(version).get("note", {})
 
     def create(self, schema: StructType | str) -> None:
         """Start an empty table, unless there is one already."""
@@ -54,6 +93,9 @@ class StoredTable:
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make the rows the whole table."""
         self._commit(self.version() + 1, rows.schema, self._write(rows), note)
+        while self._keep_last and len(self._own_writes) > self._keep_last:
+            file_system, path = storage.locate(self.spark, self._own_writes.popleft())
+            file_system.delete(path, True)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. The others are not rewritten."""
@@ -61,31 +103,13 @@ class StoredTable:
         parts = self._state(version).get("parts", {}) | self._write(rows)
         self._commit(version + 1, rows.schema, parts)
 
-    def put_batch(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Append rows as a numbered batch, and return them as stored.
-
-        Putting a batch again replaces it, so a job that repeats one after a stop doubles nothing.
-        """
-        version, label = self.version(), f"batch={batch}/"
-        earlier = self._state(version).get("parts", {})
-        written = {label + partition: path for partition, path in self._write(rows).items()}
-        parts = {part: path for part, path in earlier.items() if not part.startswith(label)}
-        self._commit(version + 1, rows.schema, parts | written)
-        return self._scan(rows.schema, written)
-
-    def _scan(self, schema: StructType, parts: dict[str, str]) -> DataFrame:
-        if not parts:
-            return small_table(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        paths = (f"{self.folder}/{path}" for path in parts.values())
-        return reader.parquet(*paths).select(*schema.names)
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new subfolder, and return the path of each partition that got rows."""
         name = f"write={uuid.uuid4()}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{name}")
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
+        self._own_writes.append(f"{self.folder}/{name}")
         partitions = [""]
-        for column in self.partition_by:
+        for column in self._partition_by:
             partitions = [
                 f"{parent}{child}/"
                 for parent in partitions
@@ -101,6 +125,8 @@ class StoredTable:
         version = self.version() if version is None else version
         return storage.read_json(self.spark, self._version_file(version)) if version else {}
 
-    def _commit(self, version: int, schema: StructType, parts: dict, note: dict | None = None) -> None:
+    def _commit(
+        self, version: int, schema: StructType, parts: dict[str, str], note: dict | None = None
+    ) -> None:
         state = {"schema": schema.jsonValue(), "parts": parts, "note": note or {}}
         storage.create_json(self.spark, self._version_file(version), state)

@@ -1,8 +1,9 @@
 """Structured Streaming jobs, built from the same operators as the batch jobs.
 
-Each ``start_`` function keeps its checkpoint and its tables in one folder and returns the running
-query. Started again on that folder, it carries on without losing or doubling rows. By default a
-job works off what has arrived and ends; pass ``every="1 minute"`` to keep it running.
+Each ``start_`` function keeps its checkpoints and its tables in one folder and returns a
+`LiveTable` for each table. Started again on that folder, it carries on without losing or doubling
+rows. By default a job works off what has arrived and ends; pass ``every="1 minute"`` to keep it
+running.
 
 None of the jobs sets a watermark, because reports count however late they arrive.
 """

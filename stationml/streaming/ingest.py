@@ -2,17 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stationml.operators.cleaning import clean, rejected
 from stationml.operators.corrections import distinct_messages
-from stationml.runtime import cached
-from stationml.schema import CLEAN_SCHEMA
 from stationml.sources import storage
-from stationml.sources.csv_folder import csv_blocks, parse_reports
-from stationml.sources.tables import StoredTable
+from stationml.sources.csv_folder import text_of_files
+from stationml.sources.csv_text import parse_reports
 from stationml.sources.text_blocks import CSV_SUFFIXES
-from stationml.streaming.streams import start, state_on_disk
+from stationml.streaming.streams import LiveTable, append_to_table, arrival_options, state_on_disk
 
 
 def start_file_ingest(
@@ -21,22 +18,19 @@ def start_file_ingest(
     folder: str,
     every: str | None = None,
     files_per_batch: int = 100_000,
-) -> StreamingQuery:
+) -> LiveTable:
     """Watch a folder for station CSV files and add their clean rows to the table ``clean``.
 
-    The stream carries only names and sizes. Each batch is then read like any CSV folder, so every
-    file goes by its own header. Files must appear complete; until then, give them a name that
-    starts with ``.`` or ``_``.
+    The source supplies only names and sizes. Files are then read like those of any CSV folder,
+    each by its own header. They must appear complete; until then, give them a name that starts
+    with ``.`` or ``_``.
     """
     location = storage.qualify(spark, input_folder)
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("pathGlobFilter", f"*{{{','.join(CSV_SUFFIXES)}}}")
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark skips a file whose timestamp is a week older than the newest one's.
-        .option("maxFileAge", "36500d")
+        .options(pathGlobFilter=f"*{{{','.join(CSV_SUFFIXES)}}}", recursiveFileLookup=True)
+        .options(**arrival_options(files_per_batch))
         .load(location)
         .select(
             F.substr("path", F.lit(len(location) + 2)).alias("name"),
@@ -44,30 +38,21 @@ def start_file_ingest(
             F.col("length").alias("size"),
         )
     )
-    table = StoredTable(spark, f"{folder}/clean")
-    table.create(f"file_name string, {CLEAN_SCHEMA}")
+    rows = clean(parse_reports(text_of_files(arrivals)), keep=["file_name"])
+    return append_to_table(rows, folder, "clean", every)
 
-    def store(files: DataFrame, batch: int) -> None:
-        with cached(files):
-            table.put_batch(clean(parse_reports(csv_blocks(files)), keep=["file_name"]), batch)
 
-    return start(arrivals, store, folder, every)
+def start_feed_cleaning(
+    messages: DataFrame, folder: str, every: str | None = None
+) -> tuple[LiveTable, LiveTable]:
+    """Put each distinct message into the table ``clean`` or, with its reason, into ``quarantine``.
 
-
-def start_feed_cleaning(messages: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Put each distinct message into the table ``clean`` or, with its reason, into ``quarantine``."""
-    spark, keep = messages.sparkSession, ["message_id", "received_at"]
-    routes = {
-        StoredTable(spark, f"{folder}/clean"): clean,
-        StoredTable(spark, f"{folder}/quarantine"): rejected,
-    }
-    for table, select in routes.items():
-        table.create(select(messages, keep).schema)
-
-    def store(first_deliveries: DataFrame, batch: int) -> None:
-        with cached(first_deliveries):
-            for table, select in routes.items():
-                table.put_batch(select(first_deliveries, keep), batch)
-
-    with state_on_disk(spark):
-        return start(distinct_messages(messages), store, folder, every)
+    Each table has its own query, and remembers the ids of its own messages only.
+    """
+    keep = ["message_id", "received_at"]
+    passed, failed = (distinct_messages(select(messages, keep)) for select in (clean, rejected))
+    with state_on_disk(messages.sparkSession):
+        return (
+            append_to_table(passed, folder, "clean", every),
+            append_to_table(failed, folder, "quarantine", every),
+        )

@@ -1,36 +1,31 @@
 """Streams that keep the model itself up to date, through a `ModelRegistry`."""
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stationml.models.linear import fit_linear
+from stationml.models.moments import Moments
 from stationml.models.settings import Boosted, Linear, Settings
 from stationml.operators.cleaning import clean
 from stationml.operators.corrections import distinct_messages
-from stationml.operators.moments import Moments, moments_of
+from stationml.operators.moments import moments_of
 from stationml.operators.splitting import training_set
 from stationml.plans.serving import promote_if_better
+from stationml.runtime import small_table
 from stationml.sources.model_store import ModelRegistry
-from stationml.sources.tables import StoredTable
-from stationml.streaming.scoring import score_messages
-from stationml.streaming.streams import start, state_on_disk
+from stationml.sources.tables import BatchedTable
+from stationml.streaming.streams import LiveTable, for_each_batch, state_on_disk
 
 
 def start_linear_refit(
-    reports: DataFrame,
-    registry: ModelRegistry,
-    folder: str,
-    every: str | None = None,
-    settings: Linear = Linear(),
-) -> StreamingQuery:
-    """After each batch, publish the exact linear fit on all training rows so far.
+    reports: DataFrame, folder: str, every: str | None = None, settings: Linear = Linear()
+) -> LiveTable:
+    """After each batch, publish the exact linear fit on all training rows so far as ``model``.
 
     No report is read twice: the moments so far are noted with the model, in the same step as the
-    batch's number, and each batch only adds its own. The registry must serve this stream alone.
+    batch's number, and each batch only adds its own. The table shows the model's terms.
     """
+    spark = reports.sparkSession
+    registry = ModelRegistry(spark, f"{folder}/model")
 
     def refit(rows: DataFrame, batch: int) -> None:
         note = registry.note()
@@ -44,7 +39,16 @@ def start_linear_refit(
         note = {"batch": batch, "n_train": moments.n, "moments": moments.to_bytes().hex()}
         registry.publish(fit_linear(moments, settings), settings.family, note)
 
-    return start(training_set(clean(reports)), refit, folder, every)
+    def terms() -> DataFrame:
+        rows = []
+        if version := registry.version():
+            model, n_train = registry.load(version), registry.note(version)["n_train"]
+            named = [*zip(model.features, model.coefficients), ("intercept", model.intercept)]
+            rows = [(term, coefficient, n_train) for term, coefficient in named]
+        return small_table(spark, rows, "term string, coefficient double, n_train bigint")
+
+    query = for_each_batch(training_set(clean(reports)), refit, folder, "model", every)
+    return LiveTable(query, terms)
 
 
 def start_retraining(
@@ -54,39 +58,17 @@ def start_retraining(
     folder: str,
     every: str | None = None,
     settings: Settings = Boosted(),
-) -> StreamingQuery:
+) -> LiveTable:
     """Gather the feed's clean rows in the table ``history`` and run `promote_if_better` on it.
 
     Each batch is a full fit on the old clean rows and the history, so trigger it rarely.
     """
     rows = distinct_messages(clean(messages, keep=["message_id"]))
-    history = StoredTable(messages.sparkSession, f"{folder}/history")
+    history = BatchedTable(messages.sparkSession, f"{folder}/history", rows.schema.toDDL())
 
     def retrain(new_rows: DataFrame, batch: int) -> None:
-        if not history.put_batch(new_rows, batch).isEmpty():
+        if not history.put(new_rows, batch).isEmpty():
             promote_if_better(old_rows, history.read(), registry, settings)
 
     with state_on_disk(messages.sparkSession):
-        return start(rows, retrain, folder, every)
-
-
-def start_scoring_with_latest(
-    messages: DataFrame, registry: ModelRegistry, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Append to the table ``predictions``, using whichever model is in use as each batch starts.
-
-    This is a query of its own, so scoring never waits for a fit. ``model_version`` tells which of
-    the registry's models made each prediction. The registry must hold a model to begin with.
-    """
-    if not registry.version():
-        raise ValueError("publish a first model before scoring starts")
-    load = lru_cache(maxsize=1)(registry.load)
-    table = StoredTable(messages.sparkSession, f"{folder}/predictions")
-    table.create(score_messages(messages, None).withColumn("model_version", F.lit(0)).schema)
-
-    def score(deliveries: DataFrame, batch: int) -> None:
-        version = registry.version()
-        scored = score_messages(deliveries, load(version))
-        table.put_batch(scored.withColumn("model_version", F.lit(version)), batch)
-
-    return start(messages, score, folder, every)
+        return LiveTable(for_each_batch(rows, retrain, folder, "history", every), history.read)

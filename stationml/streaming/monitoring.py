@@ -5,7 +5,6 @@ simply publishes the whole result.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from stationml.models.records import Model
 from stationml.operators.cleaning import clean
@@ -13,28 +12,33 @@ from stationml.operators.corrections import distinct_messages
 from stationml.operators.evaluation import accuracy_by_day
 from stationml.operators.quality import faults_by_hour
 from stationml.operators.scoring import with_prediction
-from stationml.sources.tables import StoredTable
-from stationml.streaming.streams import start, state_on_disk
+from stationml.schema import LABEL
+from stationml.streaming.streams import LiveTable, for_each_batch, snapshot_table, state_on_disk
 
 
-def start_quality_monitor(messages: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_quality_monitor(messages: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep counts of faulty measurements per hour of arrival in the table ``faults``."""
     return _keep_published(faults_by_hour(messages), folder, "faults", every)
 
 
 def start_error_monitor(
     messages: DataFrame, model: Model | None, folder: str, every: str | None = None
-) -> StreamingQuery:
+) -> LiveTable:
     """Keep the model's accuracy per day of observation in the table ``errors``.
 
     A redelivered message counts once, and a late one updates its own day.
     """
-    rows = distinct_messages(clean(messages, keep=["message_id"]))
+    scored = with_prediction(clean(messages, keep=["message_id"]), model)
+    once = distinct_messages(scored.select("message_id", "observed_at", LABEL, "prediction"))
     with state_on_disk(messages.sparkSession):
-        return _keep_published(accuracy_by_day(with_prediction(rows, model)), folder, "errors", every)
+        return _keep_published(accuracy_by_day(once), folder, "errors", every)
 
 
-def _keep_published(totals: DataFrame, folder: str, name: str, every: str | None) -> StreamingQuery:
-    table = StoredTable(totals.sparkSession, f"{folder}/{name}")
+def _keep_published(totals: DataFrame, folder: str, name: str, every: str | None) -> LiveTable:
+    table = snapshot_table(totals.sparkSession, folder, name)
     table.create(totals.schema)
-    return start(totals, lambda rows, _: table.replace(rows), folder, every, output_mode="complete")
+
+    def publish(rows: DataFrame, _: int) -> None:
+        table.replace(rows)
+
+    return LiveTable(for_each_batch(totals, publish, folder, name, every, "complete"), table.read)

@@ -1,7 +1,9 @@
 """Streams that apply a model to the report feed."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from stationml.models.records import Model
 from stationml.operators.cleaning import clean
@@ -9,8 +11,9 @@ from stationml.operators.corrections import MESSAGE_ORDER, latest_by
 from stationml.operators.evaluation import with_residual
 from stationml.operators.scoring import with_prediction
 from stationml.schema import LABEL, REPORT_KEY
-from stationml.sources.tables import StoredTable
-from stationml.streaming.streams import start
+from stationml.sources.model_store import ModelRegistry
+from stationml.sources.tables import BatchedTable
+from stationml.streaming.streams import LiveTable, append_to_table, for_each_batch, snapshot_table
 
 
 def score_messages(messages: DataFrame, model: Model | None) -> DataFrame:
@@ -22,17 +25,38 @@ def score_messages(messages: DataFrame, model: Model | None) -> DataFrame:
 
 def start_scoring(
     messages: DataFrame, model: Model | None, folder: str, every: str | None = None
-) -> StreamingQuery:
+) -> LiveTable:
     """Append the result of `score_messages` to the table ``predictions``. It keeps no state."""
-    scored = score_messages(messages, model)
-    table = StoredTable(messages.sparkSession, f"{folder}/predictions")
-    table.create(scored.schema)
-    return start(scored, table.put_batch, folder, every)
+    return append_to_table(score_messages(messages, model), folder, "predictions", every)
+
+
+def start_scoring_from_registry(
+    messages: DataFrame, registry: ModelRegistry, folder: str, every: str | None = None
+) -> LiveTable:
+    """Like `start_scoring`, with whichever model is in use as each batch starts.
+
+    Models are fitted and published by another job, so scoring never waits for a fit.
+    ``model_version`` tells which of the registry's models made each prediction.
+    """
+    if not registry.version():
+        raise ValueError("publish a first model before scoring starts")
+    load = lru_cache(maxsize=1)(registry.load)
+
+    def scored(deliveries: DataFrame) -> DataFrame:
+        version = registry.version()
+        return score_messages(deliveries, load(version)).withColumn("model_version", F.lit(version))
+
+    schema = f"{score_messages(messages, None).schema.toDDL()}, model_version int"
+    table = BatchedTable(messages.sparkSession, f"{folder}/predictions", schema)
+    query = for_each_batch(
+        messages, lambda rows, batch: table.put(scored(rows), batch), folder, "predictions", every
+    )
+    return LiveTable(query, table.read)
 
 
 def start_latest_estimates(
     messages: DataFrame, model: Model | None, folder: str, every: str | None = None
-) -> StreamingQuery:
+) -> LiveTable:
     """Keep each station's newest usable report, with its estimate, in the table ``latest``.
 
     A batch is reduced to one message per station before it is scored, and then merged with the
@@ -45,10 +69,10 @@ def start_latest_estimates(
         scored = with_prediction(latest_by(rows, ["station"], order), model)
         return scored.select("station", *order, LABEL, "prediction")
 
-    table = StoredTable(messages.sparkSession, f"{folder}/latest")
+    table = snapshot_table(messages.sparkSession, folder, "latest")
     table.create(estimates(usable).schema)
 
     def upsert(rows: DataFrame, _: int) -> None:
         table.replace(latest_by(estimates(rows).unionByName(table.read()), ["station"], order))
 
-    return start(usable, upsert, folder, every)
+    return LiveTable(for_each_batch(usable, upsert, folder, "latest", every), table.read)

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stationml.sources import storage
+from stationml.sources.tables import VersionedTable
 
 # State that grows with the feed, such as the ids seen so far, belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -16,6 +18,22 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Someone who is reading a replaced table has this many batches' time to finish.
+_KEPT_SNAPSHOTS = 30
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A running streaming query, and a way to read the table that it keeps."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+    def final(self) -> DataFrame:
+        """Wait until the query ends, and return its table. A failure of the query is raised."""
+        self.query.awaitTermination()
+        return self.read()
+
 
 def read_parquet_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000
@@ -25,26 +43,49 @@ def read_parquet_stream(
     if file_system.isFile(hadoop_path):
         # The file source takes a folder or a glob, so spell the file as a glob with one match.
         path = f"{hadoop_path.getParent().toString()}/{{{hadoop_path.getName()}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).options(**arrival_options(files_per_batch)).parquet(path)
+
+
+def arrival_options(files_per_batch: int) -> dict[str, object]:
+    """Options for a file source. By default it would skip files a week older than the newest."""
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
 
-def start(
+def append_to_table(stream: DataFrame, folder: str, name: str, every: str | None) -> LiveTable:
+    """Append a stream, exactly once, to the Parquet table ``name`` in a job's folder."""
+    table = f"{folder}/{name}"
+    query = _writer(stream, folder, name, every).format("parquet").start(table)
+    return LiveTable(query, lambda: stream.sparkSession.read.schema(stream.schema).parquet(table))
+
+
+def snapshot_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
+    """The table ``name`` in a job's folder, for a stream that replaces it with every batch."""
+    return VersionedTable(spark, f"{folder}/{name}", keep_last=_KEPT_SNAPSHOTS)
+
+
+def for_each_batch(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], object],
     folder: str,
-    every: str | None = None,
+    name: str,
+    every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch and its number to ``on_batch``, which may see a batch again after a stop."""
+    writer = _writer(stream, folder, name, every).outputMode(output_mode)
+    return writer.foreachBatch(on_batch).start()
+
+
+def _writer(stream: DataFrame, folder: str, name: str, every: str | None) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    checkpoints = f"{folder}/checkpoints/{name}"
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoints)
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in the block keep their state in RocksDB, unless the session says otherwise."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    """Let queries started in the block keep state in RocksDB, unless the session has its own say."""
+    unset = {key: on for key, on in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:
