@@ -1,4 +1,4 @@
-"""Accuracy of the ``prediction`` column. The aggregates work in any batch or stream grouping."""
+"""Accuracy of a prediction column. The aggregates work in any batch or stream grouping."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,32 +6,33 @@ from pyspark.sql import functions as F
 from stationml.schema import LABEL
 
 
-def residual() -> Column:
+def residual(prediction: Column | str = "prediction") -> Column:
     """Observed minus predicted temperature: positive where the model is too cold."""
-    return F.col(LABEL) - F.col("prediction")
+    return F.try_subtract(LABEL, prediction)
 
 
-def _mean_squared_error() -> Column:
-    return F.avg(residual() * residual())
+def mean_squared_error(prediction: Column | str = "prediction") -> Column:
+    """Mean squared residual; null without rows."""
+    return F.avg(residual(prediction) * residual(prediction))
 
 
-def rmse() -> Column:
+def rmse(prediction: Column | str = "prediction") -> Column:
     """Root mean squared error; null without rows."""
-    return F.sqrt(_mean_squared_error())
+    return F.sqrt(mean_squared_error(prediction))
 
 
-def r2() -> Column:
+def r2(prediction: Column | str = "prediction") -> Column:
     """Share of the temperature's variance that is explained; null if it does not vary."""
     # The variance of equal values can come out a hair above zero, so compare the extremes.
     varies = F.min(LABEL) < F.max(LABEL)
-    return F.when(varies, 1 - F.try_divide(_mean_squared_error(), F.var_pop(LABEL)))
+    return F.when(varies, 1 - F.try_divide(mean_squared_error(prediction), F.var_pop(LABEL)))
 
 
-def accuracy() -> list[Column]:
+def accuracy(prediction: Column | str = "prediction") -> list[Column]:
     """The aggregates ``n``, ``rmse`` and ``r2``."""
-    return [F.count("*").alias("n"), rmse().alias("rmse"), r2().alias("r2")]
+    return [F.count("*").alias("n"), rmse(prediction).alias("rmse"), r2(prediction).alias("r2")]
 
 
-def bias() -> Column:
+def bias(prediction: Column | str = "prediction") -> Column:
     """The aggregate ``mean_residual``."""
-    return F.avg(residual()).alias("mean_residual")
+    return F.avg(residual(prediction)).alias("mean_residual")

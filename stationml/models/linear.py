@@ -80,10 +80,11 @@ def fit_linear(
         lasso, ridge = _penalties(settings, spread[0])
         correlation = covariance[np.ix_(free, free)] / np.outer(spread[free], spread[free])
         curvature = correlation + ridge * np.eye(len(free))
-        slopes[free] = _minimise(curvature, covariance[free, 0] / spread[free], lasso) / spread[free]
+        pull = covariance[free, 0] / spread[free]
+        slopes[free] = _minimise(curvature, pull, lasso) / spread[free]
     scales = moments.sample_std()[chosen]
-    intercept = float(moments.mean[0] - slopes @ moments.mean)
-    return LinearModel(tuple(features), settings.params(), scales, slopes[chosen] * scales, intercept)
+    coefficients, intercept = slopes[chosen] * scales, moments.mean[0] - slopes @ moments.mean
+    return LinearModel(tuple(features), settings.params(), scales, coefficients, float(intercept))
 
 
 def objective(model: LinearModel, moments: Moments, settings: Linear) -> float:
@@ -115,9 +116,9 @@ def _minimise(curvature: np.ndarray, pull: np.ndarray, lasso: float) -> np.ndarr
             force = pull[at] - row @ point + row[at] * point[at]
             point[at] = (force - min(max(force, -lasso), lasso)) / row[at]
         signs, used = np.sign(point), point != 0
-        exact = np.zeros(len(pull))
-        exact[used] = np.linalg.lstsq(curvature[np.ix_(used, used)], (pull - lasso * signs)[used])[0]
-        slack = np.abs(pull - curvature @ exact - lasso * signs) - lasso * ~used
+        net_pull, exact = pull - lasso * signs, np.zeros(len(pull))
+        exact[used] = np.linalg.lstsq(curvature[np.ix_(used, used)], net_pull[used])[0]
+        slack = np.abs(net_pull - curvature @ exact) - lasso * ~used
         if np.array_equal(np.sign(exact), signs) and slack.max() <= _TOLERANCE * np.abs(pull).max():
             return exact
     return point

@@ -1,37 +1,39 @@
-"""Growing trees with MLlib, and taking over the pipelines that it fits."""
+"""Converting between this package's models and fitted MLlib pipelines.
 
-import math
-from dataclasses import replace
+Python can neither see nor set the insides of an MLlib model. Both directions therefore go through
+MLlib's saved form, which is JSON and Parquet, in a scratch folder.
+"""
+
+import json
+import time
+from dataclasses import asdict
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScalerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
     LinearRegressionModel,
     RandomForestRegressionModel,
-    RandomForestRegressor,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationml.models.linear import LinearModel
 from stationml.models.records import Model, UnusableModelError, checked_features
-from stationml.models.settings import Boosted, Forest, Linear, Settings
+from stationml.models.settings import Boosted, Forest, Linear
 from stationml.models.trees import Tree, TreeModel
-from stationml.runtime import SEED, checkpoint, scratch_folder
-from stationml.schema import FEATURES, LABEL, VARIABLES
+from stationml.runtime import scratch_folder, small_table
+from stationml.sources import storage
 
-# Every level of every tree is a Spark stage, so small inputs are better off in few partitions.
-# A forest grows all its trees in the same stages and can keep a task busy with fewer rows.
-_MIN_TASK_ROWS = {"forest": 2_500, "boosted": 20_000}
-_MAX_TASK_ROWS = 1_000_000
-
-# MLlib keeps a few hundred bytes for each node while it grows a forest. A forest that might
-# exceed this many nodes is grown as several smaller ones.
-_MAX_GROWING_NODES = 2**20
+_REGRESSORS = {
+    Linear.family: LinearRegressionModel,
+    Forest.family: RandomForestRegressionModel,
+    Boosted.family: GBTRegressionModel,
+}
 
 _SAVED_NODES = """
     treeID int,
@@ -43,75 +45,8 @@ _SAVED_NODES = """
 """
 
 
-def build_pipeline(settings: Settings, seed: int = SEED, scale: bool = True) -> Pipeline:
-    """The MLlib stages for clean rows: assembler, scaler (linear only, optional), regressor."""
-    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features")]
-    match settings:
-        case Linear():
-            if scale:
-                stages.append(StandardScaler(inputCol="features", outputCol="scaled_features"))
-            regressor = LinearRegression(featuresCol=stages[-1].getOutputCol())
-        case Forest():
-            subset = str(settings.features_per_split)
-            # Cached node ids spare every stage from carrying the half-grown forest.
-            regressor = RandomForestRegressor(featureSubsetStrategy=subset, cacheNodeIds=True, seed=seed)
-        case Boosted():
-            regressor = GBTRegressor(seed=seed)
-    return Pipeline(stages=[*stages, regressor.setParams(labelCol=LABEL, **settings.params())])
-
-
-def fit_trees(
-    rows: DataFrame,
-    settings: Forest | Boosted,
-    seed: int = SEED,
-    max_growing_nodes: int = _MAX_GROWING_NODES,
-) -> TreeModel:
-    """Fit a forest or boosted trees on clean rows, which are read twice and are best cached."""
-    spark, count = rows.sparkSession, rows.count()
-    pinned = _pinned(rows.select(*VARIABLES), count, settings.family)
-    at_once = settings.num_trees
-    if isinstance(settings, Forest):
-        at_once = max(max_growing_nodes // (2 * min(2**settings.max_depth, count)), 1)
-    trees, weights = (), ()
-    for block, grown in enumerate(range(0, settings.num_trees, at_once)):
-        block_settings = replace(settings, num_trees=min(at_once, settings.num_trees - grown))
-        # MLlib adds the partition number to the seed, so blocks need seeds that lie far apart.
-        pipeline = build_pipeline(block_settings, seed + (block << 32))
-        model = from_pipeline(spark, pipeline.fit(pinned))
-        trees, weights = trees + model.trees, weights + model.weights
-    return TreeModel(settings.family, FEATURES, settings.params(), trees, weights)
-
-
-def boost_until_stalled(
-    rows: DataFrame, is_validation: Column, settings: Boosted, min_gain: float = 0.01
-) -> TreeModel:
-    """Add trees, up to ``settings.num_trees``, while each one still helps on validation rows.
-
-    The first tree that lowers their mean squared error by less than ``min_gain`` of its new value
-    is discarded and ends the fit. MLlib takes an error below 0.01 as 0.01 for this purpose.
-    """
-    marked = rows.select(*VARIABLES, is_validation.alias("is_validation"))
-    pipeline = build_pipeline(settings)
-    pipeline.getStages()[-1].setParams(validationIndicatorCol="is_validation", validationTol=min_gain)
-    fitted = pipeline.fit(_pinned(marked, rows.count(), settings.family))
-    return from_pipeline(rows.sparkSession, fitted)
-
-
-def _pinned(rows: DataFrame, count: int, family: str) -> DataFrame:
-    """Spread rows evenly for hundreds of passes, and fix their order in a checkpoint.
-
-    Boosting pairs rows with their running predictions by position, so a partition that is lost
-    with its executor has to come back in exactly the same order.
-    """
-    if not count:
-        raise ValueError("cannot fit a model without rows")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = math.ceil(max(min(count / _MIN_TASK_ROWS[family], cores), count / _MAX_TASK_ROWS))
-    return checkpoint(rows.repartition(partitions).sortWithinPartitions(*rows.columns))
-
-
 def from_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Model:
-    """Convert a fitted assembler, optional scaler and regressor. Feature names may be in any case."""
+    """Convert a fitted assembler, optional scaler and regressor. Features may be in any case."""
     match pipeline.stages:
         case [VectorAssembler() as assembler, RandomForestRegressionModel() as forest]:
             settings = Forest(forest.getNumTrees, forest.getMaxDepth())
@@ -121,16 +56,33 @@ def from_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Model:
             return _tree_model(spark, assembler, boosted, settings)
         case [VectorAssembler() as assembler, LinearRegressionModel() as linear]:
             return _linear_model(assembler, linear, np.ones(linear.numFeatures))
-        case [VectorAssembler() as assembler, StandardScalerModel() as scaler, LinearRegressionModel() as linear] if (
-            scaler.getWithStd()
-            and not scaler.getWithMean()
-            and linear.getFeaturesCol() == scaler.getOutputCol()
-        ):
-            return _linear_model(assembler, linear, scaler.std.toArray())
+        case [VectorAssembler() as assembler, StandardScalerModel(), LinearRegressionModel()]:
+            _, scaler, linear = pipeline.stages
+            only_divides = scaler.getWithStd() and not scaler.getWithMean()
+            if only_divides and linear.getFeaturesCol() == scaler.getOutputCol():
+                return _linear_model(assembler, linear, scaler.std.toArray())
     kinds = ", ".join(type(stage).__name__ for stage in pipeline.stages)
     raise UnusableModelError(f"cannot convert a pipeline of {kinds}")
 
 
+def to_pipeline(spark: SparkSession, model: Model) -> PipelineModel:
+    """An assembler and a regressor that predict as the model does, for use without this package."""
+    kind = _REGRESSORS[model.family]
+    metadata = _metadata(spark, kind, model.params) | {"numFeatures": len(model.features)}
+    if isinstance(model, LinearModel):
+        tables = {"data": _linear_data(spark, model)}
+    else:
+        metadata |= {"numTrees": len(model.trees), "defaultParamMap": {"impurity": "variance"}}
+        tables = {"data": _node_data(spark, model), "treesMetadata": _tree_data(spark, model)}
+    with scratch_folder(spark, "regressor") as folder:
+        storage.create_json(spark, f"{folder}/metadata/part-00000", metadata, indent=None)
+        for name, table in tables.items():
+            table.write.parquet(f"{folder}/{name}")
+        regressor = kind.read().session(spark).load(folder)
+    assembler = VectorAssembler(inputCols=list(model.features), outputCol="features")
+    return PipelineModel([assembler, regressor])
+
+
 def _features(assembler: VectorAssembler) -> tuple[str, ...]:
     return checked_features([name.lower() for name in assembler.getInputCols()])
 
@@ -149,7 +101,6 @@ def _tree_model(
     fitted: RandomForestRegressionModel | GBTRegressionModel,
     settings: Forest | Boosted,
 ) -> TreeModel:
-    """Python has no view of MLlib's nodes, but a saved ensemble holds them as a Parquet table."""
     with scratch_folder(spark, "trees") as folder:
         fitted.write().session(spark).save(f"{folder}/model")
         saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/model/data")
@@ -170,3 +121,53 @@ def _tree_model(
     trees = tuple(Tree(**dict(zip(arrays, parts))) for parts in zip(*arrays.values()))
     weights = tuple(fitted.treeWeights)
     return TreeModel(settings.family, _features(assembler), settings.params(), trees, weights)
+
+
+def _metadata(spark: SparkSession, kind: type, params: dict[str, float]) -> dict:
+    return {
+        "class": f"org.apache.spark.ml.regression.{kind.__name__}",
+        "uid": kind.__name__,
+        "timestamp": int(time.time() * 1000),
+        "sparkVersion": spark.version,
+        "paramMap": {name: value for name, value in params.items() if hasattr(kind, name)},
+        "defaultParamMap": {},
+    }
+
+
+def _linear_data(spark: SparkSession, model: LinearModel) -> DataFrame:
+    schema = "intercept double, coefficients array<double>, scale double"
+    terms = small_table(spark, [(model.intercept, model.slopes, 1.0)], schema)
+    return terms.withColumn("coefficients", array_to_vector(F.col("coefficients")))
+
+
+def _tree_data(spark: SparkSession, model: TreeModel) -> DataFrame:
+    metadata = json.dumps(_metadata(spark, DecisionTreeRegressionModel, {}))
+    trees = ((number, metadata, weight) for number, weight in enumerate(model.weights))
+    return small_table(spark, trees, "treeID int, metadata string, weights double")
+
+
+def _node_data(spark: SparkSession, model: TreeModel) -> DataFrame:
+    """MLlib's table of nodes. Models do not record the variance within a node, so it is 0."""
+    trees = (
+        pa.table({"tree": np.full(len(tree), number), "id": np.arange(len(tree)), **asdict(tree)})
+        for number, tree in enumerate(map(Tree.in_level_order, model.trees))
+    )
+    count, mean = F.col("row_count"), F.col("prediction")
+    split = F.struct(
+        F.col("feature").alias("featureIndex"),
+        F.array("threshold").alias("leftCategoriesOrThreshold"),
+        F.lit(-1).alias("numCategories"),
+    )
+    node = F.struct(
+        F.col("id").cast("int").alias("id"),
+        "prediction",
+        F.lit(0.0).alias("impurity"),
+        F.array(count, count * mean, count * mean * mean).alias("impurityStats"),
+        count.alias("rawCount"),
+        "gain",
+        F.col("left_child").alias("leftChild"),
+        F.col("right_child").alias("rightChild"),
+        split.alias("split"),
+    )
+    nodes = spark.createDataFrame(pa.concat_tables(trees))
+    return nodes.select(F.col("tree").cast("int").alias("treeID"), node.alias("nodeData"))

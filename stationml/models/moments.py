@@ -29,13 +29,19 @@ class Moments:
         """The moments of a matrix with one row per variable and at least one column."""
         mean = values.mean(axis=1)
         centred = values - mean[:, None]
-        return cls(values.shape[1], mean, values.min(axis=1), values.max(axis=1), centred @ centred.T)
+        extremes = values.min(axis=1), values.max(axis=1)
+        return cls(values.shape[1], mean, *extremes, centred @ centred.T)
 
     @classmethod
-    def pooled(cls, parts: Iterable["Moments"] = ()) -> "Moments":
-        """The moments of all parts together; of no rows at all if there are none."""
+    def empty(cls) -> "Moments":
+        """The moments of no rows at all."""
         zeros = np.zeros(_WIDTH)
-        return sum(parts, cls(0, zeros, zeros, zeros, np.zeros((_WIDTH, _WIDTH))))
+        return cls(0, zeros, zeros, zeros, np.zeros((_WIDTH, _WIDTH)))
+
+    @classmethod
+    def pooled(cls, parts: Iterable["Moments"]) -> "Moments":
+        """The moments of all parts together."""
+        return sum(parts, cls.empty())
 
     def __add__(self, other: "Moments") -> "Moments":
         if not (self.n and other.n):

@@ -1,6 +1,8 @@
 """Settings of the three model families, and grids of candidate settings."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from itertools import product
 from typing import ClassVar
@@ -65,6 +67,11 @@ class Boosted:
 Settings = Linear | Forest | Boosted
 FAMILIES = {kind.family: kind for kind in (Linear, Forest, Boosted)}
 
+# The columns that name a candidate in reports which cover several families.
+SUMMARY_SCHEMA = (
+    "family string, reg_param double, elastic_net_param double, num_trees int, max_depth int"
+)
+
 
 def grid(kind: type[Settings], **values: list) -> tuple[Settings, ...]:
     """Every combination of the listed values, with the last setting varying fastest.
@@ -74,10 +81,22 @@ def grid(kind: type[Settings], **values: list) -> tuple[Settings, ...]:
     return tuple(kind(**dict(zip(values, chosen))) for chosen in product(*values.values()))
 
 
-def setting_values(settings: Settings, *names: str) -> tuple:
-    """The named settings for a report row, with None for those that the family lacks."""
-    return tuple(map(asdict(settings).get, names))
+def by_family(candidates: Iterable[Settings]) -> dict[str, list[Settings]]:
+    """The candidates of each family, all in their given order."""
+    families = defaultdict(list)
+    for candidate in candidates:
+        families[candidate.family].append(candidate)
+    return dict(families)
+
+
+def summary_cells(settings: Settings, *more: str) -> tuple:
+    """The cells of `SUMMARY_SCHEMA`, and further settings, with None for those the family lacks."""
+    names = ("reg_param", "elastic_net_param", "num_trees", "max_depth", *more)
+    return settings.family, *map(asdict(settings).get, names)
+
 
+# One untuned model of each family.
+DEFAULT_MODELS = (Linear(), Forest(), Boosted())
 
 # The candidates that experiments try by default.
 LINEAR_GRID = grid(Linear, reg_param=[0.01, 0.1, 0.5], elastic_net_param=[0.0, 0.5, 1.0])

@@ -1,7 +1,9 @@
 """Fitted tree ensembles as flat arrays, which tasks apply to a whole Arrow batch at a time."""
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 
@@ -44,7 +46,8 @@ class Tree:
         is_leaf = self.feature == LEAF
         children = np.stack([self.right_child, self.left_child], axis=1)
         successors = np.where(is_leaf[:, None], np.arange(len(self))[:, None], children)
-        return len(self.levels()) - 1, np.maximum(self.feature, 0, dtype=np.intp), successors.ravel()
+        feature = np.maximum(self.feature, 0, dtype=np.intp)
+        return len(self.levels()) - 1, feature, successors.ravel()
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Values for a matrix with one row per feature, moving all columns a level at a time."""
@@ -60,17 +63,27 @@ class Tree:
     def pruned(self, depth: int) -> "Tree":
         """The tree that growing would have left had it stopped at this depth."""
         levels = self.levels()
-        if len(levels) <= depth + 1:
-            return self
-        kept = np.concatenate(levels[: depth + 1])
+        return self if len(levels) <= depth + 1 else self._made_of(levels[: depth + 1])
+
+    def in_level_order(self) -> "Tree":
+        """The same tree, with every node listed after its parent."""
+        return self._made_of(self.levels())
+
+    def _made_of(self, levels: list[np.ndarray]) -> "Tree":
+        kept = np.concatenate(levels)
         position = np.full(len(self), LEAF, np.int32)
         position[kept] = np.arange(len(kept))
-        arrays = {field.name: getattr(self, field.name)[kept] for field in fields(self)}
-        arrays["feature"][-len(levels[depth]) :] = LEAF
-        is_leaf = arrays["feature"] == LEAF
-        for side in ("left_child", "right_child"):
-            arrays[side] = np.where(is_leaf, LEAF, position.take(arrays[side], mode="clip"))
-        return Tree(**arrays)
+        splits = self.feature[kept] != LEAF
+        splits[-len(levels[-1]) :] = False
+        return Tree(
+            feature=np.where(splits, self.feature[kept], LEAF),
+            threshold=np.where(splits, self.threshold[kept], 0),
+            left_child=np.where(splits, position.take(self.left_child[kept], mode="clip"), LEAF),
+            right_child=np.where(splits, position.take(self.right_child[kept], mode="clip"), LEAF),
+            prediction=self.prediction[kept],
+            gain=np.where(splits, self.gain[kept], 0),
+            row_count=self.row_count[kept],
+        )
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,6 +106,10 @@ class TreeModel:
         """Predictions for a matrix with one row per feature of the model."""
         return sum(factor * tree.predict(inputs) for factor, tree in self.terms())
 
+    def predict_by_iteration(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """For a boosted model, the predictions of its first tree, its first two, and so on."""
+        return accumulate(factor * tree.predict(inputs) for factor, tree in self.terms())
+
     def first(self, count: int) -> "TreeModel":
         """The model made of the first trees only."""
         return replace(self, trees=self.trees[:count], weights=self.weights[:count])

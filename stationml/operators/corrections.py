@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationml.batches import Batches
@@ -13,8 +13,8 @@ from stationml.schema import CLEAN_COLUMNS, COORDINATES, RAW_COLUMNS, REPORT_KEY
 # Of two messages, the later is the one that is greater in these columns.
 MESSAGE_ORDER = ("received_at", "message_id")
 
-# The most report keys, at about 100 bytes each, that are sent to every executor.
-MAX_BROADCAST_KEYS = 1_000_000
+# The most bytes of report keys that are sent to every executor.
+MAX_BROADCAST_BYTES = 1 << 26
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -69,18 +69,24 @@ def latest_revisions(messages: DataFrame) -> DataFrame:
     return latest_by(decoded, REPORT_KEY, MESSAGE_ORDER)
 
 
-def apply_revisions(stored: DataFrame, revisions: DataFrame, n_revisions: int) -> DataFrame:
+def key_bytes() -> Column:
+    """An aggregate for the memory that the rows' report keys would take in a hash table."""
+    return F.sum(F.octet_length("station") + 80)
+
+
+def apply_revisions(stored: DataFrame, revisions: DataFrame, revision_bytes: int) -> DataFrame:
     """Let each revised report's latest message replace all its rows; other rows stay.
 
     The outcome does not depend on the order of revisions or on how often one is applied.
 
-    Few revisions are broadcast, and the stored rows stay where they are. With more, both sides are
-    shuffled, and adaptive execution splits up a report that has very many copies. It can do that
-    only if no aggregate feeds the join directly, so pass revisions that were checkpointed.
+    ``revision_bytes`` is the revisions' `key_bytes`. Few keys are broadcast, and the stored rows
+    stay where they are. With more, both sides are shuffled, and adaptive execution splits up a
+    report that has very many copies. It can do that only if no aggregate feeds the join directly,
+    so pass revisions that were checkpointed.
     """
     from_message = F.isnotnull("message_id")
     latest = latest_by(stored.where(from_message).unionByName(revisions), REPORT_KEY, MESSAGE_ORDER)
-    strategy = "broadcast" if n_revisions <= MAX_BROADCAST_KEYS else "merge"
+    strategy = "broadcast" if revision_bytes <= MAX_BROADCAST_BYTES else "merge"
     revised = revisions.select(*REPORT_KEY).hint(strategy)
     untouched = stored.where(~from_message).join(revised, list(REPORT_KEY), "left_anti")
     return untouched.unionByName(latest)

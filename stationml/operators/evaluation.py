@@ -1,76 +1,59 @@
 """How wrong models are: overall, by segment, by station, by quantile and by iteration.
 
-Rows are scored where they lie and aggregated with a map-side combine. Windows are used only on
-the aggregated results, which have a few rows per model.
+Rows are scored where they lie and aggregated with a map-side combine, so a very busy station or
+segment sends one partial row per task to the shuffle.
 """
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationml.batches import Batches, summarise_partitions, to_matrix
 from stationml.functions.metrics import accuracy, bias, residual, rmse
 from stationml.functions.rows import stack_rows
 from stationml.models.records import Model
 from stationml.models.trees import TreeModel
-from stationml.operators.moments import to_matrix
-from stationml.operators.sampling import bernoulli_sample, with_draw
-from stationml.operators.scoring import require_shippable, score_each, with_predictions
+from stationml.operators.sampling import poisson_counts, with_draw
+from stationml.operators.scoring import require_shippable, with_predictions
 from stationml.runtime import SEED, small_table
-from stationml.schema import LABEL, REPORT_KEY, VARIABLES
+from stationml.schema import LABEL, VARIABLES
 
 # Percentiles are off by at most one part in this many rows.
 _PERCENTILE_ACCURACY = 5_000
 
 
-def measure(rows: DataFrame, models: Mapping[str, Model]) -> dict[str, tuple]:
-    """Each named model's ``(n, rmse, r2)`` on the same rows, computed now in one pass."""
-    scores = dict.fromkeys(models, (0, None, None))
-    totals = score_each(rows.select(*VARIABLES), models).groupBy("model_name").agg(*accuracy())
-    scores.update((row[0], row[1:]) for row in totals.collect())
-    return scores
+def measure(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Each named model's ``n``, ``rmse`` and ``r2`` on the same rows, also if there are none."""
+    return _all_scores(rows, models).select(F.inline("scores")).drop("family")
 
 
 def leaderboard(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Rank models by their RMSE on the rows, ties by name, and mark the best of each family."""
-    scores = small_table(
-        rows.sparkSession,
-        ((name, models[name].family, *score) for name, score in measure(rows, models).items()),
-        "model_name string, family string, n bigint, rmse double, r2 double",
+    by_error = F.transform("scores", lambda score: F.struct(score["rmse"], score.alias("score")))
+    ranked = _all_scores(rows, models).select(F.sort_array(by_error)["score"].alias("ranked"))
+    rank = F.col("pos") + 1
+    return ranked.select("ranked", F.posexplode("ranked")).select(
+        "col.*",
+        rank.alias("model_rank"),
+        (F.array_position("ranked.family", F.col("col.family")) == rank).alias("best_in_family"),
     )
-    by_error = Window.orderBy("rmse", "model_name")
-    return scores.withColumns(
-        {
-            "model_rank": F.row_number().over(by_error),
-            "best_in_family": F.row_number().over(by_error.partitionBy("family")) == 1,
-        }
-    )
-
-
-def with_residual(scored: DataFrame) -> DataFrame:
-    """Add ``residual``, the temperature minus its prediction."""
-    return scored.withColumn("residual", residual())
-
 
-def sample_residuals(scored: DataFrame, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
-    """A repeatable sample of predictions and residuals: the points of a residual plot."""
-    points = with_residual(scored).select(*REPORT_KEY, "prediction", "residual")
-    return bernoulli_sample(points, fraction, seed)
 
-
-def profile_residuals(scored: DataFrame, bin_width: int = 1) -> DataFrame:
-    """Mean, spread and extremes of the residuals for each bin of predicted degrees."""
-    bin_start = F.floor(F.col("prediction") / bin_width) * bin_width
-    return scored.groupBy(bin_start.alias("bin_start")).agg(
-        F.count("*").alias("n"),
-        bias(),
-        F.stddev_samp(residual()).alias("stddev_residual"),
-        F.min(residual()).alias("min_residual"),
-        F.max(residual()).alias("max_residual"),
+def _all_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """One row, from one pass, with an array of every model's ``scores``."""
+    scores = (
+        F.struct(F.lit(name), F.lit(model.family), *accuracy(F.col("predictions")[index]))
+        for index, (name, model) in enumerate(models.items())
+    )
+    titled = F.array(*scores).cast(
+        "array<struct<model_name string, family string, n bigint, rmse double, r2 double>>"
     )
+    scored = with_predictions(rows.select(*VARIABLES), list(models.values()))
+    return scored.agg(titled.alias("scores"))
 
 
 def accuracy_by_segment(scored: DataFrame) -> DataFrame:
@@ -78,7 +61,7 @@ def accuracy_by_segment(scored: DataFrame) -> DataFrame:
     dimensions = {
         "month": F.col("month"),
         "hour": F.col("hour"),
-        "latitude": F.floor(F.col("latitude") / 10) * 10,
+        "latitude": F.try_multiply(F.floor(F.col("latitude") / 10), F.lit(10)),
         "all": F.lit(0),
     }
     segments = stack_rows(
@@ -106,12 +89,15 @@ def stations_by_error(scored: DataFrame, top: int = 20, min_rows: int = 30) -> D
         bias(),
         F.max(F.abs(residual())).alias("max_abs_residual"),
     )
+    # Each task keeps only its own worst stations, so the window sees no more than ``top`` rows.
     worst = stations.where(F.col("n") >= min_rows).orderBy(*worst_first).limit(top)
     rank = F.row_number().over(Window.orderBy(*worst_first))
     return worst.select("station", rank.alias("station_rank"), *stations.columns[1:])
 
 
-def error_percentiles(scored: DataFrame, percents: tuple[int, ...] = (50, 75, 90, 95, 99)) -> DataFrame:
+def error_percentiles(
+    scored: DataFrame, percents: Sequence[int] = (50, 75, 90, 95, 99)
+) -> DataFrame:
     """Approximate percentiles of each model's absolute error, from mergeable sketches."""
     shares = [percent / 100 for percent in percents]
     sketched = scored.groupBy("model_name").agg(
@@ -123,41 +109,36 @@ def error_percentiles(scored: DataFrame, percents: tuple[int, ...] = (50, 75, 90
 
 
 def rmse_by_iteration(
-    rows: DataFrame, models: Mapping[str, TreeModel], part: str, parts: tuple[str, ...]
+    rows: DataFrame, models: Mapping[str, TreeModel], part: str, parts: Sequence[str]
 ) -> DataFrame:
     """The RMSE of each boosted model's first 1, 2, ... trees, from one walk through each tree.
 
-    There is a column ``rmse_<name>`` for each of the ``parts``, which are values of column ``part``.
+    There is a column ``rmse_<value>`` for each of ``parts``, which are values of column ``part``.
     """
-    for model in models.values():
-        require_shippable(model)
+    require_shippable(*models.values())
 
-    def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def error_sums(batches: Batches) -> Iterator[tuple]:
+        counts = dict.fromkeys(parts, 0)
+        sums = {key: np.zeros(len(models[key[0]].trees)) for key in product(models, parts)}
         for batch in batches:
-            encoded = batch[part].dictionary_encode()
-            codes, present = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
-            for name, model in models.items():
-                values = to_matrix(batch, (LABEL, *model.features))
-                errors, squares = values[0], []
-                for factor, tree in model.terms():
-                    errors -= factor * tree.predict(values[1:])
-                    squares.append(np.bincount(codes, errors * errors))
-                yield pa.record_batch(
-                    {
-                        "model_name": [name] * (len(squares) * len(present)),
-                        "iteration": np.arange(1, len(squares) + 1, dtype="i4").repeat(len(present)),
-                        "part": present * len(squares),
-                        "n": np.tile(np.bincount(codes), len(squares)),
-                        "squares": np.concatenate(squares),
-                    }
-                )
-
-    sums = rows.select(part, *VARIABLES).mapInArrow(
-        error_sums, "model_name string, iteration int, part string, n bigint, squares double"
-    )
-    curves = sums.groupBy("model_name", "iteration").pivot("part", list(parts))
-    curves = curves.agg(F.sqrt(F.sum("squares") / F.sum("n")))
-    return curves.withColumnsRenamed({name: f"rmse_{name}" for name in parts})
+            for value in parts:
+                members = batch.filter(pc.equal(batch[part], value))
+                counts[value] += members.num_rows
+                for name, model in models.items():
+                    values = to_matrix(members, (LABEL, *model.features))
+                    staged = model.predict_by_iteration(values[1:])
+                    sums[name, value] += [np.square(values[0] - so_far).sum() for so_far in staged]
+        for (name, value), totals in sums.items():
+            for iteration, squares in enumerate(totals, start=1):
+                yield name, iteration, value, counts[value], squares
+
+    # An empty table may run no task at all, and still every iteration gets its row.
+    schema = "model_name string, iteration int, part string, n bigint, squares double"
+    zeros = small_table(rows.sparkSession, error_sums(()), schema)
+    partials = summarise_partitions(rows.select(part, *VARIABLES), error_sums, schema).union(zeros)
+    by_part = partials.groupBy("model_name", "iteration").pivot("part", list(parts))
+    curves = by_part.agg(F.sqrt(F.try_divide(F.sum("squares"), F.sum("n"))))
+    return curves.withColumnsRenamed({value: f"rmse_{value}" for value in parts})
 
 
 def bootstrap_rmse(
@@ -173,32 +154,29 @@ def bootstrap_rmse(
     which needs no knowledge of other rows, so one pass sums up all resamples of all models.
     """
     names = list(models)
-    squares = F.transform("predictions", lambda prediction: (F.col(LABEL) - prediction) ** 2)
-    errors = with_predictions(rows, list(models.values())).select(squares.alias("squares"))
+    drawn = with_draw(rows.select(*VARIABLES), seed)
+    errors = with_predictions(drawn, list(models.values())).select(
+        "draw", F.transform("predictions", lambda prediction: residual(prediction)).alias("errors")
+    )
 
-    def resample_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def resample_sums(batches: Batches) -> Iterator[tuple]:
         # Resample 0 is the rows as they are.
         counts, sums = np.zeros(resamples + 1), np.zeros((resamples + 1, len(names)))
         for batch in batches:
             weights = np.ones((batch.num_rows, resamples + 1))
-            weights[:, 1:] = _poisson_counts(batch["draw"].to_numpy(), resamples)
+            weights[:, 1:] = poisson_counts(batch["draw"].to_numpy(), resamples)
+            squares = batch["errors"].flatten().to_numpy().reshape(len(weights), len(names)) ** 2
             counts += weights.sum(axis=0)
-            sums += weights.T @ batch["squares"].flatten().to_numpy().reshape(len(weights), len(names))
-        yield pa.record_batch(
-            {
-                "resample": np.arange(resamples + 1).repeat(len(names)),
-                "model_name": pa.array(names * (resamples + 1), pa.string()),
-                "n": counts.astype(np.int64).repeat(len(names)),
-                "squares": sums.ravel(),
-            }
-        )
-
-    by_resample = (
-        with_draw(errors, seed)
-        .mapInArrow(resample_sums, "resample bigint, model_name string, n bigint, squares double")
-        .where(F.col("n") > 0)
-        .groupBy("model_name", "resample")
-        .agg(F.sum("n").alias("n"), F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse"))
+            sums += weights.T @ squares
+        for resample in np.flatnonzero(counts):
+            for name, total in zip(names, sums[resample]):
+                yield name, resample, int(counts[resample]), total
+
+    partials = summarise_partitions(
+        errors, resample_sums, "model_name string, resample bigint, n bigint, squares double"
+    )
+    by_resample = partials.groupBy("model_name", "resample").agg(
+        F.sum("n").alias("n"), F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse")
     )
     is_original, tail = F.col("resample") == 0, (1 - confidence) / 2
     resampled = F.when(~is_original, F.col("rmse"))
@@ -207,14 +185,3 @@ def bootstrap_rmse(
         F.percentile(resampled, tail).alias("rmse_low"),
         F.percentile(resampled, 1 - tail).alias("rmse_high"),
     )
-
-
-def _poisson_counts(draws: np.ndarray, count: int) -> np.ndarray:
-    """``count`` Poisson(1) numbers per draw, by the SplitMix64 generator that each draw seeds."""
-    steps = np.arange(1, math.ceil(count / 4) + 1, dtype=np.uint64)
-    bits = draws.astype(np.uint64)[:, None] + steps * 0x9E3779B97F4A7C15
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    uniform = (bits ^ (bits >> 31)).view(np.uint16)[:, :count]
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
-    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)[uniform]

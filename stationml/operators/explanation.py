@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationml.batches import Batches, summarise_partitions, to_matrix
 from stationml.models.linear import LinearModel
 from stationml.models.records import Model, UnusableModelError, from_record
 from stationml.models.trees import LEAF, Tree, TreeModel
-from stationml.operators.moments import to_matrix
 from stationml.operators.sampling import with_draw
 from stationml.operators.scoring import require_shippable
 from stationml.runtime import SEED, small_table
@@ -51,17 +51,17 @@ def split_importances(models: DataFrame) -> DataFrame:
     equal say, whereas boosted trees are pooled, because their later trees matter far less.
     """
     ensembles = models.where(F.col("model_family").isin("forest", "boosted"))
-    trees = ensembles.select("model_name", "model_family", "input_cols", F.posexplode("trees.nodes"))
-    splits = trees.select("*", F.inline("col")).where(F.col("feature") != LEAF)
-    credit = F.col("gain") * F.col("row_count")
-    tree_share = F.try_divide(credit, F.sum(credit).over(Window.partitionBy("model_name", "pos")))
-    earned = splits.select(
-        "model_name",
-        F.get("input_cols", "feature").alias("feature"),
-        F.when(F.col("model_family") == "forest", tree_share).otherwise(credit).alias("credit"),
-    )
+    trees = ensembles.select("*", F.posexplode("trees.nodes").alias("tree", "nodes"))
+    splits = trees.select("*", F.inline("nodes")).where(F.col("feature") != LEAF)
+    by_tree = splits.groupBy(
+        "model_name", "model_family", "tree", F.get("input_cols", "feature").alias("feature")
+    ).agg(F.sum(F.col("gain") * F.col("row_count")).alias("credit"))
+    tree_credit = F.sum("credit").over(Window.partitionBy("model_name", "tree"))
+    unit = F.when(F.col("model_family") == "forest", tree_credit).otherwise(1)
+    earned = by_tree.select("model_name", "feature", F.try_divide("credit", unit).alias("credit"))
     listed = ensembles.select("model_name", F.explode("input_cols"), F.lit(0.0))
-    totals = earned.union(listed).groupBy("model_name", "feature").agg(F.sum("credit").alias("credit"))
+    by_feature = earned.union(listed).groupBy("model_name", "feature")
+    totals = by_feature.agg(F.sum("credit").alias("credit"))
     per_model = Window.partitionBy("model_name")
     share = F.coalesce(F.try_divide("credit", F.sum("credit").over(per_model)), F.lit(0.0))
     return totals.select("model_name", "feature", share.alias("importance")).withColumn(
@@ -76,31 +76,28 @@ def shuffled_errors(rows: DataFrame, model: Model | None, seed: int = SEED) -> D
     there. One such shuffle serves all the features.
     """
     features = model.features if model else ()
-    if model:
-        require_shippable(model)
+    require_shippable(model)
+
+    def squared_error(label: np.ndarray, inputs: np.ndarray) -> float:
+        return np.square(label - model.predict(inputs)).sum()
 
-    def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def error_sums(batches: Batches) -> Iterator[tuple]:
+        count, base, shuffled = 0, 0.0, np.zeros(len(features))
         for batch in batches:
             label, inputs = batch[LABEL].to_numpy(), to_matrix(batch, features)
-            base, shuffled = np.sum((label - model.predict(inputs)) ** 2), []
+            count, base = count + batch.num_rows, base + squared_error(label, inputs)
             for index in range(len(features)):
                 mixed = inputs.copy()
                 mixed[index] = np.roll(inputs[index], 1)
-                shuffled.append(np.sum((label - model.predict(mixed)) ** 2))
-            yield pa.record_batch(
-                {
-                    "feature": features,
-                    "n": [batch.num_rows] * len(features),
-                    "base": [base] * len(features),
-                    "shuffled": shuffled,
-                }
-            )
-
-    sums = (
-        with_draw(rows.where(F.lit(bool(features))).select(LABEL, *features), seed)
-        .repartition("draw")
-        .sortWithinPartitions("draw")
-        .mapInArrow(error_sums, "feature string, n bigint, base double, shuffled double")
+                shuffled[index] += squared_error(label, mixed)
+        if count:
+            yield from ((name, count, base, total) for name, total in zip(features, shuffled))
+
+    drawn = with_draw(rows.where(F.lit(bool(features))).select(LABEL, *features), seed)
+    sums = summarise_partitions(
+        drawn.repartition("draw").sortWithinPartitions("draw"),
+        error_sums,
+        "feature string, n bigint, base double, shuffled double",
     )
     return sums.groupBy("feature").agg(
         F.sum("n").alias("n"),
@@ -117,34 +114,25 @@ def dependence_curves(rows: DataFrame, model: TreeModel | None, points: int = 9)
     features = model.features if model else ()
     extremes = [F.struct(F.min(name), F.max(name)) for name in features]
     count, *ranges = rows.agg(F.count("*"), *extremes).first()
+    steps = "feature string, grid_index int, feature_value double"
     if not (count and features):
-        schema = "feature string, grid_index int, feature_value double, mean_prediction double"
-        return small_table(rows.sparkSession, [], schema)
+        return small_table(rows.sparkSession, [], f"{steps}, mean_prediction double")
     require_shippable(model)
     low, high = np.hsplit(np.array(ranges, float), 2)
     grid = low + np.arange(points) * (high - low) / (points - 1)
 
-    def prediction_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(grid.shape)
+    def prediction_sums(batches: Batches) -> Iterator[tuple]:
+        totals = np.zeros(grid.shape)
         for batch in batches:
             inputs = to_matrix(batch, features)
             for factor, tree in model.terms():
-                total += factor * _dependence_sums(tree, inputs, grid)
-        yield pa.record_batch(
-            {
-                "feature": np.repeat(features, points),
-                "grid_index": np.tile(np.arange(points, dtype="i4"), len(features)),
-                "feature_value": grid.ravel(),
-                "total": total.ravel(),
-            }
-        )
-
-    return (
-        rows.select(*features)
-        .mapInArrow(prediction_sums, "feature string, grid_index int, feature_value double, total double")
-        .groupBy("feature", "grid_index", "feature_value")
-        .agg((F.sum("total") / count).alias("mean_prediction"))
-    )
+                totals += factor * _dependence_sums(tree, inputs, grid)
+        for (feature, step), total in np.ndenumerate(totals):
+            yield features[feature], step, grid[feature, step], total
+
+    sums = summarise_partitions(rows.select(*features), prediction_sums, f"{steps}, total double")
+    by_step = sums.groupBy("feature", "grid_index", "feature_value")
+    return by_step.agg((F.sum("total") / count).alias("mean_prediction"))
 
 
 def _dependence_sums(tree: Tree, inputs: np.ndarray, grid: np.ndarray) -> np.ndarray:
@@ -162,7 +150,8 @@ def _dependence_sums(tree: Tree, inputs: np.ndarray, grid: np.ndarray) -> np.nda
         if feature == LEAF:
             sums += tree.prediction[node] * np.bitwise_count(rows).sum(axis=1)[:, None] * values
             continue
-        rows_left, values_left = np.packbits(inputs[feature] <= threshold), grid[feature] <= threshold
+        rows_left = np.packbits(inputs[feature] <= threshold)
+        values_left = grid[feature] <= threshold
         for child, passing_rows, passing_values in (
             (tree.left_child[node], rows_left, values_left),
             (tree.right_child[node], ~rows_left, ~values_left),

@@ -11,8 +11,8 @@ from stationml.operators.moments import moments_of
 from stationml.runtime import small_table
 from stationml.schema import FEATURES, VARIABLES, require_columns
 
-# Quantiles are off by at most this share of the rows.
-_QUANTILE_ERROR = 0.001
+# Quantiles are off by at most one part in this many rows.
+_QUANTILE_ACCURACY = 1_000
 
 
 def checked_feature(name: str) -> Column:
@@ -86,15 +86,13 @@ def correlations(rows: DataFrame) -> DataFrame:
 def bin_cuts(rows: DataFrame, bins: int = 32) -> DataFrame:
     """Approximate cut points that divide each feature into equally filled bins."""
     shares = F.lit([cut / bins for cut in range(1, bins)])
-    sketched = rows.agg(
-        F.count("*").alias("n"),
-        *(
-            F.percentile_approx(F.col(name).cast("double"), shares, int(1 / _QUANTILE_ERROR)).alias(name)
-            for name in FEATURES
-        ),
+    cuts = (F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias(name) for name in FEATURES)
+    by_feature = stack_rows(
+        {"feature": name, "cuts": F.col(name).cast("array<double>")} for name in FEATURES
     )
     return (
-        sketched.select("n", stack_rows({"feature": name, "cuts": F.col(name)} for name in FEATURES))
+        rows.agg(F.count("*").alias("n"), *cuts)
+        .select("n", by_feature)
         .select("feature", F.posexplode("cuts").alias("position", "cut_value"), "n")
         .select("feature", (F.col("position") + 1).alias("cut_index"), "cut_value", "n")
     )

@@ -1,72 +1,80 @@
-"""Counts, means and co-variation of the label and features, per group of rows.
-
-These moments are all that a linear model needs, both to be fitted and to be scored, and the
-moments of a union follow from those of its parts. One pass over the data therefore serves a whole
-grid of penalties, every fold, or every month of a backtest.
+"""Aggregating `Moments` per group of rows.
 
+One pass over the data serves a whole grid of penalties, every fold, or every month of a backtest.
 Tasks reduce their Arrow batches with one matrix product each. That is several times faster than
 the 91 ``covar_pop`` aggregates it stands for, and as stable, because values are centred first.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stationml.batches import to_matrix
+from stationml.batches import Batches, summarise_partitions, to_matrix
 from stationml.models.moments import Moments
 from stationml.schema import VARIABLES
 
 # A task hands on what it has gathered once it holds this many groups (about 2 KB each).
-_MAX_OPEN_GROUPS = 20_000
+MAX_OPEN_GROUPS = 20_000
 # The most partial results of one group that are ever collected.
 _FAN_IN = 32
 
 
-def partial_moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The map-side combine: the keys and the packed ``moments`` of each group within each task."""
-    schema = StructType([rows.schema[key] for key in keys]).add("moments", "binary")
-    arrow_schema = to_arrow_schema(schema)
+def moments_of(rows: DataFrame) -> Moments:
+    """The moments of all rows, in one pass."""
+    return collect_partials(partial_moments(rows, []))[()]
 
-    def hand_on(groups: dict[tuple, Moments]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(groups.items(), 1_000):
-            columns = zip(*((*key, moments.to_bytes()) for key, moments in chunk))
-            yield pa.record_batch([list(column) for column in columns], schema=arrow_schema)
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[tuple, Moments] = {}
+def moments_by(rows: DataFrame, key: str) -> defaultdict[object, Moments]:
+    """The moments for each value of a column that has few values, in one pass."""
+    totals = collect_partials(partial_moments(rows, [key]))
+    return defaultdict(Moments.empty, {value: moments for (value,), moments in totals.items()})
+
+
+def partial_moments(
+    rows: DataFrame, keys: Sequence[str], max_open_groups: int = MAX_OPEN_GROUPS
+) -> DataFrame:
+    """The map-side combine: the keys and the packed ``moments`` of each group within each task."""
+
+    def combine(batches: Batches) -> Iterator[tuple[tuple, Moments]]:
+        groups = defaultdict(Moments.empty)
         for batch in batches:
             values = to_matrix(batch, VARIABLES)
             for key, members in _members_by_key(batch, keys):
-                moments = Moments.of(values.take(members, axis=1))
-                groups[key] = groups[key] + moments if key in groups else moments
-            if len(groups) >= _MAX_OPEN_GROUPS:
-                yield from hand_on(groups)
-                groups = {}
-        yield from hand_on(groups)
-
-    return rows.select(*dict.fromkeys([*keys, *VARIABLES])).mapInArrow(combine, schema)
+                groups[key] += Moments.of(values.take(members, axis=1))
+            if len(groups) >= max_open_groups:
+                yield from groups.items()
+                groups.clear()
+        yield from groups.items()
+
+    return summarise_partitions(
+        rows.select(*dict.fromkeys([*keys, *VARIABLES])),
+        lambda batches: _packed(combine(batches)),
+        StructType([rows.schema[key] for key in keys]).add("moments", "binary"),
+    )
 
 
-def _members_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:
-    """Each key in a batch with the positions of its rows."""
-    positions = np.arange(batch.num_rows)
-    if not keys:
-        yield (), positions
-        return
-    table = pa.table(batch.select(list(keys))).append_column("position", [positions])
-    groups = table.group_by(list(keys), use_threads=False).aggregate([("position", "list")])
-    for *key, members in zip(*(groups[name].to_pylist() for name in keys), groups["position_list"]):
-        yield tuple(key), members.values.to_numpy()
+def collect_partials(partials: DataFrame) -> defaultdict[tuple, Moments]:
+    """Finish `partial_moments` for a few groups, such as folds or months, by a two-level merge."""
+    salt = F.pmod(F.xxhash64("moments"), F.lit(_FAN_IN))
+    merged = summarise_partitions(
+        partials.repartition(*partials.columns[:-1], salt).sortWithinPartitions(*partials.columns),
+        lambda batches: _packed(merge_neighbours(batches)),
+        partials.schema,
+    )
+    totals = defaultdict(Moments.empty)
+    for *key, packed in merged.collect():
+        totals[tuple(key)] += Moments.from_bytes(packed)
+    return totals
 
 
-def merge_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Moments]]:
+def merge_neighbours(batches: Batches) -> Iterator[tuple[tuple, Moments]]:
     """Stream over partial moments that are sorted by their keys, yielding each key's total."""
     partials = (
         (tuple(key), packed)
@@ -77,33 +85,19 @@ def merge_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple,
         yield key, Moments.pooled(Moments.from_bytes(packed) for _, packed in run)
 
 
-def collect_partials(partials: DataFrame) -> dict[tuple, Moments]:
-    """Finish `partial_moments` for a few groups, such as folds or months, by a two-level merge."""
-    keys = partials.columns[:-1]
-    arrow_schema = to_arrow_schema(partials.schema)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, moments in merge_neighbours(batches):
-            cells = (*key, moments.to_bytes())
-            yield pa.record_batch([[cell] for cell in cells], schema=arrow_schema)
-
-    merged = (
-        partials.repartition(*keys, F.pmod(F.xxhash64("moments"), F.lit(_FAN_IN)))
-        .sortWithinPartitions(*partials.columns)
-        .mapInArrow(merge, partials.schema)
-    )
-    totals: dict[tuple, Moments] = {}
-    for *key, packed in merged.collect():
-        totals[tuple(key)] = totals.get(tuple(key), Moments.pooled()) + Moments.from_bytes(packed)
-    return totals
-
-
-def moments_by(rows: DataFrame, key: str) -> dict[object, Moments]:
-    """The moments for each value of a column that has few values, in one pass."""
-    totals = collect_partials(partial_moments(rows, [key]))
-    return {value: moments for (value,), moments in totals.items()}
+def _packed(groups: Iterator[tuple[tuple, Moments]]) -> Iterator[tuple]:
+    return ((*key, moments.to_bytes()) for key, moments in groups)
 
 
-def moments_of(rows: DataFrame) -> Moments:
-    """The moments of all rows, in one pass."""
-    return Moments.pooled(collect_partials(partial_moments(rows, [])).values())
+def _members_by_key(
+    batch: pa.RecordBatch, keys: Sequence[str]
+) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each key in a batch with the positions of its rows."""
+    positions = np.arange(batch.num_rows)
+    if not keys:
+        yield (), positions
+        return
+    table = pa.table(batch.select(list(keys))).append_column("position", [positions])
+    groups = table.group_by(list(keys), use_threads=False).aggregate([("position", "list")])
+    for *key, members in zip(*(groups[name].to_pylist() for name in keys), groups["position_list"]):
+        yield tuple(key), members.values.to_numpy()

@@ -28,7 +28,9 @@ def funnel(reports: DataFrame) -> DataFrame:
     """What each cleaning check costs: in sequence, regardless of the others, and on its own."""
     checked = reports.select(*(passed.alias(name) for name, passed in column_checks().items()))
     checks = {name: F.col(name) for name in CHECKED_COLUMNS}
-    blamed = checked.withColumns({"first": first_failure(checks), "alone": failure_count(checks) == 1})
+    blamed = checked.withColumns(
+        {"first": first_failure(checks), "alone": failure_count(checks) == 1}
+    )
     totals = blamed.agg(
         F.count("*").alias("n"),
         F.array(

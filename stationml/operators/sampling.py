@@ -1,5 +1,8 @@
 """Random draws that depend on the rows alone, not on their order or partitioning."""
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +36,14 @@ def bernoulli_sample(rows: DataFrame, fraction: float, seed: int = SEED) -> Data
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
     uniform = F.shiftrightunsigned("draw", 11) / 2**53
     return with_draw(rows, seed).where(uniform < fraction).drop("draw")
+
+
+def poisson_counts(draws: np.ndarray, count: int) -> np.ndarray:
+    """``count`` Poisson(1) numbers per draw, by the SplitMix64 generator that each draw seeds."""
+    steps = np.arange(1, math.ceil(count / 4) + 1, dtype=np.uint64)
+    bits = draws.astype(np.uint64)[:, None] + steps * 0x9E3779B97F4A7C15
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    uniform = (bits ^ (bits >> 31)).view(np.uint16)[:, :count]
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
+    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)[uniform]

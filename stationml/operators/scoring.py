@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationml.models.linear import LinearModel
 from stationml.models.records import Model
 from stationml.models.trees import Tree, TreeModel
 from stationml.runtime import checkpoint
@@ -54,24 +53,28 @@ def with_predictions(
         if trees.start:
             rows, sums = checkpoint(rows), F.zip_with("_sums", sums, lambda done, more: done + more)
         rows = rows.withColumn("_sums", sums)
-    predictions = [
-        model.prediction() if isinstance(model, LinearModel) else F.col("_sums")[ensembles.index(model)]
-        for model in models
-    ]
-    return rows.withColumn("predictions", F.array(*predictions).cast("array<double>")).drop("_sums")
+    predictions = F.array(
+        *(
+            F.col("_sums")[ensembles.index(model)] if model in ensembles else model.prediction()
+            for model in models
+        )
+    )
+    return rows.withColumn("predictions", predictions.cast("array<double>")).drop("_sums")
 
 
-def require_shippable(model: Model) -> None:
-    """Refuse a model that is too large for an analysis which needs it whole in every task."""
-    nodes = sum(map(len, model.trees)) if isinstance(model, TreeModel) else 0
+def require_shippable(*models: Model) -> None:
+    """Refuse models that are too large for an analysis which needs them whole in every task."""
+    ensembles = [model for model in models if isinstance(model, TreeModel)]
+    nodes = sum(len(tree) for model in ensembles for tree in model.trees)
     if nodes > MAX_SHIPPED_NODES:
-        raise ValueError(f"the model has {nodes} nodes; this analysis takes {MAX_SHIPPED_NODES}")
+        raise ValueError(f"this analysis takes {MAX_SHIPPED_NODES} tree nodes, not {nodes}")
 
 
 def _shipments(ensembles: Sequence[TreeModel], max_nodes: int) -> Iterator[slice]:
     """Ranges of tree positions within the node limit. Trees that models share count once."""
     start = load = 0
-    for position, trees in enumerate(zip_longest(*(model.trees for model in ensembles), fillvalue=())):
+    by_position = zip_longest(*(model.trees for model in ensembles), fillvalue=())
+    for position, trees in enumerate(by_position):
         nodes = sum(map(len, set(trees)))
         if load and load + nodes > max_nodes:
             yield slice(start, position)

@@ -2,19 +2,18 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
+from dataclasses import astuple
+from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from stationml.batches import Batches, summarise_partitions
 from stationml.functions.times import month_label
 from stationml.models.linear import fit_linear, objective
+from stationml.models.moments import Moments
 from stationml.models.settings import Linear
 from stationml.operators.moments import (
-    Moments,
     collect_partials,
     merge_neighbours,
     moments_by,
@@ -34,8 +33,8 @@ def penalty_path(rows: DataFrame, candidates: Sequence[Linear]) -> DataFrame:
         model = fit_linear(moments, settings)
         minimum = objective(model, moments, settings)
         results += [
-            (settings.reg_param, settings.elastic_net_param, feature, value, model.intercept, minimum)
-            for feature, value in zip(model.features, model.coefficients)
+            (*astuple(settings), feature, coefficient, model.intercept, minimum)
+            for feature, coefficient in zip(model.features, model.coefficients)
         ]
     return small_table(
         rows.sparkSession,
@@ -48,12 +47,12 @@ def penalty_path(rows: DataFrame, candidates: Sequence[Linear]) -> DataFrame:
 def drop_each_feature(rows: DataFrame, settings: Linear = Linear()) -> DataFrame:
     """Test RMSE with all features and without each one; no rows if either set is empty."""
     sets = moments_by(with_split(rows), "split")
-    results = []
-    if TRAIN in sets and TEST in sets:
-        rmse_full = fit_linear(sets[TRAIN], settings).rmse(sets[TEST])
+    train, test, results = sets[TRAIN], sets[TEST], []
+    if train.n and test.n:
+        rmse_full = fit_linear(train, settings).rmse(test)
         for dropped in FEATURES:
-            model = fit_linear(sets[TRAIN], settings, [name for name in FEATURES if name != dropped])
-            results.append((dropped, sets[TEST].n, rmse_full, model.rmse(sets[TEST])))
+            model = fit_linear(train, settings, [name for name in FEATURES if name != dropped])
+            results.append((dropped, test.n, rmse_full, model.rmse(test)))
     schema = "dropped_feature string, n_test bigint, rmse_full double, rmse_without double"
     return small_table(rows.sparkSession, results, schema)
 
@@ -62,19 +61,21 @@ def grow_training_set(
     rows: DataFrame, percents: Sequence[int] = (5, 10, 25, 50, 100), settings: Linear = Linear()
 ) -> DataFrame:
     """Training and test RMSE of fits on nested samples of the training rows."""
+    if not all(0 < percent <= 100 for percent in percents):
+        raise ValueError(f"percents must lie between 1 and 100, not {percents}")
     # A training row's slice is the smallest of the samples that holds it.
-    bucket = F.col("bucket")
-    smallest = [F.when(bucket * 100 < TRAIN_BUCKETS * size, str(size)) for size in sorted(percents)]
+    sizes, bucket = sorted(set(percents)), F.col("bucket")
+    smallest = [F.when(bucket * 100 < TRAIN_BUCKETS * size, str(size)) for size in sizes]
     sliced = with_split(rows).withColumn("slice", F.coalesce(*smallest, "split"))
-    slices = defaultdict(Moments.pooled, moments_by(sliced, "slice"))
-    sample, results = Moments.pooled(), []
-    for percent in sorted(percents):
-        sample += slices[str(percent)]
+    slices = moments_by(sliced, "slice")
+    sample, results = Moments.empty(), []
+    for size in sizes:
+        sample += slices[str(size)]
         errors = (None, None)
         if sample.n:
             model = fit_linear(sample, settings)
             errors = (model.rmse(sample), model.rmse(slices[TEST]))
-        results.append((percent, sample.n, *errors))
+        results.append((size, sample.n, *errors))
     schema = "train_percent int, n_train bigint, rmse_train double, rmse_test double"
     return small_table(rows.sparkSession, results, schema)
 
@@ -82,7 +83,7 @@ def grow_training_set(
 def backtest_by_month(rows: DataFrame, settings: Linear = Linear()) -> DataFrame:
     """Each month's accuracy under the model fitted on all the months before it."""
     months = moments_by(rows.withColumn("period", month_label(F.col("observed_at"))), "period")
-    past, results = Moments.pooled(), []
+    past, results = Moments.empty(), []
     for label, month in sorted(months.items()):
         if past.n:
             model = fit_linear(past, settings)
@@ -92,32 +93,30 @@ def backtest_by_month(rows: DataFrame, settings: Linear = Linear()) -> DataFrame
     return small_table(rows.sparkSession, results, schema)
 
 
-def fit_each_station(rows: DataFrame, min_rows: int = 50, settings: Linear = Linear()) -> DataFrame:
+def fit_each_station(
+    rows: DataFrame, min_rows: int = 50, settings: Linear = Linear()
+) -> DataFrame:
     """Compare each station's own model with the global one on that station's test rows.
 
-    Only moments are shuffled, at most two per station and task, so even a station with a third
-    of all rows is summed up where its rows lie. Stations need ``min_rows`` training rows.
+    Only moments are shuffled, about two per station and task, so even a station with a third of
+    all rows is summed up where its rows lie. Stations need ``min_rows`` training rows.
     """
     keys = ["station", "split"]
     ordered = with_split(rows).select(*keys, *VARIABLES).sortWithinPartitions("station")
     partials = checkpoint(partial_moments(ordered, keys))
-    all_training = collect_partials(partials.drop("station")).get((TRAIN,))
-    global_model = fit_linear(all_training, settings) if all_training else None
-    schema = StructType.fromDDL(
-        "station string, n_train bigint, n_test bigint, rmse_local double, rmse_global double"
-    )
-    arrow_schema = to_arrow_schema(schema)
+    all_training = collect_partials(partials.where(F.col("split") == TRAIN).select("moments"))[()]
+    global_model = fit_linear(all_training, settings) if all_training.n else None
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def compare(batches: Batches) -> Iterator[tuple]:
         for station, totals in groupby(merge_neighbours(batches), lambda total: total[0][0]):
-            sets = defaultdict(Moments.pooled, ((split, moments) for (_, split), moments in totals))
+            sets = defaultdict(Moments.empty, ((split, moments) for (_, split), moments in totals))
             train, test = sets[TRAIN], sets[TEST]
-            if train.n >= min_rows:
+            if train.n >= max(min_rows, 1):
                 own_model = fit_linear(train, settings)
                 yield station, train.n, test.n, own_model.rmse(test), global_model.rmse(test)
 
-    def to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(compare(batches), 1_000):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
-
-    return partials.repartition("station").sortWithinPartitions(*keys).mapInArrow(to_batches, schema)
+    return summarise_partitions(
+        partials.repartition("station").sortWithinPartitions(*keys),
+        compare,
+        "station string, n_train bigint, n_test bigint, rmse_local double, rmse_global double",
+    )

@@ -1,4 +1,4 @@
-"""Reports on fitting: single fits, fold scores, holdout selection and early stopping."""
+"""Reports on model selection: fold scores, holdout selection, unseen stations, early stopping."""
 
 from collections.abc import Sequence
 from statistics import fmean
@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationml.functions.hashing import report_key, station_key
-from stationml.models.linear import fit_linear
-from stationml.models.mllib import boost_until_stalled, fit_trees
-from stationml.models.records import Model
-from stationml.models.settings import Boosted, Forest, Linear, Settings, setting_values
+from stationml.models.growing import boost_until_stalled
+from stationml.models.settings import (
+    DEFAULT_MODELS,
+    SUMMARY_SCHEMA,
+    Boosted,
+    Settings,
+    summary_cells,
+)
 from stationml.operators.evaluation import rmse_by_iteration
-from stationml.operators.moments import moments_of
+from stationml.operators.fitting import PartedRows, cached_parts
 from stationml.operators.splitting import (
     FIT,
+    FOLDS,
     TEST,
     TRAIN,
     VALIDATION,
@@ -23,55 +28,30 @@ from stationml.operators.splitting import (
     training_set,
     with_split,
 )
-from stationml.operators.tuning import (
-    HOLDOUT,
-    PartedRows,
-    cached_parts,
-    cross_validation,
-    tune_families,
-    validate,
-    winners,
-)
-from stationml.runtime import cached, checkpoint, in_parallel, small_table
-from stationml.schema import VARIABLES
-
-MAIN_SETTINGS = ("reg_param", "elastic_net_param", "num_trees", "max_depth")
-MAIN_SETTINGS_SCHEMA = "reg_param double, elastic_net_param double, num_trees int, max_depth int"
+from stationml.operators.tuning import HOLDOUT, cross_validation, tune_families, validate, winners
+from stationml.runtime import checkpoint, in_parallel, small_table
 
 
-def fit(rows: DataFrame, settings: Settings) -> Model | None:
-    """Fit one model on clean rows; None if there are no rows."""
-    if isinstance(settings, Linear):
-        moments = moments_of(rows)
-        return fit_linear(moments, settings) if moments.n else None
-    with cached(rows.select(*VARIABLES)) as variables:
-        return fit_trees(variables, settings) if variables.count() else None
-
-
-def fold_scores(data: PartedRows, candidates: Sequence[Settings]) -> DataFrame:
+def fold_scores(data: PartedRows, candidates: Sequence[Settings], folds: int = FOLDS) -> DataFrame:
     """Every candidate's RMSE on each fold, their mean, and whether it is its family's best.
 
-    There are no rows if a fold is empty.
+    ``data`` is parted by `fold_part`. There are no rows if a fold is empty.
     """
-    folds = fold_names()
-    errors = validate(data, candidates, cross_validation()) if data.has(*folds) else {}
-    best = winners(errors)
-    return small_table(
-        data.spark,
-        (
-            (
-                candidate.family,
-                *setting_values(candidate, *MAIN_SETTINGS),
-                *rmses,
-                fmean(rmses),
-                *map(data.count, folds),
-                candidate == best[candidate.family],
-            )
-            for candidate, rmses in errors.items()
-        ),
-        f"family string, {MAIN_SETTINGS_SCHEMA}, rmse_fold_0 double, rmse_fold_1 double,"
-        " cv_rmse double, n_fold_0 bigint, n_fold_1 bigint, is_best boolean",
+    names = fold_names(folds)
+    errors = validate(data, candidates, cross_validation(folds)) if data.has(*names) else {}
+    best, sizes = winners(errors).values(), [data.count(name) for name in names]
+    columns = [
+        SUMMARY_SCHEMA,
+        *(f"rmse_{name} double" for name in names),
+        "cv_rmse double",
+        *(f"n_{name} bigint" for name in names),
+        "is_best boolean",
+    ]
+    rows = (
+        (*summary_cells(candidate), *rmses, fmean(rmses), *sizes, candidate in best)
+        for candidate, rmses in errors.items()
     )
+    return small_table(data.spark, rows, ", ".join(columns))
 
 
 def select_on_holdout(rows: DataFrame, candidates: Sequence[Settings]) -> DataFrame:
@@ -82,26 +62,17 @@ def select_on_holdout(rows: DataFrame, candidates: Sequence[Settings]) -> DataFr
     parts = (FIT, VALIDATION, TEST)
     with cached_parts(with_split(rows), holdout_part()) as data:
         results = tune_families(data, candidates, HOLDOUT) if data.has(*parts) else []
+    sizes = [data.count(part) for part in parts]
     return small_table(
         rows.sparkSession,
-        (
-            (
-                tuned.settings.family,
-                *setting_values(tuned.settings, *MAIN_SETTINGS),
-                tuned.rmse_validation,
-                tuned.rmse_test,
-                tuned.r2_test,
-                *map(data.count, parts),
-            )
-            for tuned in results
-        ),
-        f"family string, {MAIN_SETTINGS_SCHEMA}, rmse_validation double, rmse_test double,"
-        " r2_test double, n_fit bigint, n_validation bigint, n_test bigint",
+        ((*summary_cells(tuned.settings), *tuned.scores, *sizes) for tuned in results),
+        f"{SUMMARY_SCHEMA}, rmse_validation double, rmse_test double, r2_test double,"
+        " n_fit bigint, n_validation bigint, n_test bigint",
     )
 
 
 def compare_split_keys(
-    rows: DataFrame, candidates: Sequence[Settings] = (Linear(), Forest(), Boosted())
+    rows: DataFrame, candidates: Sequence[Settings] = DEFAULT_MODELS
 ) -> DataFrame:
     """Test scores when single reports are held out, and when whole stations are.
 
@@ -137,11 +108,11 @@ def early_stopping_curve(rows: DataFrame, settings: Boosted = Boosted(num_trees=
 
     There are no rows if the fitting or the validation set is empty.
     """
-    parts = (FIT, VALIDATION)
+    parts, models = (FIT, VALIDATION), {}
     with cached_parts(training_set(rows), holdout_part()) as data:
-        both, models = data.rows(*parts), {}
         if data.has(*parts):
-            models[settings.family] = boost_until_stalled(both, F.col("part") == VALIDATION, settings)
-        curve = checkpoint(rmse_by_iteration(both, models, "part", parts))
+            validates = F.col("part") == VALIDATION
+            models[settings.family] = boost_until_stalled(data.pinned(*parts), validates, settings)
+        curve = checkpoint(rmse_by_iteration(data.rows(*parts), models, "part", parts))
     sizes = {f"n_{part}": F.lit(data.count(part)).cast("bigint") for part in parts}
     return curve.drop("model_name").withColumns(sizes)

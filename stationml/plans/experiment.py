@@ -1,54 +1,36 @@
 """The experiment: clean, split, tune every family, test, and export reports and the best model.
 
-An experiment writes these to its output folder, for the families that it was given:
-
-- ``model``: the model with the lowest cross-validated RMSE; test rows play no part in the choice
-- ``metrics``: one JSON record per family
-- ``linear_coefficients``, ``forest_importances``, ``boosted_importances``: CSV reports
-- ``linear_residuals``: a 10% sample of test predictions and residuals, as Parquet
-- ``boosted_curve``: training and test RMSE after each iteration, as CSV
+`stationml.plans.export` lists what an experiment leaves in its output folder.
 """
 
-import operator
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationml.models.records import Model, model_table
-from stationml.models.settings import FAMILIES, STANDARD_GRID, Boosted, Linear, Settings, setting_values
-from stationml.operators.cleaning import clean
-from stationml.operators.evaluation import rmse_by_iteration, sample_residuals
-from stationml.operators.explanation import coefficients, split_importances
-from stationml.operators.scoring import with_prediction
-from stationml.operators.splitting import TEST, TRAIN, fold_names, fold_part, with_split
-from stationml.operators.tuning import (
-    PartedRows,
-    Tuned,
+from stationml.models.settings import (
+    FAMILIES,
+    STANDARD_GRID,
+    SUMMARY_SCHEMA,
+    Settings,
     by_family,
-    cached_parts,
-    cross_validation,
-    tune,
-    tune_families,
+    summary_cells,
 )
-from stationml.operators.validation import MAIN_SETTINGS, MAIN_SETTINGS_SCHEMA
+from stationml.operators.cleaning import clean
+from stationml.operators.fitting import PartedRows, cached_parts
+from stationml.operators.splitting import TEST, fold_names, fold_part, with_split
+from stationml.operators.tuning import Tuned, cross_validation, tune, tune_families
+from stationml.plans.export import chosen, export_results
 from stationml.plans.ingest import ingest_archives
 from stationml.plans.progress import Progress, fingerprint
-from stationml.runtime import in_parallel, small_table
+from stationml.runtime import small_table
 from stationml.schema import CLEAN_COLUMNS
-from stationml.sources.archives import list_archives
+from stationml.sources.archives import list_archives, stored_checksums
 from stationml.sources.csv_folder import read_csv_folder
 from stationml.sources.model_store import load_model, save_model
-from stationml.sources.outputs import write_table
+from stationml.sources.outputs import replace_output
 from stationml.sources.parquet import read_reports
-from stationml.sources.reports import write_coefficients, write_importances, write_metrics, write_report
-
-_SUMMARY_SCHEMA = f"""
-    family string, {MAIN_SETTINGS_SCHEMA}, cv_rmse double, rmse_test double, r2_test double,
-    n_train bigint, n_test bigint, saved boolean
-"""
 
 
 def experiment_on_reports(
@@ -58,16 +40,19 @@ def experiment_on_reports(
 
     If a fold or the test set is empty, nothing is written and there are no rows.
     """
+    results = []
     with cached_parts(with_split(clean(reports)), fold_part()) as data:
-        if not data.has(*fold_names(), TEST):
-            return _summary(data, [])
-        results = tune_families(data, candidates, cross_validation())
-        _export(data, results, output_folder)
+        if data.has(*fold_names(), TEST):
+            results = tune_families(data, candidates, cross_validation())
+            export_results(data, results, output_folder)
     return _summary(data, results)
 
 
 def experiment_on_csv_folder(
-    spark: SparkSession, input_folder: str, output_folder: str, candidates: Sequence[Settings] = STANDARD_GRID
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    candidates: Sequence[Settings] = STANDARD_GRID,
 ) -> DataFrame:
     """Run the experiment on a folder of station CSV files."""
     return experiment_on_reports(read_csv_folder(spark, input_folder), output_folder, candidates)
@@ -92,7 +77,7 @@ def resumable_experiment(
         raise ValueError(f"stop_after must be one of {', '.join(families)}")
     stages = f"{output_folder}/stages"
     identity = {
-        "input": fingerprint(list_archives(spark, archive_folder).drop("path")),
+        "input": fingerprint(stored_checksums(list_archives(spark, archive_folder))),
         "settings": list(map(repr, candidates)),
     }
     progress = Progress(spark, f"{output_folder}/progress", identity)
@@ -103,22 +88,23 @@ def resumable_experiment(
         progress.finish("ingest")
     if progress.result("clean") is None:
         rows = with_split(clean(read_reports(spark, f"{stages}/raw")))
-        write_table(rows.select(*CLEAN_COLUMNS, fold_part().alias("part")), f"{stages}/clean")
+        replace_output(rows.select(*CLEAN_COLUMNS, fold_part().alias("part")), f"{stages}/clean")
         progress.finish("clean")
 
-    with cached_parts(spark.read.parquet(f"{stages}/clean"), F.col("part")) as data:
-        results = []
-        for family in families if data.has(*fold_names(), TEST) else ():
-            results.append(_tune_once(data, families[family], progress, f"{stages}/{family}"))
-            if family == stop_after:
-                return None
-        if results and progress.result("export") is None:
-            _export(data, results, output_folder)
-            progress.finish("export")
+    data, results = PartedRows(spark.read.parquet(f"{stages}/clean")), []
+    for family in families if data.has(*fold_names(), TEST) else ():
+        results.append(_tune_once(data, families[family], progress, f"{stages}/{family}"))
+        if family == stop_after:
+            return None
+    if results and progress.result("export") is None:
+        export_results(data, results, output_folder)
+        progress.finish("export")
     return _summary(data, results).withColumn("reused", F.col("family").isin(reused))
 
 
-def _tune_once(data: PartedRows, candidates: Sequence[Settings], progress: Progress, model_folder: str) -> Tuned:
+def _tune_once(
+    data: PartedRows, candidates: Sequence[Settings], progress: Progress, model_folder: str
+) -> Tuned:
     """A family's result from an earlier run, or else tune the family and record the result."""
     family = candidates[0].family
     if earlier := progress.result(family):
@@ -126,57 +112,18 @@ def _tune_once(data: PartedRows, candidates: Sequence[Settings], progress: Progr
         return Tuned(settings, load_model(data.spark, model_folder), *earlier["scores"])
     tuned = tune(data, candidates, cross_validation())
     save_model(data.spark, tuned.model, model_folder)
-    scores = [tuned.rmse_validation, tuned.rmse_test, tuned.r2_test]
-    progress.finish(family, {"settings": asdict(tuned.settings), "scores": scores})
+    progress.finish(family, {"settings": asdict(tuned.settings), "scores": tuned.scores})
     return tuned
 
 
-def _chosen(results: Sequence[Tuned]) -> Tuned:
-    return min(results, key=lambda tuned: (tuned.rmse_validation, tuned.settings.family))
-
-
 def _summary(data: PartedRows, results: Sequence[Tuned]) -> DataFrame:
-    rows = (
+    sizes = data.count(*fold_names()), data.count(TEST)
+    return small_table(
+        data.spark,
         (
-            tuned.settings.family,
-            *setting_values(tuned.settings, *MAIN_SETTINGS),
-            tuned.rmse_validation,
-            tuned.rmse_test,
-            tuned.r2_test,
-            data.count(*fold_names()),
-            data.count(TEST),
-            tuned is _chosen(results),
-        )
-        for tuned in results
+            (*summary_cells(tuned.settings), *tuned.scores, *sizes, tuned is chosen(results))
+            for tuned in results
+        ),
+        f"{SUMMARY_SCHEMA}, cv_rmse double, rmse_test double, r2_test double,"
+        " n_train bigint, n_test bigint, saved boolean",
     )
-    return small_table(data.spark, rows, _SUMMARY_SCHEMA)
-
-
-def _export(data: PartedRows, results: Sequence[Tuned], folder: str) -> None:
-    """Write all outputs, side by side. The first write that fails fails the job."""
-    spark = data.spark
-    scores = [(t.settings.family, t.settings.params(), t.rmse_test, t.r2_test) for t in results]
-    writes = [
-        partial(write_metrics, spark, scores, f"{folder}/metrics"),
-        partial(save_model, spark, _chosen(results).model, f"{folder}/model"),
-        *(write for tuned in results for write in _report_writes(data, tuned.model, folder)),
-    ]
-    in_parallel(spark, operator.call, writes)
-
-
-def _report_writes(data: PartedRows, model: Model, folder: str) -> Iterator[Callable[[], object]]:
-    """The writes of one family's reports, not yet started."""
-    prefix = f"{folder}/{model.family}"
-    if model.family == Linear.family:
-        residuals = sample_residuals(with_prediction(data.rows(TEST), model))
-        yield partial(write_table, residuals, f"{prefix}_residuals")
-        yield partial(write_coefficients, coefficients(data.spark, model), f"{prefix}_coefficients")
-        return
-    importances = split_importances(model_table(data.spark, {model.family: model}))
-    yield partial(write_importances, importances, f"{prefix}_importances")
-    if model.family == Boosted.family:
-        split = F.when(F.col("part") == TEST, TEST).otherwise(TRAIN)
-        rows = data.rows(*fold_names(), TEST).withColumn("split", split)
-        curve = rmse_by_iteration(rows, {model.family: model}, "split", (TRAIN, TEST))
-        headers = {"iteration": "Iteration", "rmse_train": "TrainingRMSE", "rmse_test": "TestRMSE"}
-        yield partial(write_report, curve, f"{prefix}_curve", "iteration", headers)

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationml.operators.cleaning import clean, rejected
-from stationml.operators.corrections import apply_revisions, as_unrevised, latest_revisions
+from stationml.operators.corrections import (
+    apply_revisions,
+    as_unrevised,
+    key_bytes,
+    latest_revisions,
+)
 from stationml.operators.splitting import with_split
 from stationml.runtime import checkpoint, in_parallel
 from stationml.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
@@ -110,7 +115,7 @@ def merge_corrections(messages: DataFrame, table: VersionedTable) -> None:
     """
     revisions = checkpoint(latest_revisions(messages))
     period = F.col("year") * 12 + F.col("month")
-    count, touched = revisions.agg(F.count("*"), F.collect_set(period)).first()
-    if count:
+    size, touched = revisions.agg(key_bytes(), F.collect_set(period)).first()
+    if touched:
         stored = table.read().where(period.isin(touched))
-        table.replace_partitions(apply_revisions(stored, revisions, count))
+        table.replace_partitions(apply_revisions(stored, revisions, size))

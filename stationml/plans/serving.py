@@ -1,6 +1,7 @@
 """Jobs that use a stored model: scoring new files, re-evaluating it, and replacing it."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,9 +11,9 @@ from stationml.models.records import Model
 from stationml.models.settings import Boosted, Settings
 from stationml.operators.cleaning import clean
 from stationml.operators.evaluation import measure
+from stationml.operators.fitting import fit
 from stationml.operators.scoring import with_prediction
 from stationml.operators.splitting import held_out_set, training_set
-from stationml.operators.validation import fit
 from stationml.runtime import small_table
 from stationml.schema import CLEAN_COLUMNS, LABEL, REPORT_KEY
 from stationml.sources.csv_folder import read_csv_folder
@@ -50,18 +51,16 @@ def score_folder(
     return ScoredFolder(written, n_lines, n_unusable)
 
 
-def reevaluate(reports: DataFrame, models: dict[str, Model]) -> DataFrame:
+def reevaluate(reports: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Prepare raw reports as for training and measure stored models on the test rows."""
-    scores = measure(held_out_set(clean(reports)), models)
-    return small_table(
-        reports.sparkSession,
-        ((name, *score) for name, score in scores.items()),
-        "model_name string, n bigint, rmse double, r2 double",
-    )
+    return measure(held_out_set(clean(reports)), models)
 
 
 def promote_if_better(
-    old_rows: DataFrame, new_rows: DataFrame, registry: ModelRegistry, settings: Settings = Boosted()
+    old_rows: DataFrame,
+    new_rows: DataFrame,
+    registry: ModelRegistry,
+    settings: Settings = Boosted(),
 ) -> DataFrame:
     """Retrain on old and new clean rows, and publish the result if it beats the model in use.
 
@@ -71,16 +70,18 @@ def promote_if_better(
     """
     rows = old_rows.select(*CLEAN_COLUMNS).union(new_rows.select(*CLEAN_COLUMNS))
     contenders = {
-        "candidate": fit(training_set(rows), settings),
         "current": registry.load() if registry.version() else None,
+        "candidate": fit(training_set(rows), settings),
     }
     models = {role: model for role, model in contenders.items() if model}
-    scores = {role: (n, rmse) for role, (n, rmse, _) in measure(held_out_set(new_rows), models).items()}
-    in_use = min(scores, key=lambda role: (scores[role][1] or 0.0, role != "current"), default=None)
+    scores = measure(held_out_set(new_rows), models).collect()
+    errors = {score.model_name: score.rmse for score in scores}
+    # The current model is listed first, so it wins a tie and stays if there are no test rows.
+    in_use = min(models, key=lambda role: errors[role] or 0.0, default=None)
     if in_use == "candidate":
-        registry.publish(models[in_use], settings.family, {"scores": scores})
+        registry.publish(models[in_use], settings.family, {"rmse": errors})
     return small_table(
         rows.sparkSession,
-        ((role, n, rmse, role == in_use) for role, (n, rmse) in scores.items()),
+        ((role, n, rmse, role == in_use) for role, n, rmse, _ in scores),
         "model_role string, n bigint, rmse double, in_use boolean",
     )

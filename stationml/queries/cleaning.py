@@ -17,12 +17,14 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's parsed time with its year, month, day of year and hour."""
-    return cleaning.with_calendar(dataset.observations(spark, data_dir).select("station", "obs_date"))
+    reports = dataset.observations(spark, data_dir)
+    return cleaning.with_calendar(reports.select("station", "obs_date"))
 
 
 def packed_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every packed field of every report, opened into elements, value, code and validity."""
-    parts = cleaning.open_packed_fields(dataset.observations(spark, data_dir), ["station", "obs_date"])
+    reports = dataset.observations(spark, data_dir)
+    parts = cleaning.open_packed_fields(reports, keep=["station", "obs_date"])
     return parts.drop("missing_marker", "divisor")
 
 

@@ -20,6 +20,7 @@ _RAW_COLUMNS = "station, obs_date, latitude, longitude, elevation, tmp, dew, slp
 _READINGS = (
     "temperature, dew_point, sea_level_pressure, wind_speed, visibility, sky_condition_height"
 )
+_TIME = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3])(:[0-5]\d){2})?"
 _CALENDAR = """
     year(observed_at)::INT AS year, month(observed_at)::INT AS month,
     dayofyear(observed_at)::INT AS day_of_year, hour(observed_at)::INT AS hour
@@ -43,11 +44,10 @@ def _decoded(field: str, reading: str, value_at: int, marker: str, divisor: int)
 
 def judged(reports: str) -> str:
     """Raw reports with their time, their readings and the ten checks' ``faults``."""
-    return rf"""(
+    return f"""(
         SELECT *,
             if(
-                regexp_full_match(obs_date, '\d{{4}}-\d\d-\d\d([T ]([01]\d|2[0-3])(:[0-5]\d){{2}})?')
-                    AND obs_date NOT LIKE '0000%',
+                regexp_full_match(obs_date, '{_TIME}') AND obs_date NOT LIKE '0000%',
                 TRY_CAST(obs_date AS TIMESTAMP), NULL
             ) AS observed_at,
             {_decoded("tmp", "temperature", 1, "+9999", 10)},

@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationml.models.mllib import to_pipeline
 from stationml.models.records import MODEL_SCHEMA
 from stationml.models.settings import Boosted
 from stationml.operators import evaluation, explanation
 from stationml.operators.cleaning import lacking_only_temperature
+from stationml.operators.residuals import (
+    count_residual_cells,
+    create_residual_view,
+    profile_residuals,
+    sample_residuals,
+)
 from stationml.operators.scoring import score_each, with_prediction
 from stationml.operators.splitting import TEST, TRAIN, with_split
 from stationml.plans.serving import reevaluate, score_folder
 from stationml.queries import dataset
 from stationml.runtime import small_table, work_folder
 from stationml.schema import LABEL, REPORT_KEY
+from stationml.sources.model_store import load_pipeline, save_pipeline
 from stationml.sources.reports import read_metrics, write_metrics
 
 
@@ -31,6 +39,18 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("model_name", *REPORT_KEY, LABEL, "prediction")
 
 
+def mllib_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the model in use as an MLlib pipeline, and let MLlib score every clean report."""
+    rows, model = dataset.clean_rows(spark, data_dir), dataset.saved_model(spark, data_dir)
+    if model is None:
+        scored = with_prediction(rows, None)
+    else:
+        folder = work_folder(spark, "mllib-model")
+        save_pipeline(spark, to_pipeline(spark, model), folder)
+        scored = load_pipeline(spark, folder).transform(rows)
+    return scored.select(*REPORT_KEY, LABEL, "prediction")
+
+
 def score_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an estimate from the model in use for every usable line of the uploaded CSV files."""
     model = dataset.saved_model(spark, data_dir)
@@ -45,7 +65,7 @@ def score_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for the reports whose own temperature is unusable but whose other values are good."""
+    """Estimates for the reports whose temperature is unusable but whose other values are good."""
     rows = lacking_only_temperature(dataset.observations(spark, data_dir))
     scored = with_prediction(rows, dataset.saved_model(spark, data_dir))
     return scored.select(*REPORT_KEY, "tmp", "reason", "prediction")
@@ -66,8 +86,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each saved model's settings and test scores as JSON; read back a row per setting."""
     models, folder = dataset.saved_models(spark, data_dir), work_folder(spark, "metrics")
-    scores = evaluation.measure(dataset.held_out_rows(spark, data_dir), models)
-    records = [(name, models[name].params, rmse, r2) for name, (_, rmse, r2) in scores.items()]
+    scores = evaluation.measure(dataset.held_out_rows(spark, data_dir), models).collect()
+    records = [(name, models[name].params, rmse, r2) for name, _, rmse, r2 in scores]
     write_metrics(spark, records, folder)
     settings = F.explode("best_params").alias("param_name", "param_value")
     return read_metrics(spark, folder).select(
@@ -77,19 +97,25 @@ def metrics_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ridge model's test residuals, offered to SQL users as the view ``lr_residuals``."""
-    rows = evaluation.with_residual(_test_rows_by_linear_model(spark, data_dir))
-    rows.select(*REPORT_KEY, LABEL, "prediction", "residual").createOrReplaceTempView("lr_residuals")
-    return spark.sql("SELECT station, observed_at, temperature, prediction, residual FROM lr_residuals")
+    create_residual_view(_test_rows_by_linear_model(spark, data_dir), "lr_residuals")
+    return spark.sql(
+        "SELECT station, observed_at, temperature, prediction, residual FROM lr_residuals"
+    )
 
 
 def residual_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the saved ridge model's test residuals, for plotting."""
-    return evaluation.sample_residuals(_test_rows_by_linear_model(spark, data_dir))
+    return sample_residuals(_test_rows_by_linear_model(spark, data_dir))
 
 
 def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ridge model's bias and spread for each predicted degree."""
-    return evaluation.profile_residuals(_test_rows_by_linear_model(spark, data_dir))
+    return profile_residuals(_test_rows_by_linear_model(spark, data_dir))
+
+
+def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved ridge model's residual plot as counts of all test rows in one-degree cells."""
+    return count_residual_cells(_test_rows_by_linear_model(spark, data_dir))
 
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +133,8 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 stations where the model in use errs most: faulty sensors, or climates it misses."""
-    scored = with_prediction(dataset.clean_rows(spark, data_dir), dataset.saved_model(spark, data_dir))
-    return evaluation.stations_by_error(scored)
+    rows, model = dataset.clean_rows(spark, data_dir), dataset.saved_model(spark, data_dir)
+    return evaluation.stations_by_error(with_prediction(rows, model))
 
 
 def error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

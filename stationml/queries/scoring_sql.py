@@ -79,6 +79,10 @@ BATCH_SCORE = f"""
     SELECT model_name, station, observed_at, temperature, prediction FROM {scored(SPLIT_ROWS)}
 """
 
+MLLIB_EXPORT = f"""
+    SELECT station, observed_at, temperature, prediction FROM {scored(SPLIT_ROWS, IN_USE)}
+"""
+
 ESTIMATE_MISSING_TEMPERATURE = f"""
     SELECT station, observed_at, tmp, reason, prediction FROM {scored(_UNLABELLED_ROWS, IN_USE)}
 """
@@ -119,6 +123,12 @@ RESIDUAL_PROFILE = f"""
     FROM {_LINEAR_TEST_ROWS} GROUP BY bin_start
 """
 
+RESIDUAL_DENSITY = f"""
+    SELECT floor(prediction)::BIGINT AS prediction_start, floor(residual)::BIGINT AS residual_start,
+        count(*) AS n
+    FROM {_LINEAR_TEST_ROWS} GROUP BY prediction_start, residual_start
+"""
+
 BOOSTING_CURVE = f"""
     {_with_leaves(SPLIT_ROWS, "model_family = 'boosted'")}, errors AS (
         SELECT model_name, tree, split,

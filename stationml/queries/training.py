@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationml.functions.rows import stack_rows
+from stationml.models.growing import build_pipeline
 from stationml.models.records import Model, model_table
-from stationml.models.settings import LINEAR_GRID, Boosted, Forest, Linear, Settings
+from stationml.models.settings import DEFAULT_MODELS, LINEAR_GRID, Boosted, Forest, Linear, Settings
 from stationml.operators import studies
 from stationml.operators.explanation import coefficients, split_importances
+from stationml.operators.fitting import cached_parts, fit
 from stationml.operators.scoring import with_prediction, with_predictions
 from stationml.operators.splitting import TRAIN, held_out_set, training_set
-from stationml.operators.tuning import cached_parts
-from stationml.operators.validation import early_stopping_curve, fit
+from stationml.operators.validation import early_stopping_curve
 from stationml.queries import dataset
-from stationml.runtime import checkpoint, in_parallel, work_folder
-from stationml.schema import LABEL, REPORT_KEY
-from stationml.sources.model_store import load_model, save_model
+from stationml.runtime import cached, checkpoint, in_parallel, work_folder
+from stationml.schema import LABEL, REPORT_KEY, VARIABLES
+from stationml.sources.model_store import load_model, load_pipeline, save_model, save_pipeline
 from stationml.sources.reports import write_coefficients, write_importances
 
 
@@ -72,7 +73,6 @@ def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a model of each family, as fitted and as loaded again from its folder."""
     rows, folder = dataset.clean_rows(spark, data_dir), work_folder(spark, "models")
-    candidates = (Linear(), Forest(), Boosted())
     with cached_parts(training_set(rows), F.col("split")) as data:
 
         def fitted_and_loaded(settings: Settings) -> tuple[Model, Model]:
@@ -80,14 +80,14 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
             save_model(spark, model, f"{folder}/{settings.family}")
             return model, load_model(spark, f"{folder}/{settings.family}")
 
-        pairs = in_parallel(spark, fitted_and_loaded, candidates) if data.has(TRAIN) else []
+        pairs = in_parallel(spark, fitted_and_loaded, DEFAULT_MODELS) if data.has(TRAIN) else []
     by_family = stack_rows(
         {
             "family": settings.family,
             "prediction_fitted": F.get("predictions", 2 * index),
             "prediction_loaded": F.get("predictions", 2 * index + 1),
         }
-        for index, settings in enumerate(candidates)
+        for index, settings in enumerate(DEFAULT_MODELS)
     )
     test_rows = held_out_set(rows).where(F.lit(bool(pairs)))
     scored = with_predictions(test_rows, [model for pair in pairs for model in pair])
@@ -96,6 +96,18 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mllib_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of assembler, scaler and ridge, fitted, saved and loaded by MLlib as one."""
+    rows, folder = dataset.clean_rows(spark, data_dir), work_folder(spark, "mllib-model")
+    with cached(training_set(rows).select(*VARIABLES)) as train:
+        if train.isEmpty():
+            scored = with_prediction(rows, None)
+        else:
+            save_pipeline(spark, build_pipeline(Linear()).fit(train), folder)
+            scored = load_pipeline(spark, folder).transform(held_out_set(rows))
+    return scored.select(*REPORT_KEY, LABEL, "prediction")
+
+
 def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the coefficients shrink and drop out under ridge, mixed and lasso penalties."""
     return studies.penalty_path(dataset.training_rows(spark, data_dir), LINEAR_GRID)

@@ -67,6 +67,8 @@ LINEAR_REGRESSION = f"""
     FROM reports, ridge WHERE split = 'test'
 """
 
+MLLIB_ROUND_TRIP = LINEAR_REGRESSION
+
 COEFFICIENT_TABLE = f"""
     {with_ridge()}
     SELECT unnest({FEATURE_NAMES}) AS feature, unnest(range(12))::INT AS feature_index,

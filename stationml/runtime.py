@@ -1,5 +1,6 @@
 """Helpers for working with the caller's Spark session: shared scratch space, reuse, threads."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -67,6 +68,12 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
+    """Tasks for an amount of rows or bytes: one per core, within ``least`` and ``most`` each."""
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(max(min(amount / least, cores), amount / most, 1))
+
+
 def in_parallel[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import tarfile
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import PurePosixPath
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from stationml.batches import Batches, summarise_partitions
 from stationml.runtime import checkpoint
 from stationml.sources import storage
-from stationml.sources.csv_text import INFLATION, CsvText, TaggedBlocks, parse_reports, task_count
+from stationml.sources.csv_text import INFLATION, CsvText, TaggedBlocks, parse_reports, text_tasks
 from stationml.sources.files import BUFFER_BYTES, FileAccess, contained_path, list_files
 from stationml.sources.text_blocks import CSV_SUFFIXES, GZIP_ERRORS, Block, cut_blocks
 
@@ -67,8 +68,9 @@ def text_of_archives(checked: DataFrame) -> CsvText:
 def extract_archives(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
     """Unpack each archive into a subfolder named after it, now, and list what came out.
 
-    Only regular files are written, and none outside that subfolder; of equal paths the last wins.
-    A damaged archive leaves no files and is listed once, with an empty ``member_path``.
+    Only regular files are written, and none outside that subfolder. Of equal paths the last wins,
+    and a file gives way to a folder of its name. A damaged archive leaves no files and is listed
+    once, with an empty ``member_path``.
     """
     location = storage.qualify(spark, output_folder)
     return _for_each_archive(
@@ -89,7 +91,8 @@ def _for_each_archive(
             for archive in batch.to_pylist():
                 yield from work(access, archive)
 
-    tasks = task_count(archives, (archives.agg(F.sum("size")).first()[0] or 0) * INFLATION)
+    stored_bytes = archives.agg(F.sum("size")).first()[0] or 0
+    tasks = text_tasks(archives.sparkSession, stored_bytes * INFLATION)
     return checkpoint(summarise_partitions(archives.repartition(tasks), run, schema))
 
 
@@ -139,7 +142,8 @@ def _check(access: FileAccess, archive: dict) -> Iterator[tuple]:
     try:
         for number, member, content in _members(access, archive):
             try:
-                sizes = [(len(block.lines()), len(block.text)) for block in _blocks(member, content)]
+                blocks = _blocks(member, content)
+                sizes = [(len(block.lines()), len(block.text)) for block in blocks]
             except GZIP_ERRORS:
                 # If the fault lies with the archive itself, reading on raises it again.
                 unreadable.append(number)
@@ -178,9 +182,11 @@ def _extract(access: FileAccess, archive: dict, folder: str) -> Iterator[tuple]:
     except _ARCHIVE_ERRORS:
         yield archive["name"], "", DAMAGED, None, None
         return
+    last.pop(None, None)
+    subfolders = {str(parent) for path in last for parent in PurePosixPath(path).parents}
     for number, member, content in _members(access, archive):
         path = contained_path(member.name)
-        if path is not None and last[path] == number:
+        if last.get(path) == number and path not in subfolders:
             digesting = _Digesting(content)
             access.write(f"{folder}/{path}", digesting)
             yield archive["name"], member.name, OK, member.size, digesting.digest.hexdigest()

@@ -11,18 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationml.models.mllib import from_pipeline
-from stationml.models.records import MODEL_SCHEMA, Model, UnusableModelError, from_record, model_table
+from stationml.models.records import (
+    MODEL_SCHEMA,
+    Model,
+    UnusableModelError,
+    from_record,
+    model_table,
+)
 from stationml.sources import storage
-from stationml.sources.outputs import replace_output
+from stationml.sources.outputs import replace_output, require_replaceable
 from stationml.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 # Models are loaded into the application's memory, so a table larger than this is refused.
-MAX_TABLE_BYTES = 1 << 30
+MAX_TABLE_BYTES = 1 << 29
 
 
-def read_models(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> dict[str, Model]:
+def read_models(
+    spark: SparkSession, path: str, names: Sequence[str] | None = None
+) -> dict[str, Model]:
     """The usable models of a model table, or the named ones among them, in order of name.
 
     Each model's features are checked against the clean columns, and its lists and links for gaps.
@@ -50,6 +58,17 @@ def save_model(spark: SparkSession, model: Model, folder: str, name: str | None
     replace_output(model_table(spark, {name or model.family: model}), folder)
 
 
+def save_pipeline(spark: SparkSession, pipeline: PipelineModel, folder: str) -> None:
+    """Save a fitted MLlib pipeline for ``PipelineModel.load``, replacing an earlier model."""
+    require_replaceable(spark, folder)
+    pipeline.write().session(spark).overwrite().save(folder)
+
+
+def load_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
+    """Load a saved MLlib pipeline as it is. `load_model` converts it for this package's jobs."""
+    return PipelineModel.read().session(spark).load(folder)
+
+
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Load a model that was saved, published to a `ModelRegistry`, or saved by MLlib.
 
@@ -57,7 +76,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     """
     try:
         if storage.exists(spark, f"{folder}/stages"):
-            return from_pipeline(spark, PipelineModel.read().session(spark).load(folder))
+            return from_pipeline(spark, load_pipeline(spark, folder))
         registry = ModelRegistry(spark, folder)
         if registry.version():
             return registry.load()

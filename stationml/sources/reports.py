@@ -36,6 +36,12 @@ def write_importances(report: DataFrame, folder: str) -> None:
     write_report(report, folder, "importance_rank", headers)
 
 
+def write_curve(curve: DataFrame, folder: str) -> None:
+    """Write one boosted model's training and test RMSE after each iteration."""
+    headers = {"iteration": "Iteration", "rmse_train": "TrainingRMSE", "rmse_test": "TestRMSE"}
+    write_report(curve, folder, "iteration", headers)
+
+
 def write_metrics(
     spark: SparkSession,
     scores: Iterable[tuple[str, dict[str, float], float | None, float | None]],

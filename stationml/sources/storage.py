@@ -56,13 +56,13 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, content: dict) -> None:
+def create_json(spark: SparkSession, path: str, content: dict, indent: int | None = 2) -> None:
     """Write a new JSON file that appears complete or not at all. An existing one is an error."""
     file_system, target = locate(spark, path)
     _, draft = locate(spark, f"{target.getParent().toString()}/.{uuid.uuid4().hex}.tmp")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(json.dumps(content, indent=indent).encode())
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):

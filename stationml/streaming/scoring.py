@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationml.models.records import Model
 from stationml.operators.cleaning import clean
 from stationml.operators.corrections import MESSAGE_ORDER, latest_by
-from stationml.operators.evaluation import with_residual
+from stationml.operators.residuals import with_residual
 from stationml.operators.scoring import with_prediction
 from stationml.schema import LABEL, REPORT_KEY
 from stationml.sources.model_store import ModelRegistry

@@ -84,7 +84,7 @@ def _writer(stream: DataFrame, folder: str, name: str, every: str | None) -> Dat
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in the block keep state in RocksDB, unless the session has its own say."""
+    """Queries started in the block keep their state in RocksDB, unless configured otherwise."""
     unset = {key: on for key, on in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
