@@ -1,6 +1,10 @@
-"""Comparing tables regardless of row order, and running DuckDB on a dataset."""
+"""Looking at results: rows regardless of order, plans, written reports, and DuckDB's answers."""
 
+import contextlib
+import csv
+import io
 import math
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -22,6 +26,27 @@ def records(table):
     return table if isinstance(table, list) else table.to_pylist()
 
 
+def by(table, *names):
+    """The rows of a table by the value of one key column, or the values of several."""
+    rows = records(table)
+    keyed = {itemgetter(*names)(row): row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
+def plan(table):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
+def csv_report(folder):
+    """The lines of the one CSV file in a report's folder."""
+    (path,) = Path(folder).glob("*.csv")
+    return list(csv.reader(path.read_text().splitlines()))
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Both tables have the same rows equally often, with numbers equal within the tolerance."""
     actual, expected = (sorted(records(table), key=_sort_key) for table in (actual, expected))

@@ -1,11 +1,19 @@
-"""One local Spark session for all tests, and the sample dataset."""
+"""One local Spark session for all tests, and the datasets that they share."""
 
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from stationml.operators.cleaning import clean
+from stationml.sources.model_store import read_models
+from tests.building import message, odd_reports, raw_table, weather
+
+TABLES = ("observations", "report_feed", "station_files", "station_archives", "saved_models")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,6 +41,65 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    """A dataset of about 2,000 reports."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def odd_dir(tmp_path_factory):
+    """A small dataset with odd rows added, and a third of its rows copies of a single one."""
+    odd, (copied,) = odd_reports(), weather(1, seed=5)
+    deliveries = [message(-number, **report) for number, report in enumerate(odd, start=2)]
+    added = {
+        "observations": odd + [copied] * 1_200,
+        "report_feed": deliveries + deliveries[:50] + [message(-1, **copied)] * 350,
+    }
+
+    def extend(name, table):
+        return pa.concat_tables([table, pa.Table.from_pylist(added.get(name, []), table.schema)])
+
+    return _altered_dataset(tmp_path_factory.mktemp("odd"), extend)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A dataset with saved models and no other rows."""
+    return _altered_dataset(
+        tmp_path_factory.mktemp("empty"),
+        lambda name, table: table if name == "saved_models" else table.slice(0, 0),
+    )
+
+
+def _altered_dataset(folder, alter):
+    for name in TABLES:
+        table = pq.read_table(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001" / f"{name}.parquet")
+        pq.write_table(alter(name, table), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def weather_rows(spark):
+    """900 clean rows on which trees beat a linear model."""
+    return clean(raw_table(spark, weather(900))).repartition(3).checkpoint()
+
+
+@pytest.fixture(scope="session")
+def saved_models(spark, sample_dir):
+    """The sample dataset's five models, by name."""
+    return read_models(spark, f"{sample_dir}/saved_models.parquet")
+
+
+@pytest.fixture(scope="session")
+def saved_records(sample_dir):
+    """The same models as plain rows."""
+    rows = pq.read_table(f"{sample_dir}/saved_models.parquet").to_pylist()
+    return {row["model_name"]: row for row in rows}
+
+
+@pytest.fixture
+def configured(spark):
+    """A function that changes a setting of the session until the test ends."""
+    before = {}
+
+    def configure(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield configure
+    for key, value in before.items():
+        spark.conf.set(key, value)
