@@ -48,7 +48,8 @@ class UnusableModelError(ValueError):
 def model_table(spark: SparkSession, models: dict[str, Model]) -> DataFrame:
     """A table in `MODEL_SCHEMA` with one row for each named model."""
     records = [to_record(name, model) for name, model in models.items()]
-    return spark.createDataFrame(pa.Table.from_batches(records, _RECORD), MODEL_SCHEMA)
+    table = pa.Table.from_batches(records) if records else _RECORD.empty_table()
+    return spark.createDataFrame(table, MODEL_SCHEMA)
 
 
 def to_record(name: str, model: Model) -> pa.RecordBatch:
