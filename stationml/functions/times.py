@@ -18,6 +18,11 @@ def to_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def is_time(text: Column) -> Column:
+    """Whether `to_time` can parse the text. Never null."""
+    return text.rlike(_TIME_PATTERN) & text.try_cast("timestamp_ntz").isNotNull()
+
+
 def calendar_parts(time: Column) -> dict[str, Column]:
     """The four calendar features of a time, by column name."""
     return {

@@ -10,6 +10,11 @@ import numpy as np
 LEAF = -1
 
 
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values[positions]`` for positions known to be in range, at twice the speed."""
+    return values.take(positions, mode="wrap")
+
+
 @dataclass(frozen=True, eq=False)
 class Tree:
     """One array element per node, the root first. A row goes left if ``feature <= threshold``."""
@@ -41,24 +46,27 @@ class Tree:
         return levels
 
     @cached_property
-    def _steps(self) -> tuple[int, np.ndarray, np.ndarray]:
-        """Depth, feature per node, and (right, left) successors, with leaves leading nowhere."""
-        is_leaf = self.feature == LEAF
+    def _walk(self) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """The depth, and the feature, threshold and successor of each slot.
+
+        Node ``n`` has the slots ``2n`` for right and ``2n + 1`` for left. A leaf leads to itself.
+        """
         children = np.stack([self.right_child, self.left_child], axis=1)
+        is_leaf = self.feature == LEAF
         successors = np.where(is_leaf[:, None], np.arange(len(self))[:, None], children)
-        feature = np.maximum(self.feature, 0, dtype=np.intp)
-        return len(self.levels()) - 1, feature, successors.ravel()
+        feature = np.maximum(self.feature, 0, dtype=np.intp).repeat(2)
+        return len(self.levels()) - 1, feature, self.threshold.repeat(2), 2 * successors.ravel()
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Values for a matrix with one row per feature, moving all columns a level at a time."""
-        depth, feature, successors = self._steps
+        depth, feature, threshold, successor = self._walk
         count = inputs.shape[1]
         flat, offset, column = inputs.ravel(), feature * count, np.arange(count)
-        node = np.zeros(count, np.intp)
+        slot = np.zeros(count, np.intp)
         for _ in range(depth):
-            goes_left = flat.take(offset.take(node) + column) <= self.threshold.take(node)
-            node = successors.take(2 * node + goes_left)
-        return self.prediction.take(node)
+            slot += _pick(flat, _pick(offset, slot) + column) <= _pick(threshold, slot)
+            slot = _pick(successor, slot)
+        return _pick(self.prediction, slot >> 1)
 
     def pruned(self, depth: int) -> "Tree":
         """The tree that growing would have left had it stopped at this depth."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationml.functions.packed import ERRONEOUS_CODES, LABEL_FIELD, PACKED_FIELDS
 from stationml.functions.rows import stack_rows
-from stationml.functions.times import calendar_parts, to_time
+from stationml.functions.times import calendar_parts, is_time, to_time
 from stationml.schema import COORDINATES, LABEL, RAW_COLUMNS, require_columns
 
 # The columns that cleaning checks, in the order in which failures are blamed on them.
@@ -25,7 +25,7 @@ def column_checks() -> dict[str, Column]:
     return {
         **{field.column: field.is_usable() for field in PACKED_FIELDS},
         **{name: F.isnotnull(name) & ~F.isnan(name) for name in COORDINATES},
-        "obs_date": to_time(F.col("obs_date")).isNotNull(),
+        "obs_date": is_time(F.col("obs_date")),
     }
 
 

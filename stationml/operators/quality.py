@@ -106,11 +106,12 @@ def coverage_by_day(reports: DataFrame) -> DataFrame:
     """Per day: its reports, and estimates of the distinct stations before and after cleaning."""
     # Hashing first lets a station with an empty code count; sketches ignore empty text.
     station = F.xxhash64("station")
-    dated = reports.select(
-        to_time(F.col("obs_date")).cast("date").alias("obs_day"),
+    checks = column_checks()
+    dated = reports.where(checks.pop("obs_date")).select(
+        F.col("obs_date").try_cast("date").alias("obs_day"),
         station.alias("stations_reporting"),
-        F.when(all_of(column_checks().values()), station).alias("stations_clean"),
-    ).where(F.isnotnull("obs_day"))
+        F.when(all_of(checks.values()), station).alias("stations_clean"),
+    )
     return dated.groupBy("obs_day").agg(
         F.count("*").alias("n_reports"),
         *(

@@ -31,8 +31,9 @@ def with_prediction(rows: DataFrame, model: Model | None) -> DataFrame:
 
 def score_each(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """One row per input row and named model, with ``model_name`` and ``prediction``."""
-    scored = with_predictions(rows, list(models.values())).select(
-        *rows.columns, F.posexplode("predictions").alias("_model", "prediction")
+    # For a plain explode, Spark would infer a filter on the array and score every row twice.
+    scored = with_predictions(rows.where(F.lit(bool(models))), list(models.values())).select(
+        *rows.columns, F.posexplode_outer("predictions").alias("_model", "prediction")
     )
     names = F.lit(list(models)).cast("array<string>")
     return scored.select(F.get(names, "_model").alias("model_name"), *rows.columns, "prediction")
