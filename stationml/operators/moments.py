@@ -62,7 +62,8 @@ def partial_moments(
 
 def collect_partials(partials: DataFrame) -> defaultdict[tuple, Moments]:
     """Finish `partial_moments` for a few groups, such as folds or months, by a two-level merge."""
-    salt = F.pmod(F.xxhash64("moments"), F.lit(_FAN_IN))
+    # A task that is run again may differ in its last digits, so its number picks the reducer.
+    salt = F.spark_partition_id() % _FAN_IN
     merged = summarise_partitions(
         partials.repartition(*partials.columns[:-1], salt).sortWithinPartitions(*partials.columns),
         lambda batches: _packed(merge_neighbours(batches)),
