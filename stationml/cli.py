@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationml.models.mllib import to_pipeline
 from stationml.models.settings import FAMILIES, STANDARD_GRID, WIDE_GRID, Settings
+from stationml.operators.cleaning import clean
+from stationml.operators.evaluation import measure
 from stationml.operators.quality import funnel
-from stationml.plans.experiment import experiment_on_reports, resumable_experiment
+from stationml.operators.splitting import held_out_set, with_split
+from stationml.plans.experiment import experiment_on_rows, resumable_experiment
+from stationml.plans.ingest import monthly_table, publish_clean_table
 from stationml.plans.search import search_grid
-from stationml.plans.serving import reevaluate, score_folder
+from stationml.plans.serving import score_folder
 from stationml.runtime import small_table
 from stationml.sources.archives import (
     check_archives,
@@ -28,6 +32,8 @@ _READERS = {
     "parquet": read_reports,
     "archives": lambda spark, folder: read_archives(check_archives(list_archives(spark, folder))),
 }
+_RAW_FORMATS = tuple(_READERS)
+_ALL_FORMATS = (*_READERS, "clean")
 _DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -54,21 +60,28 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return funnel(_reports(spark, options))
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store clean rows as a table that later runs read with --format clean."""
+    table = publish_clean_table({options.format: _reports(spark, options)}, options.output)
+    return table.read().groupBy("split").count().orderBy("split")
+
+
 def _experiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Tune and test model families, and save the best. A run on archives can be resumed."""
     if options.format == "archives":
         return resumable_experiment(spark, options.input, options.output, _candidates(options))
-    return experiment_on_reports(_reports(spark, options), options.output, _candidates(options))
+    return experiment_on_rows(_rows(spark, options), options.output, _candidates(options))
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Cross-validate a grid, carrying on from the scores that the output folder holds."""
-    return search_grid(_reports(spark, options), options.output, _candidates(options))
+    return search_grid(_rows(spark, options), options.output, _candidates(options))
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Measure a saved model on the test rows among raw reports."""
-    return reevaluate(_reports(spark, options), {options.model: load_model(spark, options.model)})
+    """Measure a saved model on the test rows."""
+    models = {options.model: load_model(spark, options.model)}
+    return measure(held_out_set(_rows(spark, options)), models)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,6 +100,12 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _READERS[options.format](spark, options.input)
 
 
+def _rows(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.format == "clean":
+        return monthly_table(spark, options.input).read()
+    return with_split(clean(_reports(spark, options)))
+
+
 def _candidates(options: argparse.Namespace) -> list[Settings]:
     return [settings for settings in _GRIDS[options.grid] if settings.family in options.families]
 
@@ -106,23 +125,24 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(
-        name: str, job: Callable, *folders: str, formats: bool = False, grid: str | None = None
+        name: str, job: Callable, *folders: str, formats: Sequence[str] = (), grid: str = ""
     ) -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for folder in folders:
             command.add_argument(folder, help=f"the {folder} folder")
         if formats:
-            command.add_argument("--format", choices=_READERS, default="csv")
+            command.add_argument("--format", choices=formats, default="csv")
         if grid:
             command.add_argument("--grid", choices=_GRIDS, default=grid)
             command.add_argument("--families", nargs="+", choices=FAMILIES, default=list(FAMILIES))
 
     add("unpack", _unpack, "input", "output")
-    add("profile", _profile, "input", formats=True)
-    add("experiment", _experiment, "input", "output", formats=True, grid="standard")
-    add("search", _search, "input", "output", formats=True, grid="wide")
-    add("evaluate", _evaluate, "model", "input", formats=True)
+    add("profile", _profile, "input", formats=_RAW_FORMATS)
+    add("clean", _clean, "input", "output", formats=_RAW_FORMATS)
+    add("experiment", _experiment, "input", "output", formats=_ALL_FORMATS, grid="standard")
+    add("search", _search, "input", "output", formats=_ALL_FORMATS, grid="wide")
+    add("evaluate", _evaluate, "model", "input", formats=_ALL_FORMATS)
     add("score", _score, "model", "input", "output")
     add("export", _export, "model", "output")
     return parser

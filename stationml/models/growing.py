@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from stationml.models.mllib import from_pipeline
 from stationml.models.settings import Boosted, Forest, Linear, Settings
 from stationml.models.trees import TreeModel
-from stationml.runtime import SEED, checkpoint, in_parallel, task_count
+from stationml.runtime import checkpoint, in_parallel, task_count
 from stationml.schema import FEATURES, LABEL
 
 # Every level of every tree is a Spark job, so small inputs are better off in few partitions.
@@ -53,7 +53,7 @@ class PinnedRows:
         return max(self.rows.sparkSession.sparkContext.defaultParallelism // self.partitions, 1)
 
 
-def build_pipeline(settings: Settings, seed: int = SEED, scale: bool = True) -> Pipeline:
+def build_pipeline(settings: Settings, scale: bool = True) -> Pipeline:
     """The MLlib stages for clean rows: assembler, scaler (linear only, optional), regressor."""
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features")]
     match settings:
@@ -63,19 +63,15 @@ def build_pipeline(settings: Settings, seed: int = SEED, scale: bool = True) ->
             regressor = LinearRegression(featuresCol=stages[-1].getOutputCol())
         case Forest():
             # Cached node ids spare every stage from carrying the half-grown forest.
-            regressor = RandomForestRegressor(
-                featureSubsetStrategy=str(settings.features_per_split), cacheNodeIds=True, seed=seed
-            )
+            regressor = RandomForestRegressor(seed=settings.seed, cacheNodeIds=True)
+            regressor.setFeatureSubsetStrategy(str(settings.features_per_split))
         case Boosted():
-            regressor = GBTRegressor(seed=seed)
+            regressor = GBTRegressor(seed=settings.seed)
     return Pipeline(stages=[*stages, regressor.setParams(labelCol=LABEL, **settings.params())])
 
 
 def fit_trees(
-    pinned: PinnedRows,
-    settings: Forest | Boosted,
-    seed: int = SEED,
-    max_nodes: int = MAX_GROWING_NODES,
+    pinned: PinnedRows, settings: Forest | Boosted, max_nodes: int = MAX_GROWING_NODES
 ) -> TreeModel:
     """Fit a forest or boosted trees.
 
@@ -91,9 +87,10 @@ def fit_trees(
         block_size = math.ceil(min(settings.num_trees, affordable) / at_once)
 
     def grow(first: int) -> TreeModel:
-        block = replace(settings, num_trees=min(block_size, settings.num_trees - first))
         # MLlib adds the partition number to the seed, so blocks need seeds that lie far apart.
-        return from_pipeline(spark, build_pipeline(block, seed + (first << 32)).fit(pinned.rows))
+        count, seed = min(block_size, settings.num_trees - first), settings.seed + (first << 32)
+        pipeline = build_pipeline(replace(settings, num_trees=count, seed=seed))
+        return from_pipeline(spark, pipeline.fit(pinned.rows))
 
     blocks = in_parallel(spark, grow, range(0, settings.num_trees, block_size), at_once)
     trees = tuple(tree for block in blocks for tree in block.trees)

@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from itertools import product
 from typing import ClassVar
 
+from stationml.runtime import SEED
 from stationml.schema import FEATURES
 
 
@@ -35,6 +36,7 @@ class Forest:
     num_trees: int = 50
     max_depth: int = 10
     feature_subset: str = "auto"
+    seed: int = SEED
 
     @property
     def features_per_split(self) -> int:
@@ -58,6 +60,7 @@ class Boosted:
     num_trees: int = 50
     max_depth: int = 5
     step_size: float = 0.1
+    seed: int = SEED
 
     def params(self) -> dict[str, float]:
         """The settings under their MLlib names."""

@@ -25,7 +25,7 @@ from stationml.plans.export import chosen, export_results
 from stationml.plans.ingest import ingest_archives
 from stationml.plans.progress import Progress, fingerprint
 from stationml.runtime import small_table
-from stationml.schema import CLEAN_COLUMNS
+from stationml.schema import CLEAN_COLUMNS, require_columns
 from stationml.sources.archives import list_archives, stored_checksums
 from stationml.sources.csv_folder import read_csv_folder
 from stationml.sources.model_store import load_model, save_model
@@ -33,21 +33,30 @@ from stationml.sources.outputs import replace_output
 from stationml.sources.parquet import read_reports
 
 
-def experiment_on_reports(
-    reports: DataFrame, output_folder: str, candidates: Sequence[Settings] = STANDARD_GRID
+def experiment_on_rows(
+    rows: DataFrame, output_folder: str, candidates: Sequence[Settings] = STANDARD_GRID
 ) -> DataFrame:
-    """Run the experiment on raw reports and return one summary row per family.
+    """Run the experiment on clean rows with a ``split``, and return one summary row per family.
 
+    The rows can be a stored clean table, or come from `with_split` with any key, seed or share.
     If a fold or the test set is empty, nothing is written and there are no rows.
     """
+    require_columns(rows, [*CLEAN_COLUMNS, "split"])
     results = []
-    with cached_parts(with_split(clean(reports)), fold_part()) as data:
+    with cached_parts(rows, fold_part()) as data:
         if data.has(*fold_names(), TEST):
             results = tune_families(data, candidates, cross_validation())
             export_results(data, results, output_folder)
     return _summary(data, results)
 
 
+def experiment_on_reports(
+    reports: DataFrame, output_folder: str, candidates: Sequence[Settings] = STANDARD_GRID
+) -> DataFrame:
+    """Run the experiment on raw reports, with the default split."""
+    return experiment_on_rows(with_split(clean(reports)), output_folder, candidates)
+
+
 def experiment_on_csv_folder(
     spark: SparkSession,
     input_folder: str,

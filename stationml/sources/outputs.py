@@ -1,6 +1,5 @@
 """Writing a job's output in place of the output of an earlier run."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stationml.sources import storage
 
 # What Spark and MLlib put into an output folder: hidden, part, partition and pipeline entries.
-_OUTPUT_ENTRY = re.compile(r"_.*|\..*\.crc|part-.*|\w+=.*|metadata|stages")
+_OUTPUT_ENTRIES = "{_*,.*.crc,part-*,*=*,metadata,stages}"
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a folder that holds anything but an earlier output, so that a typo costs no data."""
-    if storage.exists(spark, f"{folder}/_SUCCESS"):
-        return
-    for name in storage.list_names(spark, folder):
-        if not _OUTPUT_ENTRY.fullmatch(name):
-            raise FileExistsError(f"will not replace {folder}: {name!r} is not a job's output")
+    if not storage.holds_only(spark, folder, _OUTPUT_ENTRIES):
+        raise FileExistsError(f"will not replace {folder}: it holds more than a job's output")
 
 
 def replace_output(

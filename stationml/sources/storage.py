@@ -46,6 +46,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether every name directly inside a folder matches a glob; true if nothing is there."""
+    file_system, hadoop_path = locate(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return True
+    _, glob = locate(spark, f"{folder}/{pattern}")
+    return len(file_system.globStatus(glob) or ()) == len(file_system.listStatus(hadoop_path))
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The object in a small JSON file."""
     file_system, hadoop_path = locate(spark, path)

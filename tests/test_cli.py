@@ -16,12 +16,13 @@ def test_the_commands_work_on_each_others_output(spark, tmp_path, capsys):
 
     archive = archive_bytes([("a.csv", csv_bytes([*weather(200), report(slp="99999,9")]))])
     uploads = write_files(tmp_path / "uploads", {"2024.tar.gz": archive})
-    files, out = f"{tmp_path}/files", f"{tmp_path}/out"
+    files, table, out = (f"{tmp_path}/{name}" for name in ("files", "table", "out"))
 
     assert run("unpack", uploads, files) == [{"status": "ok", "count": "1"}]
     assert run("profile", uploads, "--format", "archives")[-1]["n_out"] == "200"
     assert len(run("search", files, f"{out}/search", "--families", "linear")) == 9
-    (tuned,) = run("experiment", files, out, "--families", "linear")
+    assert sum(int(row["count"]) for row in run("clean", files, table)) == 200
+    (tuned,) = run("experiment", table, out, "--format", "clean", "--families", "linear")
     (scores,) = run("evaluate", f"{out}/model", files)
     assert float(scores["rmse"]) == pytest.approx(float(tuned["rmse_test"]))
     counts = run("score", f"{out}/model", files, f"{out}/predictions")

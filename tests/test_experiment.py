@@ -145,25 +145,25 @@ def test_resuming_with_other_settings_or_other_bytes_is_refused(spark, tmp_path,
 
 
 def test_a_stopped_search_fits_only_unfinished_candidates(
-    spark, finished, tmp_path, fitted, monkeypatch
+    weather_rows, finished, tmp_path, fitted, monkeypatch
 ):
-    reports, recording = raw_table(spark, REPORTS), PartedRows.fit
+    recording = PartedRows.fit
 
     def stop_at_forests(self, settings, *parts):
         return (stop if isinstance(settings, Forest) else recording)(self, settings, *parts)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(PartedRows, "fit", stop_at_forests)
-        search_grid(reports, str(tmp_path), CANDIDATES)
+        search_grid(weather_rows, str(tmp_path), CANDIDATES)
     fitted.clear()
-    scores = by(search_grid(reports, str(tmp_path), CANDIDATES), "family", "candidate")
+    scores = by(search_grid(weather_rows, str(tmp_path), CANDIDATES), "family", "candidate")
     assert {settings.family for settings in fitted} == {"forest"}
     best = {key: row["cv_rmse"] for key, row in scores.items() if row["is_best"]}
     assert len(scores) == 6 and best.keys() == {("linear", 1), ("forest", 2), ("boosted", 2)}
     for (family, _), cv_rmse in best.items():
         assert cv_rmse == pytest.approx(finished[0][family]["cv_rmse"])
     with pytest.raises(ChangedJobError):
-        search_grid(raw_table(spark, REPORTS[100:]), str(tmp_path), CANDIDATES)
+        search_grid(weather_rows.where("month > 1"), str(tmp_path), CANDIDATES)
 
 
 def test_only_a_strictly_better_candidate_is_promoted(spark, weather_rows, tmp_path):

@@ -81,10 +81,12 @@ def test_putting_a_batch_again_doubles_nothing(spark, tmp_path):
 
 
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
-    (tmp_path / "thesis.tex").write_text("precious")
-    with pytest.raises(FileExistsError, match="thesis.tex"):
-        replace_output(spark.range(1), str(tmp_path))
-    assert (tmp_path / "thesis.tex").read_text() == "precious"
+    replace_output(spark.range(1), str(tmp_path))
+    (tmp_path / "paper.tex").write_text("precious")
+    for path in (tmp_path, tmp_path / "paper.tex"):
+        with pytest.raises(FileExistsError, match="will not replace"):
+            replace_output(spark.range(1), str(path))
+    assert (tmp_path / "paper.tex").read_text() == "precious"
 
 
 def test_reports_by_month_are_replaced_whole_and_pruned_on_reading(spark, tmp_path):

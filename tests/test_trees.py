@@ -74,6 +74,12 @@ def test_a_forest_grown_in_blocks_has_all_its_trees_and_no_two_alike(pinned, inp
     assert len({tree.predict(inputs).tobytes() for tree in forest.trees}) == len(forest.trees) == 7
 
 
+def test_a_forest_depends_on_its_seed(pinned, inputs):
+    forests = [fit_trees(pinned, Forest(1, 3, seed=seed)) for seed in (1, 1, 2)]
+    first, again, other = (forest.predict(inputs).tolist() for forest in forests)
+    assert first == again != other
+
+
 def test_trees_beat_the_linear_model_on_held_out_rows(weather_rows):
     train = training_set(weather_rows)
     candidates = (Linear(), Forest(10, 8, "all"), Boosted(5, 4))
