@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stationml.models.mllib import to_pipeline
+from stationml.models.records import UnusableModelError
 from stationml.models.settings import FAMILIES, STANDARD_GRID, WIDE_GRID, Settings
 from stationml.operators.cleaning import clean
 from stationml.operators.evaluation import measure
@@ -13,9 +14,11 @@ from stationml.operators.quality import funnel
 from stationml.operators.splitting import held_out_set, with_split
 from stationml.plans.experiment import experiment_on_rows, resumable_experiment
 from stationml.plans.ingest import monthly_table, publish_clean_table
+from stationml.plans.progress import ChangedJobError
 from stationml.plans.search import search_grid
 from stationml.plans.serving import score_folder
 from stationml.runtime import small_table
+from stationml.schema import MissingColumnsError
 from stationml.sources.archives import (
     check_archives,
     extract_archives,
@@ -34,6 +37,13 @@ _READERS = {
 }
 _RAW_FORMATS = tuple(_READERS)
 _ALL_FORMATS = (*_READERS, "clean")
+_INPUT_ERRORS = (
+    ChangedJobError,
+    FileExistsError,
+    FileNotFoundError,
+    MissingColumnsError,
+    UnusableModelError,
+)
 _DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -45,7 +55,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     conf = _DEFAULT_CONF | dict(options.conf)
     builder = SparkSession.builder.appName(f"stationml {options.command}").config(map=conf)
-    summary = options.job(SparkSession.getActiveSession() or builder.getOrCreate(), options)
+    try:
+        summary = options.job(SparkSession.getActiveSession() or builder.getOrCreate(), options)
+    except _INPUT_ERRORS as error:
+        raise SystemExit(f"stationml {options.command}: {error}") from error
     if summary is not None:
         summary.show(100, truncate=False)
 

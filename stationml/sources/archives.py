@@ -29,8 +29,12 @@ _GZIP_TRAILER_BYTES = 8
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of a folder's archives."""
-    return list_files(spark, folder, (".tar.gz", ".tgz"))
+    """The listing of a folder's archives: all files but markers and unfinished uploads."""
+
+    def is_upload(name: str) -> bool:
+        return name.endswith(".tar.gz") or not PurePosixPath(name).name.startswith((".", "_"))
+
+    return list_files(spark, folder, is_upload)
 
 
 def stored_checksums(archives: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ PLAIN_TAR = archive_bytes([("a.csv", FIRST), ("b.csv", SECOND)], compressed=Fals
 DAMAGED = {
     "empty.tar.gz": b"",
     "text.tar.gz": b"no archive at all",
-    "not-zipped.tar.gz": PLAIN_TAR,
+    "not-zipped.tar": PLAIN_TAR,
     "not-tar.tar.gz": gzip.compress(SECOND),
     "cut-in-half.tar.gz": WHOLE[: len(WHOLE) // 2],
     "cut-in-trailer.tar.gz": WHOLE[:-3],
@@ -117,10 +117,11 @@ def test_ingest_takes_csv_members_of_whole_archives_and_lists_the_others(spark,
         ("notes.txt", FIRST),
         ("last.csv", FIRST),
     ]
-    inbox = write_files(tmp_path / "in", {"good.tar.gz": archive_bytes(members)} | DAMAGED)
+    uploads = {"good.tgz": archive_bytes(members), "_SUCCESS": b"", ".uploading.tmp": WHOLE}
+    inbox = write_files(tmp_path / "in", uploads | DAMAGED)
     for _ in range(2):
         table = ingest_archives(spark, inbox, str(tmp_path / "out"))
-    assert_same_rows(table, reports_of({"good.tar.gz": members}))
+    assert_same_rows(table, reports_of({"good.tgz": members}))
     assert by(pq.read_table(tmp_path / "out" / "damaged"), "archive_name").keys() == DAMAGED.keys()
 
 

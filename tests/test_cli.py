@@ -35,3 +35,8 @@ def test_a_setting_without_a_value_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["--conf", "spark.checkpoint.dir", "profile", "reports"])
     assert "KEY=VALUE" in capsys.readouterr().err
+
+
+def test_a_mistake_in_the_input_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="stationml export: .* holds no complete model"):
+        main(["export", str(tmp_path), f"{tmp_path}/out"])
