@@ -14,9 +14,10 @@ from stationml.models.trees import TreeModel
 from stationml.runtime import checkpoint, in_parallel, task_count
 from stationml.schema import FEATURES, LABEL
 
-# Every level of every tree is a Spark job, so small inputs are better off in few partitions.
+# Every level of every tree is a Spark job that merges one histogram per node and partition, so
+# partitions should be few: no more than the cores, until they outgrow a task's memory.
 _MIN_TASK_ROWS = 40_000
-_MAX_TASK_ROWS = 1_000_000
+_MAX_TASK_ROWS = 4_000_000
 
 # MLlib keeps a few hundred bytes for each node while it grows a forest. A forest that might
 # exceed this many nodes is grown as several smaller ones.

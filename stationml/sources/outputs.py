@@ -2,13 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stationml.sources import storage
 
 # What Spark and MLlib put into an output folder: hidden, part, partition and pipeline entries.
 _OUTPUT_ENTRIES = "{_*,.*.crc,part-*,*=*,metadata,stages}"
 
+_WRITERS_PER_CORE = 3
+# This many tasks are always left alone, since a cluster may still be growing as a job starts.
+_UNMERGED_WRITERS = 10_000
+
+
+def partitioned_writer(table: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer with a subfolder for each value of some columns, and without a shuffle.
+
+    Every task writes its own share of every subfolder, so a heavy one is never left to one task.
+    Beyond a few tasks per core they are merged, or a huge input would give millions of tiny files.
+    """
+    if partition_by:
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        table = table.coalesce(max(_WRITERS_PER_CORE * cores, _UNMERGED_WRITERS))
+    return table.write.partitionBy(*partition_by)
+
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a folder that holds anything but an earlier output, so that a typo costs no data."""
@@ -25,7 +41,7 @@ def replace_output(
 ) -> None:
     """Write a table to a folder, leaving nothing of an earlier output. A failed write raises."""
     require_replaceable(table.sparkSession, folder)
-    writer = table.write.format(file_format).mode("overwrite").partitionBy(*partition_by)
+    writer = partitioned_writer(table, partition_by).format(file_format).mode("overwrite")
     writer.options(partitionOverwriteMode="static", **options).save(folder)
 
 

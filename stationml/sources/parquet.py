@@ -26,8 +26,7 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 def write_by_month(reports: DataFrame, folder: str) -> None:
     """Store raw reports unchanged with one subfolder per ``obs_month``, replacing the folder.
 
-    Reports without a valid time go to ``unknown``. There is no shuffle: each task writes its own
-    share of every month, so a heavy month is never left to one task.
+    Reports without a valid time go to ``unknown``.
     """
     require_columns(reports, RAW_COLUMNS)
     obs_month = F.coalesce(month_label(to_time(F.col("obs_date"))), F.lit("unknown"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stationml.runtime import small_table
 from stationml.sources import storage
-from stationml.sources.outputs import write_table
+from stationml.sources.outputs import partitioned_writer, write_table
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new subfolder, and return the path of each partition that got rows."""
         name = f"write={uuid.uuid4()}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
+        partitioned_writer(rows, self._partition_by).parquet(f"{self.folder}/{name}")
         self._own_writes.append(f"{self.folder}/{name}")
         partitions = [""]
         for column in self._partition_by:
