@@ -96,7 +96,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mllib_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def mllib_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of assembler, scaler and ridge, fitted, saved and loaded by MLlib as one."""
     rows, folder = dataset.clean_rows(spark, data_dir), work_folder(spark, "mllib-model")
     with cached(training_set(rows).select(*VARIABLES)) as train:

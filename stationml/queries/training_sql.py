@@ -67,7 +67,7 @@ LINEAR_REGRESSION = f"""
     FROM reports, ridge WHERE split = 'test'
 """
 
-MLLIB_ROUND_TRIP = LINEAR_REGRESSION
+MLLIB_SAVE_LOAD = LINEAR_REGRESSION
 
 COEFFICIENT_TABLE = f"""
     {with_ridge()}

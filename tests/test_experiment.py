@@ -19,7 +19,7 @@ from stationml.plans.experiment import (
 from stationml.plans.progress import ChangedJobError
 from stationml.plans.search import search_grid
 from stationml.plans.serving import promote_if_better, reevaluate
-from stationml.queries import experiments, training
+from stationml.queries import experiments, ingest, scoring, streams, training
 from stationml.schema import FEATURES
 from stationml.sources.model_store import ModelRegistry, load_model
 from stationml.sources.reports import read_metrics
@@ -194,6 +194,14 @@ def test_only_a_strictly_better_candidate_is_promoted(spark, weather_rows, tmp_p
         experiments.run_experiment,
         experiments.tree_cv_scores,
         experiments.wide_grid_search,
+        ingest.build_clean_table,
+        ingest.incremental_archive_ingest,
+        scoring.partial_dependence,
+        scoring.permutation_importance,
+        scoring.rmse_interval,
+        scoring.score_csv_folder,
+        streams.stream_file_ingest,
+        streams.stream_retrain_and_swap,
         training.boosting_early_stop,
         training.elastic_net_path,
         training.forest_importances,

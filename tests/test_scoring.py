@@ -31,6 +31,10 @@ def test_predictions_agree_with_a_walk_through_each_tree(weather_rows, saved_mod
         assert row["prediction"] == pytest.approx(expected, abs=1e-9)
 
 
+def test_without_models_no_row_is_scored(weather_rows):
+    assert score_each(weather_rows, {}).collect() == leaderboard(weather_rows, {}).collect() == []
+
+
 def test_large_ensembles_are_applied_a_range_of_trees_at_a_time(weather_rows, saved_models):
     models = list(saved_models.values())
     in_ranges = with_predictions(weather_rows, models, max_nodes=15_000)
