@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stationml.schema import MissingColumnsError
-from stationml.sources import storage
+from stationml.sources import outputs, storage
 from stationml.sources.outputs import replace_output
 from stationml.sources.parquet import read_by_month, read_reports, write_by_month
 from stationml.sources.reports import read_metrics, write_metrics, write_report
@@ -98,6 +98,15 @@ def test_reports_by_month_are_replaced_whole_and_pruned_on_reading(spark, tmp_pa
     assert "PartitionFilters: [isnotnull(obs_month" in plan(stored.where("obs_month = '2024-04'"))
 
 
+def test_a_partitioned_write_merges_its_tasks_beyond_a_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "_UNMERGED_WRITERS", 5)
+    monkeypatch.setattr(outputs, "_WRITERS_PER_CORE", 0)
+    rows = spark.range(0, 400, numPartitions=40).withColumn("odd", F.col("id") % 2)
+    replace_output(rows, str(tmp_path), partition_by=["odd"])
+    assert len(list(tmp_path.glob("odd=*/*.parquet"))) == 10
+    assert values(spark.read.parquet(str(tmp_path))) == values(rows)
+
+
 def test_parquet_without_a_needed_column_is_rejected(spark, tmp_path):
     lacking = raw_table(spark, [report()]).drop("slp")
     lacking.write.parquet(str(tmp_path / "obs_month=2024-04"))
