@@ -106,6 +106,10 @@ class _Reader(HTMLParser):
         if not self._open[-1].unread:
             self.blocks[-1].append((self._open[-1], data))
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do. The base class raises on keywords that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def _end_implied(self, tag: str) -> None:
         ended = _ENDED_BY.get(tag, HEADINGS if tag == "p" or tag in HEADINGS else ())
         while (box := self._open[-1].box).tag == "p" or box.tag in ended:
