@@ -7,7 +7,7 @@ of the disguises and a character language model counted over the whole corpus.
 
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +46,10 @@ LOOK_ALIKES = {
 }
 SPACERS = " .-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 
-# The channel: how unlikely each disguise is, in nats. Doubled letters are mostly plain spelling.
+# The channel: how unlikely each reading is, in nats. A digit or symbol within a word is seldom meant
+# as it stands, whereas doubled letters are mostly plain spelling.
 _LOOK_ALIKE_COST = 1.5
+_STRAY_SYMBOL_COST = 3.5
 _SPACER_COST = 1.5
 _DOUBLED_COST = 7.0
 _STRETCHED_COST = 0.5
@@ -61,8 +63,12 @@ _CONTEXTS = _N_SYMBOLS ** (_ORDER - 1)
 _LETTER = re.compile(r"[^\W\d_]")
 _SUSPECT = re.compile(rf"[{re.escape(''.join(LOOK_ALIKES))}]|(\w)(?:\1|[{re.escape(SPACERS)}]+\w)")
 _SPELLED_OUT = re.compile(r"(?<!\S)(?:\S {1,3}){2,}\S(?!\w)")
+_REPEATS = re.compile(r"(.)\1+")
 _REMEMBERED_CHARS = 4_000_000
 
+# A reading of a character: what is meant, which may be nothing, its symbol and the channel's cost.
+Arc = tuple[str, int, float]
+
 
 def count_character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """The cost in nats of each symbol after each context, from every word of every text.
@@ -121,22 +127,34 @@ class Restorer:
 
     def __init__(self, costs: np.ndarray) -> None:
         self._costs = memoryview(costs)
-        self._words = WordCache(self._restore_word)
+        self._words, self._readings = WordCache(self.restore_word), WordCache(_readings)
 
     def restore(self, text: str) -> str:
         """The likeliest reading. The model restarts at each word, so words are decoded apart."""
-        joined = _SPELLED_OUT.sub(lambda run: self._restore_word(run[0]), text.lower())
-        lookup = self._words.__getitem__
-        return "\n".join(" ".join(map(lookup, line.split(" "))) for line in joined.split("\n"))
+        lookup, lines = self._words.__getitem__, self.join_spelled_out(text).split("\n")
+        return "\n".join(" ".join(map(lookup, line.split(" "))) for line in lines)
+
+    def join_spelled_out(self, text: str) -> str:
+        """The text in lower case, with each run of single characters decoded as a whole."""
+        return _SPELLED_OUT.sub(lambda run: self.restore_word(run[0]), text.lower())
 
-    def _restore_word(self, word: str) -> str:
-        # Most words have a lattice of one path, and a plain number is no disguise.
+    def restore_word(self, word: str) -> str:
+        """The likeliest reading of a lower-case word. Most have only one, and so has a number."""
         return self._viterbi(word) if _SUSPECT.search(word) and _LETTER.search(word) else word
 
+    def lattice(self, written: str) -> list[list[Arc]]:
+        """The readings of each character. One that repeats the one before may also be nothing."""
+        lattice = [self._readings[char] for char in written]
+        for run in _REPEATS.finditer(written):
+            dropped = ("", 0, _DOUBLED_COST if len(run[0]) == 2 else _STRETCHED_COST)
+            repeats = slice(run.start() + 1, run.end())
+            lattice[repeats] = [[*arcs, dropped] for arcs in lattice[repeats]]
+        return lattice
+
     def _viterbi(self, written: str) -> str:
         costs = self._costs
         paths = {0: (0.0, "", None)}  # by context: the least cost, its last output, the path before
-        for arcs in lattice(written):
+        for arcs in self.lattice(written):
             extended = {}
             for context, path in paths.items():
                 for output, symbol, cost in arcs:
@@ -155,18 +173,11 @@ class Restorer:
         return "".join(reversed(outputs))
 
 
-def lattice(written: str) -> Iterator[list[tuple[str, int, float]]]:
-    """For each character, its readings: what is meant (maybe nothing), its symbol and its cost."""
-    for at, char in enumerate(written):
-        arcs = [(char, symbol_of(char), 0.0)]
-        for letter in LOOK_ALIKES.get(char, ""):
-            arcs.append((letter, symbol_of(letter), _LOOK_ALIKE_COST))
-        if char in SPACERS:
-            arcs.append(("", 0, _SPACER_COST))
-        elif at and char == written[at - 1]:
-            is_stretched = char * 3 in written[max(at - 2, 0) : at + 2]
-            arcs.append(("", 0, _STRETCHED_COST if is_stretched else _DOUBLED_COST))
-        yield arcs
+def _readings(char: str) -> list[Arc]:
+    is_stray = char in LOOK_ALIKES and not char.isalpha() and char not in "!("
+    arcs = [(char, symbol_of(char), _STRAY_SYMBOL_COST if is_stray else 0.0)]
+    arcs += [(letter, symbol_of(letter), _LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(char, "")]
+    return [*arcs, ("", 0, _SPACER_COST)] if char in SPACERS else arcs
 
 
 def symbol_of(char: str) -> int:

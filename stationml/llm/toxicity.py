@@ -7,24 +7,22 @@ documents in any language; there is no built-in word list.
 
 import math
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial
-from itertools import chain
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationml.batches import Batches, summarise_partitions
-from stationml.llm.arrays import batch_slabs, slab_udf
+from stationml.llm.arrays import slab_udf
 from stationml.llm.deobfuscation import Restorer, WordCache, count_character_model, restore_texts
 from stationml.llm.labelled import labelled_sample
 from stationml.llm.tables import scratch_tables, text_of
 from stationml.runtime import SEED
 
+# The stems of a run of letters are its beginnings of these lengths, and itself with a space.
 _LETTERS = re.compile(r"[^\W\d_]+")
 _STEM_LETTERS = range(4, 9)
 _TRIED_RATES = (0.1, 0.3, 1.0, 3.0)
@@ -61,15 +59,16 @@ def fit_toxicity_model(
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         sample = store(restore_texts(sample, costs, restored_col="text"))
         n_toxic, n_docs = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-        harmless_counts = _candidates(sample, (n_toxic + 1) / (n_docs + 2), max_stems)
-        numbers = {stem: number for number, stem in enumerate(harmless_counts)}
-        hits = summarise_partitions(
-            sample.where("label = 1"), partial(_hits, numbers), "id bigint, stem int, n int"
-        )
-        hits = hits.toArrow().sort_by([("id", "ascending"), ("stem", "ascending")])
-    ids, stems, counts = (column.to_numpy() for column in hits.columns)
-    evidence = (np.unique(ids, return_inverse=True)[1], stems, counts)
-    base_rate, rates = _fit_rates(*evidence, list(harmless_counts.values()), n_toxic, n_docs)
+        counts = store(_stem_counts(sample))
+        candidates = store(_candidates(counts, (n_toxic + 1) / (n_docs + 2)).limit(max_stems))
+        harmless_counts = dict(sorted(candidates.collect()))
+        hits = counts.where("toxic_id IS NOT NULL").join(F.broadcast(candidates), "stem")
+        hits = hits.toArrow().sort_by([("toxic_id", "ascending"), ("stem", "ascending")])
+    texts = np.unique(hits["toxic_id"].to_numpy(), return_inverse=True)[1]
+    stems = pc.index_in(hits["stem"], pa.array(list(harmless_counts), pa.string())).to_numpy()
+    base_rate, rates = _fit_rates(
+        texts, stems, hits["n"].to_numpy(), list(harmless_counts.values()), n_toxic, n_docs
+    )
     learned = {stem: float(rate) for stem, rate in zip(harmless_counts, rates) if rate > 0}
     return ToxicityModel(costs, base_rate, learned)
 
@@ -86,11 +85,21 @@ def score_toxicity(
 
     def start_task() -> Callable[[pa.Array], pa.Array]:
         costs, base_rate, stem_rates = shared.value
-        restorer = Restorer(costs)
-        rates = WordCache(lambda word: sum(stem_rates.get(stem, 0) for stem in stems_of(word)))
+        restorer, shortest = Restorer(costs), _STEM_LETTERS[0]
+        beginnings = {stem.strip()[:shortest] for stem in stem_rates}
+
+        def rate_of(written: str) -> float:
+            rate = 0.0
+            for letters in _LETTERS.findall(restorer.restore_word(written)):
+                if letters[:shortest] in beginnings:
+                    stems = {letters + " ", *(letters[:length] for length in _STEM_LETTERS)}
+                    rate += math.fsum(stem_rates.get(stem, 0) for stem in stems)
+            return rate
+
+        rates = WordCache(rate_of)
 
         def score(text: str) -> float:
-            words = restorer.restore(text).split()
+            words = restorer.join_spelled_out(text).split()
             return -math.expm1(-base_rate - sum(map(rates.__getitem__, words)))
 
         return lambda texts: pa.array(map(score, texts.to_pylist()), pa.float64())
@@ -98,53 +107,29 @@ def score_toxicity(
     return docs.withColumn(score_col, slab_udf(start_task, "double")(text_of(text_col)))
 
 
-def stems_of(word: str) -> list[str]:
-    """The beginnings of each run of letters in a word, and the whole run followed by a space."""
-    stems = []
-    for letters in [word] if word.isalpha() else _LETTERS.findall(word):
-        stems += [letters[:length] for length in _STEM_LETTERS if length <= len(letters)]
-        stems.append(letters + " ")
-    return stems
-
-
-def _stem_counts(batches: Batches) -> Iterator[tuple[dict, Counter]]:
-    stems = WordCache(stems_of)
-    for slab in batch_slabs(batches, "text"):
-        for row in slab.to_pylist():
-            yield row, Counter(chain.from_iterable(map(stems.__getitem__, row["text"].split())))
-
-
-def _count_by_label(batches: Batches) -> Batches:
-    """Per stem, the toxic texts that hold it and its occurrences in harmless ones."""
-    for slab in batch_slabs(batches, "text"):
-        toxic, harmless = Counter(), Counter()
-        for row, counts in _stem_counts([slab]):
-            if row["label"]:
-                toxic.update(counts.keys())
-            else:
-                harmless.update(counts.elements())
-        for label, counts in enumerate((harmless, toxic)):
-            columns = [list(counts), [label] * len(counts), list(counts.values())]
-            yield pa.record_batch(columns, pa.schema({"stem": "string", "label": "int32", "n": "int64"}))
+def _stem_counts(sample: DataFrame) -> DataFrame:
+    """How often each stem occurs in each toxic text, and in all harmless ones (a null id)."""
+    letters, toxic_id = F.col("letters"), F.when(F.col("label") == 1, F.col("id"))
+    runs = F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)).alias("letters")
+    words = sample.select(toxic_id.alias("toxic_id"), runs).groupBy("toxic_id", "letters").count()
+    stems = F.array(
+        F.concat(letters, F.lit(" ")),
+        *(F.when(F.length(letters) >= size, letters.substr(1, size)) for size in _STEM_LETTERS),
+    )
+    occurrences = words.withColumn("stem", F.explode(stems)).where("stem IS NOT NULL")
+    return occurrences.groupBy("stem", "toxic_id").agg(F.sum("count").alias("n"))
 
 
-def _candidates(sample: DataFrame, toxic_share: float, max_stems: int) -> dict[str, int]:
-    """The stems that may gain the most, with their occurrences in harmless texts."""
-    counts = sample.mapInArrow(_count_by_label, "stem string, label int, n bigint")
+def _candidates(counts: DataFrame, toxic_share: float) -> DataFrame:
+    """Stems with their occurrences in harmless texts, those that may gain the most first."""
     stems = counts.groupBy("stem").agg(
-        F.sum(F.col("n") * F.col("label")).alias("toxic"),
-        F.sum(F.col("n") * (1 - F.col("label"))).alias("harmless"),
+        F.count("toxic_id").alias("toxic"),
+        F.sum(F.when(F.col("toxic_id").isNull(), F.col("n")).otherwise(0)).alias("harmless"),
     )
     precision = F.col("toxic") / (F.col("toxic") + F.col("harmless"))
     lean = F.col("toxic") * F.log(precision / toxic_share)
-    best = stems.where((F.col("toxic") > 1) & (lean > 0)).orderBy(lean.desc(), "stem")
-    return dict(best.limit(max_stems).select("stem", "harmless").collect())
-
-
-def _hits(numbers: Mapping[str, int], batches: Batches) -> Iterator[tuple[int, int, int]]:
-    for row, counts in _stem_counts(batches):
-        for stem in counts.keys() & numbers.keys():
-            yield row["id"], numbers[stem], counts[stem]
+    leaning = stems.where((F.col("toxic") > 1) & (lean > 0))
+    return leaning.orderBy(lean.desc(), "stem").select("stem", "harmless")
 
 
 def _fit_rates(
