@@ -17,6 +17,9 @@ from stationml.sources import storage
 
 SEED = 42
 
+# The most bytes of a join's side that are sent to every executor.
+MAX_BROADCAST_BYTES = 1 << 26
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -34,17 +37,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder in the shared folder."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def work_folder(spark: SparkSession, purpose: str, inside: str | None = None) -> str:
+    """Make a new, empty folder in the shared folder, or inside another one."""
+    folder = f"{inside or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     storage.make_folder(spark, folder)
     return folder
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, purpose: str, inside: str | None = None) -> Iterator[str]:
     """A new work folder that is removed when the block ends."""
-    folder = work_folder(spark, purpose)
+    folder = work_folder(spark, purpose, inside)
     try:
         yield folder
     finally:
@@ -58,6 +61,14 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def release_checkpoint(table: DataFrame) -> None:
+    """Remove the files that `checkpoint` wrote for a table, which cannot be read afterwards."""
+    written = table._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if written.isDefined():
+        file_system, path = storage.locate(table.sparkSession, written.get())
+        file_system.delete(path, True)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block and release it afterwards, also after an error."""
@@ -68,6 +79,15 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def broadcast_if_small(side: DataFrame, size: int | None) -> DataFrame:
+    """A join's side of this many bytes, to be broadcast or, if too large for that, shuffled.
+
+    In the shuffled join, adaptive execution splits up a key that has very many rows. It can do that
+    only if no aggregate feeds the join directly.
+    """
+    return side.hint("broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge")
+
+
 def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
     """Tasks for an amount of rows or bytes: one per core, within ``least`` and ``most`` each."""
     cores = spark.sparkContext.defaultParallelism

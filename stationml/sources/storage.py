@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, hadoop_path = locate(spark, path)
@@ -65,14 +72,41 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, content: dict, indent: int | None = 2) -> None:
-    """Write a new JSON file that appears complete or not at all. An existing one is an error."""
-    file_system, target = locate(spark, path)
-    _, draft = locate(spark, f"{target.getParent().toString()}/.{uuid.uuid4().hex}.tmp")
-    stream = file_system.create(draft)
+def write_bytes(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
+    """Write a file from its pieces."""
+    file_system, hadoop_path = locate(spark, path)
+    stream = file_system.create(hadoop_path)
     try:
-        stream.write(json.dumps(content, indent=indent).encode())
+        for chunk in chunks:
+            stream.write(chunk)
     finally:
         stream.close()
+
+
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Put a file in the place of another, by the file system's own renaming."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    (file_system, new), (_, old) = locate(spark, source), locate(spark, target)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(new), file_system.makeQualified(old), options)
+
+
+def create_json(spark: SparkSession, path: str, content: dict, indent: int | None = 2) -> None:
+    """Write a new JSON file that appears complete or not at all. An existing one is an error."""
+    file_system, target = locate(spark, path)
+    _, draft = locate(spark, _draft_json(spark, path, content, indent))
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"{path} was written by another job in the meantime")
+
+
+def update_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a JSON file in one step, whether or not it exists."""
+    move_over(spark, _draft_json(spark, path, content, indent=2), path)
+
+
+def _draft_json(spark: SparkSession, path: str, content: dict, indent: int | None) -> str:
+    draft = f"{locate(spark, path)[1].getParent().toString()}/.{uuid.uuid4().hex}.tmp"
+    write_bytes(spark, draft, [json.dumps(content, indent=indent).encode()])
+    return draft

@@ -15,6 +15,13 @@ from tests.building import message, odd_reports, raw_table, weather
 TABLES = ("observations", "report_feed", "station_files", "station_archives", "saved_models")
 
 
+def data_folder(name):
+    """One of the datasets in the folder that ``TEST_DATA_DIR`` names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -37,7 +44,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A dataset of about 20,000 reports with every kind of fault."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -67,7 +74,7 @@ def empty_dir(tmp_path_factory):
 
 def _altered_dataset(folder, alter):
     for name in TABLES:
-        table = pq.read_table(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001" / f"{name}.parquet")
+        table = pq.read_table(data_folder("sf0.001") / f"{name}.parquet")
         pq.write_table(alter(name, table), folder / f"{name}.parquet")
     return str(folder)
 
@@ -97,9 +104,12 @@ def configured(spark):
     before = {}
 
     def configure(key, value):
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield configure
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
