@@ -1,27 +1,37 @@
-"""Growing forests and boosted trees with MLlib."""
+"""Growing forests and boosted trees with MLlib.
+
+A model depends on its rows, its settings and its seed alone. The number of cores decides only how
+many fits run at the same time.
+"""
 
 import math
+import threading
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stationml.models.mllib import from_pipeline
+from stationml.models.records import require_loadable
 from stationml.models.settings import Boosted, Forest, Linear, Settings
 from stationml.models.trees import TreeModel
-from stationml.runtime import checkpoint, in_parallel, task_count
+from stationml.runtime import checkpoint, in_parallel, release_checkpoint
 from stationml.schema import FEATURES, LABEL
 
-# Every level of every tree is a Spark job that merges one histogram per node and partition, so
-# partitions should be few: no more than the cores, until they outgrow a task's memory.
-_MIN_TASK_ROWS = 40_000
+# Every level of every tree is a Spark job that merges one histogram per node and partition. That
+# cost and the work in the tasks balance when partitions grow with the square root of the rows.
+_ROWS_OF_ONE_TASK = 15_000
 _MAX_TASK_ROWS = 4_000_000
+_COPIES_PER_RUN = 1_000
 
 # MLlib keeps a few hundred bytes for each node while it grows a forest. A forest that might
 # exceed this many nodes is grown as several smaller ones.
-MAX_GROWING_NODES = 2**20
+MAX_GROWING_NODES = 2**21
 _MAX_BLOCKS_AT_ONCE = 5
 
 
@@ -29,8 +39,10 @@ _MAX_BLOCKS_AT_ONCE = 5
 class PinnedRows:
     """Clean rows that are spread evenly for hundreds of passes, in a fixed order.
 
-    Boosting pairs rows with their running predictions by position, so a partition that is lost
-    with its executor has to come back in exactly the same order. A checkpoint sees to that.
+    MLlib draws its samples by partition and position, so both follow from the rows' values and not
+    from how they were read. Boosting also pairs rows with their running predictions by position,
+    so a partition that is lost with its executor has to come back the same. A checkpoint sees to
+    that; as a context manager, the rows remove it at the end.
     """
 
     rows: DataFrame
@@ -40,23 +52,30 @@ class PinnedRows:
     @classmethod
     def of(cls, rows: DataFrame, count: int) -> "PinnedRows":
         """Shuffle and checkpoint rows whose number is known. One copy serves any number of fits."""
-        partitions = task_count(rows.sparkSession, count, _MIN_TASK_ROWS, _MAX_TASK_ROWS)
-        ordered = rows.repartition(partitions).sortWithinPartitions(*rows.columns)
-        return cls(checkpoint(ordered), count, partitions)
-
-    def where(self, condition: Column, count: int) -> "PinnedRows":
-        """The ``count`` rows that meet a condition."""
-        return replace(self, rows=self.rows.where(condition), count=count)
+        partitions = math.ceil(max(math.sqrt(count / _ROWS_OF_ONE_TASK), count / _MAX_TASK_ROWS, 1))
+        # Copies of a row travel counted, and in runs, so that very many of them are spread out too.
+        left = F.sequence(F.count("*"), F.lit(1), F.lit(-_COPIES_PER_RUN)).alias("left")
+        runs = rows.groupBy(*rows.columns).agg(left).withColumn("left", F.explode("left"))
+        ordered = runs.repartition(partitions, *runs.columns).sortWithinPartitions(*runs.columns)
+        copies = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_PER_RUN))))
+        return cls(checkpoint(ordered.select("*", copies).select(*rows.columns)), count, partitions)
 
     @property
     def room_for_fits(self) -> int:
         """How many fits on these rows it takes to keep every core busy."""
         return max(self.rows.sparkSession.sparkContext.defaultParallelism // self.partitions, 1)
 
+    def __enter__(self) -> "PinnedRows":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        release_checkpoint(self.rows)
+
 
 def build_pipeline(settings: Settings, scale: bool = True) -> Pipeline:
     """The MLlib stages for clean rows: assembler, scaler (linear only, optional), regressor."""
-    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features")]
+    features = FEATURES if isinstance(settings, Linear) else settings.features
+    stages = [VectorAssembler(inputCols=list(features), outputCol="features")]
     match settings:
         case Linear():
             if scale:
@@ -71,32 +90,76 @@ def build_pipeline(settings: Settings, scale: bool = True) -> Pipeline:
     return Pipeline(stages=[*stages, regressor.setParams(labelCol=LABEL, **settings.params())])
 
 
-def fit_trees(
-    pinned: PinnedRows, settings: Forest | Boosted, max_nodes: int = MAX_GROWING_NODES
-) -> TreeModel:
-    """Fit a forest or boosted trees.
+def lineage(settings: Forest | Boosted) -> tuple:
+    """All that decides a model's trees, apart from how many it has."""
+    if isinstance(settings, Forest):
+        return replace(settings, num_trees=0, feature_subset="all"), settings.features_per_split
+    return (replace(settings, num_trees=0),)
 
-    The trees of a forest are independent, so it can be grown in blocks: one after another to stay
-    within ``max_nodes``, and side by side if the rows alone would leave cores idle.
+
+def fit_trees(pinned: PinnedRows, settings: Forest | Boosted) -> TreeModel:
+    """Fit a forest or boosted trees."""
+    return fit_sizes(pinned, [settings])[0]
+
+
+def fit_sizes(pinned: PinnedRows, candidates: Sequence[Forest | Boosted]) -> list[TreeModel]:
+    """Fit candidates of one `lineage`. Each gets the very model that it would get on its own.
+
+    They share work where that is exact: fewer boosting iterations are the first ones of more, and
+    a forest is made of blocks of trees that depend on nothing but their place in it.
     """
     if not pinned.count:
         raise ValueError("cannot fit a model without rows")
-    spark, at_once, block_size = pinned.rows.sparkSession, 1, settings.num_trees
-    if isinstance(settings, Forest):
-        at_once = min(pinned.room_for_fits, _MAX_BLOCKS_AT_ONCE)
-        affordable = max(max_nodes // (2 * min(2**settings.max_depth, pinned.count)), 1)
-        block_size = math.ceil(min(settings.num_trees, affordable) / at_once)
-
-    def grow(first: int) -> TreeModel:
+    if len(set(map(lineage, candidates))) != 1:
+        raise ValueError("candidates that are fitted together may differ in their size only")
+    largest = max(candidates, key=lambda candidate: candidate.num_trees)
+    if isinstance(largest, Forest):
+        grown = _grow(pinned, largest, {block for one in candidates for block in _blocks(one)})
+        parts = [[grown[block] for block in _blocks(one)] for one in candidates]
+    else:
+        fitted = from_pipeline(pinned.rows.sparkSession, build_pipeline(largest).fit(pinned.rows))
+        parts = [[fitted.first(one.num_trees)] for one in candidates]
+    return [
+        TreeModel(
+            one.family,
+            one.features,
+            one.params(),
+            tuple(tree for part in own for tree in part.trees),
+            tuple(weight for part in own for weight in part.weights),
+        )
+        for one, own in zip(candidates, parts)
+    ]
+
+
+def _blocks(settings: Forest) -> Iterator[range]:
+    """The trees of each block. Blocks end at 20, 50, 100, 200, ... trees, and sooner if deep."""
+    most = max(MAX_GROWING_NODES >> (settings.max_depth + 1), 1)
+    round_sizes = (digit * 10**power for power in count(1) for digit in (2, 5, 10))
+    start = 0
+    while start < settings.num_trees:
+        stop = min(next(round_sizes), settings.num_trees)
+        yield from (range(first, min(first + most, stop)) for first in range(start, stop, most))
+        start = stop
+
+
+def _grow(pinned: PinnedRows, settings: Forest, blocks: set[range]) -> dict[range, TreeModel]:
+    """Grow blocks of a forest, side by side as far as idle cores and memory allow."""
+    spark, n_nodes, counting = pinned.rows.sparkSession, 0, threading.Lock()
+
+    def grow(block: range) -> TreeModel:
+        nonlocal n_nodes
         # MLlib adds the partition number to the seed, so blocks need seeds that lie far apart.
-        count, seed = min(block_size, settings.num_trees - first), settings.seed + (first << 32)
-        pipeline = build_pipeline(replace(settings, num_trees=count, seed=seed))
-        return from_pipeline(spark, pipeline.fit(pinned.rows))
+        own = replace(settings, num_trees=len(block), seed=settings.seed + (block.start << 32))
+        fitted = build_pipeline(own).fit(pinned.rows)
+        with counting:
+            n_nodes += fitted.stages[-1].totalNumNodes
+            require_loadable(n_nodes)
+        return from_pipeline(spark, fitted)
 
-    blocks = in_parallel(spark, grow, range(0, settings.num_trees, block_size), at_once)
-    trees = tuple(tree for block in blocks for tree in block.trees)
-    weights = tuple(weight for block in blocks for weight in block.weights)
-    return TreeModel(settings.family, FEATURES, settings.params(), trees, weights)
+    largest_first = sorted(blocks, key=len, reverse=True)
+    most_nodes = len(largest_first[0]) * 2 * min(2**settings.max_depth, pinned.count)
+    at_once = min(pinned.room_for_fits, _MAX_BLOCKS_AT_ONCE, MAX_GROWING_NODES // most_nodes)
+    return dict(zip(largest_first, in_parallel(spark, grow, largest_first, max(at_once, 1))))
 
 
 def boost_until_stalled(
@@ -105,9 +168,18 @@ def boost_until_stalled(
     """Add trees, up to ``settings.num_trees``, while each one still helps on validation rows.
 
     The first tree that lowers their mean squared error by less than ``min_gain`` of its new value
-    is discarded and ends the fit. MLlib takes an error below 0.01 as 0.01 for this purpose.
+    is discarded and ends the fit, whatever the unit of the label.
     """
+    # MLlib would take any error below 0.01 as 0.01. Magnifying the label by a power of two moves
+    # all errors far above that, and changes no digit of any result.
+    (largest,) = pinned.rows.agg(F.max(F.abs(LABEL))).first()
+    scale = math.ldexp(1.0, 32 - math.frexp(largest)[1])
+    rows = pinned.rows.withColumns({"validates": is_validation, LABEL: F.col(LABEL) * scale})
     pipeline = build_pipeline(settings)
     pipeline.getStages()[-1].setParams(validationIndicatorCol="validates", validationTol=min_gain)
-    fitted = pipeline.fit(pinned.rows.withColumn("validates", is_validation))
-    return from_pipeline(pinned.rows.sparkSession, fitted)
+    model = from_pipeline(rows.sparkSession, pipeline.fit(rows))
+    trees = tuple(
+        replace(tree, prediction=tree.prediction / scale, gain=tree.gain / scale**2)
+        for tree in model.trees
+    )
+    return replace(model, trees=trees)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationml.models.linear import LinearModel
-from stationml.models.records import Model, UnusableModelError, checked_features
+from stationml.models.records import Model, UnusableModelError, checked_features, require_loadable
 from stationml.models.settings import Boosted, Forest, Linear
 from stationml.models.trees import Tree, TreeModel
 from stationml.runtime import scratch_folder, small_table
@@ -101,6 +101,7 @@ def _tree_model(
     fitted: RandomForestRegressionModel | GBTRegressionModel,
     settings: Forest | Boosted,
 ) -> TreeModel:
+    require_loadable(fitted.totalNumNodes)
     with scratch_folder(spark, "trees") as folder:
         fitted.write().session(spark).save(f"{folder}/model")
         saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/model/data")

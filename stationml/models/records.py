@@ -40,11 +40,24 @@ _RECORD = pa.schema(
 )
 MODEL_SCHEMA = from_arrow_schema(_RECORD)
 
+# The most tree nodes, at 44 bytes each, that one fit or load brings into the application's memory.
+MAX_LOADED_NODES = 40_000_000
+
+
+class ModelTooLargeError(ValueError):
+    """Models have more than `MAX_LOADED_NODES` nodes."""
+
 
 class UnusableModelError(ValueError):
     """A stored model is incomplete or cannot be applied to clean rows."""
 
 
+def require_loadable(n_nodes: int) -> None:
+    """Refuse trees that would not fit into the application's memory, before they are fetched."""
+    if n_nodes > MAX_LOADED_NODES:
+        raise ModelTooLargeError(f"{n_nodes} tree nodes exceed the limit of {MAX_LOADED_NODES}")
+
+
 def model_table(spark: SparkSession, models: dict[str, Model]) -> DataFrame:
     """A table in `MODEL_SCHEMA` with one row for each named model."""
     records = [to_record(name, model) for name, model in models.items()]

@@ -8,7 +8,7 @@ from itertools import product
 from typing import ClassVar
 
 from stationml.runtime import SEED
-from stationml.schema import FEATURES
+from stationml.schema import FEATURES, LABEL
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,36 @@ class Linear:
         return {"regParam": self.reg_param, "elasticNetParam": self.elastic_net_param}
 
 
+@dataclass(frozen=True, kw_only=True)
+class TreeSettings:
+    """What both tree families take.
+
+    These are the ``features`` to split on, in the model's order, the most bins for each, and the
+    memory that MLlib may spend on the histograms of one pass.
+    """
+
+    features: tuple[str, ...] = FEATURES
+    max_bins: int = 32
+    max_memory_mb: int = 256
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "features", tuple(self.features))
+        if LABEL in self.features:
+            raise ValueError(f"{LABEL} is the label and cannot be a feature")
+        if unknown := [name for name in self.features if name not in FEATURES]:
+            raise ValueError(f"unknown features: {', '.join(unknown)}")
+        if not self.features or len(set(self.features)) < len(self.features):
+            raise ValueError("list at least one feature, and none twice")
+
+    def learner_params(self) -> dict[str, float]:
+        """Bins and memory under their MLlib names, where they are not the defaults."""
+        chosen = {"maxBins": self.max_bins, "maxMemoryInMB": self.max_memory_mb}
+        defaults = (TreeSettings.max_bins, TreeSettings.max_memory_mb)
+        return {name: chosen[name] for name, usual in zip(chosen, defaults) if chosen[name] != usual}
+
+
 @dataclass(frozen=True)
-class Forest:
+class Forest(TreeSettings):
     """The mean of regression trees, each grown on its own bootstrap sample."""
 
     family: ClassVar[str] = "forest"
@@ -41,7 +69,7 @@ class Forest:
     @property
     def features_per_split(self) -> int:
         """How many random features a split chooses from: a third, the square root or all."""
-        count = len(FEATURES)
+        count = len(self.features)
         sizes = {"auto": count / 3, "sqrt": math.sqrt(count), "all": count}
         if self.feature_subset not in sizes:
             raise ValueError(f"feature_subset must be one of {', '.join(sizes)}")
@@ -49,11 +77,11 @@ class Forest:
 
     def params(self) -> dict[str, float]:
         """The numeric settings under their MLlib names."""
-        return {"numTrees": self.num_trees, "maxDepth": self.max_depth}
+        return {"numTrees": self.num_trees, "maxDepth": self.max_depth} | self.learner_params()
 
 
 @dataclass(frozen=True)
-class Boosted:
+class Boosted(TreeSettings):
     """Gradient-boosted regression trees with squared loss."""
 
     family: ClassVar[str] = "boosted"
@@ -64,7 +92,8 @@ class Boosted:
 
     def params(self) -> dict[str, float]:
         """The settings under their MLlib names."""
-        return {"maxIter": self.num_trees, "maxDepth": self.max_depth, "stepSize": self.step_size}
+        own = {"maxIter": self.num_trees, "maxDepth": self.max_depth, "stepSize": self.step_size}
+        return own | self.learner_params()
 
 
 Settings = Linear | Forest | Boosted

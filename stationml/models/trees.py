@@ -46,7 +46,7 @@ class Tree:
         return levels
 
     @cached_property
-    def _walk(self) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    def walk(self) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         """The depth, and the feature, threshold and successor of each slot.
 
         Node ``n`` has the slots ``2n`` for right and ``2n + 1`` for left. A leaf leads to itself.
@@ -59,7 +59,7 @@ class Tree:
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Values for a matrix with one row per feature, moving all columns a level at a time."""
-        depth, feature, threshold, successor = self._walk
+        depth, feature, threshold, successor = self.walk
         count = inputs.shape[1]
         flat, offset, column = inputs.ravel(), feature * count, np.arange(count)
         slot = np.zeros(count, np.intp)
@@ -68,21 +68,12 @@ class Tree:
             slot = _pick(successor, slot)
         return _pick(self.prediction, slot >> 1)
 
-    def pruned(self, depth: int) -> "Tree":
-        """The tree that growing would have left had it stopped at this depth."""
-        levels = self.levels()
-        return self if len(levels) <= depth + 1 else self._made_of(levels[: depth + 1])
-
     def in_level_order(self) -> "Tree":
         """The same tree, with every node listed after its parent."""
-        return self._made_of(self.levels())
-
-    def _made_of(self, levels: list[np.ndarray]) -> "Tree":
-        kept = np.concatenate(levels)
+        kept = np.concatenate(self.levels())
         position = np.full(len(self), LEAF, np.int32)
         position[kept] = np.arange(len(kept))
         splits = self.feature[kept] != LEAF
-        splits[-len(levels[-1]) :] = False
         return Tree(
             feature=np.where(splits, self.feature[kept], LEAF),
             threshold=np.where(splits, self.threshold[kept], 0),
@@ -121,7 +112,3 @@ class TreeModel:
     def first(self, count: int) -> "TreeModel":
         """The model made of the first trees only."""
         return replace(self, trees=self.trees[:count], weights=self.weights[:count])
-
-    def pruned(self, depth: int) -> "TreeModel":
-        """The model with every tree cut off at a depth."""
-        return replace(self, trees=tuple(tree.pruned(depth) for tree in self.trees))

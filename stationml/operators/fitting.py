@@ -2,12 +2,12 @@
 
 import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationml.models.growing import PinnedRows, fit_trees
+from stationml.models.growing import PinnedRows, fit_sizes, fit_trees
 from stationml.models.linear import LinearModel, fit_linear
 from stationml.models.moments import Moments
 from stationml.models.records import Model
@@ -15,8 +15,8 @@ from stationml.models.settings import Linear, Settings
 from stationml.operators.evaluation import measure
 from stationml.operators.moments import moments_by, moments_of
 from stationml.operators.splitting import TEST
-from stationml.runtime import cached
-from stationml.schema import CLEAN_COLUMNS, VARIABLES
+from stationml.runtime import cached, release_checkpoint
+from stationml.schema import CLEAN_COLUMNS, FEATURES, LABEL
 
 
 def fit(rows: DataFrame, settings: Settings) -> Model | None:
@@ -24,9 +24,10 @@ def fit(rows: DataFrame, settings: Settings) -> Model | None:
     if isinstance(settings, Linear):
         moments = moments_of(rows)
         return fit_linear(moments, settings) if moments.n else None
-    with cached(rows.select(*VARIABLES)) as variables:
+    with cached(rows.select(LABEL, *settings.features)) as variables:
         pinned = PinnedRows.of(variables, variables.count())
-    return fit_trees(pinned, settings) if pinned.count else None
+    with pinned:
+        return fit_trees(pinned, settings) if pinned.count else None
 
 
 class PartedRows:
@@ -40,8 +41,8 @@ class PartedRows:
         self.spark = rows.sparkSession
         self._rows = rows
         self._moments = dict(moments_by(rows, "part"))
-        self._pinned: PinnedRows | None = None
-        self._pinning = threading.Lock()
+        self._pinned: dict[tuple, PinnedRows] = {}
+        self._pinning: dict[tuple, threading.Lock] = {}
 
     def rows(self, *parts: str) -> DataFrame:
         """The rows of the named parts."""
@@ -59,22 +60,31 @@ class PartedRows:
         """Whether every one of the named parts has rows."""
         return all(map(self.count, parts))
 
-    def pinned(self, *parts: str) -> PinnedRows:
-        """The named parts as tree fits need them. All fits share one shuffle and one checkpoint."""
-        with self._pinning:
-            if self._pinned is None:
-                training = [part for part in self._moments if part != TEST]
-                rows = self.rows(*training).select("part", *VARIABLES)
-                self._pinned = PinnedRows.of(rows, self.count(*training))
-        return self._pinned.where(F.col("part").isin(*parts), self.count(*parts))
+    def pinned(self, *parts: str, features: tuple[str, ...] = FEATURES) -> PinnedRows:
+        """The named parts as tree fits need them. Fits on the same parts share one checkpoint."""
+        key = (frozenset(parts), features)
+        with self._pinning.setdefault(key, threading.Lock()):
+            if key not in self._pinned:
+                rows = self.rows(*parts).select(LABEL, *features)
+                self._pinned[key] = PinnedRows.of(rows, self.count(*parts))
+        return self._pinned[key]
 
     def fit(self, settings: Settings, *parts: str) -> Model:
         """Fit a model, scaling included, on the named parts alone."""
+        return self.fit_group([settings], *parts)[0]
+
+    def fit_group(self, group: Sequence[Settings], *parts: str) -> list[Model]:
+        """What `fit` gives for each of some linear candidates, or of trees that differ in size."""
         if TEST in parts:
             raise ValueError("test rows must not influence a fit")
-        if isinstance(settings, Linear):
-            return fit_linear(self.moments(*parts), settings)
-        return fit_trees(self.pinned(*parts), settings)
+        if isinstance(group[0], Linear):
+            return [fit_linear(self.moments(*parts), settings) for settings in group]
+        return fit_sizes(self.pinned(*parts, features=group[0].features), group)
+
+    def close(self) -> None:
+        """Remove the checkpoints that tree fits have used."""
+        while self._pinned:
+            release_checkpoint(self._pinned.popitem()[1].rows)
 
     def score(self, models: Sequence[Model], part: str) -> list[tuple[float | None, float | None]]:
         """Each model's RMSE and R-squared on a part."""
@@ -90,4 +100,5 @@ class PartedRows:
 def cached_parts(rows: DataFrame, part: Column) -> Iterator[PartedRows]:
     """`PartedRows` that stay cached for a block, so that raw reports are cleaned only once."""
     with cached(rows.select(*CLEAN_COLUMNS, part.alias("part"))) as parted:
-        yield PartedRows(parted)
+        with closing(PartedRows(parted)) as data:
+            yield data

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationml.functions.hashing import report_key, station_key
-from stationml.models.growing import boost_until_stalled
+from stationml.models.growing import PinnedRows, boost_until_stalled
 from stationml.models.settings import (
     DEFAULT_MODELS,
     SUMMARY_SCHEMA,
@@ -30,6 +30,7 @@ from stationml.operators.splitting import (
 )
 from stationml.operators.tuning import HOLDOUT, cross_validation, tune_families, validate, winners
 from stationml.runtime import checkpoint, in_parallel, small_table
+from stationml.schema import LABEL
 
 
 def fold_scores(data: PartedRows, candidates: Sequence[Settings], folds: int = FOLDS) -> DataFrame:
@@ -112,7 +113,9 @@ def early_stopping_curve(rows: DataFrame, settings: Boosted = Boosted(num_trees=
     with cached_parts(training_set(rows), holdout_part()) as data:
         if data.has(*parts):
             validates = F.col("part") == VALIDATION
-            models[settings.family] = boost_until_stalled(data.pinned(*parts), validates, settings)
+            variables = data.rows(*parts).select(LABEL, *settings.features, "part")
+            with PinnedRows.of(variables, data.count(*parts)) as pinned:
+                models[settings.family] = boost_until_stalled(pinned, validates, settings)
         curve = checkpoint(rmse_by_iteration(data.rows(*parts), models, "part", parts))
     sizes = {f"n_{part}": F.lit(data.count(part)).cast("bigint") for part in parts}
     return curve.drop("model_name").withColumns(sizes)

@@ -38,8 +38,8 @@ def test_the_last_setting_of_a_grid_varies_fastest():
 
 
 def test_candidates_share_fits():
-    assert [len(group) for group in shared_fits(STANDARD_GRID)] == [4, 2, 2, 9]
-    assert sorted(len(group) for group in shared_fits(WIDE_GRID)) == [2] * 6 + [9, 18]
+    assert [len(group) for group in shared_fits(STANDARD_GRID)] == [2, 2, 2, 2, 9]
+    assert sorted(len(group) for group in shared_fits(WIDE_GRID)) == [2] * 6 + [6] * 3 + [9]
 
 
 def test_a_tie_goes_to_the_earlier_candidate():
@@ -71,6 +71,25 @@ def test_fold_scores_equal_those_of_mllib(weather_rows, folds, param, candidates
     assert [score.is_best for score in scores] == [rmse == min(expected) for rmse in expected]
 
 
+def test_every_forest_candidate_scores_as_its_own_fit(weather_rows):
+    candidates, train = grid(Forest, num_trees=[20, 22], max_depth=[1, 2]), training_set(weather_rows)
+    fold_0, fold_1 = (train.where(fold() == number) for number in (0, 1))
+    scores = fold_scores(parted(weather_rows), candidates).collect()
+    expected = [rmse_of(candidate, fold_1, fold_0) for candidate in candidates]
+    assert [score.rmse_fold_0 for score in scores] == pytest.approx(expected)
+
+
+def test_a_smaller_winning_forest_is_its_own_fit_with_or_without_idle_cores(
+    weather_rows, monkeypatch
+):
+    winner, larger = Forest(2, 4), Forest(9, 1)
+    expected = rmse_of(winner, training_set(weather_rows), held_out_set(weather_rows))
+    for room_for_fits in (1, 8):
+        monkeypatch.setattr(PinnedRows, "room_for_fits", room_for_fits)
+        tuned = tune(parted(weather_rows), [larger, winner], cross_validation())
+        assert tuned.settings == winner and tuned.rmse_test == pytest.approx(expected)
+
+
 def test_exactly_one_linear_candidate_is_best(spark, odd_dir):
     scores = sorted(records(linear_cv_scores(spark, odd_dir)), key=lambda row: row["cv_rmse"])
     assert [row["is_best"] for row in scores] == [True] + [False] * 8
