@@ -16,9 +16,10 @@ from stationml.batches import Batches, summarise_partitions, to_matrix
 from stationml.functions.metrics import accuracy, bias, residual, rmse
 from stationml.functions.rows import stack_rows
 from stationml.models.records import Model
+from stationml.models.shipping import ship
 from stationml.models.trees import TreeModel
 from stationml.operators.sampling import poisson_counts, with_draw
-from stationml.operators.scoring import require_shippable, with_predictions
+from stationml.operators.scoring import with_predictions
 from stationml.runtime import SEED, small_table
 from stationml.schema import LABEL, VARIABLES
 
@@ -115,16 +116,18 @@ def rmse_by_iteration(
 
     There is a column ``rmse_<value>`` for each of ``parts``, which are values of column ``part``.
     """
-    require_shippable(*models.values())
+    load = ship(rows.sparkSession, list(models.values()))
+    sizes = {name: len(model.trees) for name, model in models.items()}
 
     def error_sums(batches: Batches) -> Iterator[tuple]:
         counts = dict.fromkeys(parts, 0)
-        sums = {key: np.zeros(len(models[key[0]].trees)) for key in product(models, parts)}
+        sums = {key: np.zeros(sizes[key[0]]) for key in product(sizes, parts)}
+        loaded = dict(zip(sizes, load()))
         for batch in batches:
             for value in parts:
                 members = batch.filter(pc.equal(batch[part], value))
                 counts[value] += members.num_rows
-                for name, model in models.items():
+                for name, model in loaded.items():
                     values = to_matrix(members, (LABEL, *model.features))
                     staged = model.predict_by_iteration(values[1:])
                     sums[name, value] += [np.square(values[0] - so_far).sum() for so_far in staged]
@@ -134,7 +137,8 @@ def rmse_by_iteration(
 
     # An empty table may run no task at all, and still every iteration gets its row.
     schema = "model_name string, iteration int, part string, n bigint, squares double"
-    zeros = small_table(rows.sparkSession, error_sums(()), schema)
+    steps = ((name, number + 1) for name, size in sizes.items() for number in range(size))
+    zeros = small_table(rows.sparkSession, ((*step, parts[0], 0, 0.0) for step in steps), schema)
     partials = summarise_partitions(rows.select(part, *VARIABLES), error_sums, schema).union(zeros)
     by_part = partials.groupBy("model_name", "iteration").pivot("part", list(parts))
     curves = by_part.agg(F.sqrt(F.try_divide(F.sum("squares"), F.sum("n"))))

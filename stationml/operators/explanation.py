@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stationml.batches import Batches, summarise_partitions, to_matrix
 from stationml.models.linear import LinearModel
 from stationml.models.records import Model, UnusableModelError, from_record
+from stationml.models.shipping import ship
 from stationml.models.trees import LEAF, Tree, TreeModel
 from stationml.operators.sampling import with_draw
-from stationml.operators.scoring import require_shippable
 from stationml.runtime import SEED, small_table
 from stationml.schema import LABEL
 
@@ -76,12 +76,14 @@ def shuffled_errors(rows: DataFrame, model: Model | None, seed: int = SEED) -> D
     there. One such shuffle serves all the features.
     """
     features = model.features if model else ()
-    require_shippable(model)
-
-    def squared_error(label: np.ndarray, inputs: np.ndarray) -> float:
-        return np.square(label - model.predict(inputs)).sum()
+    load = ship(rows.sparkSession, [model])
 
     def error_sums(batches: Batches) -> Iterator[tuple]:
+        (loaded,) = load()
+
+        def squared_error(label: np.ndarray, inputs: np.ndarray) -> float:
+            return np.square(label - loaded.predict(inputs)).sum()
+
         count, base, shuffled = 0, 0.0, np.zeros(len(features))
         for batch in batches:
             label, inputs = batch[LABEL].to_numpy(), to_matrix(batch, features)
@@ -117,15 +119,15 @@ def dependence_curves(rows: DataFrame, model: TreeModel | None, points: int = 9)
     steps = "feature string, grid_index int, feature_value double"
     if not (count and features):
         return small_table(rows.sparkSession, [], f"{steps}, mean_prediction double")
-    require_shippable(model)
+    load = ship(rows.sparkSession, [model])
     low, high = np.hsplit(np.array(ranges, float), 2)
     grid = low + np.arange(points) * (high - low) / (points - 1)
 
     def prediction_sums(batches: Batches) -> Iterator[tuple]:
-        totals = np.zeros(grid.shape)
+        totals, (loaded,) = np.zeros(grid.shape), load()
         for batch in batches:
             inputs = to_matrix(batch, features)
-            for factor, tree in model.terms():
+            for factor, tree in loaded.terms():
                 totals += factor * _dependence_sums(tree, inputs, grid)
         for (feature, step), total in np.ndenumerate(totals):
             yield features[feature], step, grid[feature, step], total

@@ -5,21 +5,18 @@ generated code can hold, so its arrays travel with an Arrow function instead.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationml.batches import to_matrix
 from stationml.models.records import Model
+from stationml.models.shipping import ship
 from stationml.models.trees import Tree, TreeModel
-from stationml.runtime import checkpoint
 from stationml.schema import FEATURES, require_columns
 
-# The most tree nodes, at 44 bytes each, that are sent to the executors at one time.
-MAX_SHIPPED_NODES = 2_000_000
-
 
 def with_prediction(rows: DataFrame, model: Model | None) -> DataFrame:
     """Add the model's ``prediction``. Without a model nothing is scored and no row is left."""
@@ -39,21 +36,15 @@ def score_each(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return scored.select(F.get(names, "_model").alias("model_name"), *rows.columns, "prediction")
 
 
-def with_predictions(
-    rows: DataFrame, models: Sequence[Model], max_nodes: int = MAX_SHIPPED_NODES
-) -> DataFrame:
+def with_predictions(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Add ``predictions``, an array with one element per model, in a single pass.
 
-    Ensembles that are too large to ship at once are applied a range of trees at a time, with the
-    running sums checkpointed in between. That takes a table and not a stream.
+    The rows need only the features that the models use.
     """
-    require_columns(rows, FEATURES)
+    require_columns(rows, _features_of(models))
     ensembles = [model for model in models if isinstance(model, TreeModel)]
-    for trees in _shipments(ensembles, max_nodes):
-        sums = _tree_sums(ensembles, trees)
-        if trees.start:
-            rows, sums = checkpoint(rows), F.zip_with("_sums", sums, lambda done, more: done + more)
-        rows = rows.withColumn("_sums", sums)
+    if ensembles:
+        rows = rows.withColumn("_sums", _tree_sums(rows.sparkSession, ensembles))
     predictions = F.array(
         *(
             F.col("_sums")[ensembles.index(model)] if model in ensembles else model.prediction()
@@ -63,46 +54,26 @@ def with_predictions(
     return rows.withColumn("predictions", predictions.cast("array<double>")).drop("_sums")
 
 
-def require_shippable(*models: Model) -> None:
-    """Refuse models that are too large for an analysis which needs them whole in every task."""
-    ensembles = [model for model in models if isinstance(model, TreeModel)]
-    nodes = sum(len(tree) for model in ensembles for tree in model.trees)
-    if nodes > MAX_SHIPPED_NODES:
-        raise ValueError(f"this analysis takes {MAX_SHIPPED_NODES} tree nodes, not {nodes}")
-
-
-def _shipments(ensembles: Sequence[TreeModel], max_nodes: int) -> Iterator[slice]:
-    """Ranges of tree positions within the node limit. Trees that models share count once."""
-    start = load = 0
-    by_position = zip_longest(*(model.trees for model in ensembles), fillvalue=())
-    for position, trees in enumerate(by_position):
-        nodes = sum(map(len, set(trees)))
-        if load and load + nodes > max_nodes:
-            yield slice(start, position)
-            start, load = position, 0
-        load += nodes
-    if load:
-        yield slice(start, None)
-
-
-def _tree_sums(ensembles: Sequence[TreeModel], trees: slice) -> Column:
-    """For each ensemble, what a range of its trees adds to its prediction."""
-    shipped = [
-        ([FEATURES.index(name) for name in model.features], model.terms()[trees])
-        for model in ensembles
-    ]
+def _features_of(models: Sequence[Model]) -> list[str]:
+    return [name for name in FEATURES if any(name in model.features for model in models)]
+
+
+def _tree_sums(spark: SparkSession, ensembles: Sequence[TreeModel]) -> Column:
+    """Each ensemble's prediction. A tree that several of them share is walked once."""
+    load = ship(spark, ensembles)
 
     @F.arrow_udf("array<double>")
-    def tree_sums(*features: pa.Array) -> pa.Array:
-        matrix = np.array([column.to_numpy(zero_copy_only=False) for column in features], float)
-        sums = np.zeros((len(shipped), matrix.shape[1]))
-        values: dict[Tree, np.ndarray] = {}
-        for total, (order, terms) in zip(sums, shipped):
-            inputs = matrix[order]
-            for factor, tree in terms:
-                if tree not in values:
-                    values[tree] = tree.predict(inputs)
-                total += factor * values[tree]
-        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(shipped)), sums.T.ravel())
-
-    return tree_sums(*FEATURES)
+    def tree_sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        models = load()
+        for features in map(pa.RecordBatch.from_struct_array, batches):
+            sums = np.zeros((len(models), len(features)))
+            values: dict[Tree, np.ndarray] = {}
+            for total, model in zip(sums, models):
+                inputs = to_matrix(features, model.features)
+                for factor, tree in model.terms():
+                    if tree not in values:
+                        values[tree] = tree.predict(inputs)
+                    total += factor * values[tree]
+            yield pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(models)), sums.T.ravel())
+
+    return tree_sums(F.struct(*_features_of(ensembles)))

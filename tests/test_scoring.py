@@ -4,19 +4,27 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from stationml.operators import scoring
+from stationml.models import shipping
+from stationml.models.settings import Boosted
 from stationml.operators.cleaning import clean
-from stationml.operators.evaluation import bootstrap_rmse, error_percentiles, leaderboard
+from stationml.operators.evaluation import (
+    bootstrap_rmse,
+    error_percentiles,
+    leaderboard,
+    rmse_by_iteration,
+)
 from stationml.operators.explanation import dependence_curves, shuffled_errors
+from stationml.operators.fitting import fit
 from stationml.operators.scoring import score_each, with_predictions
 from stationml.plans.serving import score_folder
 from stationml.queries import scoring as queries
 from stationml.schema import LABEL, RAW_COLUMNS
 from tests import brute_force
 from tests.building import csv_bytes, raw_table, report, weather, write_files
-from tests.comparing import assert_same_rows, by, records
+from tests.comparing import assert_same_rows, by, plan, records
 
 
 @pytest.fixture(scope="module")
@@ -35,16 +43,26 @@ def test_without_models_no_row_is_scored(weather_rows):
     assert score_each(weather_rows, {}).collect() == leaderboard(weather_rows, {}).collect() == []
 
 
-def test_large_ensembles_are_applied_a_range_of_trees_at_a_time(weather_rows, saved_models):
-    models = list(saved_models.values())
-    in_ranges = with_predictions(weather_rows, models, max_nodes=15_000)
-    assert_same_rows(in_ranges, with_predictions(weather_rows, models))
+def test_models_too_large_for_a_task_give_the_same_results_in_one_pass(
+    weather_rows, saved_models, monkeypatch
+):
+    model, rows = saved_models["boosted_small"], weather_rows.withColumn("part", F.lit("all"))
 
+    def results():
+        return [
+            with_predictions(rows, list(saved_models.values())),
+            rmse_by_iteration(rows, {"model": model}, "part", ["all"]),
+            shuffled_errors(rows, model),
+            dependence_curves(rows, model),
+        ]
 
-def test_an_analysis_refuses_a_model_too_large_to_ship(weather_rows, saved_models, monkeypatch):
-    monkeypatch.setattr(scoring, "MAX_SHIPPED_NODES", 1_000)
-    with pytest.raises(ValueError, match="1000 tree nodes"):
-        shuffled_errors(weather_rows, saved_models["forest_deep"])
+    expected = results()
+    monkeypatch.setattr(shipping, "MAX_INLINE_NODES", 10)
+    mapped = results()
+    for table, same in zip(mapped, expected):
+        assert_same_rows(table, same)
+    assert plan(mapped[0]).count(") ArrowEvalPython") == 1
+    assert len(cloudpickle.dumps(shipping.ship(rows.sparkSession, [saved_models["forest_deep"]]))) < 1e5
 
 
 def test_a_csv_folder_is_scored_with_or_without_temperatures(
@@ -131,8 +149,8 @@ def test_partial_dependence_equals_scoring_altered_rows(weather_rows, saved_mode
         assert row["mean_prediction"] == pytest.approx(model.predict(altered).mean())
 
 
-def test_a_value_equal_to_the_threshold_goes_left(weather_rows, saved_models):
-    model = saved_models["boosted_final"].first(1).pruned(1)
+def test_a_value_equal_to_the_threshold_goes_left(weather_rows):
+    model = fit(weather_rows, Boosted(1, 1))
     (stump,) = model.trees
     feature = model.features[stump.feature[0]]
     on_threshold = weather_rows.withColumn(feature, F.lit(float(stump.threshold[0])))
