@@ -13,6 +13,7 @@ from stationml.schema import FEATURES, VARIABLES
 
 _MAX_SWEEPS = 20_000
 _TOLERANCE = 1e-10
+_MAX_GAP = 1e-4
 
 
 @dataclass(frozen=True, eq=False)
@@ -121,4 +122,16 @@ def _minimise(curvature: np.ndarray, pull: np.ndarray, lasso: float) -> np.ndarr
         slack = np.abs(net_pull - curvature @ exact) - lasso * ~used
         if np.array_equal(np.sign(exact), signs) and slack.max() <= _TOLERANCE * np.abs(pull).max():
             return exact
+    if _relative_gap(curvature, pull, lasso, point) > _MAX_GAP:
+        raise ArithmeticError(f"the lasso fit did not converge in {_MAX_SWEEPS} sweeps")
     return point
+
+
+def _relative_gap(curvature: np.ndarray, pull: np.ndarray, lasso: float, point: np.ndarray) -> float:
+    """A bound on how far a point lies above the minimum, as a share of all that a fit can gain."""
+    slope = curvature @ point - pull
+    downhill = np.where(point, np.abs(slope + lasso * np.sign(point)), np.abs(slope) - lasso)
+    most_gain = pull @ np.linalg.lstsq(curvature, pull)[0] / 2
+    size = np.abs(point).sum()
+    largest_optimum = (point @ (slope - pull) / 2 + most_gain) / lasso + size
+    return max(downhill.max(), 0) * (size + largest_optimum) / most_gain

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationml.models import linear
 from stationml.models.growing import build_pipeline
 from stationml.models.linear import fit_linear
 from stationml.models.mllib import from_pipeline
@@ -83,3 +84,9 @@ def test_fewer_rows_than_features_are_fitted_closely(settings, count):
 def test_a_penalty_out_of_range_is_refused():
     with pytest.raises(ValueError, match="out of range"):
         Linear(elastic_net_param=2.0)
+
+
+def test_a_fit_that_stops_short_of_the_optimum_is_an_error(weather_rows, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_SWEEPS", 0)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit(weather_rows, Linear(0.1, 1.0))
