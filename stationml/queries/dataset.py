@@ -58,11 +58,15 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_stream(spark, table_path(data_dir, "report_feed"), FEED_SCHEMA)
 
 
+def file_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded CSV files, one per row."""
+    return spark.read.parquet(table_path(data_dir, "station_files"))
+
+
 def csv_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the uploaded CSV files."""
     folder = work_folder(spark, "station-files")
-    uploads = spark.read.parquet(table_path(data_dir, "station_files"))
-    restore_files(uploads, "file_name", "file_bytes", folder)
+    restore_files(file_uploads(spark, data_dir), "file_name", "file_bytes", folder)
     return folder
 
 

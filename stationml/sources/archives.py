@@ -1,24 +1,37 @@
 """Gzipped tar archives of station files, streamed inside tasks and never held in memory.
 
-An archive counts only if it is whole, and that shows only at its end. So archives are read twice:
-once to check them, and once to take rows or files from those that passed.
+A gzip stream cannot be split, so each archive is inflated by one task, and only once. It counts
+only if it is whole, which shows at its end. So what comes out is first set aside, as blocks of
+lines in a staging table or as draft files, and is used only if the archive ends cleanly.
 """
 
 import gzip
 import hashlib
+import math
 import tarfile
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 from pathlib import PurePosixPath
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stationml.batches import Batches, summarise_partitions
-from stationml.runtime import checkpoint
+from stationml.runtime import broadcast_if_small, checkpoint, small_table, task_count, work_folder
 from stationml.sources import storage
-from stationml.sources.csv_text import INFLATION, CsvText, TaggedBlocks, parse_reports, text_tasks
-from stationml.sources.files import BUFFER_BYTES, FileAccess, contained_path, list_files
+from stationml.sources.csv_text import BLOCK_SCHEMA, CsvText, blocks_in_rows, parse_reports
+from stationml.sources.files import (
+    BUFFER_BYTES,
+    LISTING_SCHEMA,
+    FileAccess,
+    FileSet,
+    contained_path,
+)
 from stationml.sources.text_blocks import CSV_SUFFIXES, GZIP_ERRORS, Block, cut_blocks
 
 OK, DAMAGED = "ok", "damaged"
@@ -27,77 +40,107 @@ _ARCHIVE_ERRORS = (tarfile.TarError, *GZIP_ERRORS)
 # A gzip file ends with the CRC-32 and the length of its content.
 _GZIP_TRAILER_BYTES = 8
 
+_TAGS = ("archive_name", "member_path")
+# A staged row is either a block of a member, or an archive's verdict, which has a status.
+_STAGED_SCHEMA = f"""
+    archive_name string, member_path string, member int, {BLOCK_SCHEMA},
+    status string, n_lines bigint, unreadable array<int>
+"""
+_STAGED_BATCH_BYTES = 1 << 22
+_STAGED_GROUP_BYTES = 1 << 24
+_TASKS_PER_STRIPE = 1_000
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of a folder's archives: all files but markers and unfinished uploads."""
 
-    def is_upload(name: str) -> bool:
-        return name.endswith(".tar.gz") or not PurePosixPath(name).name.startswith((".", "_"))
+@dataclass(frozen=True)
+class StagedArchives:
+    """Archives that have been inflated into a table, which any number of tasks can now parse."""
 
-    return list_files(spark, folder, is_upload)
+    staged: DataFrame
 
+    def verdicts(self) -> DataFrame:
+        """Each archive's ``status``, ok or damaged, and ``n_lines``, its number of raw reports."""
+        return self.staged.where("status IS NOT NULL").select("archive_name", "status", "n_lines")
 
-def stored_checksums(archives: DataFrame) -> DataFrame:
-    """Each listed archive's name, size and the checksum at its end. Nothing else is read."""
-    return _for_each_archive(archives, _trailer, "name string, size bigint, checksum binary")
+    def reports(self) -> DataFrame:
+        """The raw reports in the CSV members of the sound archives, but for broken gzipped ones.
 
+        Rows have ``archive_name``, ``member_path`` and the columns of `parse_reports`.
+        """
+        is_damaged = F.col("status") == DAMAGED
+        faults = self.staged.where(is_damaged | (F.size("unreadable") > 0)).select(
+            F.col("archive_name").alias("faulty"), "status", "unreadable"
+        )
+        (size,) = faults.agg(F.sum(F.octet_length("faulty") + 4 * F.size("unreadable") + 80)).first()
+        is_spoilt = (F.col("archive_name") == F.col("faulty")) & (
+            is_damaged | F.array_contains("unreadable", F.col("member"))
+        )
+        blocks = self.staged.where("status IS NULL").select(*_TAGS, "member", *Block._fields)
+        sound = blocks.join(broadcast_if_small(faults, size), is_spoilt, "left_anti")
+        return parse_reports(CsvText(_TAGS, [(sound, partial(blocks_in_rows, _TAGS))]))
 
-def check_archives(archives: DataFrame) -> DataFrame:
-    """Read the listed archives through, now, and find each one's ``status``: ok or damaged.
 
-    ``n_lines`` and ``text_bytes`` measure its CSV data. ``unreadable`` numbers the gzipped CSV
-    members that are broken inside a sound archive.
-    """
-    schema = """
-        archive_name string, path string, status string,
-        n_lines bigint, text_bytes bigint, unreadable array<int>
-    """
-    return _for_each_archive(archives, _check, schema)
+def list_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The listing of a path's archives: all files, empty ones too, but markers and drafts."""
+    files = FileSet.at(spark, path)
+    contents = files.contents()
+    hidden = small_table(spark, replace(files, suffixes=[".tar.gz"]).hidden(), LISTING_SCHEMA)
+    return checkpoint(contents.drop("content").union(files.empty(contents)).union(hidden))
+
 
+def stored_checksums(archives: DataFrame) -> DataFrame:
+    """Each listed archive's name, size and the checksum at its end. Nothing else is read."""
+    schema = "name string, size bigint, checksum binary"
+    return summarise_partitions(archives, partial(_for_each_archive, _trailer), schema)
 
-def read_archives(checked: DataFrame) -> DataFrame:
-    """The raw reports in the CSV members of the sound archives from `check_archives`.
 
-    Rows have ``archive_name``, ``member_path`` and the columns of `parse_reports`.
-    """
-    return parse_reports(text_of_archives(checked))
+def stage_archives(archives: DataFrame, folder: str) -> StagedArchives:
+    """Inflate the listed archives, now, into a table in an empty folder."""
+    schema = StructType.fromDDL(_STAGED_SCHEMA)
+    rows = by_bytes(archives).mapInArrow(partial(_stage, to_arrow_schema(schema)), schema)
+    # Small row groups let Spark split even a single archive's file among many tasks.
+    rows.write.option("parquet.block.size", _STAGED_GROUP_BYTES).parquet(f"{folder}/blocks")
+    return StagedArchives(archives.sparkSession.read.schema(schema).parquet(f"{folder}/blocks"))
 
 
-def text_of_archives(checked: DataFrame) -> CsvText:
-    """The text of the CSV members of the sound archives from `check_archives`."""
-    sound = checked.where(F.col("status") == OK)
-    return CsvText(sound, ("archive_name", "member_path"), _read_members)
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """`StagedArchives.reports` of a path's archives, staged in the shared folder."""
+    return stage_archives(list_archives(spark, path), work_folder(spark, "archives")).reports()
 
 
-def extract_archives(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
+def extract_archives(spark: SparkSession, path: str, output_folder: str) -> DataFrame:
     """Unpack each archive into a subfolder named after it, now, and list what came out.
 
     Only regular files are written, and none outside that subfolder. Of equal paths the last wins,
     and a file gives way to a folder of its name. A damaged archive leaves no files and is listed
     once, with an empty ``member_path``.
     """
-    location = storage.qualify(spark, output_folder)
-    return _for_each_archive(
-        list_archives(spark, folder),
-        lambda access, archive: _extract(access, archive, f"{location}/{archive['name']}"),
+    extract = partial(_extract, storage.qualify(spark, output_folder))
+    listing = summarise_partitions(
+        by_bytes(list_archives(spark, path)),
+        partial(_for_each_archive, extract),
         "archive_name string, member_path string, status string, size_bytes bigint, sha256 string",
     )
+    return checkpoint(listing)
 
 
-def _for_each_archive(
-    archives: DataFrame, work: Callable[[FileAccess, dict], Iterable[tuple]], schema: str
-) -> DataFrame:
-    """Spread archives over tasks and keep the rows that ``work`` gives, so that it runs once."""
+def by_bytes(archives: DataFrame) -> DataFrame:
+    """A listing dealt out so that tasks get about equal bytes, and a huge archive one to itself."""
+    total = archives.agg(F.sum("size")).first()[0] or 1
+    tasks = task_count(archives.sparkSession, total, least=1 << 17, most=1 << 24)
+    # Running sums are taken within stripes, so that no task has to sort the whole listing.
+    stripes = math.ceil(tasks / _TASKS_PER_STRIPE)
+    stripe = F.pmod(F.xxhash64("name"), F.lit(stripes))
+    so_far = F.sum("size").over(Window.partitionBy(stripe).orderBy(F.desc("size"), "name"))
+    place = stripe / stripes + (so_far - F.col("size")) / total
+    numbered = archives.withColumn("task", (F.floor(place * tasks) % tasks).cast("int"))
+    return numbered.repartitionById(tasks, "task").drop("task")
 
-    def run(batches: Batches) -> Iterator[tuple]:
-        access = FileAccess()
-        for batch in batches:
-            for archive in batch.to_pylist():
-                yield from work(access, archive)
 
-    stored_bytes = archives.agg(F.sum("size")).first()[0] or 0
-    tasks = text_tasks(archives.sparkSession, stored_bytes * INFLATION)
-    return checkpoint(summarise_partitions(archives.repartition(tasks), run, schema))
+def _for_each_archive(work: Callable[[FileAccess, dict], Iterable], batches: Batches) -> Iterator:
+    access = FileAccess()
+    for batch in batches:
+        for archive in batch.to_pylist():
+            yield from work(access, archive)
 
 
 class _StrictHeader(tarfile.TarInfo):
@@ -141,31 +184,36 @@ def _trailer(access: FileAccess, archive: dict) -> Iterator[tuple]:
         yield archive["name"], archive["size"], stored.read(_GZIP_TRAILER_BYTES)
 
 
-def _check(access: FileAccess, archive: dict) -> Iterator[tuple]:
-    n_lines, text_bytes, unreadable = 0, 0, []
+def _inflate(access: FileAccess, archive: dict) -> Iterator[dict]:
+    """The staged rows of an archive: its blocks as they come, and then its verdict."""
+    origin, n_lines, unreadable = {"archive_name": archive["name"]}, 0, []
     try:
         for number, member, content in _members(access, archive):
+            tags, own_lines = origin | {"member_path": member.name, "member": number}, 0
             try:
-                blocks = _blocks(member, content)
-                sizes = [(len(block.lines()), len(block.text)) for block in blocks]
+                for block in _blocks(member, content):
+                    own_lines += block.count_lines()
+                    yield tags | block._asdict()
             except GZIP_ERRORS:
                 # If the fault lies with the archive itself, reading on raises it again.
                 unreadable.append(number)
             else:
-                n_lines += sum(lines for lines, _ in sizes)
-                text_bytes += sum(size for _, size in sizes)
+                n_lines += own_lines
     except _ARCHIVE_ERRORS:
-        yield archive["name"], archive["path"], DAMAGED, 0, 0, []
+        yield origin | {"status": DAMAGED, "n_lines": 0, "unreadable": []}
     else:
-        yield archive["name"], archive["path"], OK, n_lines, text_bytes, unreadable
+        yield origin | {"status": OK, "n_lines": n_lines, "unreadable": unreadable}
 
 
-def _read_members(access: FileAccess, archive: dict) -> TaggedBlocks:
-    unreadable = set(archive["unreadable"])
-    for number, member, content in _members(access, archive):
-        if number not in unreadable:
-            for block in _blocks(member, content):
-                yield (archive["archive_name"], member.name), block
+def _stage(schema: pa.Schema, batches: Batches) -> Batches:
+    rows, held_bytes = [], 0
+    for row in _for_each_archive(_inflate, batches):
+        rows.append(row)
+        held_bytes += len(row.get("header", "")) + len(row.get("text", b""))
+        if held_bytes >= _STAGED_BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, held_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 class _Digesting:
@@ -180,17 +228,20 @@ class _Digesting:
         return chunk
 
 
-def _extract(access: FileAccess, archive: dict, folder: str) -> Iterator[tuple]:
-    try:
-        last = {contained_path(member.name): at for at, member, _ in _members(access, archive)}
-    except _ARCHIVE_ERRORS:
-        yield archive["name"], "", DAMAGED, None, None
-        return
-    last.pop(None, None)
-    subfolders = {str(parent) for path in last for parent in PurePosixPath(path).parents}
-    for number, member, content in _members(access, archive):
-        path = contained_path(member.name)
-        if last.get(path) == number and path not in subfolders:
-            digesting = _Digesting(content)
-            access.write(f"{folder}/{path}", digesting)
-            yield archive["name"], member.name, OK, member.size, digesting.digest.hexdigest()
+def _extract(output_folder: str, access: FileAccess, archive: dict) -> Iterator[tuple]:
+    with access.drafts(output_folder) as drafts:
+        last = {}
+        try:
+            for number, member, content in _members(access, archive):
+                if path := contained_path(member.name):
+                    digesting = _Digesting(content)
+                    access.write(f"{drafts}/{number}", digesting)
+                    last[path] = number, member.name, member.size, digesting.digest.hexdigest()
+        except _ARCHIVE_ERRORS:
+            yield archive["name"], "", DAMAGED, None, None
+            return
+        subfolders = {str(parent) for path in last for parent in PurePosixPath(path).parents}
+        for path in last.keys() - subfolders:
+            number, stored_name, size, digest = last[path]
+            access.move(f"{drafts}/{number}", f"{output_folder}/{archive['name']}/{path}")
+            yield archive["name"], stored_name, OK, size, digest

@@ -1,13 +1,12 @@
 """Streams that fill clean tables: from arriving CSV files, and from the report feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationml.operators.cleaning import clean, rejected
 from stationml.operators.corrections import distinct_messages
-from stationml.sources import storage
-from stationml.sources.csv_folder import text_of_files
+from stationml.sources.csv_folder import text_of_arrivals
 from stationml.sources.csv_text import parse_reports
+from stationml.sources.files import BINARY_FILE_SCHEMA, FileSet
 from stationml.sources.text_blocks import CSV_SUFFIXES
 from stationml.streaming.streams import LiveTable, append_to_table, arrival_options, state_on_disk
 
@@ -21,24 +20,17 @@ def start_file_ingest(
 ) -> LiveTable:
     """Watch a folder for station CSV files and add their clean rows to the table ``clean``.
 
-    The source supplies only names and sizes. Files are then read like those of any CSV folder,
-    each by its own header. They must appear complete; until then, give them a name that starts
-    with ``.`` or ``_``.
+    Files are read like those of any CSV folder, each by its own header. They must appear complete;
+    until then, give them a name that starts with ``.`` or ``_``.
     """
-    location = storage.qualify(spark, input_folder)
+    files = FileSet.at(spark, input_folder, CSV_SUFFIXES)
     arrivals = (
         spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter=f"*{{{','.join(CSV_SUFFIXES)}}}", recursiveFileLookup=True)
-        .options(**arrival_options(files_per_batch))
-        .load(location)
-        .select(
-            F.substr("path", F.lit(len(location) + 2)).alias("name"),
-            "path",
-            F.col("length").alias("size"),
-        )
+        .schema(BINARY_FILE_SCHEMA)
+        .options(**files.options, **arrival_options(files_per_batch))
+        .load(files.glob)
     )
-    rows = clean(parse_reports(text_of_files(arrivals)), keep=["file_name"])
+    rows = clean(parse_reports(text_of_arrivals(files.as_listing(arrivals))), keep=["file_name"])
     return append_to_table(rows, folder, "clean", every)
 
 

@@ -9,10 +9,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stationml.plans.ingest import ArchiveLoader, ingest_archives
 from stationml.queries import ingest as queries
-from stationml.sources.archives import extract_archives
+from stationml.runtime import small_table
+from stationml.sources import archives
+from stationml.sources.archives import by_bytes, extract_archives
+from stationml.sources.files import LISTING_SCHEMA, FileAccess
 from tests import brute_force
 from tests.building import Stopped, archive_bytes, csv_bytes, stop, weather, write_files
 from tests.comparing import assert_same_rows, by, records
@@ -77,8 +81,8 @@ def test_unpacking_writes_regular_members_and_only_inside_their_folder(spark, tm
         ("both", b"a file"),
         ("both/inner", b"and a folder"),
     ]
-    archives = {"odd.tar.gz": archive_bytes(members), "other.tar.gz": archive_bytes(members[2:3])}
-    inbox, output = write_files(tmp_path / "in", archives | DAMAGED), tmp_path / "out"
+    uploads = {"odd.tar.gz": archive_bytes(members), "other.tar.gz": archive_bytes(members[2:3])}
+    inbox, output = write_files(tmp_path / "in", uploads | DAMAGED), tmp_path / "out"
     written = {
         ("odd.tar.gz", "été 24/a.csv.gz"): zipped,
         ("odd.tar.gz", "twice.txt"): b"last",
@@ -125,6 +129,30 @@ def test_ingest_takes_csv_members_of_whole_archives_and_lists_the_others(spark,
     assert by(pq.read_table(tmp_path / "out" / "damaged"), "archive_name").keys() == DAMAGED.keys()
 
 
+@pytest.mark.parametrize("job", [ingest_archives, extract_archives])
+def test_each_archive_is_opened_once(spark, tmp_path, monkeypatch, job):
+    log = tmp_path / "opened"
+
+    class LoggingAccess(FileAccess):
+        def open(self, location):
+            with log.open("a") as lines:
+                lines.write(location.rpartition("/")[2] + "\n")
+            return FileAccess.open(self, location)
+
+    monkeypatch.setattr(archives, "FileAccess", LoggingAccess)
+    uploads = {"whole.tar.gz": WHOLE} | DAMAGED
+    job(spark, write_files(tmp_path / "in", uploads), str(tmp_path / "out")).collect()
+    assert sorted(log.read_text().split()) == sorted(uploads)
+
+
+def test_archives_are_dealt_out_by_their_bytes(spark):
+    megabytes = [90] + [1 + number % 5 for number in range(200)]
+    rows = [(str(number), "", size << 20) for number, size in enumerate(megabytes)]
+    dealt = by_bytes(small_table(spark, rows, LISTING_SCHEMA)).withColumn("task", F.spark_partition_id())
+    *loads, largest = sorted(total >> 20 for _, total in dealt.groupBy("task").sum("size").collect())
+    assert largest == 90 and max(loads) <= 16 + 5 and sum(loads) == 600
+
+
 def test_uploaded_archives_are_ingested_line_for_line(spark, sample_dir, uploaded_members):
     assert_same_rows(queries.archive_ingest(spark, sample_dir), reports_of(uploaded_members))
 
