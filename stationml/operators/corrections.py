@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from stationml.batches import Batches
 from stationml.operators.cleaning import all_of, column_checks, with_calendar, with_readings
+from stationml.runtime import broadcast_if_small
 from stationml.schema import CLEAN_COLUMNS, COORDINATES, RAW_COLUMNS, REPORT_KEY, require_columns
 
 # Of two messages, the later is the one that is greater in these columns.
 MESSAGE_ORDER = ("received_at", "message_id")
 
-# The most bytes of report keys that are sent to every executor.
-MAX_BROADCAST_BYTES = 1 << 26
-
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Drop redeliveries, however late they come. On a stream this keeps every id in state."""
@@ -80,14 +78,11 @@ def apply_revisions(stored: DataFrame, revisions: DataFrame, revision_bytes: int
     The outcome does not depend on the order of revisions or on how often one is applied.
 
     ``revision_bytes`` is the revisions' `key_bytes`. Few keys are broadcast, and the stored rows
-    stay where they are. With more, both sides are shuffled, and adaptive execution splits up a
-    report that has very many copies. It can do that only if no aggregate feeds the join directly,
-    so pass revisions that were checkpointed.
+    stay where they are. With more, both sides are shuffled, so pass revisions that are stored.
     """
     from_message = F.isnotnull("message_id")
     latest = latest_by(stored.where(from_message).unionByName(revisions), REPORT_KEY, MESSAGE_ORDER)
-    strategy = "broadcast" if revision_bytes <= MAX_BROADCAST_BYTES else "merge"
-    revised = revisions.select(*REPORT_KEY).hint(strategy)
+    revised = broadcast_if_small(revisions.select(*REPORT_KEY), revision_bytes)
     untouched = stored.where(~from_message).join(revised, list(REPORT_KEY), "left_anti")
     return untouched.unionByName(latest)
 

@@ -7,16 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationml.operators.cleaning import clean, rejected
-from stationml.operators.corrections import (
-    apply_revisions,
-    as_unrevised,
-    key_bytes,
-    latest_revisions,
-)
 from stationml.operators.splitting import with_split
-from stationml.runtime import checkpoint, in_parallel
+from stationml.runtime import in_parallel, scratch_folder
 from stationml.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from stationml.sources.archives import DAMAGED, check_archives, list_archives, read_archives
+from stationml.sources.archives import DAMAGED, list_archives, stage_archives
 from stationml.sources.outputs import replace_output, write_table
 from stationml.sources.tables import BatchedTable, VersionedTable
 
@@ -33,10 +27,11 @@ def ingest_archives(spark: SparkSession, archive_folder: str, output_folder: str
 
     Returns the raw table as written.
     """
-    checked = check_archives(list_archives(spark, archive_folder))
-    damaged = checked.where(F.col("status") == DAMAGED).select("archive_name")
-    replace_output(damaged, f"{output_folder}/damaged")
-    return write_table(read_archives(checked), f"{output_folder}/raw")
+    with scratch_folder(spark, "archives") as staging:
+        staged = stage_archives(list_archives(spark, archive_folder), staging)
+        damaged = staged.verdicts().where(F.col("status") == DAMAGED).select("archive_name")
+        replace_output(damaged, f"{output_folder}/damaged", "list of damaged archives")
+        return write_table(staged.reports(), f"{output_folder}/raw", "raw reports")
 
 
 def sort_out_reports(reports: DataFrame, output_folder: str) -> tuple[DataFrame, DataFrame]:
@@ -47,7 +42,7 @@ def sort_out_reports(reports: DataFrame, output_folder: str) -> tuple[DataFrame,
     tables = {"clean": clean(reports), "quarantine": rejected(reports)}
     passed, quarantined = in_parallel(
         reports.sparkSession,
-        lambda name: write_table(tables[name], f"{output_folder}/{name}"),
+        lambda name: write_table(tables[name], f"{output_folder}/{name}", f"{name} table"),
         tables,
     )
     n_passed, n_quarantined, n_reports = passed.count(), quarantined.count(), reports.count()
@@ -90,32 +85,11 @@ class ArchiveLoader:
         version = self.ledger.version()
         entered, listing = self.ledger.read(version), list_archives(self._spark, archive_folder)
         new = listing.join(entered, listing["name"] == entered["archive_name"], "left_anti")
-        checked = check_archives(new)
-        if checked.isEmpty():
+        if new.isEmpty():
             return
-        stored = self._rows.put(clean(read_archives(checked), keep=["archive_name"]), version + 1)
-        counts = stored.groupBy("archive_name").agg(F.count("*").alias("n_clean"))
-        entries = checked.join(counts, "archive_name", "left").withColumn("run", F.lit(run))
-        self.ledger.replace(entered.union(entries.select(*entered.columns).fillna(0)))
-
-
-def start_revisable_table(reports: DataFrame, folder: str) -> VersionedTable:
-    """Store the clean rows of raw reports as a table that `merge_corrections` can revise."""
-    table = monthly_table(reports.sparkSession, folder)
-    table.replace(as_unrevised(clean(reports)))
-    return table
-
-
-def merge_corrections(messages: DataFrame, table: VersionedTable) -> None:
-    """Insert, replace and withdraw stored reports as their latest messages say.
-
-    Only the months that the messages touch are read and rewritten, and they change in one step.
-    Merging messages again, or in another order, gives the same table. Read it through
-    `current_reports`, which hides withdrawn reports.
-    """
-    revisions = checkpoint(latest_revisions(messages))
-    period = F.col("year") * 12 + F.col("month")
-    size, touched = revisions.agg(key_bytes(), F.collect_set(period)).first()
-    if touched:
-        stored = table.read().where(period.isin(touched))
-        table.replace_partitions(apply_revisions(stored, revisions, size))
+        with scratch_folder(self._spark, "archives") as staging:
+            staged = stage_archives(new, staging)
+            stored = self._rows.put(clean(staged.reports(), keep=["archive_name"]), version + 1)
+            counts = stored.groupBy("archive_name").agg(F.count("*").alias("n_clean"))
+            entries = staged.verdicts().join(counts, "archive_name", "left").fillna(0)
+            self.ledger.replace(entered.unionByName(entries.withColumn("run", F.lit(run))))

@@ -1,8 +1,8 @@
 """Parquet tables that a job can change safely, although it may stop at any moment."""
 
 import uuid
-from collections import deque
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stationml.runtime import small_table
 from stationml.sources import storage
-from stationml.sources.outputs import partitioned_writer, write_table
+from stationml.sources.outputs import partitioned_writer
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,9 @@ class BatchedTable:
 
     def put(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch and return it as stored. Putting it again after a stop doubles nothing."""
-        return write_table(rows, f"{self.folder}/batch={batch}")
+        folder = f"{self.folder}/batch={batch}"
+        rows.write.parquet(folder, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self, last_batch: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to a last one."""
@@ -43,8 +45,9 @@ class VersionedTable:
     it. So readers are undisturbed, and a job can write to the table that it reads. One job may
     write to a table at a time.
 
-    Earlier versions stay, except that a stream which replaces a table every minute can pass
-    ``keep_last``: of the subfolders that this very object wrote, only the last so many are kept.
+    Earlier versions stay. With ``keep_last``, a subfolder that this very object wrote is removed
+    once none of the last so many versions lists it. What earlier runs left is never removed, but
+    `unused_folders` tells which of it can go.
     """
 
     def __init__(
@@ -56,7 +59,7 @@ class VersionedTable:
     ) -> None:
         self.spark, self.folder = spark, folder
         self._partition_by, self._keep_last = partition_by, keep_last
-        self._own_writes: deque[str] = deque()
+        self._last_use: dict[str, int] = {}
 
     def version(self) -> int:
         """The number of the latest version, counted from 1; 0 if nothing was ever written."""
@@ -78,7 +81,7 @@ class VersionedTable:
         if not state["parts"]:
             return small_table(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        paths = (f"{self.folder}/{path}" for path in state["parts"].values())
+        paths = (f"{self.folder}/{path}" for path in state["parts"])
         return reader.parquet(*paths).select(*schema.names)
 
     def note(self, version: int | None = None) -> dict:
@@ -88,26 +91,54 @@ class VersionedTable:
     def create(self, schema: StructType | str) -> None:
         """Start an empty table, unless there is one already."""
         if not self.version():
-            self._commit(1, StructType.fromDDL(schema) if isinstance(schema, str) else schema, {})
+            self._commit(1, StructType.fromDDL(schema) if isinstance(schema, str) else schema, [])
+
+    def partitions(self) -> dict[str, list[str]]:
+        """The folders that hold each partition, such as ``year=2024/month=5/``."""
+        folders = defaultdict(list)
+        for part in self._state().get("parts", []):
+            folders[_partition_of(part)].append(f"{self.folder}/{part}")
+        return dict(folders)
+
+    def unused_folders(self, keep_last: int = 1) -> list[str]:
+        """The written subfolders that none of the last versions lists, while no job is writing."""
+        latest = self.version()
+        kept = range(max(latest - keep_last, 0) + 1, latest + 1)
+        used = {part.split("/")[0] for version in kept for part in self._state(version)["parts"]}
+        names = set(storage.list_names(self.spark, self.folder)) - used
+        return sorted(f"{self.folder}/{name}" for name in names if name.startswith("write="))
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make the rows the whole table."""
         self._commit(self.version() + 1, rows.schema, self._write(rows), note)
-        while self._keep_last and len(self._own_writes) > self._keep_last:
-            file_system, path = storage.locate(self.spark, self._own_writes.popleft())
-            file_system.delete(path, True)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, without reading or rewriting any others."""
+        version = self.version()
+        parts = self._state(version).get("parts", []) + self._write(rows)
+        self._commit(version + 1, rows.schema, parts)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. The others are not rewritten."""
+        version, written = self.version(), self._write(rows)
+        others = self._parts_outside(set(map(_partition_of, written)), version)
+        self._commit(version + 1, rows.schema, others + written)
+
+    def drop_partitions(self, partitions: Collection[str]) -> None:
+        """Take some of `partitions` out of the table."""
         version = self.version()
-        parts = self._state(version).get("parts", {}) | self._write(rows)
-        self._commit(version + 1, rows.schema, parts)
+        schema = StructType.fromJson(self._state(version)["schema"])
+        self._commit(version + 1, schema, self._parts_outside(partitions, version))
+
+    def _parts_outside(self, partitions: Collection[str], version: int) -> list[str]:
+        parts = self._state(version).get("parts", [])
+        return [part for part in parts if _partition_of(part) not in partitions]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new subfolder, and return the path of each partition that got rows."""
         name = f"write={uuid.uuid4()}"
         partitioned_writer(rows, self._partition_by).parquet(f"{self.folder}/{name}")
-        self._own_writes.append(f"{self.folder}/{name}")
+        self._last_use[name] = 0
         partitions = [""]
         for column in self._partition_by:
             partitions = [
@@ -116,7 +147,7 @@ class VersionedTable:
                 for child in storage.list_names(self.spark, f"{self.folder}/{name}/{parent}")
                 if child.startswith(f"{column}=")
             ]
-        return {partition: f"{name}/{partition}" for partition in partitions}
+        return [f"{name}/{partition}" for partition in partitions]
 
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:010d}.json"
@@ -126,7 +157,19 @@ class VersionedTable:
         return storage.read_json(self.spark, self._version_file(version)) if version else {}
 
     def _commit(
-        self, version: int, schema: StructType, parts: dict[str, str], note: dict | None = None
+        self, version: int, schema: StructType, parts: list[str], note: dict | None = None
     ) -> None:
         state = {"schema": schema.jsonValue(), "parts": parts, "note": note or {}}
         storage.create_json(self.spark, self._version_file(version), state)
+        used = {part.split("/")[0] for part in parts}
+        for name, last_use in list(self._last_use.items()):
+            if name in used:
+                self._last_use[name] = version
+            elif self._keep_last and last_use <= version - self._keep_last:
+                file_system, path = storage.locate(self.spark, f"{self.folder}/{name}")
+                file_system.delete(path, True)
+                del self._last_use[name]
+
+
+def _partition_of(part: str) -> str:
+    return part.partition("/")[2]

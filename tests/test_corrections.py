@@ -2,9 +2,10 @@
 
 import pytest
 
+from stationml import runtime
 from stationml.operators import corrections
 from stationml.operators.cleaning import clean
-from stationml.plans.ingest import merge_corrections, start_revisable_table
+from stationml.plans import revising
 from stationml.sources import storage
 from tests.building import Stopped, message, raw_table, report, stop, weather
 from tests.comparing import plan
@@ -34,18 +35,20 @@ MERGED = [
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return start_revisable_table(raw_table(spark, STORED), str(tmp_path))
+    loaded = revising.RevisableTable(spark, str(tmp_path), keep_last=1)
+    loaded.load(raw_table(spark, STORED))
+    return loaded
 
 
 def contents(table):
-    current = corrections.current_reports(table.read()).orderBy("station")
+    current = table.read().orderBy("station")
     return list(map(tuple, current.select("station", "temperature", "message_id").collect()))
 
 
 @pytest.mark.parametrize("merges", [[EARLIER + LATER] * 2, [EARLIER, LATER], [LATER, EARLIER]])
 def test_the_latest_message_wins_however_messages_are_merged(spark, table, merges):
     for messages in merges:
-        merge_corrections(raw_table(spark, messages), table)
+        table.merge(raw_table(spark, messages))
     assert contents(table) == MERGED
 
 
@@ -53,15 +56,48 @@ def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, table, monk
     before, messages = contents(table), raw_table(spark, EARLIER + LATER)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(storage, "create_json", stop)
-        merge_corrections(messages, table)
+        table.merge(messages)
     assert contents(table) == before
-    merge_corrections(messages, table)
+    table.merge(messages)
+    assert contents(table) == MERGED
+
+
+def test_one_correction_per_month_rewrites_no_stored_file(spark, tmp_path):
+    reports = weather(300)
+    table = revising.RevisableTable(spark, str(tmp_path))
+    table.load(raw_table(spark, reports).coalesce(1))
+    files = set(tmp_path.glob("base/**/*"))
+    monthly = {one["obs_date"][:7]: one | {"tmp": "+0999,1"} for one in reports}.values()
+    table.merge(raw_table(spark, [message(at, **one) for at, one in enumerate(monthly)]))
+    assert set(tmp_path.glob("base/**/*")) == files
+    assert (table.read().count(), table.read().where("temperature > 99").count()) == (300, 12)
+
+
+def test_large_or_scattered_revisions_are_compacted_and_old_files_removed(
+    spark, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(revising, "MAX_PIECES", 1)
+    for messages in (LATER, LATER):
+        table.merge(raw_table(spark, messages))
+    assert set(map(len, table.pending.partitions().values())) == {1}
+    monkeypatch.setattr(revising, "COMPACT_BYTES", 0)
+    table.merge(raw_table(spark, EARLIER))
+    assert contents(table) == MERGED and table.pending.partitions() == {}
+    assert len(list(tmp_path.glob("*/write=*"))) == 1
+
+
+def test_a_stop_halfway_through_a_compaction_changes_nothing(spark, table, monkeypatch):
+    table.merge(raw_table(spark, LATER))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(table.pending, "drop_partitions", stop)
+        table.compact()
+    table.merge(raw_table(spark, EARLIER))
     assert contents(table) == MERGED
 
 
 def test_keys_too_large_to_broadcast_give_the_same_table(spark, table, monkeypatch):
-    monkeypatch.setattr(corrections, "MAX_BROADCAST_BYTES", 0)
-    merge_corrections(raw_table(spark, EARLIER + LATER), table)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    table.merge(raw_table(spark, EARLIER + LATER))
     assert contents(table) == MERGED
 
 
@@ -72,6 +108,6 @@ def test_a_report_with_very_many_copies_is_split_up_in_the_shuffled_join(spark,
     configured("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configured("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.2")
     configured("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    merged = corrections.apply_revisions(stored, revisions, corrections.MAX_BROADCAST_BYTES + 1)
+    merged = corrections.apply_revisions(stored, revisions, runtime.MAX_BROADCAST_BYTES + 1)
     assert len(merged.collect()) == 22_004
     assert "skew=true" in plan(merged) and "Broadcast" not in plan(merged)
