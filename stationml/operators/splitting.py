@@ -33,7 +33,13 @@ def with_split(
     """
     bucket = hash_bucket(report_key() if key is None else key, str(seed), BUCKETS)
     split = F.when(F.col("bucket") < train_buckets, TRAIN).otherwise(TEST)
-    return rows.withColumn("bucket", bucket).withColumn("split", split)
+    noted = split.alias("split", metadata={"train_share": train_buckets / BUCKETS})
+    return rows.withColumn("bucket", bucket).withColumn("split", noted)
+
+
+def intended_train_share(rows: DataFrame) -> float | None:
+    """The share that `with_split` was asked for; None if the rows were split in another way."""
+    return rows.schema["split"].metadata.get("train_share")
 
 
 def training_set(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,15 @@ from stationml.models.settings import (
 )
 from stationml.operators.cleaning import clean
 from stationml.operators.fitting import PartedRows, cached_parts
-from stationml.operators.splitting import TEST, fold_names, fold_part, with_split
+from stationml.operators.splitting import (
+    BUCKETS,
+    TEST,
+    TRAIN_BUCKETS,
+    fold_names,
+    fold_part,
+    intended_train_share,
+    with_split,
+)
 from stationml.operators.tuning import Tuned, cross_validation, tune, tune_families
 from stationml.plans.export import chosen, export_results
 from stationml.plans.ingest import ingest_archives
@@ -46,7 +55,7 @@ def experiment_on_rows(
     with cached_parts(rows, fold_part()) as data:
         if data.has(*fold_names(), TEST):
             results = tune_families(data, candidates, cross_validation())
-            export_results(data, results, output_folder)
+            export_results(data, results, output_folder, intended_train_share(rows))
     return _summary(data, results)
 
 
@@ -59,12 +68,12 @@ def experiment_on_reports(
 
 def experiment_on_csv_folder(
     spark: SparkSession,
-    input_folder: str,
+    input_path: str,
     output_folder: str,
     candidates: Sequence[Settings] = STANDARD_GRID,
 ) -> DataFrame:
-    """Run the experiment on a folder of station CSV files."""
-    return experiment_on_reports(read_csv_folder(spark, input_folder), output_folder, candidates)
+    """Run the experiment on station CSV files: a folder, a wildcard path or a single file."""
+    return experiment_on_reports(read_csv_folder(spark, input_path), output_folder, candidates)
 
 
 def resumable_experiment(
@@ -97,16 +106,18 @@ def resumable_experiment(
         progress.finish("ingest")
     if progress.result("clean") is None:
         rows = with_split(clean(read_reports(spark, f"{stages}/raw")))
-        replace_output(rows.select(*CLEAN_COLUMNS, fold_part().alias("part")), f"{stages}/clean")
+        parted = rows.select(*CLEAN_COLUMNS, fold_part().alias("part"))
+        replace_output(parted, f"{stages}/clean", "clean rows")
         progress.finish("clean")
 
-    data, results = PartedRows(spark.read.parquet(f"{stages}/clean")), []
-    for family in families if data.has(*fold_names(), TEST) else ():
-        results.append(_tune_once(data, families[family], progress, f"{stages}/{family}"))
-        if family == stop_after:
-            return None
+    results = []
+    with closing(PartedRows(spark.read.parquet(f"{stages}/clean"))) as data:
+        for family in families if data.has(*fold_names(), TEST) else ():
+            results.append(_tune_once(data, families[family], progress, f"{stages}/{family}"))
+            if family == stop_after:
+                return None
     if results and progress.result("export") is None:
-        export_results(data, results, output_folder)
+        export_results(data, results, output_folder, TRAIN_BUCKETS / BUCKETS)
         progress.finish("export")
     return _summary(data, results).withColumn("reused", F.col("family").isin(reused))
 

@@ -5,16 +5,18 @@
 - ``linear_coefficients``, ``forest_importances``, ``boosted_importances``: CSV reports
 - ``linear_residuals``: a 10% sample of test predictions and residuals, as Parquet
 - ``boosted_curve``: training and test RMSE after each iteration, as CSV
+- ``status.json``: whether the last export was ``complete``, and its ``families``
 """
 
 import operator
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stationml.models.records import Model, model_table
-from stationml.models.settings import Boosted, Linear
+from stationml.models.settings import Boosted, Forest, Linear
 from stationml.operators.evaluation import rmse_by_iteration
 from stationml.operators.explanation import coefficients, split_importances
 from stationml.operators.fitting import PartedRows
@@ -22,10 +24,16 @@ from stationml.operators.residuals import sample_residuals
 from stationml.operators.scoring import with_prediction
 from stationml.operators.splitting import TEST, TRAIN, fold_names
 from stationml.operators.tuning import Tuned
-from stationml.runtime import in_parallel
-from stationml.sources import reports
+from stationml.runtime import in_parallel, small_table
+from stationml.sources import reports, storage
 from stationml.sources.model_store import save_model
-from stationml.sources.outputs import replace_output
+from stationml.sources.outputs import output_kind, replace_output, require_replaceable
+
+_REPORTS = {
+    Linear.family: ("coefficients", "residuals"),
+    Forest.family: ("importances",),
+    Boosted.family: ("importances", "curve"),
+}
 
 
 def chosen(results: Sequence[Tuned]) -> Tuned:
@@ -33,18 +41,41 @@ def chosen(results: Sequence[Tuned]) -> Tuned:
     return min(results, key=lambda tuned: (tuned.rmse_validation, tuned.settings.family))
 
 
-def export_results(data: PartedRows, results: Sequence[Tuned], folder: str) -> None:
-    """Write all outputs side by side, replacing earlier ones. A write that fails fails the job."""
+def export_results(
+    data: PartedRows, results: Sequence[Tuned], folder: str, train_share: float | None
+) -> None:
+    """Write all outputs, replacing earlier ones. A write that fails fails the job.
+
+    The model is replaced last, so it stays as it was if anything fails. Reports that an earlier
+    run left for other families are emptied. Without a ``train_share``, the rows are counted.
+    """
+    spark, families = data.spark, [tuned.settings.family for tuned in results]
+    if train_share is None:
+        train_share = data.count(*fold_names()) / data.count(*fold_names(), TEST)
+    data_split = "/".join(f"{round(100 * share, 2):g}" for share in (train_share, 1 - train_share))
     scores = [
         (tuned.settings.family, tuned.settings.params(), tuned.rmse_test, tuned.r2_test)
         for tuned in results
     ]
     writes = [
-        partial(reports.write_metrics, data.spark, scores, f"{folder}/metrics"),
-        partial(save_model, data.spark, chosen(results).model, f"{folder}/model"),
+        partial(reports.write_metrics, spark, scores, f"{folder}/metrics", data_split=data_split),
+        partial(_empty_stale_reports, spark, folder, families),
         *(write for tuned in results for write in _report_writes(data, tuned.model, folder)),
     ]
-    in_parallel(data.spark, operator.call, writes)
+    require_replaceable(spark, f"{folder}/model", "model")
+    storage.update_json(spark, f"{folder}/status.json", {"complete": False})
+    in_parallel(spark, operator.call, writes)
+    save_model(spark, chosen(results).model, f"{folder}/model")
+    storage.update_json(spark, f"{folder}/status.json", {"complete": True, "families": families})
+
+
+def _empty_stale_reports(spark: SparkSession, folder: str, families: Sequence[str]) -> None:
+    # A partitioned write of no rows leaves no data file at all.
+    nothing = small_table(spark, [], "part int, value int")
+    for family in _REPORTS.keys() - set(families):
+        for report in (f"{folder}/{family}_{name}" for name in _REPORTS[family]):
+            if (kind := output_kind(spark, report)) in ("report", "residuals"):
+                replace_output(nothing, report, kind, partition_by=["part"])
 
 
 def _report_writes(data: PartedRows, model: Model, folder: str) -> Iterator[Callable[[], None]]:
@@ -52,7 +83,7 @@ def _report_writes(data: PartedRows, model: Model, folder: str) -> Iterator[Call
     prefix = f"{folder}/{model.family}"
     if model.family == Linear.family:
         residuals = sample_residuals(with_prediction(data.rows(TEST), model))
-        yield partial(replace_output, residuals, f"{prefix}_residuals")
+        yield partial(replace_output, residuals, f"{prefix}_residuals", "residuals")
         terms = coefficients(data.spark, model)
         yield partial(reports.write_coefficients, terms, f"{prefix}_coefficients")
     else:

@@ -17,15 +17,16 @@ from stationml.models.records import (
     UnusableModelError,
     from_record,
     model_table,
+    require_loadable,
 )
+from stationml.runtime import scratch_folder
 from stationml.sources import storage
-from stationml.sources.outputs import replace_output, require_replaceable
+from stationml.sources.outputs import mark_output, require_replaceable
 from stationml.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-# Models are loaded into the application's memory, so a table larger than this is refused.
-MAX_TABLE_BYTES = 1 << 29
+_MODEL_FILE = "part-00000.parquet"
 
 
 def read_models(
@@ -34,10 +35,9 @@ def read_models(
     """The usable models of a model table, or the named ones among them, in order of name.
 
     Each model's features are checked against the clean columns, and its lists and links for gaps.
-    One that is absent or unusable is logged with the reason and left out.
+    One that is absent or unusable is logged with the reason and left out. The table may be of any
+    size, but the models that are asked for must pass `require_loadable` together.
     """
-    if storage.total_bytes(spark, path) > MAX_TABLE_BYTES:
-        raise ValueError(f"{path} is too large to be a table of models")
     table = spark.read.schema(MODEL_SCHEMA).parquet(path)
     if names is not None:
         table = table.where(F.col("model_name").isin(*names))
@@ -54,14 +54,24 @@ def read_models(
 
 
 def save_model(spark: SparkSession, model: Model, folder: str, name: str | None = None) -> None:
-    """Save a model as a model table with one row, leaving nothing of an earlier one there."""
-    replace_output(model_table(spark, {name or model.family: model}), folder)
+    """Save a model as a model table with one row, leaving nothing of an earlier one there.
+
+    The table is one file, which is moved into place when complete: a failed save changes nothing.
+    """
+    require_replaceable(spark, folder, "model")
+    mark_output(spark, folder, "model")
+    with scratch_folder(spark, "_draft", inside=folder) as draft:
+        table = model_table(spark, {name or model.family: model})
+        table.coalesce(1).write.parquet(draft, mode="append")
+        (part,) = (one for one in storage.list_names(spark, draft) if one.startswith("part-"))
+        storage.move_over(spark, f"{draft}/{part}", f"{folder}/{_MODEL_FILE}")
 
 
 def save_pipeline(spark: SparkSession, pipeline: PipelineModel, folder: str) -> None:
-    """Save a fitted MLlib pipeline for ``PipelineModel.load``, replacing an earlier model."""
-    require_replaceable(spark, folder)
+    """Save a fitted MLlib pipeline for ``PipelineModel.load``, replacing an earlier pipeline."""
+    require_replaceable(spark, folder, "MLlib pipeline")
     pipeline.write().session(spark).overwrite().save(folder)
+    mark_output(spark, folder, "MLlib pipeline")
 
 
 def load_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
@@ -113,6 +123,9 @@ class ModelRegistry:
 
 
 def _records(table: DataFrame) -> list[pa.StructScalar]:
+    """The rows of a model table, fetched only after their nodes have been counted."""
+    trees = table.select(F.explode("trees.nodes").alias("nodes"))
+    require_loadable(trees.agg(F.sum(F.array_size("nodes"))).first()[0] or 0)
     return [record for batch in table.toArrow().to_batches() for record in batch.to_struct_array()]
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from stationml.sources import storage
 
 # What Spark and MLlib put into an output folder: hidden, part, partition and pipeline entries.
-_OUTPUT_ENTRIES = "{_*,.*.crc,part-*,*=*,metadata,stages}"
+_OUTPUT_ENTRIES = "{_*,.*.crc,.*.tmp,part-*,*=*,metadata,stages}"
+_LEFTOVERS = "{_temporary,.*.tmp}"  # all that a write leaves if it is stopped before its end
+_MARKER = "_KIND"
 
 _WRITERS_PER_CORE = 3
 # This many tasks are always left alone, since a cluster may still be growing as a job starts.
@@ -26,26 +28,44 @@ def partitioned_writer(table: DataFrame, partition_by: Sequence[str]) -> DataFra
     return table.write.partitionBy(*partition_by)
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that holds anything but an earlier output, so that a typo costs no data."""
-    if not storage.holds_only(spark, folder, _OUTPUT_ENTRIES):
-        raise FileExistsError(f"will not replace {folder}: it holds more than a job's output")
+def require_replaceable(spark: SparkSession, folder: str, kind: str) -> None:
+    """Refuse a folder with anything but an earlier output of this kind, so a typo costs no data."""
+    if storage.holds_only(spark, folder, _LEFTOVERS):
+        return
+    found = output_kind(spark, folder)
+    if found != kind or not storage.holds_only(spark, folder, _OUTPUT_ENTRIES):
+        held = f"a job's {found}" if found not in (None, kind) else "other data"
+        raise FileExistsError(f"will not replace {folder} with a job's {kind}: it holds {held}")
+
+
+def output_kind(spark: SparkSession, folder: str) -> str | None:
+    """The kind of output that a job wrote to a folder; None if no job did."""
+    marker = f"{folder}/{_MARKER}"
+    return storage.read_json(spark, marker)["kind"] if storage.exists(spark, marker) else None
+
+
+def mark_output(spark: SparkSession, folder: str, kind: str) -> None:
+    """Note a folder's kind in it, which lets a later run replace it."""
+    if output_kind(spark, folder) != kind:
+        storage.create_json(spark, f"{folder}/{_MARKER}", {"kind": kind})
 
 
 def replace_output(
     table: DataFrame,
     folder: str,
+    kind: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
     **options: object,
 ) -> None:
-    """Write a table to a folder, leaving nothing of an earlier output. A failed write raises."""
-    require_replaceable(table.sparkSession, folder)
+    """Write a table in place of an earlier output of the same kind. A failed write raises."""
+    require_replaceable(table.sparkSession, folder, kind)
     writer = partitioned_writer(table, partition_by).format(file_format).mode("overwrite")
     writer.options(partitionOverwriteMode="static", **options).save(folder)
+    mark_output(table.sparkSession, folder, kind)
 
 
-def write_table(table: DataFrame, folder: str) -> DataFrame:
-    """Write a table as Parquet, replacing an earlier one, and return what was written."""
-    replace_output(table, folder)
+def write_table(table: DataFrame, folder: str, kind: str) -> DataFrame:
+    """`replace_output` as Parquet, returning what was written."""
+    replace_output(table, folder, kind)
     return table.sparkSession.read.schema(table.schema).parquet(folder)

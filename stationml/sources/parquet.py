@@ -30,7 +30,8 @@ def write_by_month(reports: DataFrame, folder: str) -> None:
     """
     require_columns(reports, RAW_COLUMNS)
     obs_month = F.coalesce(month_label(to_time(F.col("obs_date"))), F.lit("unknown"))
-    replace_output(reports.withColumn("obs_month", obs_month), folder, partition_by=["obs_month"])
+    monthly = reports.withColumn("obs_month", obs_month)
+    replace_output(monthly, folder, "reports by month", partition_by=["obs_month"])
 
 
 def read_by_month(spark: SparkSession, folder: str, schema: str = OBSERVATIONS_SCHEMA) -> DataFrame:

@@ -21,7 +21,7 @@ def write_report(report: DataFrame, folder: str, order_by: str, headers: dict[st
     """
     ordered = report.repartition(1).sortWithinPartitions(order_by)
     titled = ordered.select(*(F.col(name).alias(title) for name, title in headers.items()))
-    replace_output(titled, folder, "csv", header=True)
+    replace_output(titled, folder, "report", "csv", header=True)
 
 
 def write_coefficients(report: DataFrame, folder: str) -> None:
@@ -62,7 +62,7 @@ def write_metrics(
         F.round("r2", 4).alias("r2_test"),
         F.lit(data_split).alias("data_split"),
     )
-    replace_output(records, folder, "json", maxRecordsPerFile=1, ignoreNullFields=False)
+    replace_output(records, folder, "metrics", "json", maxRecordsPerFile=1, ignoreNullFields=False)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

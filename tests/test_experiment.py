@@ -1,5 +1,6 @@
 """Whole jobs: the experiment, resuming it, the long search and retraining."""
 
+import json
 from collections import Counter
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from stationml.models.settings import Boosted, Forest, Linear
 from stationml.operators.evaluation import measure
 from stationml.operators.fitting import PartedRows, fit
-from stationml.operators.splitting import held_out_set, training_set
+from stationml.operators.splitting import held_out_set, training_set, with_split
 from stationml.plans import experiment
 from stationml.plans.experiment import (
     experiment_on_csv_folder,
@@ -21,7 +22,9 @@ from stationml.plans.search import search_grid
 from stationml.plans.serving import promote_if_better, reevaluate
 from stationml.queries import experiments, ingest, scoring, streams, training
 from stationml.schema import FEATURES
+from stationml.sources import reports
 from stationml.sources.model_store import ModelRegistry, load_model
+from stationml.sources.outputs import mark_output
 from stationml.sources.reports import read_metrics
 from tests import brute_force
 from tests.building import (
@@ -53,13 +56,13 @@ def finished(spark, tmp_path_factory):
 @pytest.fixture
 def fitted(monkeypatch):
     """The settings of every fit that the test causes."""
-    seen, original = [], PartedRows.fit
+    seen, original = [], PartedRows.fit_group
 
-    def recording(self, settings, *parts):
-        seen.append(settings)
-        return original(self, settings, *parts)
+    def recording(self, group, *parts):
+        seen.extend(group)
+        return original(self, group, *parts)
 
-    monkeypatch.setattr(PartedRows, "fit", recording)
+    monkeypatch.setattr(PartedRows, "fit_group", recording)
     return seen
 
 
@@ -103,6 +106,27 @@ def test_every_report_is_written(spark, finished):
     assert sampled == pytest.approx(summary["linear"]["n_test"] / 10, abs=17)
 
 
+def test_a_rerun_states_its_own_split_and_leaves_no_stale_report(
+    spark, weather_rows, tmp_path, monkeypatch
+):
+    def status():
+        return json.loads((tmp_path / "status.json").read_text())
+
+    rows = with_split(weather_rows, train_buckets=9_000)
+    experiment.experiment_on_rows(rows, str(tmp_path), [Boosted(1, 1)])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(reports, "write_coefficients", stop)
+        experiment.experiment_on_rows(rows, str(tmp_path), [Linear()])
+    assert status() == {"complete": False}
+    assert load_model(spark, f"{tmp_path}/model").family == "boosted"
+
+    experiment.experiment_on_rows(rows, str(tmp_path), [Linear()])
+    assert status() == {"complete": True, "families": ["linear"]}
+    assert list(tmp_path.glob("boosted_*/**/part-*")) == []
+    (record,) = read_metrics(spark, f"{tmp_path}/metrics").collect()
+    assert (record.model, record.data_split) == ("linear", "90/10")
+
+
 def test_a_failed_write_fails_the_experiment(spark, tmp_path):
     (tmp_path / "file").write_text("in the way")
     with pytest.raises(Py4JJavaError):
@@ -115,6 +139,7 @@ def test_a_resumed_experiment_repeats_nothing_and_ends_like_an_unbroken_one(
     folders = write_files(tmp_path / "in", ARCHIVES), str(tmp_path / "out")
     assert resumable_experiment(spark, *folders, CANDIDATES, stop_after="linear") is None
     assert {settings.family for settings in fitted} == {"linear"}
+    mark_output(spark, f"{tmp_path}/out/stages/forest", "model")
     write_files(tmp_path / "out", {"stages/forest/part-00000.parquet": b"half written"})
 
     fitted.clear()
@@ -147,13 +172,13 @@ def test_resuming_with_other_settings_or_other_bytes_is_refused(spark, tmp_path,
 def test_a_stopped_search_fits_only_unfinished_candidates(
     weather_rows, finished, tmp_path, fitted, monkeypatch
 ):
-    recording = PartedRows.fit
+    recording = PartedRows.fit_group
 
-    def stop_at_forests(self, settings, *parts):
-        return (stop if isinstance(settings, Forest) else recording)(self, settings, *parts)
+    def stop_at_forests(self, group, *parts):
+        return (stop if isinstance(group[0], Forest) else recording)(self, group, *parts)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(PartedRows, "fit", stop_at_forests)
+        patch.setattr(PartedRows, "fit_group", stop_at_forests)
         search_grid(weather_rows, str(tmp_path), CANDIDATES)
     fitted.clear()
     scores = by(search_grid(weather_rows, str(tmp_path), CANDIDATES), "family", "candidate")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from stationml.models import records
 from stationml.models.mllib import to_pipeline
 from stationml.models.records import MODEL_SCHEMA, UnusableModelError, to_record
 from stationml.queries import scoring as queries
@@ -70,12 +71,43 @@ def test_reading_and_writing_a_record_changes_nothing(saved_models, saved_record
 
 def test_a_saved_pipeline_loads_both_in_mllib_and_here(spark, saved_models, tmp_path):
     model, folder = saved_models["boosted_small"], str(tmp_path / "model")
-    save_model(spark, saved_models["linear_ridge"], folder)
+    save_pipeline(spark, to_pipeline(spark, saved_models["linear_ridge"]), folder)
     save_pipeline(spark, to_pipeline(spark, model), folder)
     assert PipelineModel.load(folder).stages[-1].getNumTrees == 20
     loaded = load_model(spark, folder)
     assert (loaded.features, loaded.weights) == (model.features, model.weights)
-    assert storage.list_names(spark, folder) == ["metadata", "stages"]
+    assert len(storage.list_names(spark, f"{folder}/stages")) == 2
+
+
+def test_a_failed_save_keeps_the_earlier_model(spark, saved_models, tmp_path, monkeypatch):
+    save_model(spark, saved_models["linear_ridge"], str(tmp_path))
+    files = set(tmp_path.iterdir())
+    monkeypatch.setattr(storage, "move_over", stop)
+    with pytest.raises(Stopped):
+        save_model(spark, saved_models["boosted_small"], str(tmp_path))
+    assert same(load_model(spark, str(tmp_path)), saved_models["linear_ridge"])
+    assert set(tmp_path.iterdir()) == files
+
+
+def test_a_model_is_not_saved_onto_an_input_table(spark, saved_models, spoiled_dir):
+    with pytest.raises(FileExistsError, match="will not replace"):
+        save_model(spark, saved_models["linear_ridge"], f"{spoiled_dir}/observations.parquet")
+
+
+def test_every_load_checks_the_size_of_just_what_it_loads(
+    spark, saved_models, sample_dir, tmp_path, monkeypatch
+):
+    large, table = saved_models["boosted_final"], f"{sample_dir}/saved_models.parquet"
+    save_model(spark, large, f"{tmp_path}/saved")
+    save_pipeline(spark, to_pipeline(spark, large), f"{tmp_path}/exported")
+    ModelRegistry(spark, f"{tmp_path}/published").publish(large, "large")
+    monkeypatch.setattr(records, "MAX_LOADED_NODES", sum(map(len, large.trees)) - 1)
+    assert list(read_models(spark, table, ["boosted_small"])) == ["boosted_small"]
+    with pytest.raises(records.ModelTooLargeError):
+        read_models(spark, table)
+    for name in ("saved", "exported", "published"):
+        with pytest.raises(records.ModelTooLargeError):
+            load_model(spark, f"{tmp_path}/{name}")
 
 
 def test_an_incomplete_folder_is_a_clear_error(spark, saved_models, tmp_path):

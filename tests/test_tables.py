@@ -57,6 +57,8 @@ def test_only_a_table_objects_own_writes_are_ever_removed(spark, tmp_path):
         table.replace(spark.range(size))
     assert len(list(tmp_path.glob("write=*"))) == 3
     assert (table.read(version=1).count(), table.read().count()) == (1, 4)
+    (unused,) = table.unused_folders(keep_last=2)
+    assert spark.read.parquet(unused).count() == 1
 
 
 def test_reading_a_table_that_was_never_written_is_an_error(spark, tmp_path):
@@ -81,14 +83,23 @@ def test_putting_a_batch_again_doubles_nothing(spark, tmp_path):
 
 
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
-    replace_output(spark.range(1), str(tmp_path))
+    replace_output(spark.range(1), str(tmp_path), "numbers")
     (tmp_path / "paper.tex").write_text("precious")
     for path in (tmp_path, tmp_path / "paper.tex"):
         with pytest.raises(FileExistsError, match="will not replace"):
-            replace_output(spark.range(1), str(path))
+            replace_output(spark.range(1), str(path), "numbers")
     assert (tmp_path / "paper.tex").read_text() == "precious"
 
 
+def test_neither_an_input_table_nor_another_kind_of_output_is_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    replace_output(spark.range(3), f"{tmp_path}/raw", "raw reports")
+    for name in ("input", "raw"):
+        with pytest.raises(FileExistsError, match="will not replace"):
+            replace_output(spark.range(1), f"{tmp_path}/{name}", "estimates")
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == 3
+
+
 def test_reports_by_month_are_replaced_whole_and_pruned_on_reading(spark, tmp_path):
     folder = str(tmp_path)
     write_by_month(raw_table(spark, [report(obs_date="2024-01-01")]), folder)
@@ -102,7 +113,7 @@ def test_a_partitioned_write_merges_its_tasks_beyond_a_limit(spark, tmp_path, mo
     monkeypatch.setattr(outputs, "_UNMERGED_WRITERS", 5)
     monkeypatch.setattr(outputs, "_WRITERS_PER_CORE", 0)
     rows = spark.range(0, 400, numPartitions=40).withColumn("odd", F.col("id") % 2)
-    replace_output(rows, str(tmp_path), partition_by=["odd"])
+    replace_output(rows, str(tmp_path), "numbers", partition_by=["odd"])
     assert len(list(tmp_path.glob("odd=*/*.parquet"))) == 10
     assert values(spark.read.parquet(str(tmp_path))) == values(rows)
 
