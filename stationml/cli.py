@@ -6,8 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stationml.models.mllib import to_pipeline
-from stationml.models.records import UnusableModelError
-from stationml.models.settings import FAMILIES, STANDARD_GRID, WIDE_GRID, Settings
+from stationml.models.records import ModelTooLargeError, UnusableModelError
+from stationml.models.settings import FAMILIES, STANDARD_GRID, WIDE_GRID, Settings, TreeSettings
 from stationml.operators.cleaning import clean
 from stationml.operators.evaluation import measure
 from stationml.operators.quality import funnel
@@ -16,32 +16,26 @@ from stationml.plans.experiment import experiment_on_rows, resumable_experiment
 from stationml.plans.ingest import monthly_table, publish_clean_table
 from stationml.plans.progress import ChangedJobError
 from stationml.plans.search import search_grid
-from stationml.plans.serving import score_folder
+from stationml.plans.serving import fit_and_save, score_folder
 from stationml.runtime import small_table
-from stationml.schema import MissingColumnsError
-from stationml.sources.archives import (
-    check_archives,
-    extract_archives,
-    list_archives,
-    read_archives,
-)
-from stationml.sources.csv_folder import read_csv_folder
+from stationml.schema import FEATURES, MissingColumnsError
+from stationml.sources.archives import extract_archives, read_archives
+from stationml.sources.csv_folder import audit_csv_files, read_csv_folder
 from stationml.sources.model_store import load_model, save_pipeline
 from stationml.sources.parquet import read_reports
 
 _GRIDS = {"standard": STANDARD_GRID, "wide": WIDE_GRID}
-_READERS = {
-    "csv": read_csv_folder,
-    "parquet": read_reports,
-    "archives": lambda spark, folder: read_archives(check_archives(list_archives(spark, folder))),
-}
+_READERS = {"csv": read_csv_folder, "parquet": read_reports, "archives": read_archives}
 _RAW_FORMATS = tuple(_READERS)
 _ALL_FORMATS = (*_READERS, "clean")
+_TREE_OPTIONS = ("num_trees", "max_depth", "max_bins", "max_memory_mb", "seed")
+_INPUT_HELP = "a folder, a wildcard path in quotes, or a file"
 _INPUT_ERRORS = (
     ChangedJobError,
     FileExistsError,
     FileNotFoundError,
     MissingColumnsError,
+    ModelTooLargeError,
     UnusableModelError,
 )
 _DEFAULT_CONF = {
@@ -68,6 +62,11 @@ def _unpack(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return extract_archives(spark, options.input, options.output).groupBy("status").count()
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the CSV files that give the fewest clean rows, and why."""
+    return audit_csv_files(spark, options.input).orderBy("n_clean", "file_name")
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show how many reports each cleaning rule drops."""
     return funnel(_reports(spark, options))
@@ -91,6 +90,16 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return search_grid(_rows(spark, options), options.output, _candidates(options))
 
 
+def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit and save trees on chosen features; reports may lack the other readings."""
+    settings = FAMILIES[options.family](
+        features=dict.fromkeys(options.features),
+        **{name: value for name in _TREE_OPTIONS if (value := getattr(options, name)) is not None},
+    )
+    if fit_and_save(_reports(spark, options), settings, options.output) is None:
+        raise FileNotFoundError(f"{options.input} holds no usable training rows")
+
+
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Measure a saved model on the test rows."""
     models = {options.model: load_model(spark, options.model)}
@@ -98,8 +107,9 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Store a saved model's estimate for every usable line of a CSV folder."""
-    scored = score_folder(spark, load_model(spark, options.model), options.input, options.output)
+    """Store a saved model's estimate for every line of some CSV files that has its features."""
+    model = load_model(spark, options.model)
+    scored = score_folder(spark, model, options.input, options.output, model.features)
     counts = [(scored.n_lines, scored.n_unusable)]
     return small_table(spark, counts, "n_lines bigint, n_unusable bigint")
 
@@ -139,22 +149,31 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(
         name: str, job: Callable, *folders: str, formats: Sequence[str] = (), grid: str = ""
-    ) -> None:
+    ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for folder in folders:
-            command.add_argument(folder, help=f"the {folder} folder")
+            meaning = _INPUT_HELP if folder == "input" else f"the {folder} folder"
+            command.add_argument(folder, help=meaning)
         if formats:
             command.add_argument("--format", choices=formats, default="csv")
         if grid:
             command.add_argument("--grid", choices=_GRIDS, default=grid)
             command.add_argument("--families", nargs="+", choices=FAMILIES, default=list(FAMILIES))
+        return command
 
     add("unpack", _unpack, "input", "output")
+    add("audit", _audit, "input")
     add("profile", _profile, "input", formats=_RAW_FORMATS)
     add("clean", _clean, "input", "output", formats=_RAW_FORMATS)
     add("experiment", _experiment, "input", "output", formats=_ALL_FORMATS, grid="standard")
     add("search", _search, "input", "output", formats=_ALL_FORMATS, grid="wide")
+    fit = add("fit", _fit, "input", "output", formats=_RAW_FORMATS)
+    tree_families = [name for name, kind in FAMILIES.items() if issubclass(kind, TreeSettings)]
+    fit.add_argument("--family", choices=tree_families, default=tree_families[-1])
+    fit.add_argument("--features", nargs="+", choices=FEATURES, default=FEATURES)
+    for name in _TREE_OPTIONS:
+        fit.add_argument(f"--{name.replace('_', '-')}", type=int)
     add("evaluate", _evaluate, "model", "input", formats=_ALL_FORMATS)
     add("score", _score, "model", "input", "output")
     add("export", _export, "model", "output")

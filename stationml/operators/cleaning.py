@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stationml.functions.packed import ERRONEOUS_CODES, LABEL_FIELD, PACKED_FIELDS
 from stationml.functions.rows import stack_rows
 from stationml.functions.times import calendar_parts, is_time, to_time
-from stationml.schema import COORDINATES, LABEL, RAW_COLUMNS, require_columns
+from stationml.schema import COORDINATES, FEATURES, LABEL, RAW_COLUMNS, require_columns
 
 # The columns that cleaning checks, in the order in which failures are blamed on them.
 CHECKED_COLUMNS = (*(field.column for field in PACKED_FIELDS), *COORDINATES, "obs_date")
@@ -95,15 +95,29 @@ def open_packed_fields(reports: DataFrame, keep: Sequence[str] = ()) -> DataFram
     )
 
 
-def clean(reports: DataFrame, keep: Sequence[str] = (), require_label: bool = True) -> DataFrame:
+def clean(
+    reports: DataFrame,
+    keep: Sequence[str] = (),
+    require_label: bool = True,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
     """Decode the reports that pass every check into the ``keep`` and the clean columns.
 
     Repeated reports stay, and there is no range check. With ``require_label=False`` a report with
     an unusable temperature stays too, with a null there, so that a model can estimate it.
+
+    For a model with fewer ``features``, the other readings and coordinates may be null. A reading
+    that is flagged as erroneous still drops its report.
     """
     require_columns(reports, [*keep, *RAW_COLUMNS])
     checks = column_checks()
     readings = {field.reading_name: field.unchecked_reading() for field in PACKED_FIELDS}
+    for field in PACKED_FIELDS:
+        if field.reading_name not in (LABEL, *features):
+            checks[field.column] = field.has_good_quality()
+            readings[field.reading_name] = field.reading()
+    for name in set(COORDINATES) - set(features):
+        del checks[name]
     if not require_label:
         del checks[LABEL_FIELD.column]
         readings[LABEL] = LABEL_FIELD.reading()

@@ -1,23 +1,23 @@
-"""Jobs that use a stored model: scoring new files, re-evaluating it, and replacing it."""
+"""Jobs around a stored model: fitting it, scoring new files, re-evaluating and replacing it."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationml.models.records import Model
-from stationml.models.settings import Boosted, Settings
+from stationml.models.settings import Boosted, Forest, Settings
 from stationml.operators.cleaning import clean
 from stationml.operators.evaluation import measure
 from stationml.operators.fitting import fit
 from stationml.operators.scoring import with_prediction
 from stationml.operators.splitting import held_out_set, training_set
 from stationml.runtime import small_table
-from stationml.schema import CLEAN_COLUMNS, LABEL, REPORT_KEY
+from stationml.schema import CLEAN_COLUMNS, FEATURES, LABEL, REPORT_KEY
 from stationml.sources.csv_folder import read_csv_folder
-from stationml.sources.model_store import ModelRegistry
+from stationml.sources.model_store import ModelRegistry, save_model
 from stationml.sources.outputs import write_table
 
 logger = logging.getLogger(__name__)
@@ -32,22 +32,40 @@ class ScoredFolder:
     n_unusable: int
 
 
+def fit_and_save(reports: DataFrame, settings: Forest | Boosted, folder: str) -> Model | None:
+    """Fit trees on the training rows among raw reports and save them; None without such rows.
+
+    Reports are cleaned for the settings' own features, so they may lack any other reading.
+    """
+    model = fit(training_set(clean(reports, features=settings.features)), settings)
+    if model:
+        save_model(reports.sparkSession, model, folder)
+    return model
+
+
 def score_folder(
-    spark: SparkSession, model: Model, input_folder: str, output_folder: str
+    spark: SparkSession,
+    model: Model,
+    input_path: str,
+    output_folder: str,
+    features: Sequence[str] = FEATURES,
 ) -> ScoredFolder:
-    """Write an estimate for every usable line of a CSV folder, replacing an earlier table.
+    """Write an estimate for every usable line of some CSV files, replacing an earlier table.
 
-    A line needs no usable temperature of its own. Lines are counted in the same pass.
+    The input is a folder, a wildcard path or a single file. A line needs no usable temperature of
+    its own, and only the ``features``; pass the model's to score every line that it can. Lines are
+    counted in the same pass.
     """
     lines = Observation()
-    reports = read_csv_folder(spark, input_folder).observe(lines, F.count("*").alias("n"))
-    scored = with_prediction(clean(reports, keep=["file_name"], require_label=False), model)
+    reports = read_csv_folder(spark, input_path).observe(lines, F.count("*").alias("n"))
+    usable = clean(reports, ["file_name"], require_label=False, features=[*features, *model.features])
+    scored = with_prediction(usable, model)
     estimates = scored.select("file_name", *REPORT_KEY, LABEL, "prediction")
-    written = write_table(estimates, output_folder)
+    written = write_table(estimates, output_folder, "estimates")
     n_lines = lines.get["n"]
     n_unusable = n_lines - written.count()
     if n_unusable:
-        logger.warning("%d of %d lines in %s were unusable", n_unusable, n_lines, input_folder)
+        logger.warning("%d of %d lines in %s were unusable", n_unusable, n_lines, input_path)
     return ScoredFolder(written, n_lines, n_unusable)
 
 

@@ -8,14 +8,16 @@ from stationml.models.growing import build_pipeline
 from stationml.models.records import Model, model_table
 from stationml.models.settings import DEFAULT_MODELS, LINEAR_GRID, Boosted, Forest, Linear, Settings
 from stationml.operators import studies
+from stationml.operators.cleaning import all_of, clean
 from stationml.operators.explanation import coefficients, split_importances
 from stationml.operators.fitting import cached_parts, fit
-from stationml.operators.scoring import with_prediction, with_predictions
+from stationml.operators.scoring import score_each, with_prediction, with_predictions
 from stationml.operators.splitting import TRAIN, held_out_set, training_set
 from stationml.operators.validation import early_stopping_curve
+from stationml.plans.serving import fit_and_save
 from stationml.queries import dataset
 from stationml.runtime import cached, checkpoint, in_parallel, work_folder
-from stationml.schema import LABEL, REPORT_KEY, VARIABLES
+from stationml.schema import FEATURES, LABEL, REPORT_KEY, VARIABLES
 from stationml.sources.model_store import load_model, load_pipeline, save_model, save_pipeline
 from stationml.sources.reports import write_coefficients, write_importances
 
@@ -96,6 +98,27 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_subset_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of saved and loaded trees that need neither pressure nor ceiling height.
+
+    ``recovered`` marks the reports that only such a model can use.
+    """
+    spared = ("sea_level_pressure", "sky_condition_height")
+    features = tuple(name for name in FEATURES if name not in spared)
+    reports, folder = dataset.observations(spark, data_dir), work_folder(spark, "subset-models")
+
+    def saved_and_loaded(settings: Forest | Boosted) -> Model | None:
+        own_folder = f"{folder}/{settings.family}"
+        return fit_and_save(reports, settings, own_folder) and load_model(spark, own_folder)
+
+    candidates = (Forest(features=features), Boosted(features=features))
+    models = {one.family: one for one in in_parallel(spark, saved_and_loaded, candidates) if one}
+    scored = score_each(held_out_set(clean(reports, features=features)), models)
+    recovered = ~all_of(map(F.isnotnull, spared))
+    family = F.col("model_name").alias("family")
+    return scored.select(family, *REPORT_KEY, LABEL, recovered.alias("recovered"), "prediction")
+
+
 def mllib_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of assembler, scaler and ridge, fitted, saved and loaded by MLlib as one."""
     rows, folder = dataset.clean_rows(spark, data_dir), work_folder(spark, "mllib-model")

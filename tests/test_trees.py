@@ -1,24 +1,33 @@
 """Growing trees, and moving them to and from MLlib."""
 
 import threading
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from stationml.models.growing import PinnedRows, build_pipeline, fit_trees
+from stationml.models import growing
+from stationml.models.growing import PinnedRows, boost_until_stalled, build_pipeline, fit_trees
 from stationml.models.mllib import from_pipeline, to_pipeline
 from stationml.models.records import UnusableModelError, model_table
 from stationml.models.settings import Boosted, Forest, Linear
+from stationml.operators.cleaning import clean
 from stationml.operators.evaluation import measure
 from stationml.operators.explanation import split_importances
 from stationml.operators.fitting import fit
 from stationml.operators.scoring import with_prediction
 from stationml.operators.splitting import held_out_set, training_set
 from stationml.operators.validation import early_stopping_curve
-from stationml.schema import FEATURES, VARIABLES
+from stationml.plans.serving import fit_and_save
+from stationml.runtime import shared_folder
+from stationml.schema import FEATURES, LABEL, VARIABLES
+from stationml.sources.model_store import load_model
+from tests.building import raw_table, report, weather
 from tests.comparing import assert_same_rows, by
 
 
@@ -64,14 +73,57 @@ def test_the_first_trees_are_the_boosted_model_with_fewer_iterations(pinned, inp
     np.testing.assert_allclose(longer.first(3).predict(inputs), shorter.predict(inputs))
 
 
-def test_a_pruned_forest_is_the_shallower_forest(pinned, inputs):
-    deep, shallow = (fit_trees(pinned, Forest(2, depth, "all")) for depth in (5, 2))
-    np.testing.assert_allclose(deep.pruned(2).predict(inputs), shallow.predict(inputs))
+def test_a_forest_grown_in_blocks_has_all_its_trees_and_no_two_alike(pinned, inputs, monkeypatch):
+    monkeypatch.setattr(growing, "MAX_GROWING_NODES", 48)
+    forest = fit_trees(pinned, Forest(7, 3))
+    assert len({tree.predict(inputs).tobytes() for tree in forest.trees}) == len(forest.trees) == 7
 
 
-def test_a_forest_grown_in_blocks_has_all_its_trees_and_no_two_alike(pinned, inputs):
-    forest = fit_trees(pinned, Forest(7, 3), max_nodes=40)
-    assert len({tree.predict(inputs).tobytes() for tree in forest.trees}) == len(forest.trees) == 7
+def test_a_forest_is_the_same_for_any_cores_and_any_layout_of_its_rows(
+    weather_rows, inputs, monkeypatch
+):
+    monkeypatch.setattr(growing, "_ROWS_OF_ONE_TASK", 100)
+    predictions = []
+    for cores, rows in ((1, weather_rows), (64, weather_rows.repartition(7))):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        predictions.append(fit(rows, Forest(22, 3)).predict(inputs))
+    np.testing.assert_allclose(*predictions, atol=1e-9)
+
+
+def test_a_forest_stays_within_the_training_temperatures(pinned, inputs):
+    low, high = pinned.rows.agg(F.min(LABEL), F.max(LABEL)).first()
+    predictions = fit_trees(pinned, Forest(3, 10)).predict(np.hstack([inputs * 50, inputs * -50]))
+    assert low <= predictions.min() and predictions.max() <= high
+
+
+def test_pinned_rows_spread_copies_and_leave_no_files(spark, weather_rows):
+    copies = weather_rows.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(90_500))))
+    rows = weather_rows.select(*VARIABLES).union(copies.select(*VARIABLES))
+    before = set(Path(shared_folder(spark)).rglob("rdd-*"))
+    with PinnedRows.of(rows, 91_400) as spread:
+        sizes = [size for _, size in spread.rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 91_400 and max(sizes) < 45_000
+        assert set(Path(shared_folder(spark)).rglob("rdd-*")) > before
+    assert set(Path(shared_folder(spark)).rglob("rdd-*")) == before
+
+
+@pytest.mark.parametrize("kind", [Forest, Boosted])
+def test_trees_on_chosen_features_are_saved_loaded_and_applied(spark, tmp_path, kind):
+    settings = kind(2, 5, features=["hour", "dew_point"], max_bins=64, max_memory_mb=32)
+    lacking = [one | {"slp": "99999,9", "elevation": None} for one in weather(400)]
+    reports = raw_table(spark, [*lacking, report(slp="10121,3"), report(dew=None)])
+    fit_and_save(reports, settings, str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    assert (model.features, model.params["maxBins"]) == (("hour", "dew_point"), 64)
+    rows = clean(reports, features=model.features).select(LABEL, *model.features)
+    scored = with_prediction(rows, model).toPandas()
+    assert len(scored) == 400 and scored.prediction.corr(scored[LABEL]) > 0.85
+
+
+@pytest.mark.parametrize("features", [[], ["humidity"], ["hour", LABEL], ["hour", "hour"]])
+def test_unusable_feature_lists_are_refused(features):
+    with pytest.raises(ValueError, match="feature"):
+        Forest(features=features)
 
 
 def test_a_forest_depends_on_its_seed(pinned, inputs):
@@ -117,6 +169,21 @@ def test_early_stopping_keeps_only_trees_that_pay_off(weather_rows):
     assert set(curve.n_fit + curve.n_validation) == {training_set(weather_rows).count()}
 
 
+def test_early_stopping_ends_at_the_first_small_gain_in_any_unit(pinned, inputs):
+    validates, settings = F.col("month") % 4 == 0, Boosted(200, 2, 0.4)
+    kept = boost_until_stalled(pinned, validates, settings)
+    shrunk = replace(pinned, rows=pinned.rows.withColumn(LABEL, F.col(LABEL) / 512))
+    small = boost_until_stalled(shrunk, validates, settings)
+    assert len(small.trees) == len(kept.trees) > 1
+    np.testing.assert_allclose(small.predict(inputs) * 512, kept.predict(inputs))
+
+    fitting = replace(pinned, rows=pinned.rows.where(~validates))
+    longer = fit_trees(fitting, replace(settings, num_trees=len(kept.trees) + 1))
+    np.testing.assert_allclose(longer.first(len(kept.trees)).predict(inputs), kept.predict(inputs))
+    scores = by(measure(pinned.rows.where(validates), {"kept": kept, "longer": longer}), "model_name")
+    assert scores["kept"]["rmse"] ** 2 < 1.01 * scores["longer"]["rmse"] ** 2
+
+
 def test_copies_of_a_single_report_give_its_temperature(weather_rows):
     copies = weather_rows.limit(1).withColumn("copy", F.explode(F.lit([1, 2, 3]))).checkpoint()
     for settings in (Forest(1, 3), Boosted(2, 3)):
