@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from stationml.queries import dataset
 from stationml.runtime import work_folder
 from stationml.schema import FEED_SCHEMA, LABEL, OBSERVATIONS_SCHEMA
+from stationml.sources.files import restore_files
 from stationml.streaming import ingest, learning, monitoring, scoring
 from stationml.streaming.streams import read_parquet_stream
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows of the uploaded CSV files, picked up by a stream that watches their folder."""
-    inbox, folder = dataset.csv_folder(spark, data_dir), work_folder(spark, "file-ingest")
-    return ingest.start_file_ingest(spark, inbox, folder).final()
+    """The clean rows of the uploaded CSV files, picked up by a stream that watches their folder.
+
+    The files land in three waves, in order of upload, and the stream is restarted for each.
+    """
+    inbox, folder = work_folder(spark, "station-files"), work_folder(spark, "file-ingest")
+    for wave in _periods(dataset.file_uploads(spark, data_dir), "uploaded_at", 3):
+        restore_files(wave, "file_name", "file_bytes", inbox)
+        table = ingest.start_file_ingest(spark, inbox, folder).final()
+    return table
 
 
 def stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +67,11 @@ def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every usable delivery, by the best model that existed when it arrived.
 
-    The feed is taken in three periods of equal traffic, in order of arrival. A scoring stream
-    starts with the saved model in use and runs throughout. A retraining stream refits boosted
-    trees on the reports so far after each period but the last. ``model_version`` rises each time
-    a better model takes over. Without a saved model to start from, there are no rows.
+    The feed is taken in four periods of equal traffic, in order of arrival. A scoring stream
+    starts with the saved model in use and runs throughout. While the second and the third period
+    arrive and are scored, a retraining stream refits boosted trees on the reports before them.
+    ``model_version`` rises each time a better model takes over. Without a saved model to start
+    from, there are no rows.
     """
     feed, registry = dataset.feed(spark, data_dir), dataset.model_registry(spark, data_dir)
     if not registry.version():
@@ -71,23 +79,28 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, folder = work_folder(spark, "feed"), work_folder(spark, "retrain-and-swap")
     messages = read_parquet_stream(spark, inbox, FEED_SCHEMA)
     old_rows = dataset.clean_rows(spark, data_dir)
-    periods = _periods_of_arrival(feed, 3)
-    predictions = scoring.start_scoring_from_registry(messages, registry, folder, "0.2 seconds")
-    try:
-        for period in periods:
+    first, *during_fits, last = _periods(feed, "received_at", 4)
+
+    with scoring.start_scoring_from_registry(messages, registry, folder, "0.2 seconds") as scorer:
+
+        def deliver(period: DataFrame) -> None:
             period.write.parquet(inbox, mode="append")
-            predictions.query.processAllAvailable()
-            if period is not periods[-1]:
-                learning.start_retraining(messages, old_rows, registry, folder).final()
-    finally:
-        predictions.query.stop()
-    return predictions.read()
+            scorer.query.processAllAvailable()
+
+        deliver(first)
+        for period in during_fits:
+            with learning.start_retraining(messages, old_rows, registry, folder) as retraining:
+                retraining.await_input()
+                deliver(period)
+                retraining.final()
+        deliver(last)
+    return scorer.read()
 
 
-def _periods_of_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
-    """The feed's deliveries in consecutive periods that each hold about as many."""
-    arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+def _periods(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
+    """Rows in consecutive periods of a time column that each hold about as many."""
+    second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {time})")
     shares = [index / count for index in range(1, count)]
-    ends = feed.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    period = sum(((arrival > end).cast("int") for end in ends), F.lit(0))
-    return [feed.where(period == index) for index in range(count)]
+    ends = rows.agg(F.percentile_approx(second, shares)).first()[0] or []
+    period = sum(((second > end).cast("int") for end in ends), F.lit(0))
+    return [rows.where(period == index) for index in range(count)]

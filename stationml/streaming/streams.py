@@ -1,5 +1,6 @@
 """Opening tables as streams, and starting streaming queries."""
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ _KEPT_SNAPSHOTS = 30
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running streaming query, and a way to read the table that it keeps."""
+    """A running streaming query and a way to read its table. A ``with`` block stops the query."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
@@ -34,6 +35,17 @@ class LiveTable:
         self.query.awaitTermination()
         return self.read()
 
+    def await_input(self) -> None:
+        """Wait until the query has taken up the input of a batch, or has ended."""
+        while self.query.isActive and not self.query.status["isDataAvailable"]:
+            time.sleep(0.02)
+
+    def __enter__(self) -> "LiveTable":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.query.stop()
+
 
 def read_parquet_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000

@@ -1,11 +1,16 @@
 """Streams that are stopped in the middle of a batch end with the tables of the batch jobs."""
 
 import gzip
+import json
 import random
+import threading
 from pathlib import Path
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 
+from stationml.models import shipping
 from stationml.models.settings import Boosted, Linear
 from stationml.operators.cleaning import clean, rejected
 from stationml.operators.evaluation import accuracy_by_day
@@ -13,6 +18,8 @@ from stationml.operators.fitting import fit
 from stationml.operators.quality import faults_by_hour
 from stationml.operators.scoring import with_prediction
 from stationml.operators.splitting import training_set
+from stationml.plans import serving
+from stationml.queries.streams import stream_file_ingest
 from stationml.schema import FEATURES, FEED_SCHEMA, RAW_COLUMNS
 from stationml.sources.model_store import ModelRegistry
 from stationml.streaming import ingest, learning, monitoring, scoring
@@ -71,7 +78,9 @@ def test_every_message_ends_once_in_the_clean_table_or_the_quarantine(run_in_wav
     assert passed.count() + quarantined.count() == len(MESSAGES)
 
 
-def test_every_usable_delivery_is_scored(run_in_waves, deliveries, model):
+@pytest.mark.parametrize("inline_nodes", [shipping.MAX_INLINE_NODES, 10])
+def test_every_usable_delivery_is_scored(run_in_waves, deliveries, model, monkeypatch, inline_nodes):
+    monkeypatch.setattr(shipping, "MAX_INLINE_NODES", inline_nodes)
     (table,) = run_in_waves(lambda stream, folder: scoring.start_scoring(stream, model, folder))
     assert_same_rows(table, scoring.score_messages(deliveries, model))
 
@@ -133,28 +142,57 @@ def test_arriving_files_are_read_once_and_by_their_own_header(spark, tmp_path):
     assert_same_rows(table, brute_force.clean_rows(reports, ["file_name"]))
 
 
-def test_a_running_scorer_switches_to_a_better_model(spark, weather_rows, model, tmp_path):
+def test_uploaded_files_arrive_in_several_batches_by_upload_time(spark, odd_dir):
+    table = stream_file_ingest(spark, odd_dir)
+    job = Path(table.inputFiles()[0].removeprefix("file:")).parents[1]
+    uploads = by(pq.read_table(f"{odd_dir}/station_files.parquet"), "file_name")
+    arrivals = [
+        (entry["batchId"], uploads[unquote(entry["path"].rpartition("/")[2])]["uploaded_at"])
+        for log in job.glob("checkpoints/clean/sources/0/[0-9]*")
+        for entry in map(json.loads, log.read_text().splitlines()[1:])
+    ]
+    batches, times = zip(*sorted(arrivals))
+    assert len(set(batches)) > 1 and list(times) == sorted(times)
+    reports = brute_force.folder_reports({name: row["file_bytes"] for name, row in uploads.items()})
+    assert_same_rows(table, brute_force.clean_rows(reports, ["file_name"]))
+
+
+def test_a_running_scorer_goes_on_during_a_fit_and_then_switches_to_the_better_model(
+    spark, weather_rows, model, tmp_path, monkeypatch
+):
     inbox, folder = write_files(tmp_path / "inbox", {}), str(tmp_path / "job")
     registry = ModelRegistry(spark, str(tmp_path / "models"))
     registry.publish(model, "old")
     stream = read_parquet_stream(spark, inbox, FEED_SCHEMA)
-    before, after = (
+    before, during, after = (
         raw_table(spark, [message(seed + n, **one) for n, one in enumerate(weather(60, seed))])
-        for seed in (100, 200)
+        for seed in (100, 200, 300)
     )
-    live = scoring.start_scoring_from_registry(stream, registry, folder, every="0.1 seconds")
-    try:
-        before.coalesce(1).write.parquet(inbox, mode="append")
-        live.query.processAllAvailable()
-        settings = Boosted(1, 5)
-        learning.start_retraining(stream, weather_rows, registry, folder, settings=settings).final()
-        after.coalesce(1).write.parquet(inbox, mode="append")
+    has_begun, may_end = threading.Event(), threading.Event()
+
+    def held_fit(rows, settings):
+        has_begun.set()
+        assert may_end.wait(300)
+        return fit(rows, settings)
+
+    def deliver(wave):
+        wave.coalesce(1).write.parquet(inbox, mode="append")
         live.query.processAllAvailable()
-    finally:
-        live.query.stop()
+
+    monkeypatch.setattr(serving, "fit", held_fit)
+    with scoring.start_scoring_from_registry(stream, registry, folder, "0.1 seconds") as live:
+        deliver(before)
+        options = {"settings": Boosted(1, 5)}
+        with learning.start_retraining(stream, weather_rows, registry, folder, **options) as refit:
+            assert has_begun.wait(300)
+            deliver(during)
+            assert live.read().count() == 120 and refit.query.isActive
+            may_end.set()
+            refit.final()
+        deliver(after)
     expected = [
         row | {"model_version": version}
-        for version, wave in enumerate((before, after), start=1)
+        for version, wave in ((1, before), (1, during), (2, after))
         for row in records(scoring.score_messages(wave, registry.load(version)))
     ]
     assert_same_rows(live.read(), expected)
