@@ -99,13 +99,13 @@ def attach_verdicts(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFr
     Verdicts have a column ``kept``. Of rows that share a key, it stays true for one only.
     """
     names = [name for name in verdicts.columns if name != "doc"]
-    key_name, verdict_name = spare_name(docs, "doc"), spare_name(docs, "verdict")
-    packed = verdicts.select(F.col("doc").alias(key_name), F.struct(*names).alias(verdict_name))
-    columns = {name: F.col(verdict_name)[name] for name in names}
-    repeats = Window.partitionBy(key_name).orderBy(_row_hash(docs))
-    columns["kept"] &= F.row_number().over(repeats) == 1
-    joined = docs.withColumn(key_name, key).join(packed, key_name)
-    return joined.withColumns(columns).drop(key_name, verdict_name)
+    own_key, verdict, tie = (spare_name(docs, stem) for stem in ("doc", "verdict", "tie"))
+    packed = verdicts.select(F.col("doc").alias(own_key), F.struct(*names).alias(verdict))
+    columns = {name: F.col(verdict)[name] for name in names}
+    columns["kept"] &= F.row_number().over(Window.partitionBy(own_key).orderBy(tie)) == 1
+    # Hashing before the join spares it the texts, unless the caller goes on to use them.
+    joined = docs.withColumns({own_key: key, tie: _row_hash(docs)}).join(packed, own_key)
+    return joined.withColumns(columns).drop(own_key, verdict, tie)
 
 
 def _row_hash(table: DataFrame) -> Column:
