@@ -77,7 +77,8 @@ class ByteNetwork(NamedTuple):
         errors = (probabilities - labels) / len(labels)
         by_mean, by_max = np.split(np.repeat(np.outer(errors, self.output_weights), counts, 0), 2, 1)
         is_max = hidden == np.repeat(summary[:, N_HIDDEN:], counts, axis=0)
-        by_hidden = (by_mean / np.repeat(counts, counts)[:, None] + by_max * is_max) * (1 - hidden**2)
+        by_max *= is_max / np.repeat(np.add.reduceat(is_max, offsets_of(counts)[:-1]), counts, 0)
+        by_hidden = (by_mean / np.repeat(counts, counts)[:, None] + by_max) * (1 - hidden**2)
         by_strongest = by_hidden @ self.hidden_weights.T
 
         # Only the bytes under a filter's strongest response have had any effect.
