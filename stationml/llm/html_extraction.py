@@ -6,7 +6,8 @@ The best container is kept, and with it those of its siblings that read like mor
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,9 +30,11 @@ _CLUTTER_WORDS = frozenset(
 )
 # Those that mark the article itself.
 _ARTICLE_TAGS = frozenset(("article", "main"))
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | frozenset("body content main text".split())
 # Elements that are a paragraph or a part of one, as opposed to a container of paragraphs.
 _TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption li ol p pre ul".split())
+_LINE_TAGS = HEADINGS | frozenset("li p td".split())  # may be one link and still be no menu
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -64,19 +67,7 @@ def main_text(html: str) -> str:
     """A page's article with its headings: blocks in page order, with single spaces throughout."""
     elements, blocks = read_page(html)
     paragraphs = _paragraphs(blocks, _clutter(elements, blocks))
-    if not paragraphs:
-        return ""
-    density = _link_density(elements, paragraphs)
-    scores = _scores(paragraphs, density)
-    best = max(scores, key=scores.get)
-    if not scores[best]:
-        return ""
-
-    kept = _with_siblings(best, elements, scores, density)
-    for element in elements:
-        is_menu = element.tag not in HEADINGS and density.get(element, 0) > _MENU_DENSITY
-        if element.parent in kept and (element.tag in ("p", "li", "td") or not is_menu):
-            kept.add(element)
+    kept = _Page(elements, paragraphs).article() if paragraphs else ()
     return " ".join(paragraph.text for paragraph in paragraphs if paragraph.box in kept)
 
 
@@ -104,18 +95,21 @@ def _clutter(elements: list[Element], blocks: list[Block]) -> set[Element]:
     mains = _totals(elements, Counter(one for one in elements if one.tag == "main"))
     titles = _totals(elements, Counter(one for one in elements if one.tag == "h1"))
 
-    clutter, in_article = set(), set()
+    clutter, in_story, in_code = set(), set(), set()
     for element in elements[1:]:
-        marks = _name_words(element) & _CLUTTER_WORDS | {element.tag} & _CLUTTER_TAGS
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
-        # Some pages wrap everything in a form or a "has-sidebar", and articles have headers too.
-        wraps_page = element.tag in ("html", "body") or mains[element]
-        wraps_page = wraps_page or (
-            titles[element] and "header" not in marks and 2 * chars[element] > chars[elements[0]]
-        )
-        is_title = marks == {"header"} and titles[element] and element in in_article
-        if element.parent in clutter or (marks and not wraps_page and not is_title):
+        names = _name_words(element)
+        if element.tag == "article" or names & _STORY_WORDS or element.parent in in_story:
+            in_story.add(element)
+        if element.tag == "pre" or element.parent in in_code:
+            in_code.add(element)
+        marks = names & _CLUTTER_WORDS | {element.tag} & _CLUTTER_TAGS
+        # Articles have headers too, and some pages wrap everything in a form or a "has-sidebar".
+        if marks == {"header"}:
+            is_spared = element.tag in HEADINGS or (titles[element] and element in in_story)
+        else:
+            is_spared = titles[element] and 2 * chars[element] > chars[elements[0]]
+        is_spared = is_spared or mains[element] or element.tag in ("html", "body")
+        if element.parent in clutter or (marks and not is_spared and element not in in_code):
             clutter.add(element)
     return clutter
 
@@ -132,64 +126,86 @@ def _paragraphs(blocks: list[Block], clutter: set[Element]) -> list[_Paragraph]:
     return paragraphs
 
 
-def _link_density(elements: list[Element], paragraphs: list[_Paragraph]) -> dict[Element, float]:
-    """For each element that holds a paragraph, the share of its text that lies in links."""
-    chars, link_chars = Counter(), Counter()
-    for paragraph in paragraphs:
-        chars[paragraph.box] += len(paragraph.text)
-        link_chars[paragraph.box] += paragraph.link_chars
-    link_chars = _totals(elements, link_chars)
-    return {one: link_chars[one] / total for one, total in _totals(elements, chars).items()}
-
-
-def _scores(paragraphs: list[_Paragraph], density: dict[Element, float]) -> dict[Element, float]:
-    points = Counter()
-    for box, text, _ in paragraphs:
-        earned = min(len(text) / 25, 1) + len(text) / 100 + sum(map(text.count, ",，、،"))
-        while box.tag in _TEXT_TAGS:
-            box = box.parent.box
-        for share in _ANCESTOR_SHARES:
-            points[box] += earned * share
-            if box.parent is None:
-                break
-            box = box.parent.box
-    return {
-        box: total * (1 - density[box]) * (_ARTICLE_BONUS if _is_named_article(box) else 1)
-        for box, total in points.items()
-    }
+class _Page:
+    """The scores of the elements that hold a page's paragraphs."""
+
+    def __init__(self, elements: list[Element], paragraphs: list[_Paragraph]) -> None:
+        chars, link_chars, points, self.own_points = Counter(), Counter(), Counter(), Counter()
+        for box, text, linked in paragraphs:
+            chars[box] += len(text)
+            link_chars[box] += linked
+            earned = min(len(text) / 25, 1) + len(text) / 100 + sum(map(text.count, ",，、،"))
+            while box.tag in _TEXT_TAGS:
+                box = box.parent.box
+            self.own_points[box] += earned
+            for share, ancestor in zip(_ANCESTOR_SHARES, _boxes_around(box)):
+                points[ancestor] += earned * share
+
+        chars, link_chars = _totals(elements, chars), _totals(elements, link_chars)
+        self.density = {one: link_chars[one] / chars[one] for one in elements if one in chars}
+        self.titles = _totals(elements, Counter(one for one in self.density if one.tag == "h1"))
+        self.scores = {box: total * (1 - self.density[box]) for box, total in points.items()}
+        self.children = defaultdict(list)
+        for element in self.density:
+            self.children[element.parent].append(element)
+
+    def article(self) -> set[Element]:
+        """The best container and its siblings, with all inside them but lists of links."""
+        best = max(self.scores, key=lambda box: self.scores[box] * self._bonus(box))
+        if not self.scores[best]:
+            return set()
+        top = next((box for box in _boxes_around(best) if box.tag == "article"), best)
+        is_complete = top.tag in _ARTICLE_TAGS
+        while top.parent is not None and len(self.children[top.parent]) == 1:
+            top = top.parent
+            is_complete = is_complete or top.tag in _ARTICLE_TAGS
+        least = max(self.scores[best] * _SIBLING_SHARE, _LEAST_SIBLING_SCORE)
+        kept = {
+            one
+            for one in self.children[top.parent]
+            if one is top or self._goes_on(one, top, is_complete, least)
+        }
+        for element, density in self.density.items():
+            if element.parent in kept and (element.tag in _LINE_TAGS or density <= _MENU_DENSITY):
+                kept.add(element)
+        return kept
+
+    def _bonus(self, box: Element) -> float:
+        """A container gains for being named like an article, and for a title over its paragraphs."""
+        is_titled = {"h1", "p"} <= {child.tag for child in self.children[box]}
+        return _ARTICLE_BONUS ** (_is_named_article(box) + is_titled)
+
+    def _goes_on(self, sibling: Element, top: Element, is_complete: bool, least: float) -> bool:
+        """Whether a sibling is the article's title or more of its text."""
+        if sibling.tag == "h1":
+            return top not in self.titles
+        if self.density[sibling] > _MENU_DENSITY:
+            return False
+        if _same_kind(sibling, top):
+            return True
+        if is_complete or (top in self.titles and sibling.number < top.number):
+            return False
+        if sibling.tag in _TEXT_TAGS:
+            return True
+        # Only its own paragraphs count: teasers and comments each come in a container of their own.
+        while sibling not in self.own_points and len(self.children[sibling]) == 1:
+            (sibling,) = self.children[sibling]
+        if top not in self.titles and _is_named_article(top.parent):
+            return sibling in self.own_points
+        return self.own_points[sibling] * (1 - self.density[sibling]) >= least
+
+
+def _boxes_around(box: Element | None) -> Iterator[Element]:
+    """An element and those of its ancestors that are not inline."""
+    while box is not None:
+        yield box
+        box = box.parent and box.parent.box
 
 
 def _is_named_article(element: Element) -> bool:
     return element.tag in _ARTICLE_TAGS or not _ARTICLE_WORDS.isdisjoint(_name_words(element))
 
 
-def _with_siblings(
-    best: Element,
-    elements: list[Element],
-    scores: dict[Element, float],
-    density: dict[Element, float],
-) -> set[Element]:
-    """The best container, or the article that it is a section of, and the siblings that go on."""
-    children = Counter(element.parent for element in density)
-    least = scores[best] * _SIBLING_SHARE / (_ARTICLE_BONUS if _is_named_article(best) else 1)
-    article = best
-    while article is not None and article.tag != "article":
-        article = article.parent
-    top = article or best
-    while top.parent is not None and children[top.parent] == 1:
-        top = top.parent
-
-    def goes_on(sibling: Element) -> bool:
-        if article is not None or top.tag == "main":
-            return sibling.tag == "h1" or (sibling.tag == top.tag and scores.get(sibling, 0) >= least)
-        if sibling.tag in _TEXT_TAGS or _same_kind(sibling, top):
-            return density[sibling] <= _MENU_DENSITY
-        return scores.get(sibling, 0) >= max(least, _LEAST_SIBLING_SCORE)
-
-    siblings = (one for one in elements if one.parent is top.parent and one in density)
-    return {top, *filter(goes_on, siblings)}
-
-
 def _same_kind(one: Element, other: Element) -> bool:
     """Whether two elements look like parts of a series: sections, or of the same tag and class."""
     kind = one.attributes.get("class")

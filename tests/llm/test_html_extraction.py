@@ -25,6 +25,10 @@ LAYOUTS = {
         <div id="comments"><article><p>{OTHER}</p></article><p>{OTHER}</p></div>""",
     "nameless divs": f"""<div><ul>{LINKS}</ul></div><div><h1>Title</h1>{BODY}
         <div><ul>{LINKS}</ul></div></div><div>Small print, all rights reserved.</div>""",
+    "nameless comments": f"""<div><p>{ONE}</p></div><div class="a7"><h1>Title</h1>{BODY}</div>
+        <div class="b3">{f'<div><a href="/ann">Ann</a><p>{TWO}</p></div>' * 8}</div>""",
+    "parts": f"""<div class="post"><div class="post-header"><h1>Title</h1></div>
+        <div class="lead">{ONE}</div><div class="rest"><p>{TWO}<p>{THREE}</div></div>""",
     "siblings": f"""<div><h1>Title</h1><div class="x1"><p>{ONE}<p>{TWO}</div><div>{LINKS}</div>
         <div class="advert">Buy</div><div class="x1"><p>{THREE}</div></div>""",
     "sections": f"""<article><h1>Title</h1><section><div><p>{ONE}<p>{TWO}</div></section>
