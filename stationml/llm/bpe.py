@@ -9,7 +9,7 @@ import base64
 import itertools
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -90,11 +90,10 @@ def decode(
     shared = encoded.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.binary()))
 
     @F.arrow_udf("binary")
-    def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for start, stop in slab_bounds(sizes, SLAB_BYTES):
-                yield _decode_lists(shared.value, lists[start:stop], sizes[start:stop])
+    def to_bytes(lists: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        slabs = itertools.starmap(slice, slab_bounds(sizes, SLAB_BYTES))
+        return pa.concat_arrays([_decode_lists(shared.value, lists[at], sizes[at]) for at in slabs])
 
     return encoded.withColumn(bytes_col, to_bytes(ids_col))
 

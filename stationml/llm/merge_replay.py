@@ -8,6 +8,7 @@ import numpy as np
 from stationml.llm.arrays import offsets_of, run_starts, runs, steps_within
 
 _NEVER = np.iinfo(np.int32).max  # the rank of a pair that is no token
+_PAIRS_AT_ONCE = 1 << 17
 
 
 class MergeTable:
@@ -54,7 +55,8 @@ class _Replay:
         self.pair_rank = np.full(len(self.token), _NEVER, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.due: list[int] = []
-        self._file(positions[:-1], table.rank(self.token[:-1], self.token[1:]))
+        for at in np.array_split(positions[:-1], len(positions) // _PAIRS_AT_ONCE + 1):
+            self._file(at, table.rank(self.token[at], self.token[at + 1]))
 
     def run(self) -> tuple[np.ndarray, np.ndarray]:
         while self.due:
