@@ -98,14 +98,17 @@ def remove_repeated_passages(
 
 def _settle_across_blocks(matches: DataFrame) -> DataFrame:
     """Compare each block's earliest copy of a window with those of the other blocks."""
-    place = F.struct("doc", F.col("positions")[0].alias("position"))
-    copies = Window.partitionBy("anchor", F.coalesce("unsettled", F.xxhash64(place)))
-    earliest, last_doc = F.min(place).over(copies), F.max("doc").over(copies)
-    windows = F.col("windows")
-    return matches.withColumns(
+    place, windows = F.col("place"), F.col("windows")
+    placed = matches.withColumn("place", F.struct("doc", F.col("positions")[0].alias("position")))
+    copies = Window.partitionBy("anchor", "passage")
+    compared = placed.withColumn("passage", F.coalesce("unsettled", F.xxhash64(place))).withColumns(
+        {"earliest": F.min(place).over(copies), "last_doc": F.max("doc").over(copies)}
+    )
+    is_shared = F.col("earliest.doc") != F.col("last_doc")
+    return compared.withColumns(
         {
-            "later": F.when(place > earliest, windows).otherwise(F.col("later")),
-            "shared": F.when(earliest["doc"] != last_doc, windows).otherwise(F.col("shared")),
+            "later": F.when(place > F.col("earliest"), windows).otherwise(F.col("later")),
+            "shared": F.when(is_shared, windows).otherwise(F.col("shared")),
         }
     ).where("later != 0 OR shared != 0 OR size(positions) > 1")
 
