@@ -37,7 +37,7 @@ def batch_slabs(batches: Batches, text_col: str) -> Batches:
 def slab_udf(
     start_task: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, limit: int = SLAB_BYTES
 ) -> Callable[[Column], Column]:
-    """A column function over texts. Each task calls ``start_task`` once, then its result by slab."""
+    """A column function over texts. A task calls ``start_task`` once, and its result by slab."""
 
     def by_slab(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = start_task()

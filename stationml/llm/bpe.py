@@ -48,7 +48,7 @@ class Vocabulary:
 
 
 def read_vocabulary(path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-    """Read a ``.tiktoken`` file: a token in Base64 and its rank per line. Executors need no copy."""
+    """Read a ``.tiktoken`` file: a token in Base64 and its rank per line. Tasks need no copy."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 

@@ -24,7 +24,7 @@ _CHUNKS_AT_ONCE = 16  # their responses stay in the processor's cache
 
 
 def chunks_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The chunks of all texts as rows, and how many each text has. A last chunk ends with its text."""
+    """All chunks as rows, and how many each text has. A text's last chunk ends where it does."""
     lengths = np.array([len(text) for text in texts])
     last_starts = np.maximum(lengths - CHUNK_BYTES, 0)
     stride = CHUNK_BYTES - _OVERLAP
@@ -68,14 +68,16 @@ class ByteNetwork(NamedTuple):
         groups = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
         return np.concatenate([self._responses(group).max(axis=0) for group in groups])
 
-    def gradients(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
+    def gradients(
+        self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray
+    ) -> "ByteNetwork":
         """The slope of the texts' mean cross-entropy by every weight."""
         responses = self._responses(chunks)
         strongest = responses.max(axis=0)
         hidden, summary, probabilities = self._combine(strongest, counts)
 
         errors = (probabilities - labels) / len(labels)
-        by_mean, by_max = np.split(np.repeat(np.outer(errors, self.output_weights), counts, 0), 2, 1)
+        by_mean, by_max = np.hsplit(np.repeat(np.outer(errors, self.output_weights), counts, 0), 2)
         is_max = hidden == np.repeat(summary[:, N_HIDDEN:], counts, axis=0)
         by_max *= is_max / np.repeat(np.add.reduceat(is_max, offsets_of(counts)[:-1]), counts, 0)
         by_hidden = (by_mean / np.repeat(counts, counts)[:, None] + by_max) * (1 - hidden**2)
@@ -99,7 +101,7 @@ class ByteNetwork(NamedTuple):
         return responses
 
     def _combine(self, strongest: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The hidden units by chunk, their mean and maximum by text, and each text's probability."""
+        """Hidden units by chunk, their mean and maximum by text, and each text's probability."""
         hidden = np.tanh(strongest @ self.hidden_weights + self.hidden_bias)
         firsts = offsets_of(counts)[:-1]
         means = np.add.reduceat(hidden, firsts) / counts[:, None]

@@ -110,7 +110,7 @@ def masked_text(text: str, token_ends: Sequence[int], mask: Sequence[bool]) -> s
 
 
 def _with_ranges(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Number the ``range`` of turns that a row lies in: 0, unless its conversation is a long one."""
+    """Number the ``range`` of turns that a row lies in: 0, unless its conversation is long."""
     extents = rows.groupBy("conv_id").agg(
         F.ceil(F.count("*") / part_turns).alias("n_ranges"),
         F.min("turn").cast("double").alias("first"),
@@ -121,14 +121,14 @@ def _with_ranges(rows: DataFrame, part_turns: int) -> DataFrame:
         extents.where("n_ranges > 1"), f"{work_folder(rows.sparkSession, 'chat')}/long"
     )
     salts = F.sequence(F.lit(0), F.lit(salt_count(rows.sparkSession) - 1))
-    long_ones = long_ones.withColumnRenamed("conv_id", "long_id").withColumn("salt", F.explode(salts))
+    salted = long_ones.withColumnRenamed("conv_id", "long_id").withColumn("salt", F.explode(salts))
     own_salt = salt(rows.sparkSession, F.struct("turn", "text"))
     same = F.col("conv_id").eqNullSafe(F.col("long_id")) & (own_salt == F.col("salt"))
 
     first, n_ranges = F.col("first"), F.col("n_ranges")
     share = (F.col("turn") - first) / (F.col("last") - first + 1)
     number = F.when(first.isNull(), 0).otherwise(F.coalesce(F.floor(share * n_ranges), n_ranges))
-    return rows.join(long_ones, same, "left").select(*rows.columns, number.alias("range"))
+    return rows.join(salted, same, "left").select(*rows.columns, number.alias("range"))
 
 
 def _pieces(rows: Iterable[dict], part_chars: int) -> Iterator[list[Turn]]:

@@ -9,7 +9,7 @@ from stationml.llm.tables import Store, with_totals
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """For a table of two linked nodes per row: each ``node`` with the least one it reaches, ``root``.
+    """For rows of two linked nodes: each ``node`` with the least one that it reaches, ``root``.
 
     Roots themselves have no row. Every step is stored, which cuts the lineage, and a node with
     very many links is spread over the tasks. Even long chains take only a logarithmic number of

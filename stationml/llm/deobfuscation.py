@@ -46,8 +46,8 @@ LOOK_ALIKES = {
 }
 SPACERS = " .-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 
-# The channel: how unlikely each reading is, in nats. A digit or symbol within a word is seldom meant
-# as it stands, whereas doubled letters are mostly plain spelling.
+# The channel: how unlikely each reading is, in nats. A digit or symbol within a word is seldom
+# meant as it stands, whereas doubled letters are mostly plain spelling.
 _LOOK_ALIKE_COST = 1.5
 _STRAY_SYMBOL_COST = 3.5
 _SPACER_COST = 1.5

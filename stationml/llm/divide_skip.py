@@ -26,7 +26,7 @@ class InvertedIndex:
     def search(
         self, query: int, at_least: int, below: int, wanted: Callable[[int], bool]
     ) -> Iterator[tuple[int, int]]:
-        """The sets numbered under ``below`` with ``at_least`` elements of set ``query``, and how many.
+        """The sets before ``below`` with ``at_least`` elements of set ``query``, and how many.
 
         The longest lists are set aside. A set that occurs often enough in the short ones is looked
         up in the long ones by binary search, unless it is not ``wanted`` by then.
@@ -52,7 +52,7 @@ class InvertedIndex:
 def merge_skip(
     values: Sequence[int], lists: Iterator[tuple[int, int]], at_least: int
 ) -> Iterator[tuple[int, int]]:
-    """The values in ``at_least`` of some ascending, non-empty ranges of ``values``, with their counts.
+    """The values found in ``at_least`` of some ascending, non-empty ranges, with their counts.
 
     A heap holds the head of each list. If the least head is too rare, nothing under the
     ``at_least``-th least one can be frequent enough, so the lists before that one jump up to it.

@@ -97,7 +97,8 @@ def _verdicts(
 
         sized = with_totals(groups, ["keeper"], "doc", group_size=F.sum("n_rows"))
         kept = (F.col("doc") == F.col("keeper")).alias("kept")
-        return checkpoint(sized.select("doc", F.col("keeper.id").alias("keep_id"), "group_size", kept))
+        keep_id = F.col("keeper.id").alias("keep_id")
+        return checkpoint(sized.select("doc", keep_id, "group_size", kept))
 
 
 def _each(convert: Callable, kind: pa.DataType) -> Callable[[pa.Array], pa.Array]:

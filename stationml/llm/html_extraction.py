@@ -50,7 +50,9 @@ class _Paragraph(NamedTuple):
     link_chars: int
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, html_col: str = "html", text_col: str = "text"
+) -> DataFrame:
     """Add each page's `main_text`. Every row is handled on its own, without a shuffle.
 
     The text is empty for a null or empty page and for one with nothing but clutter. Unclosed and
@@ -171,7 +173,7 @@ class _Page:
         return kept
 
     def _bonus(self, box: Element) -> float:
-        """A container gains for being named like an article, and for a title over its paragraphs."""
+        """A container gains for an article's name, and for a title over its paragraphs."""
         is_titled = {"h1", "p"} <= {child.tag for child in self.children[box]}
         return _ARTICLE_BONUS ** (_is_named_article(box) + is_titled)
 

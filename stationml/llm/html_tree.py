@@ -107,7 +107,7 @@ class _Reader(HTMLParser):
             self.blocks[-1].append((self._open[-1], data))
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Skip ``<![...>`` as browsers do. The base class raises on keywords that it does not know."""
+        """Skip ``<![...>`` as browsers do. The base class raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
     def _end_implied(self, tag: str) -> None:

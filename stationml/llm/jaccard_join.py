@@ -72,8 +72,8 @@ def mark_near_copies(
     with scratch_tables(docs.sparkSession, "near-copies") as store:
         join = _Join(shingle_words, threshold, store, block_texts)
         copies, routes = join.prepare(docs, key, text_col, shard_bytes)
-        roots = connected_components(join.spanning_links(routes), store).toDF("doc", "root")
-        models = routes.select("doc", "size").join(roots, "doc", "left").toDF("model", "size", "root")
+        roots = connected_components(join.spanning_links(routes), store).toDF("model", "root")
+        models = routes.select(F.col("doc").alias("model"), "size").join(roots, "model", "left")
         root = F.when(F.col("size") == 0, F.col("doc")).otherwise(F.coalesce("root", "model"))
         verdicts = with_lookup(copies, models, ["model"], "doc").select(
             "doc",
@@ -114,8 +114,8 @@ def similar_pairs(
 class _Join:
     """The Spark steps of one join."""
 
-    def __init__(self, shingle_words: int, threshold: float, store: Store, block_texts: int) -> None:
-        self.similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator())
+    def __init__(self, width: int, threshold: float, store: Store, block_texts: int) -> None:
+        self.similarity = Similarity(width, Fraction(threshold).limit_denominator())
         self.store = store
         places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_TEXT))
         self.n_blocks = F.least(F.ceil(places / block_texts), F.count("*"))
@@ -153,10 +153,11 @@ class _Join:
     def all_links(self, routes: DataFrame) -> DataFrame:
         """Every linked pair, once."""
         members = self._members(routes)
-        return self._search(self._against_blocks(members, members), routes, _pairs, _PAIRS).distinct()
+        tiles = self._against_blocks(members, members)
+        return self._search(tiles, routes, _pairs, _PAIRS).distinct()
 
     def _members(self, routes: DataFrame) -> DataFrame:
-        """The texts of each cell that can link there, with the cell's pivot and number of blocks."""
+        """The texts of each cell that can link there, with its pivot and number of blocks."""
         members = with_totals(
             routes.select("doc", "size", F.inline("cells")),
             ["cell"],
@@ -177,18 +178,22 @@ class _Join:
         """Tiles that set each block of some members against every block of their cell."""
         queries = self.store(queries)
         asking = self.store(queries.groupBy("cell").agg(self.n_blocks.alias("n_asking")))
-        queries, members = (with_lookup(side, asking, ["cell"], "doc") for side in (queries, members))
+        queries = with_lookup(queries, asking, ["cell"], "doc")
+        members = with_lookup(members, asking, ["cell"], "doc")
         queries = queries.withColumn("block", F.explode(_every("n_blocks")))
         members = members.withColumn("block", F.explode(_every("n_asking")))
         return queries.select(
             "doc", _tile(_own("n_asking"), "block"), F.lit(_QUERY).alias("role")
         ).union(members.select("doc", _tile("block", _own("n_blocks")), F.lit(_INDEXED)))
 
-    def _search(self, tiles: DataFrame, routes: DataFrame, find: Callable, schema: str) -> DataFrame:
+    def _search(
+        self, tiles: DataFrame, routes: DataFrame, find: Callable, schema: str
+    ) -> DataFrame:
         """Bring each tile's texts together and run ``find`` on them."""
         texts = routes.where(F.col("text").isNotNull()).select("doc", "text")
-        rows = tiles.join(texts, "doc").repartition("tile").sortWithinPartitions("tile", "role", "doc")
-        return summarise_partitions(rows, partial(_each_tile, self.similarity, find), schema)
+        rows = tiles.join(texts, "doc").repartition("tile")
+        ordered = rows.sortWithinPartitions("tile", "role", "doc")
+        return summarise_partitions(ordered, partial(_each_tile, self.similarity, find), schema)
 
 
 def _own(n_blocks: str) -> Column:
@@ -220,8 +225,8 @@ def _matches(
     for query, (row, size) in enumerate(zip(tile, sizes)):
         if row["role"] == _INDEXED:
             continue
-        at_least = max(similarity.least_overlap(size), similarity.required_overlap(size, least_size))
-        found = index.search(query, at_least, min(query, n_indexed), partial(wanted, query))
+        needed = max(similarity.least_overlap(size), similarity.required_overlap(size, least_size))
+        found = index.search(query, needed, min(query, n_indexed), partial(wanted, query))
         for other, common in found:
             if common >= similarity.required_overlap(size, sizes[other]):
                 yield query, other, common, size + sizes[other] - common

@@ -30,4 +30,5 @@ def labelled_sample(
         .limit(max_docs)
     )
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    return texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    sample = texts.join(F.broadcast(chosen), "id")
+    return sample.groupBy("id", "label").agg(F.min("text").alias("text"))

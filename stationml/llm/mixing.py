@@ -39,7 +39,7 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """Add each document's ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.
+    """Add each document's ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     ``weights`` has the columns ``source`` and ``weight``. Sources share ``budget_share`` of all
     words by weight; a target stops at ``max_copies`` times its source, and the excess goes to the
@@ -122,7 +122,7 @@ def _weighted_sources(units: DataFrame, weights: DataFrame, size_exponent: float
 
 
 def _quotas(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
-    """Per source: the ``target``, its ``certain`` copies, and the ``rest`` of it that is sampled."""
+    """Per source: the ``target``, its ``certain`` copies, and the ``rest`` that is sampled."""
     size, weight = F.col("source_size"), F.col("weight")
     cap = size * max_copies
 

@@ -107,7 +107,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the last of its copies, ignoring the case of A-Z, and its text's digest."""
+    """Every document with the last of its copies, ignoring the case of A-Z, and its digest."""
 
     def digests(texts: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(text.lower()).hexdigest() for text in as_bytes(texts)])
@@ -136,5 +136,5 @@ def _fold(n_folds: int) -> Column:
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -56,7 +56,8 @@ def route_to_cells(
     answers = questions.groupBy("bucket").applyInArrow(_answer, _MESSAGES)
     mail = answers.unionByName(chosen, allowMissingColumns=True)
     return shards.cogroup(mail.groupBy("shard")).applyInArrow(
-        lambda rows, letters: _route(similarity, n_shards, rows, letters), from_arrow_schema(_ROUTES)
+        lambda rows, letters: _route(similarity, n_shards, rows, letters),
+        from_arrow_schema(_ROUTES),
     )
 
 

@@ -114,7 +114,7 @@ def _settle_across_blocks(matches: DataFrame) -> DataFrame:
 
 
 def _minimisers(words: Words, shape: _Shape) -> tuple[np.ndarray, ...]:
-    """The retained suffixes: first word, anchor hash, and the extent of the windows that chose it."""
+    """The retained suffixes: first word, anchor hash, and the extent of their windows."""
     anchors = gram_hashes(words.hashes, shape.window - shape.places + 1)
     # With the position in its low bits, the least value names the leftmost least anchor.
     least = (anchors >> 32 << 32) | np.arange(len(anchors), dtype=np.uint64)

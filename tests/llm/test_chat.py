@@ -77,7 +77,7 @@ def test_tokens_and_mask_are_those_of_the_whole_conversation(spark, definition,
         assert ids == tokenizer.encode(text).ids
         assert sum(token >= 50_256 for token in ids) == sum(map(text.count, CONTROL_STRINGS))
         assert unescape(tokenizer.decode(list(compress(ids, mask)))) == learned
-        masked = (masked_text(part["text"], part["token_ends"], part["loss_mask"]) for part in parts)
+        masked = (masked_text(one["text"], one["token_ends"], one["loss_mask"]) for one in parts)
         assert unescape("".join(masked)) == learned
 
 

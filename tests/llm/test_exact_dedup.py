@@ -19,7 +19,8 @@ def test_the_fingerprints_of_two_pieces_combine_to_that_of_the_whole(first, seco
     fingerprint = polynomial.chunk_hasher()
     combined = fingerprint(first) + polynomial.shift(fingerprint(second), len(first))
     whole = sum(byte * polynomial.base**at for at, byte in enumerate(first + second))
-    assert combined % polynomial.modulus == fingerprint(first + second) == whole % polynomial.modulus
+    assert fingerprint(first + second) == whole % polynomial.modulus
+    assert fingerprint(first + second) == combined % polynomial.modulus
 
 
 @pytest.mark.parametrize(
@@ -27,7 +28,7 @@ def test_the_fingerprints_of_two_pieces_combine_to_that_of_the_whole(first, seco
     [
         (Polynomial(), [LONG, LONG.replace("a", "A"), LONG + " ", LONG[:-1] + "?", *["hot"] * 300]),
         # With a base of 1, all anagrams have the same fingerprint.
-        (Polynomial(base=1, chunk_bytes=3), ["abcdé", "ABCDé", "abcéd", "bacdé", "Bacdé", "abcdÉ"]),
+        (Polynomial(base=1, chunk_bytes=3), "abcdé ABCDé abcéd bacdé Bacdé abcdÉ".split()),
     ],
     ids=["long texts", "collisions"],
 )

@@ -42,7 +42,7 @@ def least_reachable(count, links):
 
 
 def tangled_texts():
-    """A large family with members on both sides of the threshold, a chain, and texts of few words."""
+    """A large family with members on both sides of the threshold, a chain, and short texts."""
     rng, base, line = random.Random(1), prose(150, 1), words(300, 2)
     texts = [edited(base, seed % 6, seed) for seed in range(70)]
     texts += [edited(edited(base, 3, 1_000 + seed % 5), seed % 2, seed) for seed in range(15)]
@@ -56,7 +56,9 @@ def tangled_texts():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=2, max_size=20), st.integers(1, 9))
+@given(
+    st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=2, max_size=20), st.integers(1, 9)
+)
 def test_divide_skip_finds_the_sets_with_enough_overlap(sets, at_least):
     index, last = InvertedIndex([np.array(sorted(one)) for one in sets]), len(sets) - 1
     overlaps = {number: len(one & sets[last]) for number, one in enumerate(sets[:last])}

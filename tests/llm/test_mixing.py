@@ -20,7 +20,8 @@ def docs(spark):
     sources = [source for source, count in COUNTS.items() for _ in range(count)]
     rows = [(at, "w " * rng.choice((4, 9, 36, 64)), name) for at, name in enumerate(sources)]
     rows += [(None, None, "blank"), (-1, "", "Zulu"), (-2, "w " * 3_000, "Zulu"), rows[0]]
-    return documents(spark, [(*row, "x", 1) for row in rows], ", source string, size string, plan_0 int")
+    with_clashes = [(*row, "x", 1) for row in rows]
+    return documents(spark, with_clashes, ", source string, size string, plan_0 int")
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,8 @@ def capped_shares(sizes, weights):
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(weights):
-    assert dict(weights.collect()) == {"Zulu": 1, "alpha": 2, "blank": 3, "rare": 1, "é": 2, None: 3}
+    expected = {"Zulu": 1, "alpha": 2, "blank": 3, "rare": 1, "é": 2, None: 3}
+    assert dict(weights.collect()) == expected
 
 
 def test_every_source_comes_within_half_a_document_of_its_capped_share(mixed, weights):
@@ -95,7 +97,8 @@ def test_copies_become_rows(mixed):
 
 def test_sources_without_a_positive_weight_get_nothing(spark, docs):
     listed = [("rare", 1.0), ("alpha", None), ("Zulu", -1.0), ("absent", 5.0)]
-    sources = by_source(mix_sources(docs, small_table(spark, listed, "source string, weight double")))
+    weights = small_table(spark, listed, "source string, weight double")
+    sources = by_source(mix_sources(docs, weights))
     assert {row["copies"] for row in sources.pop("rare")} == {3}
     assert {row["copies"] for rows in sources.values() for row in rows} == {0}
 
