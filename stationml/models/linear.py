@@ -127,7 +127,9 @@ def _minimise(curvature: np.ndarray, pull: np.ndarray, lasso: float) -> np.ndarr
     return point
 
 
-def _relative_gap(curvature: np.ndarray, pull: np.ndarray, lasso: float, point: np.ndarray) -> float:
+def _relative_gap(
+    curvature: np.ndarray, pull: np.ndarray, lasso: float, point: np.ndarray
+) -> float:
     """A bound on how far a point lies above the minimum, as a share of all that a fit can gain."""
     slope = curvature @ point - pull
     downhill = np.where(point, np.abs(slope + lasso * np.sign(point)), np.abs(slope) - lasso)

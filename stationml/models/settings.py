@@ -51,9 +51,11 @@ class TreeSettings:
 
     def learner_params(self) -> dict[str, float]:
         """Bins and memory under their MLlib names, where they are not the defaults."""
-        chosen = {"maxBins": self.max_bins, "maxMemoryInMB": self.max_memory_mb}
-        defaults = (TreeSettings.max_bins, TreeSettings.max_memory_mb)
-        return {name: chosen[name] for name, usual in zip(chosen, defaults) if chosen[name] != usual}
+        chosen, usual = (
+            {"maxBins": one.max_bins, "maxMemoryInMB": one.max_memory_mb}
+            for one in (self, TreeSettings)
+        )
+        return {name: value for name, value in chosen.items() if value != usual[name]}
 
 
 @dataclass(frozen=True)

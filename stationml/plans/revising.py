@@ -77,8 +77,9 @@ class RevisableTable:
             self.pending.drop_partitions(months)
 
     def _revised(self, months: Collection[str] | None = None) -> DataFrame:
-        # Revisions are read first: if a compaction comes between, they are applied twice, not never.
-        revisions, stored = (_in_months(table.read(), months) for table in (self.pending, self.base))
+        # In this order, a compaction in between has revisions applied twice rather than lost.
+        revisions = _in_months(self.pending.read(), months)
+        stored = _in_months(self.base.read(), months)
         (size,) = revisions.agg(key_bytes()).first()
         return apply_revisions(stored, revisions, size) if size else stored
 

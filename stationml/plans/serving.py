@@ -58,7 +58,8 @@ def score_folder(
     """
     lines = Observation()
     reports = read_csv_folder(spark, input_path).observe(lines, F.count("*").alias("n"))
-    usable = clean(reports, ["file_name"], require_label=False, features=[*features, *model.features])
+    needed = [*features, *model.features]
+    usable = clean(reports, ["file_name"], require_label=False, features=needed)
     scored = with_prediction(usable, model)
     estimates = scored.select("file_name", *REPORT_KEY, LABEL, "prediction")
     written = write_table(estimates, output_folder, "estimates")

@@ -70,7 +70,8 @@ class StagedArchives:
         faults = self.staged.where(is_damaged | (F.size("unreadable") > 0)).select(
             F.col("archive_name").alias("faulty"), "status", "unreadable"
         )
-        (size,) = faults.agg(F.sum(F.octet_length("faulty") + 4 * F.size("unreadable") + 80)).first()
+        row_bytes = F.octet_length("faulty") + 4 * F.size("unreadable") + 80
+        (size,) = faults.agg(F.sum(row_bytes)).first()
         is_spoilt = (F.col("archive_name") == F.col("faulty")) & (
             is_damaged | F.array_contains("unreadable", F.col("member"))
         )

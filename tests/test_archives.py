@@ -148,8 +148,9 @@ def test_each_archive_is_opened_once(spark, tmp_path, monkeypatch, job):
 def test_archives_are_dealt_out_by_their_bytes(spark):
     megabytes = [90] + [1 + number % 5 for number in range(200)]
     rows = [(str(number), "", size << 20) for number, size in enumerate(megabytes)]
-    dealt = by_bytes(small_table(spark, rows, LISTING_SCHEMA)).withColumn("task", F.spark_partition_id())
-    *loads, largest = sorted(total >> 20 for _, total in dealt.groupBy("task").sum("size").collect())
+    dealt = by_bytes(small_table(spark, rows, LISTING_SCHEMA))
+    totals = dealt.groupBy(F.spark_partition_id()).sum("size").collect()
+    *loads, largest = sorted(total >> 20 for _, total in totals)
     assert largest == 90 and max(loads) <= 16 + 5 and sum(loads) == 600
 
 

@@ -1,5 +1,7 @@
 """The command line, from uploaded archives to an exported model."""
 
+import gzip
+
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -31,6 +33,19 @@ def test_the_commands_work_on_each_others_output(spark, tmp_path, capsys):
     assert PipelineModel.load(f"{out}/mllib").stages[-1].numFeatures == 12
 
 
+def test_trees_on_chosen_features_are_fitted_and_applied_by_wildcard_and_file(
+    spark, tmp_path, capsys
+):
+    content = csv_bytes([one | {"slp": "99999,9"} for one in weather(100)])
+    inbox = write_files(tmp_path / "in", {"a.csv": content, "b.csv.gz": gzip.compress(content)})
+    settings = ["--features", "hour", "dew_point", "--num-trees", "1", "--max-bins", "8"]
+    main(["fit", f"{inbox}/*.csv", f"{tmp_path}/model", *settings])
+    main(["score", f"{tmp_path}/model", f"{inbox}/b.csv.gz", f"{tmp_path}/estimates"])
+    assert spark.read.parquet(f"{tmp_path}/estimates").count() == 100
+    main(["audit", f"{inbox}/*.gz"])
+    assert "|b.csv.gz |ok    |100 " in capsys.readouterr().out
+
+
 def test_a_setting_without_a_value_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["--conf", "spark.checkpoint.dir", "profile", "reports"])

@@ -62,7 +62,8 @@ def test_models_too_large_for_a_task_give_the_same_results_in_one_pass(
     for table, same in zip(mapped, expected):
         assert_same_rows(table, same)
     assert plan(mapped[0]).count(") ArrowEvalPython") == 1
-    assert len(cloudpickle.dumps(shipping.ship(rows.sparkSession, [saved_models["forest_deep"]]))) < 1e5
+    loader = shipping.ship(rows.sparkSession, [saved_models["forest_deep"]])
+    assert len(cloudpickle.dumps(loader)) < 100_000
 
 
 def test_a_csv_folder_is_scored_with_or_without_temperatures(

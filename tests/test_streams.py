@@ -79,7 +79,9 @@ def test_every_message_ends_once_in_the_clean_table_or_the_quarantine(run_in_wav
 
 
 @pytest.mark.parametrize("inline_nodes", [shipping.MAX_INLINE_NODES, 10])
-def test_every_usable_delivery_is_scored(run_in_waves, deliveries, model, monkeypatch, inline_nodes):
+def test_every_usable_delivery_is_scored(
+    run_in_waves, deliveries, model, monkeypatch, inline_nodes
+):
     monkeypatch.setattr(shipping, "MAX_INLINE_NODES", inline_nodes)
     (table,) = run_in_waves(lambda stream, folder: scoring.start_scoring(stream, model, folder))
     assert_same_rows(table, scoring.score_messages(deliveries, model))

@@ -97,7 +97,7 @@ def test_a_forest_stays_within_the_training_temperatures(pinned, inputs):
 
 
 def test_pinned_rows_spread_copies_and_leave_no_files(spark, weather_rows):
-    copies = weather_rows.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(90_500))))
+    copies = weather_rows.limit(1).select("*", F.explode(F.sequence(F.lit(1), F.lit(90_500))))
     rows = weather_rows.select(*VARIABLES).union(copies.select(*VARIABLES))
     before = set(Path(shared_folder(spark)).rglob("rdd-*"))
     with PinnedRows.of(rows, 91_400) as spread:
@@ -180,7 +180,8 @@ def test_early_stopping_ends_at_the_first_small_gain_in_any_unit(pinned, inputs)
     fitting = replace(pinned, rows=pinned.rows.where(~validates))
     longer = fit_trees(fitting, replace(settings, num_trees=len(kept.trees) + 1))
     np.testing.assert_allclose(longer.first(len(kept.trees)).predict(inputs), kept.predict(inputs))
-    scores = by(measure(pinned.rows.where(validates), {"kept": kept, "longer": longer}), "model_name")
+    models = {"kept": kept, "longer": longer}
+    scores = by(measure(pinned.rows.where(validates), models), "model_name")
     assert scores["kept"]["rmse"] ** 2 < 1.01 * scores["longer"]["rmse"] ** 2
 
 

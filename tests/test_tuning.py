@@ -72,8 +72,8 @@ def test_fold_scores_equal_those_of_mllib(weather_rows, folds, param, candidates
 
 
 def test_every_forest_candidate_scores_as_its_own_fit(weather_rows):
-    candidates, train = grid(Forest, num_trees=[20, 22], max_depth=[1, 2]), training_set(weather_rows)
-    fold_0, fold_1 = (train.where(fold() == number) for number in (0, 1))
+    candidates = grid(Forest, num_trees=[20, 22], max_depth=[1, 2])
+    fold_0, fold_1 = (training_set(weather_rows).where(fold() == number) for number in (0, 1))
     scores = fold_scores(parted(weather_rows), candidates).collect()
     expected = [rmse_of(candidate, fold_1, fold_0) for candidate in candidates]
     assert [score.rmse_fold_0 for score in scores] == pytest.approx(expected)
