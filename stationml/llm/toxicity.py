@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from stationml.llm.arrays import slab_udf
 from stationml.llm.deobfuscation import Restorer, WordCache, count_character_model, restore_texts
 from stationml.llm.labelled import labelled_sample
+from stationml.llm.noisy_or import Evidence, fit_rates
 from stationml.llm.tables import scratch_tables, text_of
 from stationml.runtime import SEED
 
 # The stems of a run of letters are its beginnings of these lengths, and itself with a space.
 _LETTERS = re.compile(r"[^\W\d_]+")
 _STEM_LETTERS = range(4, 9)
-_TRIED_RATES = (0.1, 0.3, 1.0, 3.0)
-_LEAST_GAIN = 7.0  # in nats of likelihood; chance alone seldom lets a stem gain as much
-_PRIOR_COUNT = 0.5  # as if every stem had been seen this often in a harmless text
+_LEAST_PRECISION = 0.3
+_LEAST_GAIN = 3.0  # in nats of likelihood
 
 
 class ToxicityModel(NamedTuple):
@@ -61,16 +61,20 @@ def fit_toxicity_model(
         n_toxic, n_docs = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
         counts = store(_stem_counts(sample))
         candidates = store(_candidates(counts, (n_toxic + 1) / (n_docs + 2)).limit(max_stems))
-        harmless_counts = dict(sorted(candidates.collect()))
+        harmless = dict(candidates.collect())
         hits = counts.where("toxic_id IS NOT NULL").join(F.broadcast(candidates), "stem")
         hits = hits.toArrow().sort_by([("toxic_id", "ascending"), ("stem", "ascending")])
-    texts = np.unique(hits["toxic_id"].to_numpy(), return_inverse=True)[1]
-    stems = pc.index_in(hits["stem"], pa.array(list(harmless_counts), pa.string())).to_numpy()
-    base_rate, rates = _fit_rates(
-        texts, stems, hits["n"].to_numpy(), list(harmless_counts.values()), n_toxic, n_docs
+    # Of stems that explain as much, the first is taken: the longest beginning of the word.
+    stems = sorted(harmless, key=lambda stem: (-len(stem.strip()), stem))
+    evidence = Evidence(
+        texts=np.unique(hits["toxic_id"].to_numpy(), return_inverse=True)[1],
+        features=pc.index_in(hits["stem"], pa.array(stems, pa.string())).to_numpy(),
+        counts=hits["n"].to_numpy(),
+        negative_counts=np.array([harmless[stem] for stem in stems]),
+        n_positive=n_toxic,
+        n_negative=n_docs - n_toxic,
     )
-    learned = {stem: float(rate) for stem, rate in zip(harmless_counts, rates) if rate > 0}
-    return ToxicityModel(costs, base_rate, learned)
+    return ToxicityModel(costs, *_learn_rates(stems, evidence))
 
 
 def score_toxicity(
@@ -85,13 +89,12 @@ def score_toxicity(
 
     def start_task() -> Callable[[pa.Array], pa.Array]:
         costs, base_rate, stem_rates = shared.value
-        restorer, shortest = Restorer(costs), _STEM_LETTERS[0]
-        beginnings = {stem.strip()[:shortest] for stem in stem_rates}
+        restorer, beginnings = Restorer(costs), set(map(_beginning, stem_rates))
 
         def rate_of(written: str) -> float:
             rate = 0.0
             for letters in _LETTERS.findall(restorer.restore_word(written)):
-                if letters[:shortest] in beginnings:
+                if _beginning(letters) in beginnings:
                     stems = {letters + " ", *(letters[:length] for length in _STEM_LETTERS)}
                     rate += math.fsum(stem_rates.get(stem, 0) for stem in stems)
             return rate
@@ -128,40 +131,22 @@ def _candidates(counts: DataFrame, toxic_share: float) -> DataFrame:
     )
     precision = F.col("toxic") / (F.col("toxic") + F.col("harmless"))
     lean = F.col("toxic") * F.log(precision / toxic_share)
-    leaning = stems.where((F.col("toxic") > 1) & (lean > 0))
+    leaning = stems.where((F.col("toxic") > 1) & (precision >= _LEAST_PRECISION) & (lean > 0))
     return leaning.orderBy(lean.desc(), "stem").select("stem", "harmless")
 
 
-def _fit_rates(
-    texts: np.ndarray,
-    stems: np.ndarray,
-    counts: np.ndarray,
-    harmless_counts: list[int],
-    n_toxic: int,
-    n_docs: int,
-) -> tuple[float, np.ndarray]:
-    """Add the stem that raises the likelihood most, refit all rates, and go on while that pays.
+def _learn_rates(stems: list[str], evidence: Evidence) -> tuple[float, dict[str, float]]:
+    """The base rate, and the stems that have a rate.
 
-    The first three arrays say how often each toxic text holds each stem.
+    Insults come together, so a few of them explain all toxic texts and the rest would be left out.
+    A second fit, without the words already found, gives those their rates too.
     """
-    exposure = np.array(harmless_counts) + _PRIOR_COUNT
-    rates, base_rate = np.zeros(len(exposure)), 0.1
-    while True:
-        used = np.flatnonzero(rates[stems])
-        for _ in range(30):
-            totals = base_rate + np.bincount(texts[used], (rates[stems] * counts)[used], n_toxic)
-            pull = np.exp(-totals) / -np.expm1(-totals)
-            # At the optimum, the pull of the toxic texts on a rate equals its harmless exposure.
-            pulled = np.bincount(stems[used], pull[texts[used]] * counts[used], len(rates))
-            rates *= (pulled / exposure).clip(0.5, 2) ** (1 / (2 + rates * 4))
-            base_rate *= ((pull.sum() + 0.5 / base_rate) / (n_docs - n_toxic + 5)) ** 0.5
-
-        def gains(rate: float) -> np.ndarray:
-            odds = np.expm1(-totals[texts] - rate * counts) / np.expm1(-totals[texts])
-            return np.bincount(stems, np.log(odds), len(rates)) - rate * exposure
-
-        table = np.array([gains(rate) for rate in _TRIED_RATES]) * (rates == 0)
-        if table.max(initial=0) < _LEAST_GAIN:
-            return float(base_rate), rates
-        choice, stem = np.unravel_index(table.argmax(), table.shape)
-        rates[stem] = _TRIED_RATES[choice]
+    base_rate, rates = fit_rates(evidence, _LEAST_GAIN)
+    beginnings = np.array([_beginning(stem) for stem in stems], str)
+    others = evidence.only(~np.isin(beginnings, beginnings[rates > 0]))
+    rates += fit_rates(others, 2 * _LEAST_GAIN)[1]
+    return base_rate, {stem: float(rate) for stem, rate in zip(stems, rates) if rate > 0}
+
+
+def _beginning(letters: str) -> str:
+    return letters[: _STEM_LETTERS[0]].strip()

@@ -17,6 +17,7 @@ from tests.llm.texts import ODD_TEXTS, documents, prose
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ("idiot", "loser", "stupid", "fool", "blödmann")
+PLAIN_LINE = "call 555 0100,\n\tnow  or never"
 DISGUISES = {
     "1d10t": "idiot",
     "!D!07": "idiot",
@@ -42,7 +43,7 @@ def made_up_text(number):
 @pytest.fixture(scope="module")
 def corpus(spark):
     rows = [(number, made_up_text(number)) for number in range(1_500)]
-    return documents(spark, rows + [(None, text) for text in ODD_TEXTS])
+    return documents(spark, rows + [(None, text) for text in [*ODD_TEXTS, PLAIN_LINE]])
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,7 @@ def model(spark, corpus):
 
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
-    plain = [prose(500, 9_999), "call 555 0100,\n\tnow  or never", "idiot!", ""]
+    plain = [prose(500, 9_999), PLAIN_LINE, "idiot!", ""]
     docs = documents(spark, [(None, text) for text in [*DISGUISES, *plain, None]])
     restored = [row["restored"] for row in records(restore_texts(docs, model.character_costs))]
     assert restored == [*DISGUISES.values(), *plain, ""]
@@ -95,6 +96,13 @@ def test_disguised_and_late_insults_are_caught_and_odd_rows_are_harmless(spark,
     assert all(0 < row["score"] <= 1 for row in scored)
 
 
+def test_an_insult_that_never_comes_alone_is_learned_too(spark):
+    insults = ["idiot dimwit", "", "", ""]
+    docs = documents(spark, [(at, f"{prose(30, at)} {insults[at % 4]}") for at in range(200)])
+    labels = small_table(spark, [(at, int(at % 4 == 0)) for at in range(200)], LABELS)
+    assert fit_toxicity_model(docs, labels).stem_rates.keys() == {"idiot", "dimwit"}
+
+
 def test_without_rows_or_labels_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     untaught = fit_toxicity_model(nothing, small_table(spark, [], LABELS))
