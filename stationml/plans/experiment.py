@@ -30,7 +30,7 @@ from stationml.operators.splitting import (
     with_split,
 )
 from stationml.operators.tuning import Tuned, cross_validation, tune, tune_families
-from stationml.plans.export import chosen, export_results
+from stationml.plans.export import chosen, export_results, require_exportable
 from stationml.plans.ingest import ingest_archives
 from stationml.plans.progress import Progress, fingerprint
 from stationml.runtime import small_table
@@ -51,6 +51,7 @@ def experiment_on_rows(
     If a fold or the test set is empty, nothing is written and there are no rows.
     """
     require_columns(rows, [*CLEAN_COLUMNS, "split"])
+    require_exportable(rows.sparkSession, output_folder, by_family(candidates))
     results = []
     with cached_parts(rows, fold_part()) as data:
         if data.has(*fold_names(), TEST):
@@ -93,6 +94,7 @@ def resumable_experiment(
     families = by_family(candidates)
     if stop_after is not None and stop_after not in families:
         raise ValueError(f"stop_after must be one of {', '.join(families)}")
+    require_exportable(spark, output_folder, families)
     stages = f"{output_folder}/stages"
     identity = {
         "input": fingerprint(stored_checksums(list_archives(spark, archive_folder))),

@@ -9,7 +9,7 @@
 """
 
 import operator
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -24,10 +24,10 @@ from stationml.operators.residuals import sample_residuals
 from stationml.operators.scoring import with_prediction
 from stationml.operators.splitting import TEST, TRAIN, fold_names
 from stationml.operators.tuning import Tuned
-from stationml.runtime import in_parallel, small_table
+from stationml.runtime import in_parallel
 from stationml.sources import reports, storage
 from stationml.sources.model_store import save_model
-from stationml.sources.outputs import output_kind, replace_output, require_replaceable
+from stationml.sources.outputs import replace_output, require_replaceable
 
 _REPORTS = {
     Linear.family: ("coefficients", "residuals"),
@@ -41,13 +41,27 @@ def chosen(results: Sequence[Tuned]) -> Tuned:
     return min(results, key=lambda tuned: (tuned.rmse_validation, tuned.settings.family))
 
 
+def require_exportable(spark: SparkSession, folder: str, families: Collection[str]) -> None:
+    """Refuse a folder in which these families' export would leave stale reports, or replace data.
+
+    Reports of other families would pass for part of the new run, and are not this job's to remove.
+    """
+    others = {f"{one}_{name}" for one in _REPORTS if one not in families for name in _REPORTS[one]}
+    if stale := sorted(name for name in others if storage.exists(spark, f"{folder}/{name}")):
+        raise FileExistsError(
+            f"{folder} holds {', '.join(stale)} from a run with other families;"
+            " move them away or choose another folder"
+        )
+    require_replaceable(spark, f"{folder}/model", "model")
+
+
 def export_results(
     data: PartedRows, results: Sequence[Tuned], folder: str, train_share: float | None
 ) -> None:
     """Write all outputs, replacing earlier ones. A write that fails fails the job.
 
-    The model is replaced last, so it stays as it was if anything fails. Reports that an earlier
-    run left for other families are emptied. Without a ``train_share``, the rows are counted.
+    The model is replaced last, so it stays as it was if anything fails. Without a ``train_share``,
+    the split that the metrics state is counted from the rows.
     """
     spark, families = data.spark, [tuned.settings.family for tuned in results]
     if train_share is None:
@@ -59,25 +73,15 @@ def export_results(
     ]
     writes = [
         partial(reports.write_metrics, spark, scores, f"{folder}/metrics", data_split=data_split),
-        partial(_empty_stale_reports, spark, folder, families),
         *(write for tuned in results for write in _report_writes(data, tuned.model, folder)),
     ]
-    require_replaceable(spark, f"{folder}/model", "model")
+    require_exportable(spark, folder, families)
     storage.update_json(spark, f"{folder}/status.json", {"complete": False})
     in_parallel(spark, operator.call, writes)
     save_model(spark, chosen(results).model, f"{folder}/model")
     storage.update_json(spark, f"{folder}/status.json", {"complete": True, "families": families})
 
 
-def _empty_stale_reports(spark: SparkSession, folder: str, families: Sequence[str]) -> None:
-    # A partitioned write of no rows leaves no data file at all.
-    nothing = small_table(spark, [], "part int, value int")
-    for family in _REPORTS.keys() - set(families):
-        for report in (f"{folder}/{family}_{name}" for name in _REPORTS[family]):
-            if (kind := output_kind(spark, report)) in ("report", "residuals"):
-                replace_output(nothing, report, kind, partition_by=["part"])
-
-
 def _report_writes(data: PartedRows, model: Model, folder: str) -> Iterator[Callable[[], None]]:
     """The writes of one family's reports, not yet started."""
     prefix = f"{folder}/{model.family}"

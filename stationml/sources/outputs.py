@@ -8,7 +8,7 @@ from stationml.sources import storage
 
 # What Spark and MLlib put into an output folder: hidden, part, partition and pipeline entries.
 _OUTPUT_ENTRIES = "{_*,.*.crc,.*.tmp,part-*,*=*,metadata,stages}"
-_LEFTOVERS = "{_temporary,.*.tmp}"  # all that a write leaves if it is stopped before its end
+_LEFTOVERS = "{.*.tmp,.*.crc}"  # all that a write leaves if it is stopped before its marker
 _MARKER = "_KIND"
 
 _WRITERS_PER_CORE = 3
@@ -59,10 +59,14 @@ def replace_output(
     **options: object,
 ) -> None:
     """Write a table in place of an earlier output of the same kind. A failed write raises."""
-    require_replaceable(table.sparkSession, folder, kind)
-    writer = partitioned_writer(table, partition_by).format(file_format).mode("overwrite")
+    spark = table.sparkSession
+    require_replaceable(spark, folder, kind)
+    # A new folder is marked first, so that a rerun can replace whatever a stop leaves in it.
+    mode = "overwrite" if output_kind(spark, folder) else "append"
+    mark_output(spark, folder, kind)
+    writer = partitioned_writer(table, partition_by).format(file_format).mode(mode)
     writer.options(partitionOverwriteMode="static", **options).save(folder)
-    mark_output(table.sparkSession, folder, kind)
+    mark_output(spark, folder, kind)
 
 
 def write_table(table: DataFrame, folder: str, kind: str) -> DataFrame:

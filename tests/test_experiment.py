@@ -106,25 +106,30 @@ def test_every_report_is_written(spark, finished):
     assert sampled == pytest.approx(summary["linear"]["n_test"] / 10, abs=17)
 
 
-def test_a_rerun_states_its_own_split_and_leaves_no_stale_report(
+def test_a_rerun_states_its_own_split_and_never_leaves_stale_reports(
     spark, weather_rows, tmp_path, monkeypatch
 ):
+    def run(*candidates):
+        rows = with_split(weather_rows, train_buckets=9_000)
+        experiment.experiment_on_rows(rows, str(tmp_path), candidates)
+
     def status():
         return json.loads((tmp_path / "status.json").read_text())
 
-    rows = with_split(weather_rows, train_buckets=9_000)
-    experiment.experiment_on_rows(rows, str(tmp_path), [Boosted(1, 1)])
+    run(Linear())
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(reports, "write_coefficients", stop)
-        experiment.experiment_on_rows(rows, str(tmp_path), [Linear()])
+        patch.setattr(reports, "write_curve", stop)
+        run(Linear(), Boosted(1, 4))
     assert status() == {"complete": False}
-    assert load_model(spark, f"{tmp_path}/model").family == "boosted"
+    assert load_model(spark, f"{tmp_path}/model").family == "linear"
 
-    experiment.experiment_on_rows(rows, str(tmp_path), [Linear()])
-    assert status() == {"complete": True, "families": ["linear"]}
-    assert list(tmp_path.glob("boosted_*/**/part-*")) == []
-    (record,) = read_metrics(spark, f"{tmp_path}/metrics").collect()
-    assert (record.model, record.data_split) == ("linear", "90/10")
+    run(Linear(), Boosted(1, 4))
+    with pytest.raises(FileExistsError, match="boosted_curve, boosted_importances"):
+        run(Linear())
+    assert status() == {"complete": True, "families": ["linear", "boosted"]}
+    assert load_model(spark, f"{tmp_path}/model").family == "boosted"
+    metrics = records(read_metrics(spark, f"{tmp_path}/metrics"))
+    assert [record["data_split"] for record in metrics] == ["90/10"] * 2
 
 
 def test_a_failed_write_fails_the_experiment(spark, tmp_path):
