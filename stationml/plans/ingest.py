@@ -1,5 +1,6 @@
 """Jobs that bring raw reports into stored tables and keep those tables up to date."""
 
+import operator
 from collections.abc import Mapping
 from functools import reduce
 
@@ -30,8 +31,11 @@ def ingest_archives(spark: SparkSession, archive_folder: str, output_folder: str
     with scratch_folder(spark, "archives") as staging:
         staged = stage_archives(list_archives(spark, archive_folder), staging)
         damaged = staged.verdicts().where(F.col("status") == DAMAGED).select("archive_name")
-        replace_output(damaged, f"{output_folder}/damaged", "list of damaged archives")
-        return write_table(staged.reports(), f"{output_folder}/raw", "raw reports")
+        writes = (
+            lambda: write_table(staged.reports(), f"{output_folder}/raw", "raw reports"),
+            lambda: replace_output(damaged, f"{output_folder}/damaged", "list of damaged archives"),
+        )
+        return in_parallel(spark, operator.call, writes)[0]
 
 
 def sort_out_reports(reports: DataFrame, output_folder: str) -> tuple[DataFrame, DataFrame]:
