@@ -9,9 +9,8 @@ import base64
 import itertools
 import pickle
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,17 +18,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationml.llm.arrays import SLAB_BYTES, lists_of, offsets_of, slab_bounds, slab_udf
+from stationml.llm.arrays import SLAB_BYTES, lists_of, offsets_of, slab_bounds, slabs
 from stationml.llm.merge_replay import MergeTable, replay_merges
-from stationml.llm.tables import text_of
+from stationml.llm.tables import spare_name, text_of
 
 # How GPT-2 style vocabularies cut a text into words: contractions, letters, digits, the rest.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_TOKENS = 1 << 21  # bounds what is broadcast; the largest public vocabularies have an eighth
+REPLAY_BYTES = 8 << 20
+
+_WORDS_PER_SLAB = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -58,20 +60,20 @@ def encode(
     vocabulary: Vocabulary,
     text_col: str = "text",
     ids_col: str = "token_ids",
-    replay_bytes: int = 8 << 20,
+    replay_bytes: int = REPLAY_BYTES,
 ) -> DataFrame:
     """Add the token ids of each whole text, as tiktoken gives them without special tokens.
 
     Null and empty texts give no ids, and repeated rows give the same ones. Merges are replayed
     over about ``replay_bytes`` of text at a time: more is faster and takes more memory.
     """
-    # Pickled like a task, the tables bring their classes along.
-    tables = cloudpickle.dumps((vocabulary, MergeTable(vocabulary.ranks)))
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
-    ids = slab_udf(
-        lambda: partial(_encode_texts, *pickle.loads(shared.value)), "array<int>", replay_bytes
-    )
-    return docs.withColumn(ids_col, ids(text_of(text_col)))
+    load_codec = _broadcast_codec(docs.sparkSession, vocabulary)
+
+    @F.arrow_udf("array<int>")
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return load_codec().encode(batches, replay_bytes)
+
+    return docs.withColumn(ids_col, to_ids(text_of(text_col)))
 
 
 def decode(
@@ -84,45 +86,91 @@ def decode(
 
     The result is null for a null list, and for one with a null or an id outside the vocabulary.
     """
-    tokens = [None] * (max(vocabulary.ranks.values()) + 2)
-    for token, rank in vocabulary.ranks.items():
-        tokens[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.binary()))
+    load_codec = _broadcast_codec(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        slabs = itertools.starmap(slice, slab_bounds(sizes, SLAB_BYTES))
-        return pa.concat_arrays([_decode_lists(shared.value, lists[at], sizes[at]) for at in slabs])
+    def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = load_codec()
+        for lists in batches:
+            for start, stop in slab_bounds(_sizes(lists), SLAB_BYTES):
+                yield codec.decode(lists[start:stop])
 
     return encoded.withColumn(bytes_col, to_bytes(ids_col))
 
 
-def _encode_texts(vocabulary: Vocabulary, merges: MergeTable, texts: pa.Array) -> pa.Array:
-    split = regex.compile(vocabulary.pattern).findall
-    numbers = defaultdict(itertools.count().__next__)
-    documents = [
-        np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts
-    ]
-    words = [word.encode() for word in numbers]
-    numbers.clear()
-
-    # A word that is itself a token is taken whole, whether or not merges would arrive at it.
-    own_rank = np.array([vocabulary.ranks.get(word, -1) for word in words], np.int32)
-    is_token = own_rank >= 0
-    merged = lists_of(*replay_merges(list(itertools.compress(words, ~is_token)), merges))
-    single = lists_of(own_rank[is_token], np.arange(is_token.sum() + 1))
-    row = np.where(is_token, len(merged) + np.cumsum(is_token), np.cumsum(~is_token)) - 1
-
-    in_order = pa.concat_arrays([merged, single]).take(row[np.concatenate(documents)])
-    first_words = offsets_of(np.array([len(document) for document in documents]))
-    return lists_of(in_order.values, in_order.offsets.to_numpy()[first_words])
-
-
-def _decode_lists(tokens: pa.Array, lists: pa.Array, sizes: np.ndarray) -> pa.Array:
-    """Join the tokens of each list. The last of ``tokens`` is null and stands for unknown ids."""
-    unknown = len(tokens) - 1
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    pieces = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-    joined = pc.binary_join(lists_of(pieces, offsets_of(sizes)), b"")
-    return pc.if_else(lists.is_valid(), joined, None)
+def encode_and_decode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_col: str = "text",
+    replay_bytes: int = REPLAY_BYTES,
+) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task and so with far less memory."""
+    load_codec = _broadcast_codec(docs.sparkSession, vocabulary)
+    names = ["token_ids", "decoded"]
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = load_codec()
+        for lists in codec.encode(batches, replay_bytes):
+            yield pa.StructArray.from_arrays([lists, codec.decode(lists)], names)
+
+    both = spare_name(docs, "coded")
+    coded = docs.withColumn(both, there_and_back(text_of(text_col)))
+    return coded.withColumns({name: F.col(both)[name] for name in names}).drop(both)
+
+
+def _broadcast_codec(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], "_Codec"]:
+    # Pickled like a task, the codec brings its classes along.
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(_Codec(vocabulary)))
+    return lambda: pickle.loads(shared.value)
+
+
+class _Codec:
+    """A vocabulary in the forms that a task works with."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary, self._merges = vocabulary, MergeTable(vocabulary.ranks)
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        self._unknown = max(by_id) + 1
+        self._tokens = pa.array(map(by_id.get, range(self._unknown + 1)), pa.binary())
+
+    def encode(self, batches: Iterator[pa.Array], replay_bytes: int) -> Iterator[pa.Array]:
+        """The ids of all texts in their order, a small slab at a time."""
+        for texts in (slab for batch in batches for slab in slabs(batch, replay_bytes)):
+            documents, words = self._split(texts)
+            tokens = self._encode_words(words)
+            del words
+            sizes = np.array([len(document) for document in documents])
+            for start, stop in slab_bounds(sizes, _WORDS_PER_SLAB):
+                in_order = tokens.take(np.concatenate(documents[start:stop]))
+                offsets = in_order.offsets.to_numpy()[offsets_of(sizes[start:stop])]
+                yield lists_of(in_order.values, offsets)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The joined tokens of each list of ids."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        pieces = self._tokens.take(np.where((ids < 0) | (ids > self._unknown), self._unknown, ids))
+        joined = pc.binary_join(lists_of(pieces, offsets_of(_sizes(lists))), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
+    def _split(self, texts: pa.Array) -> tuple[list[np.ndarray], list[bytes]]:
+        """Each text as the numbers of its words, and the distinct words."""
+        split = regex.compile(self._vocabulary.pattern).findall
+        numbers = defaultdict(itertools.count().__next__)
+        documents = [
+            np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts
+        ]
+        return documents, [word.encode() for word in numbers]
+
+    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+        # A word that is itself a token is taken whole, whether or not merges would arrive at it.
+        own_rank = np.array([self._vocabulary.ranks.get(word, -1) for word in words], np.int32)
+        is_token = own_rank >= 0
+        merged = lists_of(*replay_merges(list(itertools.compress(words, ~is_token)), self._merges))
+        single = lists_of(own_rank[is_token], np.arange(is_token.sum() + 1))
+        row = np.where(is_token, len(merged) + np.cumsum(is_token), np.cumsum(~is_token)) - 1
+        return pa.concat_arrays([merged, single]).take(row)
+
+
+def _sizes(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()

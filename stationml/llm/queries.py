@@ -59,9 +59,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         bounds = pairwise(lists.offsets.to_numpy())
         return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in bounds])
 
-    vocabulary = byte_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode_and_decode(docs, byte_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         digest("token_ids").alias("ids_sha256"),

@@ -59,7 +59,9 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
     for row in rows:
         assert row["token_ids"] == known.encode_ordinary(row["text"] or "")
         assert row["decoded"] == (row["text"] or "").encode()
-    assert "Exchange" not in plan(coded)
+    at_once = bpe.encode_and_decode(docs, vocabulary)
+    assert records(at_once) == rows
+    assert "Exchange" not in plan(coded) and plan(at_once).count("there_and_back(") == 1
 
 
 def test_null_and_unknown_ids_decode_to_null(spark):
