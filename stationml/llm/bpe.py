@@ -8,8 +8,9 @@ is shuffled, and only the vocabulary is broadcast.
 import base64
 import itertools
 import pickle
+import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -36,10 +37,14 @@ _WORDS_PER_SLAB = 1 << 17
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each token's bytes with its rank, which is also its id, and the pattern that finds words."""
+    """Each token's bytes with its rank, which is also its id, and the pattern that finds words.
+
+    ``markers`` are tokens that are cut out of a text first, and so merge with nothing around them.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
+    markers: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -47,6 +52,26 @@ class Vocabulary:
         ids = set(self.ranks.values())
         if len(ids) < len(self.ranks) or min(ids) < 0 or max(ids) >= MAX_TOKENS:
             raise ValueError(f"ranks must be distinct and lie between 0 and {MAX_TOKENS - 1}")
+        if not all(marker and marker.encode() in self.ranks for marker in self.markers):
+            raise ValueError("each marker must be a token, and not empty")
+
+    def with_markers(self, markers: Iterable[str]) -> "Vocabulary":
+        """The vocabulary with more markers. Those that are no token yet get the next ids."""
+        markers = tuple(dict.fromkeys([*self.markers, *markers]))
+        new = (token for token in map(str.encode, markers) if token not in self.ranks)
+        added = dict(zip(new, itertools.count(max(self.ranks.values()) + 1)))
+        return Vocabulary({**self.ranks, **added}, self.pattern, markers)
+
+    def splitter(self) -> Callable[[str], Iterable[str]]:
+        """A function that cuts a text into markers and words."""
+        words = regex.compile(self.pattern).findall
+        if not self.markers:
+            return words
+        longest_first = sorted(self.markers, key=len, reverse=True)
+        pieces = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split
+        return lambda text: itertools.chain.from_iterable(
+            (piece,) if at % 2 else words(piece) for at, piece in enumerate(pieces(text))
+        )
 
 
 def read_vocabulary(path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -67,7 +92,7 @@ def encode(
     Null and empty texts give no ids, and repeated rows give the same ones. Merges are replayed
     over about ``replay_bytes`` of text at a time: more is faster and takes more memory.
     """
-    load_codec = _broadcast_codec(docs.sparkSession, vocabulary)
+    load_codec = broadcast_codec(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,7 +111,7 @@ def decode(
 
     The result is null for a null list, and for one with a null or an id outside the vocabulary.
     """
-    load_codec = _broadcast_codec(encoded.sparkSession, vocabulary)
+    load_codec = broadcast_codec(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -105,7 +130,7 @@ def encode_and_decode(
     replay_bytes: int = REPLAY_BYTES,
 ) -> DataFrame:
     """`encode` and then `decode`, in one Python worker per task and so with far less memory."""
-    load_codec = _broadcast_codec(docs.sparkSession, vocabulary)
+    load_codec = broadcast_codec(docs.sparkSession, vocabulary)
     names = ["token_ids", "decoded"]
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
@@ -119,13 +144,14 @@ def encode_and_decode(
     return coded.withColumns({name: F.col(both)[name] for name in names}).drop(both)
 
 
-def _broadcast_codec(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], "_Codec"]:
+def broadcast_codec(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], "Codec"]:
+    """Send a vocabulary to the executors. A task calls the result to get its codec."""
     # Pickled like a task, the codec brings its classes along.
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(_Codec(vocabulary)))
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(Codec(vocabulary)))
     return lambda: pickle.loads(shared.value)
 
 
-class _Codec:
+class Codec:
     """A vocabulary in the forms that a task works with."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -133,8 +159,13 @@ class _Codec:
         by_id = {rank: token for token, rank in vocabulary.ranks.items()}
         self._unknown = max(by_id) + 1
         self._tokens = pa.array(map(by_id.get, range(self._unknown + 1)), pa.binary())
+        # Per id: the code points that begin in the token, and whether it begins within one.
+        self._extents = np.zeros((self._unknown, 2), np.int32)
+        for rank, token in by_id.items():
+            continues = [byte & 0xC0 == 0x80 for byte in token]
+            self._extents[rank] = continues.count(False), any(continues[:1])
 
-    def encode(self, batches: Iterator[pa.Array], replay_bytes: int) -> Iterator[pa.Array]:
+    def encode(self, batches: Iterable[pa.Array], replay_bytes: int) -> Iterator[pa.Array]:
         """The ids of all texts in their order, a small slab at a time."""
         for texts in (slab for batch in batches for slab in slabs(batch, replay_bytes)):
             documents, words = self._split(texts)
@@ -153,9 +184,15 @@ class _Codec:
         joined = pc.binary_join(lists_of(pieces, offsets_of(_sizes(lists))), b"")
         return pc.if_else(lists.is_valid(), joined, None)
 
+    def spans(self, ids: np.ndarray) -> np.ndarray:
+        """Rows of start and end, in code points, of one text's tokens. Some may share a point."""
+        begun, begins_within = self._extents[ids].T
+        ends = np.cumsum(begun, dtype=np.int32)
+        return np.stack([ends - begun - begins_within, ends]).T
+
     def _split(self, texts: pa.Array) -> tuple[list[np.ndarray], list[bytes]]:
         """Each text as the numbers of its words, and the distinct words."""
-        split = regex.compile(self._vocabulary.pattern).findall
+        split = self._vocabulary.splitter()
         numbers = defaultdict(itertools.count().__next__)
         documents = [
             np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts

@@ -4,32 +4,29 @@ A conversation is rendered whole and encoded once, with each token's place in th
 search over those places finds the tokens within the turns that are to be learned.
 """
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from stationml.batches import Batches
-from stationml.llm.arrays import SLAB_BYTES, batch_slabs
+from stationml.llm.arrays import batch_slabs
+from stationml.llm.bpe import REPLAY_BYTES, Codec, Vocabulary, broadcast_codec
 from stationml.llm.chat_template import CONTROL_STRINGS, Turn, render
 from stationml.llm.tables import salt, salt_count, text_of, write_and_read
 from stationml.runtime import work_folder
 
-MAX_TOKENIZER_BYTES = 64 << 20  # bounds what is broadcast
-
 _EXAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.struct({"range": pa.int64(), "piece": pa.int64()}),
+        "is_whole": pa.bool_(),
         "n_turns": pa.int64(),
         "text": pa.string(),
         "token_ids": pa.list_(pa.int32()),
@@ -38,23 +35,12 @@ _EXAMPLES = pa.schema(
     }
 )
 _CHARS_PER_TURN = 16  # about what a turn's marks take, so that empty turns fill a part too
-
-
-def chat_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer from its JSON, with each control string of the template as one more token."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.add_tokens(list(CONTROL_STRINGS))
-    # Its own special tokens are ordinary text, and a token's place includes its leading space.
-    tokenizer.encode_special_tokens = True
-    tokenizer.post_processor = None
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+_CHARS_PER_EXAMPLE = 128  # likewise, so that a task holds a bounded number of tiny examples
 
 
 def format_conversations(
     turns: DataFrame,
-    tokenizer_file: str | Path,
+    vocabulary: Vocabulary,
     loss_roles: Collection[str] = ("assistant",),
     loss_on_end: bool = False,
     part_turns: int = 4_096,
@@ -64,19 +50,18 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``n_turns``, the formatted ``text``, and per token its id, the
     code point at which it ends, and whether it is under the ``loss_mask``: the texts of
-    ``loss_roles``, and with ``loss_on_end`` the marks that close them.
+    ``loss_roles``, and with ``loss_on_end`` the marks that close them. The template's control
+    strings are one token each; those that the vocabulary lacks get the ids after its last.
 
     A conversation beyond ``part_turns`` or ``part_chars``, far more than a model reads at once, is
     cut between turns and spread over the tasks. Its rows, in the order of ``part``, join up to
-    exactly the text, tokens and mask of the whole.
+    exactly the text, tokens and mask of the whole. Any other has one row, which ``is_whole``.
 
     Null texts and roles are empty. Turns without a number come last; those with the same number
     are ordered by role and text, and repeated rows are repeated turns. Null is a ``conv_id`` like
     any other, and further columns are ignored.
     """
-    if Path(tokenizer_file).stat().st_size > MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{tokenizer_file} is too large for a tokenizer")
-    definition = turns.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    load_codec = broadcast_codec(turns.sparkSession, vocabulary.with_markers(CONTROL_STRINGS))
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
         F.col("turn").cast("bigint"),
@@ -88,8 +73,10 @@ def format_conversations(
         .repartition("conv_id", "range")
         .sortWithinPartitions("conv_id", "range", F.asc_nulls_last("turn"), "role", "text")
     )
-    examples = partial(_examples, definition, frozenset(loss_roles), loss_on_end, part_chars)
-    return ordered.mapInArrow(examples, from_arrow_schema(_EXAMPLES))
+    rendered = partial(_rendered, frozenset(loss_roles), loss_on_end, part_chars)
+    return ordered.mapInArrow(
+        lambda batches: _encoded(load_codec, rendered(batches)), from_arrow_schema(_EXAMPLES)
+    )
 
 
 def loss_mask(token_spans: np.ndarray, loss_spans: np.ndarray) -> np.ndarray:
@@ -110,7 +97,7 @@ def masked_text(text: str, token_ends: Sequence[int], mask: Sequence[bool]) -> s
 
 
 def _with_ranges(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Number the ``range`` of turns that a row lies in: 0, unless its conversation is long."""
+    """Number the ``range`` of turns that a row lies in: 0, unless its conversation ``is_long``."""
     extents = rows.groupBy("conv_id").agg(
         F.ceil(F.count("*") / part_turns).alias("n_ranges"),
         F.min("turn").cast("double").alias("first"),
@@ -128,51 +115,56 @@ def _with_ranges(rows: DataFrame, part_turns: int) -> DataFrame:
     first, n_ranges = F.col("first"), F.col("n_ranges")
     share = (F.col("turn") - first) / (F.col("last") - first + 1)
     number = F.when(first.isNull(), 0).otherwise(F.coalesce(F.floor(share * n_ranges), n_ranges))
-    return rows.join(salted, same, "left").select(*rows.columns, number.alias("range"))
+    return rows.join(salted, same, "left").select(
+        *rows.columns, number.alias("range"), n_ranges.isNotNull().alias("is_long")
+    )
 
 
-def _pieces(rows: Iterable[dict], part_chars: int) -> Iterator[list[Turn]]:
-    """Consecutive turns, about ``part_chars`` at a time."""
-    piece, chars = [], 0
+def _pieces(rows: Iterable[dict], chars: int, extra: int) -> Iterator[tuple[list[dict], bool]]:
+    """Runs of rows with about ``chars`` of text, counting ``extra`` a row, and which is last."""
+    piece, held = [], 0
     for row in rows:
-        if chars >= part_chars:
-            yield piece
-            piece, chars = [], 0
-        piece.append((row["role"], row["text"]))
-        chars += len(row["text"]) + _CHARS_PER_TURN
-    yield piece
-
-
-def _examples(
-    definition: Broadcast,
-    loss_roles: frozenset[str],
-    loss_on_end: bool,
-    part_chars: int,
-    batches: Batches,
-) -> Batches:
-    tokenizer = chat_tokenizer(definition.value)
-
-    def example(turns: list[Turn], begin: bool) -> dict:
-        text, spans = render(turns, begin)
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        token_spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2)
-        learned = np.array(spans)[[role in loss_roles for role, _ in turns]]
-        return {
-            "n_turns": len(turns),
-            "text": text,
-            "token_ids": np.array(encoding.ids, np.int32),
-            "token_ends": token_spans[:, 1].copy(),
-            "loss_mask": loss_mask(token_spans, learned[:, [0, 2 if loss_on_end else 1]]),
-        }
-
+        if held >= chars:
+            yield piece, False
+            piece, held = [], 0
+        piece.append(row)
+        held += len(row["text"]) + extra
+    if piece:
+        yield piece, True
+
+
+def _rendered(
+    loss_roles: frozenset[str], loss_on_end: bool, part_chars: int, batches: Batches
+) -> Iterator[dict]:
+    """The examples of a task's sorted turns, still without tokens, and their ``loss_spans``."""
     rows = (row for slab in batch_slabs(batches, "text") for row in slab.to_pylist())
-    ready, chars = [], 0
-    for (conv_id, turn_range), group in groupby(rows, itemgetter("conv_id", "range")):
-        for number, turns in enumerate(_pieces(group, part_chars)):
-            part = (turn_range, number)
-            ready.append({"conv_id": conv_id, "part": part} | example(turns, part == (0, 0)))
-            chars += len(ready[-1]["text"])
-            if chars >= SLAB_BYTES:
-                yield pa.RecordBatch.from_pylist(ready, _EXAMPLES)
-                ready, chars = [], 0
-    yield pa.RecordBatch.from_pylist(ready, _EXAMPLES)
+    place = itemgetter("conv_id", "range", "is_long")
+    for (conv_id, turn_range, is_long), group in groupby(rows, place):
+        for number, (piece, is_last) in enumerate(_pieces(group, part_chars, _CHARS_PER_TURN)):
+            turns: list[Turn] = [(row["role"], row["text"]) for row in piece]
+            text, spans = render(turns, begin=turn_range == number == 0)
+            learned = np.array(spans)[[role in loss_roles for role, _ in turns]]
+            yield {
+                "conv_id": conv_id,
+                "part": (turn_range, number),
+                "is_whole": not is_long and number == 0 and is_last,
+                "n_turns": len(turns),
+                "text": text,
+                "loss_spans": learned[:, [0, 2 if loss_on_end else 1]],
+            }
+
+
+def _encoded(load_codec: Callable[[], Codec], examples: Iterable[dict]) -> Batches:
+    """Encode many examples in one replay of the merges, and align each with its loss spans."""
+    codec = load_codec()
+
+    def aligned(example: dict, ids: np.ndarray) -> dict:
+        spans = codec.spans(ids)
+        mask = loss_mask(spans, example["loss_spans"])
+        return example | {"token_ids": ids, "token_ends": spans[:, 1], "loss_mask": mask}
+
+    for held, _ in _pieces(examples, REPLAY_BYTES, _CHARS_PER_EXAMPLE):
+        texts, waiting = pa.array([example["text"] for example in held]), iter(held)
+        for lists in codec.encode([texts], REPLAY_BYTES):
+            ready = [aligned(next(waiting), ids.values.to_numpy()) for ids in lists]
+            yield pa.RecordBatch.from_pylist(ready, _EXAMPLES)

@@ -7,12 +7,14 @@ from collections import defaultdict
 from itertools import compress
 
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from stationml.llm.chat import chat_tokenizer, format_conversations, masked_text
+from stationml.llm.chat import format_conversations, masked_text
 from stationml.llm.chat_template import CONTROL_STRINGS, escape, read_turns, render, unescape
-from stationml.llm.queries import tokenizer_file
+from stationml.llm.queries import byte_vocabulary, tokenizer_file
 from stationml.runtime import small_table
 from tests.comparing import records
 from tests.llm.texts import ODD_TEXTS, prose
@@ -35,8 +37,16 @@ ROWS = [
 
 
 @pytest.fixture(scope="module")
-def definition():
-    return tokenizer_file("byte_bpe_50k.json")
+def vocabulary():
+    return byte_vocabulary()
+
+
+@pytest.fixture(scope="module")
+def tokenizer(vocabulary):
+    marks = {mark: 50_256 + at for at, mark in enumerate(CONTROL_STRINGS)}
+    return tiktoken.Encoding(
+        "chat", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens=marks
+    )
 
 
 def table(spark, rows):
@@ -60,9 +70,8 @@ def test_any_turns_can_be_read_back(turns):
 
 
 @pytest.mark.parametrize("limits", [{}, {"part_turns": 7, "part_chars": 90}], ids=["whole", "cut"])
-def test_tokens_and_mask_are_those_of_the_whole_conversation(spark, definition, limits):
-    tokenizer = chat_tokenizer(definition.read_text())
-    conversations = by_conversation(format_conversations(table(spark, ROWS), definition, **limits))
+def test_tokens_and_mask_are_those_of_the_whole_conversation(spark, vocabulary, tokenizer, limits):
+    conversations = by_conversation(format_conversations(table(spark, ROWS), vocabulary, **limits))
     assert (len(conversations[2]) > 40) if limits else (len(conversations[2]) == 1)
     assert conversations.keys() == {1, 2, 3, None}
     for conv_id, parts in conversations.items():
@@ -74,19 +83,28 @@ def test_tokens_and_mask_are_those_of_the_whole_conversation(spark, definition,
         text = "".join(part["text"] for part in parts)
         ids, mask = (sum((part[name] for part in parts), []) for name in ("token_ids", "loss_mask"))
         assert text == render(turns)[0] and read_turns(text) == turns
-        assert ids == tokenizer.encode(text).ids
+        assert ids == tokenizer.encode(text, allowed_special="all")
+        assert all(part["is_whole"] == (len(parts) == 1) for part in parts)
         assert sum(token >= 50_256 for token in ids) == sum(map(text.count, CONTROL_STRINGS))
         assert unescape(tokenizer.decode(list(compress(ids, mask)))) == learned
         masked = (masked_text(one["text"], one["token_ends"], one["loss_mask"]) for one in parts)
         assert unescape("".join(masked)) == learned
 
 
-def test_the_closing_mark_can_be_learned_too(spark, definition):
+def test_tokens_end_where_the_tokenizers_library_says(spark, vocabulary):
+    known = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    known.add_tokens(list(CONTROL_STRINGS))
+    known.encode_special_tokens, known.post_processor = True, None
+    for row in records(format_conversations(table(spark, ROWS), vocabulary)):
+        assert row["token_ends"] == [end for _, end in known.encode(row["text"]).offsets]
+
+
+def test_the_closing_mark_can_be_learned_too(spark, vocabulary):
     rows = [(1, 0, "user", "Hello?"), (1, 1, "assistant", "Hello.")]
-    (row,) = records(format_conversations(table(spark, rows), definition, loss_on_end=True))
+    (row,) = records(format_conversations(table(spark, rows), vocabulary, loss_on_end=True))
     assert row["text"] == "<s>[INST]Hello?[/INST][REPLY]Hello.</s>"
     assert masked_text(row["text"], row["token_ends"], row["loss_mask"]) == "Hello.</s>"
 
 
-def test_an_empty_table_gives_no_rows(spark, definition):
-    assert records(format_conversations(table(spark, []), definition)) == []
+def test_an_empty_table_gives_no_rows(spark, vocabulary):
+    assert records(format_conversations(table(spark, []), vocabulary)) == []
