@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationml.llm.arrays import SLAB_BYTES, lists_of, offsets_of, slab_bounds, slabs
@@ -33,6 +33,7 @@ MAX_TOKENS = 1 << 21  # bounds what is broadcast; the largest public vocabularie
 REPLAY_BYTES = 8 << 20
 
 _WORDS_PER_SLAB = 1 << 17
+_ROUND_TRIP_FIELDS = ("token_ids", "decoded")
 
 
 @dataclass(frozen=True)
@@ -130,18 +131,28 @@ def encode_and_decode(
     replay_bytes: int = REPLAY_BYTES,
 ) -> DataFrame:
     """`encode` and then `decode`, in one Python worker per task and so with far less memory."""
-    load_codec = broadcast_codec(docs.sparkSession, vocabulary)
-    names = ["token_ids", "decoded"]
+    both = spare_name(docs, "coded")
+    there_and_back = round_trip(docs.sparkSession, vocabulary, replay_bytes)
+    coded = docs.withColumn(both, there_and_back(text_of(text_col)))
+    return coded.withColumns({name: F.col(both)[name] for name in _ROUND_TRIP_FIELDS}).drop(both)
+
+
+def round_trip(
+    spark: SparkSession, vocabulary: Vocabulary, replay_bytes: int = REPLAY_BYTES
+) -> Callable[[Column], Column]:
+    """A column function from texts, none of them null, to their ``token_ids`` and ``decoded``.
+
+    An iterating Arrow function that is applied straight to its result runs in the same worker.
+    """
+    load_codec = broadcast_codec(spark, vocabulary)
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = load_codec()
         for lists in codec.encode(batches, replay_bytes):
-            yield pa.StructArray.from_arrays([lists, codec.decode(lists)], names)
+            yield pa.StructArray.from_arrays([lists, codec.decode(lists)], _ROUND_TRIP_FIELDS)
 
-    both = spare_name(docs, "coded")
-    coded = docs.withColumn(both, there_and_back(text_of(text_col)))
-    return coded.withColumns({name: F.col(both)[name] for name in names}).drop(both)
+    return there_and_back
 
 
 def broadcast_codec(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], "Codec"]:

@@ -7,6 +7,7 @@ the environment variable ``TOKENIZER_DIR`` names, unless one is given.
 
 import hashlib
 import os
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -53,19 +54,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text: its number of tokens, and digests of the ids and the bytes."""
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<i4", copy=False)
-        bounds = pairwise(lists.offsets.to_numpy())
-        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in bounds])
-
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for coded in batches:
+            lists, decoded = coded.flatten()
+            all_ids = lists.values.to_numpy().astype("<u4")
+            texts = [all_ids[start:end] for start, end in pairwise(lists.offsets.to_numpy())]
+            fields = {
+                "n_tokens": [len(ids) for ids in texts],
+                "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in texts],
+                "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in as_bytes(decoded)],
+            }
+            yield pa.record_batch(fields).to_struct_array()
+
+    digests = digest(bpe.round_trip(spark, byte_vocabulary())(text_of("text"))).alias("digests")
     docs = read_table(spark, data_dir, "documents")
-    return bpe.encode_and_decode(docs, byte_vocabulary()).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return docs.select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

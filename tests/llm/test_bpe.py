@@ -75,6 +75,14 @@ def test_an_empty_table_gives_no_rows(spark):
     assert records(bpe.encode(documents(spark, []), bpe.Vocabulary(BYTES))) == []
 
 
+def test_markers_are_cut_out_first_and_the_longest_wins():
+    vocabulary = bpe.Vocabulary(BYTES | {b"?<": 256}).with_markers(["<s", "<s>", "?<"])
+    assert [vocabulary.ranks[token] for token in (b"?<", b"<s", b"<s>")] == [256, 257, 258]
+    assert list(vocabulary.splitter()("a!<s><s b")) == ["a", "!", "<s>", "<s", " b"]
+    with pytest.raises(ValueError, match="marker"):
+        bpe.Vocabulary(BYTES, markers=("<s>",))
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})

@@ -15,7 +15,7 @@ import tiktoken
 import corpus_pipeline
 from stationml.llm import queries, queries_sql
 from stationml.runtime import shared_folder
-from tests.comparing import assert_same_rows, by, records, run_sql
+from tests.comparing import assert_same_rows, by, plan, records, run_sql
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose
 
 
@@ -34,7 +34,9 @@ def test_token_digests_are_those_of_tiktoken(spark, sample_dir):
     known = tiktoken.Encoding(
         "bytes", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
-    rows = by(queries.token_round_trip(spark, sample_dir), "doc_id")
+    digests = queries.token_round_trip(spark, sample_dir)
+    assert plan(digests).count(") ArrowEvalPython") == plan(digests).count("there_and_back(") == 1
+    rows = by(digests, "doc_id")
     for doc_id, doc in stored(sample_dir, "documents", "doc_id").items():
         ids = known.encode_ordinary(doc["text"])
         assert rows[doc_id] == {
