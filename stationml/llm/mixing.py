@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationml.llm.tables import (
+    computed_once,
     salt,
     scratch_tables,
     spare_name,
@@ -80,7 +81,7 @@ def mix_sources(
         "copies": plan["certain"] + F.when((F.col("size") > 0) & sampled, 1).otherwise(0),
     }
     planned = docs.join(plans.select(F.struct("*").alias(name)), same_part)
-    return planned.withColumn("size", size).withColumns(columns).drop(name)
+    return planned.withColumn("size", computed_once(size)).withColumns(columns).drop(name)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

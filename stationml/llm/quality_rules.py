@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationml.llm.tables import spare_name, text_of
+from stationml.llm.tables import computed_once, spare_name, text_of
 from stationml.llm.words import WORD_PATTERN
 
 # The most frequent function words of English, German, French and Spanish.
@@ -88,8 +88,7 @@ def apply_quality_rules(
 
     name = spare_name(docs, "verdict")
     verdict = _once(_counts(text_of(text_col), stop_words), judge)
-    # Behind a generator, the verdict is not copied into later filters and computed again there.
-    judged = docs.withColumn(name, F.explode(F.array(verdict)))
+    judged = docs.withColumn(name, computed_once(verdict))
     columns = {field: F.col(name)[field] for field in judged.schema[name].dataType.names}
     return judged.withColumns(columns | {"kept": F.size(columns["failed_rules"]) == 0}).drop(name)
 

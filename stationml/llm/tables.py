@@ -36,6 +36,11 @@ def spare_name(table: DataFrame, stem: str) -> str:
     return next(name for name in names if name not in taken)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn``. Behind a generator, later filters do not get a copy."""
+    return F.explode(F.array(value))
+
+
 def write_and_read(table: DataFrame, folder: str) -> DataFrame:
     """Write a table to a new folder as Parquet and continue from those files."""
     table.write.parquet(folder)

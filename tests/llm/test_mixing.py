@@ -8,7 +8,7 @@ import pytest
 
 from stationml.llm.mixing import mix_sources, repeat_copies, repeating_weights
 from stationml.runtime import small_table
-from tests.comparing import assert_same_rows, records
+from tests.comparing import assert_same_rows, plan, records
 from tests.llm.texts import documents
 
 COUNTS = {"Zulu": 3_000, "alpha": 300, "rare": 4, "é": 1, None: 500}
@@ -95,6 +95,10 @@ def test_copies_become_rows(mixed):
     assert repeat_copies(mixed).count() == sum(row["copies"] for row in records(mixed))
 
 
+def test_choosing_rows_counts_their_words_once(mixed):
+    assert plan(repeat_copies(mixed)).count("regexp_extract_all(") == 1
+
+
 def test_sources_without_a_positive_weight_get_nothing(spark, docs):
     listed = [("rare", 1.0), ("alpha", None), ("Zulu", -1.0), ("absent", 5.0)]
     weights = small_table(spark, listed, "source string, weight double")
