@@ -29,6 +29,7 @@ from stationml.llm.tables import (
     ROW_KEY,
     Store,
     attach_verdicts,
+    ending_silent_workers,
     row_key,
     scratch_tables,
     text_of,
@@ -42,6 +43,8 @@ BLOCK_TEXTS = 256
 
 _SHINGLES_PER_TEXT = 1_000  # a longer text fills as many places in a block as it needs
 _BYTES_PER_KEY = 64  # so that a shard of empty texts is bounded too
+# A worker answers for a shard in a second or two. One that is silent for this long has stalled.
+_STALL_SECONDS, _STALL_SECONDS_PER_MB = 45, 2
 # A text's role in a tile, in the order of its rows. A text searches those before it.
 _INDEXED, _BOTH, _PIVOT, _QUERY = range(4)
 _LINKS = f"cell bigint, doc {ROW_KEY}, linked {ROW_KEY}, reaches_pivot boolean"
@@ -130,10 +133,13 @@ class _Join:
         digests = self.store(digests.distinct())
         copies = with_totals(digests, ["digest"], "doc", model=F.min("doc"))
         copies = self.store(copies.select("doc", "model"))
-        (n_bytes,) = digests.agg(F.sum(F.col("bytes") + _BYTES_PER_KEY)).first()
+        size = F.col("bytes") + _BYTES_PER_KEY
+        n_bytes, longest = digests.agg(F.sum(size), F.max(size)).first()
         n_shards = task_count(docs.sparkSession, n_bytes or 0, shard_bytes / 16, shard_bytes)
         routes = route_to_cells(texts, copies.where("doc = model"), self.similarity, n_shards)
-        return copies, self.store(routes)
+        patience = _STALL_SECONDS + _STALL_SECONDS_PER_MB * ((shard_bytes + (longest or 0)) >> 20)
+        with ending_silent_workers(docs.sparkSession, patience):
+            return copies, self.store(routes)
 
     def spanning_links(self, routes: DataFrame) -> DataFrame:
         """Enough links to connect all texts that any links connect."""

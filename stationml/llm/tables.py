@@ -55,6 +55,24 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda table: write_and_read(table, f"{folder}/{next(numbers)}")
 
 
+@contextmanager
+def ending_silent_workers(spark: SparkSession, seconds: int) -> Iterator[None]:
+    """For the length of a block, end Python workers that stall, so that Spark retries their tasks.
+
+    A session that has chosen a timeout of its own keeps it.
+    """
+    prefix = "spark.sql.execution.pyspark.udf"
+    settings = {f"{prefix}.idleTimeoutSeconds": seconds, f"{prefix}.killOnIdleTimeout": True}
+    added = settings.keys() - spark.conf.getAll.keys()
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def salt_count(spark: SparkSession) -> int:
     """The number of different salts: one per shuffle partition."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

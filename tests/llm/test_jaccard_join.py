@@ -1,18 +1,20 @@
 """The Jaccard join and its parts, against comparing all pairs."""
 
 import random
+import time
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationml.llm.components import connected_components
 from stationml.llm.divide_skip import InvertedIndex
 from stationml.llm.jaccard_join import mark_near_copies, similar_pairs
-from stationml.llm.tables import scratch_tables
+from stationml.llm.tables import ending_silent_workers, scratch_tables
 from stationml.runtime import small_table
 from tests.comparing import by, records
 from tests.llm.texts import ODD_TEXTS, documents, edited, fold, prose, words, words_of
@@ -99,6 +101,18 @@ def test_an_empty_table_gives_no_rows(spark):
     assert mark_near_copies(documents(spark, [])).isEmpty()
 
 
+def test_a_stalled_worker_fails_its_task_and_the_session_is_left_as_it_was(spark):
+    def stall(left, right):
+        time.sleep(20)
+        return left
+
+    left, right = (spark.range(1).groupBy("id") for _ in range(2))
+    before, started = spark.conf.getAll, time.monotonic()
+    with pytest.raises(Exception, match="Python worker"), ending_silent_workers(spark, 2):
+        left.cogroup(right).applyInArrow(stall, "id bigint").collect()
+    assert time.monotonic() - started < 20 and spark.conf.getAll == before
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(24), 24)
     links = [*pairwise(chain), *((999, spoke) for spoke in range(100, 400)), (500, 500)]
