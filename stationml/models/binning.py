@@ -1,12 +1,14 @@
 """Rows as tree fits read them: in chunks of arrays, with each feature reduced to its bin."""
 
+import math
+import threading
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stationml.batches import Batches, to_matrix
 from stationml.models.draws import bootstrap, threshold_sample
@@ -45,32 +47,78 @@ def _edges(sample: np.ndarray, expected: float, bins: int) -> np.ndarray:
     return np.array(edges)
 
 
-def binned_chunks(
-    rows: DataFrame,
-    sizes: Sequence[int],
-    settings: Forest | Boosted,
-    thresholds: Sequence[np.ndarray],
+def binned_pieces(
+    rows: DataFrame, partitions: int, features: Sequence[str], thresholds: Sequence[np.ndarray]
 ) -> RDD:
-    """All rows, whose partitions have the given sizes, in the same partitions and order.
+    """The bins and the labels of each chunk of rows, which any number of fits can read."""
+    length, bin_type = CHUNK_ROWS, _bin_type(thresholds)
 
-    A chunk is its partition's number, a matrix of bins with a row per feature, the labels, and
-    for a forest how often each tree has drawn each row, for boosting the predictions so far.
-    """
-    length, features, trees = CHUNK_ROWS, settings.features, settings.num_trees
-    bin_type = np.min_scalar_type(max(map(len, thresholds)))
-
-    def pack_rows(batches: Batches) -> Batches:
+    def pack(batches: Batches) -> Batches:
         for chunk, table in enumerate(_in_chunks(batches, length)):
             labels, *columns = _finite(table, (LABEL, *features))
             bins = np.stack(list(map(np.searchsorted, thresholds, columns)))
             yield _piece(chunk, "bins", bins.astype(bin_type))
             yield _piece(chunk, "labels", labels)
 
-    def pack_draws(part: int, drawn: Iterator[np.ndarray]) -> Iterator[tuple]:
-        for chunk, runs in groupby(_in_spans(drawn, length * trees), lambda run: run[0]):
-            if chunk * length < sizes[part]:
-                counts = np.bincount(np.concatenate([places for _, places in runs]))
-                yield (part, chunk, "draws"), counts.astype(np.uint8).tobytes()
+    pieces = rows.select(LABEL, *features).mapInArrow(pack, _PIECE).rdd
+    return pieces.map(lambda piece: (piece[:3], piece[3])).partitionBy(partitions, _part_of)
+
+
+class SharedDraws:
+    """Bootstrap samples that are drawn once for forests on different rows.
+
+    A partition's draws follow from its number and the seed, and fewer rows take the first of them.
+    """
+
+    def __init__(self) -> None:
+        self._expected: list[tuple[int, int]] = []
+        self._drawn: dict[tuple[int, int], tuple[int, int, RDD]] = {}
+        self._drawing = threading.Lock()
+
+    def expect(self, count: int, partitions: int) -> None:
+        """Let draws reach for so many rows, which a hash spreads almost evenly."""
+        mean = count / partitions
+        self._expected.append((partitions, math.ceil(mean + 5 * math.sqrt(mean))))
+
+    def pieces(self, spark: SparkSession, sizes: Sequence[int], settings: Forest) -> RDD:
+        """The draws for each chunk of partitions that have the given sizes."""
+        key, length = (settings.seed, settings.num_trees), CHUNK_ROWS
+        with self._drawing:
+            partitions, rows, drawn = self._drawn.get(key, (0, 0, None))
+            if len(sizes) > partitions or max(sizes) > rows:
+                partitions, rows = map(max, zip((len(sizes), max(sizes)), *self._expected))
+                drawn = _drawn_pieces(spark, partitions, rows, settings)
+                self._drawn[key] = partitions, rows, drawn
+
+        def has_rows(piece: tuple) -> bool:
+            part, chunk, _ = piece[0]
+            return part < len(sizes) and chunk * length < sizes[part]
+
+        return drawn.filter(has_rows)
+
+
+def _drawn_pieces(spark: SparkSession, partitions: int, rows: int, settings: Forest) -> RDD:
+    span = CHUNK_ROWS * settings.num_trees
+
+    def pack(part: int, drawn: Iterator[np.ndarray]) -> Iterator[tuple]:
+        for chunk, runs in groupby(_in_spans(drawn, span), lambda run: run[0]):
+            counts = np.bincount(np.concatenate([places for _, places in runs]))
+            yield (part, chunk, "draws"), counts.astype(np.uint8).tobytes()
+
+    drawn = bootstrap(spark, partitions, rows * settings.num_trees, settings.seed)
+    return drawn.mapPartitionsWithIndex(pack).partitionBy(partitions, _part_of)
+
+
+def as_chunks(
+    pieces: RDD, partitions: int, settings: Forest | Boosted, thresholds: Sequence[np.ndarray]
+) -> RDD:
+    """The rows that were cut into pieces, in the same partitions and order.
+
+    A chunk is its partition's number, a matrix of bins with a row per feature, the labels, and
+    for a forest how often each tree has drawn each row, for boosting the predictions so far.
+    """
+    bin_type, trees = _bin_type(thresholds), settings.num_trees
+    is_forest = isinstance(settings, Forest)
 
     def unpack(ordered: Iterator[tuple]) -> Iterator[tuple]:
         for (part, _), group in groupby(ordered, lambda piece: piece[0][:2]):
@@ -84,12 +132,7 @@ def binned_chunks(
             else:
                 yield part, bins, labels, np.zeros(len(labels))
 
-    pieces = rows.mapInArrow(pack_rows, _PIECE).rdd.map(lambda piece: (piece[:3], piece[3]))
-    if is_forest := isinstance(settings, Forest):
-        drawn = bootstrap(rows.sparkSession, len(sizes), max(sizes) * trees, settings.seed)
-        pieces = pieces.union(drawn.mapPartitionsWithIndex(pack_draws))
-    dealt = pieces.repartitionAndSortWithinPartitions(len(sizes), lambda key: key[0])
-    return dealt.mapPartitions(unpack)
+    return pieces.repartitionAndSortWithinPartitions(partitions, _part_of).mapPartitions(unpack)
 
 
 def in_tasks(chunks: RDD, tasks: int) -> RDD:
@@ -102,6 +145,14 @@ def in_tasks(chunks: RDD, tasks: int) -> RDD:
     return dealt.values()
 
 
+def _part_of(key: tuple) -> int:
+    return key[0]
+
+
+def _bin_type(thresholds: Sequence[np.ndarray]) -> np.dtype:
+    return np.min_scalar_type(max(map(len, thresholds)))
+
+
 def _finite(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     matrix = to_matrix(table, names)
     for name, values in zip(names, matrix):

@@ -9,7 +9,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -20,12 +20,18 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationml.models.binning import binned_chunks, find_thresholds, in_tasks
+from stationml.models.binning import (
+    SharedDraws,
+    as_chunks,
+    binned_pieces,
+    find_thresholds,
+    in_tasks,
+)
 from stationml.models.learners import BoostedRows, boost, grow_forest
 from stationml.models.records import require_loadable
 from stationml.models.settings import Boosted, Forest, Linear, Settings
 from stationml.models.trees import Tree, TreeModel
-from stationml.runtime import checkpoint, in_parallel, release_checkpoint
+from stationml.runtime import SharedResults, checkpoint, in_parallel, release_checkpoint
 from stationml.schema import FEATURES, LABEL
 
 # Every level of every tree is a Spark job that merges one histogram per node and partition. That
@@ -58,29 +64,41 @@ class PinnedRows:
     rows: DataFrame
     count: int
     partitions: int
-    _binned: dict = field(default_factory=dict, init=False, repr=False, compare=False)
-    _binning: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+    draws: SharedDraws = field(default_factory=SharedDraws, repr=False, compare=False)
+    _shared: SharedResults = field(
+        default_factory=SharedResults, init=False, repr=False, compare=False
+    )
 
     @classmethod
-    def of(cls, rows: DataFrame, count: int) -> "PinnedRows":
-        """Shuffle and checkpoint rows whose number is known. One copy serves any number of fits."""
+    def of(cls, rows: DataFrame, count: int, draws: SharedDraws | None = None) -> "PinnedRows":
+        """Shuffle and checkpoint rows whose number is known. One copy serves any number of fits.
+
+        Giving several sets of rows the same ``draws`` saves time and changes no model.
+        """
         partitions = math.ceil(max(math.sqrt(count / _ROWS_OF_ONE_TASK), count / _MAX_TASK_ROWS, 1))
+        draws = draws or SharedDraws()
+        draws.expect(count, partitions)
         # Copies of a row travel counted, and in runs, so that very many of them are spread out too.
         left = F.sequence(F.count("*"), F.lit(1), F.lit(-_COPIES_PER_RUN)).alias("left")
         runs = rows.groupBy(*rows.columns).agg(left).withColumn("left", F.explode("left"))
         ordered = runs.repartition(partitions, *runs.columns).sortWithinPartitions(*runs.columns)
         copies = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_PER_RUN))))
-        return cls(checkpoint(ordered.select("*", copies).select(*rows.columns)), count, partitions)
+        pinned = checkpoint(ordered.select("*", copies).select(*rows.columns))
+        return cls(pinned, count, partitions, draws)
 
     @property
     def room_for_fits(self) -> int:
         """How many fits on these rows it takes to keep every core busy."""
         return max(self.rows.sparkSession.sparkContext.defaultParallelism // self.partitions, 1)
 
-    @cached_property
+    @property
     def sizes(self) -> list[int]:
         """The number of rows in each partition."""
-        sizes = dict(self.rows.groupBy(F.spark_partition_id()).count().collect())
+
+        def count_rows() -> dict[int, int]:
+            return dict(self.rows.groupBy(F.spark_partition_id()).count().collect())
+
+        sizes = self._shared.get("sizes", count_rows)
         return [sizes.get(partition, 0) for partition in range(self.partitions)]
 
     def tasks(self, settings: Forest | Boosted) -> int:
@@ -93,20 +111,30 @@ class PinnedRows:
 
     def chunks(self, settings: Forest | Boosted, thresholds: Sequence[np.ndarray]) -> RDD:
         """The rows in the given bins."""
-        rows = self.rows.select(LABEL, *settings.features)
-        return binned_chunks(rows, self.sizes, settings, thresholds)
+        pieces = binned_pieces(self.rows, self.partitions, settings.features, thresholds)
+        return self._chunks(pieces, settings, thresholds)
+
+    def _chunks(
+        self, pieces: RDD, settings: Forest | Boosted, thresholds: Sequence[np.ndarray]
+    ) -> RDD:
+        if isinstance(settings, Forest):
+            pieces = pieces.union(self.draws.pieces(self.rows.sparkSession, self.sizes, settings))
+        return as_chunks(pieces, self.partitions, settings, thresholds)
 
     def binned(self, settings: Forest | Boosted) -> tuple[RDD, list[np.ndarray]]:
-        """Chunks for one fit to cache, and the edges of their bins. All depths share the work."""
+        """Chunks for one fit to cache, and the edges of their bins. Fits of a seed share bins."""
         if not any(self.sizes):
             raise ValueError("cannot fit a model without rows")
+
+        def in_bins() -> tuple[RDD, list[np.ndarray]]:
+            edges = find_thresholds(self.rows, sum(self.sizes), settings)
+            return binned_pieces(self.rows, self.partitions, settings.features, edges), edges
+
+        key = settings.features, settings.max_bins, settings.seed
+        pieces, thresholds = self._shared.get(("bins", key), in_bins)
         drawing = settings.num_trees if isinstance(settings, Forest) else 0
-        key = settings.features, settings.max_bins, settings.seed, drawing
-        with self._binning.setdefault(key, threading.Lock()):
-            if key not in self._binned:
-                thresholds = find_thresholds(self.rows, sum(self.sizes), settings)
-                self._binned[key] = self.chunks(settings, thresholds), thresholds
-        chunks, thresholds = self._binned[key]
+        in_chunks = partial(self._chunks, pieces, settings, thresholds)
+        chunks = self._shared.get(("chunks", key, drawing), in_chunks)
         return in_tasks(chunks, self.tasks(settings)), thresholds
 
     def __enter__(self) -> "PinnedRows":

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationml.functions.metrics import rmse
 from stationml.models import shipping
+from stationml.models.binning import SharedDraws
 from stationml.models.growing import PinnedRows, blocks_of, fit_sizes, fit_trees, grow_blocks
 from stationml.models.linear import LinearModel, fit_linear
 from stationml.models.moments import Moments
@@ -74,6 +75,7 @@ class PartedRows:
         self._moments = dict(moments_by(rows, "part"))
         self._pinned: dict[tuple, PinnedRows] = {}
         self._pinning: dict[tuple, threading.Lock] = {}
+        self._draws = SharedDraws()
 
     def rows(self, *parts: str) -> DataFrame:
         """The rows of the named parts."""
@@ -97,7 +99,7 @@ class PartedRows:
         with self._pinning.setdefault(key, threading.Lock()):
             if key not in self._pinned:
                 rows = self.rows(*parts).select(LABEL, *features)
-                self._pinned[key] = PinnedRows.of(rows, self.count(*parts))
+                self._pinned[key] = PinnedRows.of(rows, self.count(*parts), self._draws)
         return self._pinned[key]
 
     def fit(self, settings: Settings, *parts: str) -> Model:
@@ -126,13 +128,16 @@ class PartedRows:
         while self._pinned:
             release_checkpoint(self._pinned.popitem()[1].rows)
 
-    def score(self, models: Sequence[Model], part: str) -> list[tuple[float | None, float | None]]:
-        """Each model's RMSE and R-squared on a part."""
+    def score(
+        self, models: Sequence[Model], part: str, *more: str
+    ) -> list[tuple[float | None, float | None]]:
+        """Each model's RMSE and R-squared on a part, or on several together."""
         if all(isinstance(model, LinearModel) for model in models):
-            moments = self.moments(part)
+            moments = self.moments(part, *more)
             return [(model.rmse(moments), model.r2(moments)) for model in models]
         numbered = {str(number): model for number, model in enumerate(models)}
-        scores = {row.model_name: row for row in measure(self.rows(part), numbered).collect()}
+        measured = measure(self.rows(part, *more), numbered).collect()
+        scores = {row.model_name: row for row in measured}
         return [(scores[name].rmse, scores[name].r2) for name in numbered]
 
 

@@ -81,24 +81,31 @@ def compare_split_keys(
     station shows how much of a model's accuracy comes from having seen the station.
     """
     spark = rows.sparkSession
-    keys = {"row": report_key(), "station": station_key()}
+    by_row = with_split(rows, report_key()).withColumnRenamed("split", "row_split")
+    both = with_split(by_row, station_key())
+    # One cache serves both splits. Where they disagree, a row is named for the one that fits on it.
+    trains = F.when(F.col("row_split") == TRAIN, "row").otherwise("station")
+    part = F.when(F.col("row_split") == F.col("split"), F.col("split")).otherwise(trains)
+    others = {"row": "station", "station": "row"}
 
     def scores_for(split_by: str) -> list[tuple]:
-        with cached_parts(with_split(rows, keys[split_by]), F.col("split")) as data:
-            stations = data.rows(TEST).select("station").distinct().count()
-            sizes = (data.count(TRAIN), data.count(TEST), stations)
+        train, test = (TRAIN, split_by), (TEST, others[split_by])
+        stations = data.rows(*test).select("station").distinct().count()
+        sizes = (data.count(*train), data.count(*test))
 
-            def score(settings: Settings) -> tuple:
-                if not data.has(TRAIN, TEST):
-                    return None, None
-                return data.score([data.fit(settings, TRAIN)], TEST)[0]
+        def score(settings: Settings) -> tuple:
+            if not all(sizes):
+                return None, None
+            return data.score([data.fit(settings, *train)], *test)[0]
 
-            scores = zip(candidates, in_parallel(spark, score, candidates))
-            return [(split_by, settings.family, *sizes, *score) for settings, score in scores]
+        scores = zip(candidates, in_parallel(spark, score, candidates))
+        return [(split_by, settings.family, *sizes, stations, *score) for settings, score in scores]
 
+    with cached_parts(both, part) as data:
+        results = in_parallel(spark, scores_for, others)
     return small_table(
         spark,
-        (row for scores in in_parallel(spark, scores_for, keys) for row in scores),
+        (row for scores in results for row in scores),
         "split_by string, family string, n_train bigint, n_test bigint, n_test_stations bigint,"
         " rmse_test double, r2_test double",
     )
