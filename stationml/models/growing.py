@@ -27,7 +27,7 @@ from stationml.models.binning import (
     find_thresholds,
     in_tasks,
 )
-from stationml.models.learners import BoostedRows, boost, grow_forest
+from stationml.models.learners import BoostedRows, SharedPass, boost, grow_forest
 from stationml.models.records import require_loadable
 from stationml.models.settings import Boosted, Forest, Linear, Settings
 from stationml.models.trees import Tree, TreeModel
@@ -137,6 +137,11 @@ class PinnedRows:
         chunks = self._shared.get(("chunks", key, drawing), in_chunks)
         return in_tasks(chunks, self.tasks(settings)), thresholds
 
+    def shared_pass(self, settings: Forest) -> SharedPass:
+        """Runs a pass once for all the forests that differ from this one in depth alone."""
+        key = lineage(replace(settings, max_depth=0)), settings.num_trees, self.tasks(settings)
+        return lambda number, search: self._shared.get(("pass", key, number), search)
+
     def __enter__(self) -> "PinnedRows":
         return self
 
@@ -245,7 +250,7 @@ def grow_blocks(
     def grow(block: range) -> None:
         # The partition number is added to the seed, so blocks need seeds that lie far apart.
         own = replace(settings, num_trees=len(block), seed=settings.seed + (block.start << 32))
-        trees = grow_forest(spark, *pinned.binned(own), own)
+        trees = grow_forest(spark, *pinned.binned(own), own, pinned.shared_pass(own))
         with using:
             use(block, trees)
 

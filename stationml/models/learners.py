@@ -1,6 +1,7 @@
 """Forests and boosted trees from binned rows. Rows stay in the executors; only trees come back."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -26,6 +27,11 @@ _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 _TREES_PER_CHECKPOINT = 10
 # The most bytes of histograms that a boosted tree collects in a pass, to subtract them.
 _MAX_KEPT_BYTES = 1 << 26
+# The splits of later passes are too many to keep for other forests.
+_MAX_SHARED_PASSES = 8
+
+# Given the number of a pass and a way to run it, its splits, which another fit may have found.
+SharedPass = Callable[[int, Callable[[], dict]], dict]
 
 
 class Sapling:
@@ -104,13 +110,18 @@ def _grow(
     sample: Callable[[tuple], Sample],
     thresholds: Sequence[np.ndarray],
     settings: Forest | Boosted,
+    shared: SharedPass | None = None,
 ) -> list[Sapling]:
-    """All trees of a forest or one boosted tree. A pass splits as many nodes as memory allows."""
+    """All trees of a forest or one boosted tree. A pass splits as many nodes as memory allows.
+
+    A pass adds one level at most, so the first ``max_depth`` are also those of any deeper fit.
+    """
     count, size = 1, len(thresholds)
     if isinstance(settings, Forest):
         count, size = settings.num_trees, settings.features_per_split
     bin_counts = np.array([len(edges) + 1 for edges in thresholds])
-    saplings, drawn = [Sapling(thresholds) for _ in range(count)], 0
+    saplings, drawn, passes = [Sapling(thresholds) for _ in range(count)], 0, 0
+    common = min(settings.max_depth, _MAX_SHARED_PASSES) if shared else 0
     waiting = np.array([(tree, 0) for tree in reversed(range(count))])
     while len(waiting):
         features = feature_subsets(settings.seed, drawn, len(waiting), len(thresholds), size)
@@ -121,7 +132,9 @@ def _grow(
         for tree in in_turn(spark, np.unique(trees).tolist()):
             own = np.flatnonzero(trees == tree)
             opened[tree] = saplings[tree].opened(nodes[own], features[own])
-        found, queued = find_splits(chunks, sample, opened, bin_counts), []
+        search = partial(find_splits, chunks, sample, opened, bin_counts)
+        found = shared(passes, search) if passes < common else search()
+        queued, passes = [], passes + 1
         for tree, (_, parents, *_) in opened.items():
             children = saplings[tree].split(parents, found[tree], settings.max_depth)
             queued.append(np.column_stack([np.full(len(children), tree), children]))
@@ -152,7 +165,11 @@ def _grow_by_difference(
 
 
 def grow_forest(
-    spark: SparkSession, chunks: RDD, thresholds: Sequence[np.ndarray], settings: Forest
+    spark: SparkSession,
+    chunks: RDD,
+    thresholds: Sequence[np.ndarray],
+    settings: Forest,
+    shared: SharedPass | None = None,
 ) -> tuple[Tree, ...]:
     """Trees that each learn from the rows that they have drawn."""
 
@@ -161,7 +178,8 @@ def grow_forest(
 
     chunks.persist(_STORAGE)
     try:
-        return tuple(one.tree() for one in _grow(spark, chunks, drawn_rows, thresholds, settings))
+        saplings = _grow(spark, chunks, drawn_rows, thresholds, settings, shared)
+        return tuple(one.tree() for one in saplings)
     finally:
         chunks.unpersist()
 

@@ -1,14 +1,16 @@
 """Trees grown from binned rows: MLlib's models, for a fraction of the memory."""
 
 from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stationml.models import binning, growing, histograms, records, shipping
+from stationml.models import binning, growing, histograms, learners, records, shipping
 from stationml.models.growing import PinnedRows, build_pipeline, fit_trees
 from stationml.models.mllib import from_pipeline
 from stationml.models.settings import Boosted, Forest
@@ -74,6 +76,17 @@ def test_subtracted_histograms_give_the_same_boosted_trees(pinned, inputs, monke
     assert_grown_as_by_mllib(pinned, Boosted(3, 4), inputs)
 
 
+@pytest.mark.parametrize(("memory", "passes"), [(256, 1), (0, 12)])
+def test_a_deeper_forest_goes_on_from_a_shallower_one(pinned, monkeypatch, memory, passes):
+    shallow, deep = (Forest(2, depth, max_memory_mb=memory) for depth in (2, 3))
+    alone = fit_trees(replace(pinned), deep)
+    fit_trees(pinned, shallow)
+    monkeypatch.setattr(learners, "find_splits", search := Mock(wraps=learners.find_splits))
+    for tree, same in zip(fit_trees(pinned, deep).trees, alone.trees, strict=True):
+        np.testing.assert_equal(vars(tree), vars(same))
+    assert search.call_count == passes
+
+
 @pytest.mark.parametrize("settings", [Forest(20, 4), Boosted(12, 1)])
 def test_a_fit_caches_few_bytes_a_row_and_leaves_nothing(spark, pinned, settings):
     def cached_bytes():
