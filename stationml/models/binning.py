@@ -135,14 +135,13 @@ def as_chunks(
     return pieces.repartitionAndSortWithinPartitions(partitions, _part_of).mapPartitions(unpack)
 
 
-def in_tasks(chunks: RDD, tasks: int) -> RDD:
-    """A new RDD of the same chunks, with neighbouring partitions joined into so many tasks."""
-    parts = chunks.getNumPartitions()
-    if tasks == parts:
+def in_tasks(chunks: RDD, task_of: Sequence[int]) -> RDD:
+    """A new RDD of the same chunks, with each partition in the task that is listed for it."""
+    tasks = max(task_of) + 1
+    if tasks == len(task_of):
         return chunks.mapPartitions(iter)
     keyed = chunks.mapPartitions(lambda own: (((one[0], at), one) for at, one in enumerate(own)))
-    dealt = keyed.repartitionAndSortWithinPartitions(tasks, lambda key: key[0] * tasks // parts)
-    return dealt.values()
+    return keyed.repartitionAndSortWithinPartitions(tasks, lambda key: task_of[key[0]]).values()
 
 
 def _part_of(key: tuple) -> int:

@@ -27,7 +27,7 @@ from stationml.models.binning import (
     find_thresholds,
     in_tasks,
 )
-from stationml.models.learners import BoostedRows, SharedPass, boost, grow_forest
+from stationml.models.learners import BoostedRows, SharedPass, boost, grow_forest, subtracts
 from stationml.models.records import require_loadable
 from stationml.models.settings import Boosted, Forest, Linear, Settings
 from stationml.models.trees import Tree, TreeModel
@@ -102,13 +102,18 @@ class PinnedRows:
         return [sizes.get(partition, 0) for partition in range(self.partitions)]
 
     def tasks(self, settings: Forest | Boosted) -> int:
-        """How many tasks each pass of a fit has."""
+        """How many tasks each pass of a fit has at most."""
         if isinstance(settings, Forest) and settings.max_depth <= _MAX_SHALLOW_DEPTH:
             return self.partitions
         least = max(_LEAST_TASK_ROWS, _TASK_ROWS_PER_LEAF << settings.max_depth)
         joined = math.ceil(min(least, _MAX_TASK_ROWS / 2) / max(*self.sizes, 1))
         return math.ceil(self.partitions / joined)
 
+    def groups(self, settings: Forest | Boosted) -> list[int]:
+        """For each partition, the one of those tasks whose histograms it adds to."""
+        tasks = self.tasks(settings)
+        return [partition * tasks // self.partitions for partition in range(self.partitions)]
+
     def chunks(self, settings: Forest | Boosted, thresholds: Sequence[np.ndarray]) -> RDD:
         """The rows in the given bins."""
         pieces = binned_pieces(self.rows, self.partitions, settings.features, thresholds)
@@ -135,7 +140,13 @@ class PinnedRows:
         drawing = settings.num_trees if isinstance(settings, Forest) else 0
         in_chunks = partial(self._chunks, pieces, settings, thresholds)
         chunks = self._shared.get(("chunks", key, drawing), in_chunks)
-        return in_tasks(chunks, self.tasks(settings)), thresholds
+        task_of, most = self.groups(settings), self.tasks(settings)
+        if isinstance(settings, Boosted) and subtracts(task_of, thresholds, settings):
+            # Starting a task is a large part of these short passes, so each core gets few tasks.
+            cores = self.rows.sparkSession.sparkContext.defaultParallelism
+            tasks = min(most, cores * math.ceil(2 * sum(self.sizes) / (cores * _MAX_TASK_ROWS)))
+            task_of = [group * tasks // most for group in task_of]
+        return in_tasks(chunks, task_of), thresholds
 
     def shared_pass(self, settings: Forest) -> SharedPass:
         """Runs a pass once for all the forests that differ from this one in depth alone."""
@@ -200,7 +211,8 @@ def fit_sizes(pinned: PinnedRows, candidates: Sequence[Forest | Boosted]) -> lis
         ]
     chunks, thresholds = pinned.binned(largest)
     with closing(BoostedRows(pinned.rows.sparkSession, chunks)) as rows:
-        terms = [(sapling.tree(), weight) for sapling, weight in boost(rows, thresholds, largest)]
+        saplings = boost(rows, pinned.groups(largest), thresholds, largest)
+        terms = [(sapling.tree(), weight) for sapling, weight in saplings]
     require_loadable(sum(len(tree) for tree, _ in terms))
     return [_model(one, terms[: one.num_trees]) for one in candidates]
 
@@ -280,7 +292,7 @@ def boost_until_stalled(
         closing(BoostedRows(spark, chunks)) as rows,
         closing(BoostedRows(spark, validation.chunks(settings, thresholds))) as unseen,
     ):
-        for sapling, weight in boost(rows, thresholds, settings):
+        for sapling, weight in boost(rows, fitting.groups(settings), thresholds, settings):
             unseen.add(sapling, weight)
             error = unseen.mean_squared_error()
             if terms and (error >= lowest or lowest - error < min_gain * max(error, rounding)):

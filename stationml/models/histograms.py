@@ -4,7 +4,7 @@ Tasks add up each node's weight, sum and sum of squares by feature and bin. Spar
 histograms of a node together. They are added partition by partition, in order, so reruns agree.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -64,14 +64,23 @@ def find_splits(
 
 
 def merged_histograms(
-    chunks: RDD, sample: Callable[[tuple], Sample], open_nodes: OpenNodes, width: int
+    chunks: RDD,
+    groups: Sequence[int],
+    sample: Callable[[tuple], Sample],
+    open_nodes: OpenNodes,
+    width: int,
 ) -> np.ndarray:
-    """Weight, sum and sum of squares by feature, node and bin, for a few nodes of one tree."""
+    """Weight, sum and sum of squares by feature, node and bin, for a few nodes of one tree.
+
+    ``groups`` names each partition's group. Groups are added up singly and in order, so it does
+    not matter how many of them a task holds.
+    """
 
     def add_up(own: Iterator[tuple]) -> Iterator[np.ndarray]:
         questions = Questions([open_nodes[0]])
-        answered = _answered(own, sample, questions)
-        yield _stacked(*_task_histograms(answered, questions, 0, open_nodes, width))
+        for _, group in groupby(own, lambda chunk: groups[chunk[0]]):
+            answered = _answered(group, sample, questions)
+            yield _stacked(*_task_histograms(answered, questions, 0, open_nodes, width))
 
     return sum(chunks.mapPartitions(add_up).collect())
 

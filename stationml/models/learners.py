@@ -143,7 +143,11 @@ def _grow(
 
 
 def _grow_by_difference(
-    chunks: RDD, sample: Callable[[tuple], Sample], thresholds: Sequence[np.ndarray], max_depth: int
+    chunks: RDD,
+    groups: Sequence[int],
+    sample: Callable[[tuple], Sample],
+    thresholds: Sequence[np.ndarray],
+    max_depth: int,
 ) -> Sapling:
     """A tree on all features. Only smaller children are counted; the rest is their siblings'."""
     sapling, bin_counts = Sapling(thresholds), np.array([len(edges) + 1 for edges in thresholds])
@@ -152,13 +156,13 @@ def _grow_by_difference(
         return sapling.opened(nodes, np.tile(np.arange(len(thresholds)), (len(nodes), 1)))
 
     nodes, width = np.array([0]), int(bin_counts.max())
-    stats = merged_histograms(chunks, sample, opened(nodes), width)
+    stats = merged_histograms(chunks, groups, sample, opened(nodes), width)
     while True:
         best = best_splits(stats, *opened(nodes)[2:], bin_counts)
         if not len(waiting := sapling.split(nodes, best, max_depth)):
             return sapling
         is_split, smaller, larger = sapling.children(nodes)
-        counted = merged_histograms(chunks, sample, opened(smaller), width)
+        counted = merged_histograms(chunks, groups, sample, opened(smaller), width)
         rest, nodes = stats[:, :, is_split] - counted, np.concatenate([smaller, larger])
         stats = np.concatenate([counted, np.where(rest[0] > 0, rest, 0)], axis=2)
         nodes, stats = nodes[np.isin(nodes, waiting)], stats[:, :, np.isin(nodes, waiting)]
@@ -226,8 +230,15 @@ class BoostedRows:
             release_rdd_checkpoint(self.spark, self._saved.pop(0))
 
 
+def subtracts(groups: Sequence[int], thresholds: Sequence[np.ndarray], settings: Boosted) -> bool:
+    """Whether boosting collects the histograms of all groups, to count only half of the nodes."""
+    count, width = max(groups) + 1, max(map(len, thresholds)) + 1
+    collected = count * len(thresholds) * width * BYTES_PER_BIN * 2 ** (settings.max_depth - 2)
+    return count > 1 and collected <= min(_MAX_KEPT_BYTES, settings.max_memory_mb << 20)
+
+
 def boost(
-    rows: BoostedRows, thresholds: Sequence[np.ndarray], settings: Boosted
+    rows: BoostedRows, groups: Sequence[int], thresholds: Sequence[np.ndarray], settings: Boosted
 ) -> Iterator[tuple[Sapling, float]]:
     """Each tree with its weight. The first learns the labels, the others the loss's gradient."""
 
@@ -237,12 +248,11 @@ def boost(
     def descent(chunk: tuple) -> Sample:
         return chunk[1], 2 * (chunk[2] - chunk[3]), np.ones((1, len(chunk[2])), np.uint8)
 
-    tasks, width = rows.chunks.getNumPartitions(), max(map(len, thresholds)) + 1
-    collected = tasks * len(thresholds) * width * BYTES_PER_BIN * 2 ** (settings.max_depth - 2)
     for number in range(settings.num_trees):
         sample, weight = (descent, settings.step_size) if number else (labels, 1.0)
-        if tasks > 1 and collected <= min(_MAX_KEPT_BYTES, settings.max_memory_mb << 20):
-            sapling = _grow_by_difference(rows.chunks, sample, thresholds, settings.max_depth)
+        if subtracts(groups, thresholds, settings):
+            depth = settings.max_depth
+            sapling = _grow_by_difference(rows.chunks, groups, sample, thresholds, depth)
         else:
             (sapling,) = _grow(rows.spark, rows.chunks, sample, thresholds, settings)
         yield sapling, float(weight)

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from stationml.models import binning, growing, histograms, learners, records, shipping
@@ -76,6 +77,17 @@ def test_subtracted_histograms_give_the_same_boosted_trees(pinned, inputs, monke
     assert_grown_as_by_mllib(pinned, Boosted(3, 4), inputs)
 
 
+def test_boosting_takes_one_task_a_core_and_gives_the_same_trees(pinned, monkeypatch):
+    monkeypatch.setattr(growing, "_LEAST_TASK_ROWS", 1)
+    settings, models = Boosted(2, 3), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        assert pinned.binned(settings)[0].getNumPartitions() == cores
+        models.append(fit_trees(pinned, settings))
+    for tree, same in zip(*(model.trees for model in models), strict=True):
+        np.testing.assert_equal(vars(tree), vars(same))
+
+
 @pytest.mark.parametrize(("memory", "passes"), [(256, 1), (0, 12)])
 def test_a_deeper_forest_goes_on_from_a_shallower_one(pinned, monkeypatch, memory, passes):
     shallow, deep = (Forest(2, depth, max_memory_mb=memory) for depth in (2, 3))
