@@ -11,6 +11,7 @@ import numpy as np
 from pyspark import RDD
 
 from stationml.models.routing import Questions, Router, Routes, of_rows
+from stationml.runtime import expect_short_tasks
 
 # A tree's routes, and for the nodes to split their numbers, their features and their variance.
 OpenNodes = tuple[Routes, np.ndarray, np.ndarray, np.ndarray]
@@ -33,6 +34,7 @@ def find_splits(
     tasks, width = chunks.getNumPartitions(), int(bin_counts.max())
 
     def add_up(task: int, own: Iterator[tuple]) -> Iterator[tuple]:
+        expect_short_tasks()
         questions = Questions(routes for routes, *_ in trees.values())
         answered = _answered(own, sample, questions)
         held = list(answered) if len(trees) > 1 else answered
@@ -77,6 +79,7 @@ def merged_histograms(
     """
 
     def add_up(own: Iterator[tuple]) -> Iterator[np.ndarray]:
+        expect_short_tasks()
         questions = Questions([open_nodes[0]])
         for _, group in groupby(own, lambda chunk: groups[chunk[0]]):
             answered = _answered(group, sample, questions)

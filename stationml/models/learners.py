@@ -20,7 +20,7 @@ from stationml.models.histograms import (
 from stationml.models.routing import Questions, Router, Routes
 from stationml.models.settings import Boosted, Forest
 from stationml.models.trees import LEAF, Tree
-from stationml.runtime import release_rdd_checkpoint
+from stationml.runtime import expect_short_tasks, release_rdd_checkpoint
 
 # Chunks are bytes already, so there is nothing to gain from serialising them again.
 _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
@@ -200,6 +200,7 @@ class BoostedRows:
         routes, steps = sapling.routes(), sapling.means() * weight
 
         def advance(chunks: Iterator[tuple]) -> Iterator[tuple]:
+            expect_short_tasks()
             questions = Questions([routes])
             router = Router(routes, np.arange(len(steps)), questions)
             for part, bins, labels, predictions in chunks:

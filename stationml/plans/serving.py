@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,8 +15,8 @@ from stationml.operators.evaluation import measure
 from stationml.operators.fitting import fit
 from stationml.operators.scoring import with_prediction
 from stationml.operators.splitting import held_out_set, training_set
-from stationml.runtime import small_table
-from stationml.schema import CLEAN_COLUMNS, FEATURES, LABEL, REPORT_KEY
+from stationml.runtime import cached, small_table
+from stationml.schema import FEATURES, LABEL, REPORT_KEY, VARIABLES
 from stationml.sources.csv_folder import read_csv_folder
 from stationml.sources.model_store import ModelRegistry, save_model
 from stationml.sources.outputs import write_table
@@ -75,6 +76,15 @@ def reevaluate(reports: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return measure(held_out_set(clean(reports)), models)
 
 
+def cached_for_retraining(old_rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A block in which every `promote_if_better` on these old rows shares one reading of them."""
+    return cached(_training_variables(old_rows))
+
+
+def _training_variables(rows: DataFrame) -> DataFrame:
+    return training_set(rows).select(*VARIABLES)
+
+
 def promote_if_better(
     old_rows: DataFrame,
     new_rows: DataFrame,
@@ -87,10 +97,10 @@ def promote_if_better(
     The candidate must be strictly better, unless the registry is empty. Returns a row for each of
     ``candidate`` and ``current`` that exists.
     """
-    rows = old_rows.select(*CLEAN_COLUMNS).union(new_rows.select(*CLEAN_COLUMNS))
+    rows = _training_variables(old_rows).union(_training_variables(new_rows))
     contenders = {
         "current": registry.load() if registry.version() else None,
-        "candidate": fit(training_set(rows), settings),
+        "candidate": fit(rows, settings),
     }
     models = {role: model for role, model in contenders.items() if model}
     scores = measure(held_out_set(new_rows), models).collect()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationml.plans.serving import cached_for_retraining
 from stationml.queries import dataset
 from stationml.runtime import work_folder
 from stationml.schema import FEED_SCHEMA, LABEL, OBSERVATIONS_SCHEMA
@@ -81,7 +82,10 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     old_rows = dataset.clean_rows(spark, data_dir)
     first, *during_fits, last = _periods(feed, "received_at", 4)
 
-    with scoring.start_scoring_from_registry(messages, registry, folder, "0.2 seconds") as scorer:
+    with (
+        cached_for_retraining(old_rows),
+        scoring.start_scoring_from_registry(messages, registry, folder, "0.2 seconds") as scorer,
+    ):
 
         def deliver(period: DataFrame) -> None:
             period.write.parquet(inbox, mode="append")

@@ -1,5 +1,6 @@
 """Trees grown from binned rows: MLlib's models, for a fraction of the memory."""
 
+import gc
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from pathlib import Path
@@ -137,3 +138,16 @@ def test_a_missing_label_fails_the_fit(rows):
     unlabelled = rows.limit(5).withColumn(LABEL, F.lit(None).cast("double"))
     with PinnedRows.of(unlabelled, 5) as pinned, pytest.raises(Exception, match="must not be null"):
         fit_trees(pinned, Boosted(1, 1))
+
+
+def test_workers_do_not_walk_their_modules_after_every_pass(spark, pinned):
+    settings, exempt = Boosted(1, 1), spark.sparkContext.accumulator(0)
+    chunks, thresholds = pinned.binned(settings)
+
+    def watched(own):
+        yield from own
+        exempt.add(int(not any(one is vars(histograms) for one in gc.get_objects())))
+
+    rows = Mock(spark=spark, chunks=chunks.mapPartitions(watched))
+    next(learners.boost(rows, pinned.groups(settings), thresholds, settings))
+    assert exempt.value == chunks.getNumPartitions()
