@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stationml.batches import Batches, to_matrix
 from stationml.models.draws import bootstrap, threshold_sample
@@ -18,15 +19,60 @@ from stationml.schema import LABEL
 # Few enough for the arrays of a chunk to stay in the processor's cache.
 CHUNK_ROWS = 16_000
 _LEAST_SAMPLED_ROWS = 10_000
+_PACK = "part int, chunk int, size int, content binary"
 _PIECE = "part int, chunk int, kind string, content binary"
 
 
-def find_thresholds(rows: DataFrame, count: int, settings: Forest | Boosted) -> list[np.ndarray]:
-    """For each feature, the values between its bins, which hold about equally many rows."""
+def pack_rows(rows: DataFrame) -> DataFrame:
+    """One row for each chunk, with its columns compressed. Reading it takes no work per row."""
+    length = CHUNK_ROWS
+
+    def pack(batches: Batches) -> Batches:
+        options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+        for chunk, table in enumerate(_in_chunks(batches, length)):
+            content = pa.BufferOutputStream()
+            with pa.ipc.new_stream(content, table.schema, options=options) as writer:
+                writer.write_table(table.combine_chunks())
+            numbers = TaskContext.get().partitionId(), chunk, len(table)
+            columns = [pa.array([one], pa.int32()) for one in numbers]
+            columns.append(pa.array([content.getvalue().to_pybytes()]))
+            yield pa.record_batch(columns, ["part", "chunk", "size", "content"])
+
+    return rows.mapInArrow(pack, _PACK)
+
+
+def unpack_rows(packs: DataFrame, schema: StructType) -> DataFrame:
+    """The rows that `pack_rows` was given, in the same partitions and order."""
+
+    def unpack(batches: Batches) -> Batches:
+        for *_, table in _opened(batches):
+            yield from table.to_batches()
+
+    return packs.mapInArrow(unpack, schema)
+
+
+def find_thresholds(
+    packs: DataFrame, sizes: Sequence[int], settings: Forest | Boosted
+) -> list[np.ndarray]:
+    """For each feature, the values between its bins, which hold about equally many rows.
+
+    A row's partition and place decide whether it is in the sample, so only places are drawn.
+    """
+    count, longest, length, features = sum(sizes), max(sizes), CHUNK_ROWS, settings.features
     share = min(max(settings.max_bins**2, _LEAST_SAMPLED_ROWS) / count, 1.0)
-    sample = threshold_sample(rows.select(*settings.features), share, settings.seed).toArrow()
+    places = packs.sparkSession.range(0, len(sizes) * longest, 1, len(sizes)).toDF("place")
+    drawn = np.sort(threshold_sample(places, share, settings.seed).toArrow()["place"].to_numpy())
+
+    def pick(batches: Batches) -> Batches:
+        for part, chunk, table in _opened(batches):
+            first = part * longest + chunk * length
+            start, stop = drawn.searchsorted([first, first + len(table)])
+            values = to_matrix(table.take(drawn[start:stop] - first), features)
+            yield pa.record_batch(list(values), list(features))
+
+    sample = packs.mapInArrow(pick, ", ".join(f"{name} double" for name in features)).toArrow()
     bins = min(settings.max_bins, count)
-    return [_edges(values, share * count, bins) for values in _finite(sample, settings.features)]
+    return [_edges(values, share * count, bins) for values in _finite(sample, features)]
 
 
 def _edges(sample: np.ndarray, expected: float, bins: int) -> np.ndarray:
@@ -48,19 +94,19 @@ def _edges(sample: np.ndarray, expected: float, bins: int) -> np.ndarray:
 
 
 def binned_pieces(
-    rows: DataFrame, partitions: int, features: Sequence[str], thresholds: Sequence[np.ndarray]
+    packs: DataFrame, partitions: int, features: Sequence[str], thresholds: Sequence[np.ndarray]
 ) -> RDD:
     """The bins and the labels of each chunk of rows, which any number of fits can read."""
-    length, bin_type = CHUNK_ROWS, _bin_type(thresholds)
+    bin_type = _bin_type(thresholds)
 
     def pack(batches: Batches) -> Batches:
-        for chunk, table in enumerate(_in_chunks(batches, length)):
+        for part, chunk, table in _opened(batches):
             labels, *columns = _finite(table, (LABEL, *features))
             bins = np.stack(list(map(np.searchsorted, thresholds, columns)))
-            yield _piece(chunk, "bins", bins.astype(bin_type))
-            yield _piece(chunk, "labels", labels)
+            yield _piece(part, chunk, "bins", bins.astype(bin_type))
+            yield _piece(part, chunk, "labels", labels)
 
-    pieces = rows.select(LABEL, *features).mapInArrow(pack, _PIECE).rdd
+    pieces = packs.mapInArrow(pack, _PIECE).rdd
     return pieces.map(lambda piece: (piece[:3], piece[3])).partitionBy(partitions, _part_of)
 
 
@@ -160,8 +206,17 @@ def _finite(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     return matrix
 
 
-def _piece(chunk: int, kind: str, content: np.ndarray) -> pa.RecordBatch:
-    numbers = (pa.array([one], pa.int32()) for one in (TaskContext.get().partitionId(), chunk))
+def _opened(batches: Batches) -> Iterator[tuple[int, int, pa.Table]]:
+    """The partition, the number and the rows of each packed chunk."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for part, chunk, content in zip(batch["part"], batch["chunk"], batch["content"]):
+            table = pa.ipc.open_stream(content.as_py(), options=options).read_all()
+            yield part.as_py(), chunk.as_py(), table
+
+
+def _piece(part: int, chunk: int, kind: str, content: np.ndarray) -> pa.RecordBatch:
+    numbers = (pa.array([one], pa.int32()) for one in (part, chunk))
     columns = [*numbers, pa.array([kind]), pa.array([content.tobytes()])]
     return pa.record_batch(columns, ["part", "chunk", "kind", "content"])
 

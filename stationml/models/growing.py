@@ -26,6 +26,8 @@ from stationml.models.binning import (
     binned_pieces,
     find_thresholds,
     in_tasks,
+    pack_rows,
+    unpack_rows,
 )
 from stationml.models.learners import BoostedRows, SharedPass, boost, grow_forest, subtracts
 from stationml.models.records import require_loadable
@@ -83,8 +85,20 @@ class PinnedRows:
         runs = rows.groupBy(*rows.columns).agg(left).withColumn("left", F.explode("left"))
         ordered = runs.repartition(partitions, *runs.columns).sortWithinPartitions(*runs.columns)
         copies = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_PER_RUN))))
-        pinned = checkpoint(ordered.select("*", copies).select(*rows.columns))
-        return cls(pinned, count, partitions, draws)
+        spread = ordered.select("*", copies).select(*rows.columns)
+        return cls(spread, count, partitions, draws).kept()
+
+    def kept(self) -> "PinnedRows":
+        """The same rows in a checkpoint of their own."""
+        packs = checkpoint(self.packs)
+        pinned = replace(self, rows=unpack_rows(packs, self.rows.schema))
+        pinned._shared.get("packs", lambda: packs)
+        return pinned
+
+    @property
+    def packs(self) -> DataFrame:
+        """The rows in packed chunks, which is how checkpoints hold them and fits read them."""
+        return self._shared.get("packs", partial(pack_rows, self.rows))
 
     @property
     def room_for_fits(self) -> int:
@@ -96,7 +110,7 @@ class PinnedRows:
         """The number of rows in each partition."""
 
         def count_rows() -> dict[int, int]:
-            return dict(self.rows.groupBy(F.spark_partition_id()).count().collect())
+            return dict(self.packs.groupBy("part").sum("size").collect())
 
         sizes = self._shared.get("sizes", count_rows)
         return [sizes.get(partition, 0) for partition in range(self.partitions)]
@@ -116,7 +130,7 @@ class PinnedRows:
 
     def chunks(self, settings: Forest | Boosted, thresholds: Sequence[np.ndarray]) -> RDD:
         """The rows in the given bins."""
-        pieces = binned_pieces(self.rows, self.partitions, settings.features, thresholds)
+        pieces = binned_pieces(self.packs, self.partitions, settings.features, thresholds)
         return self._chunks(pieces, settings, thresholds)
 
     def _chunks(
@@ -132,8 +146,8 @@ class PinnedRows:
             raise ValueError("cannot fit a model without rows")
 
         def in_bins() -> tuple[RDD, list[np.ndarray]]:
-            edges = find_thresholds(self.rows, sum(self.sizes), settings)
-            return binned_pieces(self.rows, self.partitions, settings.features, edges), edges
+            edges = find_thresholds(self.packs, self.sizes, settings)
+            return binned_pieces(self.packs, self.partitions, settings.features, edges), edges
 
         key = settings.features, settings.max_bins, settings.seed
         pieces, thresholds = self._shared.get(("bins", key), in_bins)
@@ -153,11 +167,15 @@ class PinnedRows:
         key = lineage(replace(settings, max_depth=0)), settings.num_trees, self.tasks(settings)
         return lambda number, search: self._shared.get(("pass", key, number), search)
 
+    def close(self) -> None:
+        """Remove the checkpoint."""
+        release_checkpoint(self.packs)
+
     def __enter__(self) -> "PinnedRows":
         return self
 
     def __exit__(self, *_: object) -> None:
-        release_checkpoint(self.rows)
+        self.close()
 
 
 def build_pipeline(settings: Settings, scale: bool = True) -> Pipeline:

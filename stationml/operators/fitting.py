@@ -126,7 +126,7 @@ class PartedRows:
     def close(self) -> None:
         """Remove the checkpoints that tree fits have used."""
         while self._pinned:
-            release_checkpoint(self._pinned.popitem()[1].rows)
+            self._pinned.popitem()[1].close()
 
     def score(
         self, models: Sequence[Model], part: str, *more: str

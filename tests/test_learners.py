@@ -151,3 +151,11 @@ def test_workers_do_not_walk_their_modules_after_every_pass(spark, pinned):
     rows = Mock(spark=spark, chunks=chunks.mapPartitions(watched))
     next(learners.boost(rows, pinned.groups(settings), thresholds, settings))
     assert exempt.value == chunks.getNumPartitions()
+
+
+def test_pinned_rows_are_stored_in_less_than_their_plain_size(spark, rows):
+    before = set(Path(shared_folder(spark)).rglob("part-*"))
+    with PinnedRows.of(rows, COUNT) as pinned:
+        written = set(Path(shared_folder(spark)).rglob("part-*")) - before
+        assert 0 < sum(file.stat().st_size for file in written) < 8 * len(VARIABLES) * COUNT
+        assert sorted(pinned.rows.collect()) == sorted(rows.collect())
