@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from stationml.functions.hashing import report_key, station_key
 from stationml.models import binning, growing
 from stationml.models.settings import Boosted, Forest, Linear
+from stationml.operators import fitting
 from stationml.operators.fitting import cached_parts, fit
 from stationml.operators.splitting import TEST, TRAIN, fold_names, fold_part, with_split
+from stationml.operators.tuning import cross_validation, validate
 from stationml.operators.validation import compare_split_keys
 
 
@@ -55,3 +57,15 @@ def test_a_forest_and_boosting_bin_their_rows_once(weather_rows, monkeypatch):
         data.fit(Forest(1, 1), TRAIN)
         data.fit(Boosted(1, 1), TRAIN)
     assert finding.call_count == 1
+
+
+def test_the_candidates_of_a_trial_are_scored_in_one_pass(weather_rows, monkeypatch):
+    candidates = [Forest(1, 2), Boosted(1, 1), Linear(), Boosted(2, 1), Forest(1, 1)]
+    trial = cross_validation()[0]
+    monkeypatch.setattr(fitting, "measure", measuring := Mock(wraps=fitting.measure))
+    with cached_parts(with_split(weather_rows), fold_part()) as data:
+        errors = validate(data, candidates, [trial])
+        assert measuring.call_count == 1
+        for settings in candidates:
+            ((alone, _),) = data.score([data.fit(settings, *trial.fit_on)], trial.score_on)
+            assert errors[settings] == pytest.approx([alone], rel=1e-12)
