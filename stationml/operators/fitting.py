@@ -25,14 +25,37 @@ from stationml.runtime import cached, checkpoint, in_parallel, release_checkpoin
 from stationml.schema import CLEAN_COLUMNS, FEATURES, LABEL
 
 
-def fit(rows: DataFrame, settings: Settings) -> Model | None:
-    """Fit one model on clean rows; None if there are no rows."""
+class SharedPins:
+    """Lets tree fits on equal tables shuffle and bin them once, until it is closed."""
+
+    def __init__(self) -> None:
+        self._pinned: list[tuple[DataFrame, PinnedRows]] = []
+        self._pinning = threading.Lock()
+
+    def of(self, rows: DataFrame) -> PinnedRows:
+        """The rows as tree fits need them."""
+        with self._pinning:
+            for table, pinned in self._pinned:
+                if table.columns == rows.columns and table.sameSemantics(rows):
+                    return pinned
+            with cached(rows):
+                pinned = PinnedRows.of(rows, rows.count())
+            self._pinned.append((rows, pinned))
+            return pinned
+
+    def close(self) -> None:
+        """Remove the checkpoints that the fits have used."""
+        while self._pinned:
+            self._pinned.pop()[1].close()
+
+
+def fit(rows: DataFrame, settings: Settings, pins: SharedPins | None = None) -> Model | None:
+    """Fit one model on clean rows; None if there are no rows. ``pins`` change no model."""
     if isinstance(settings, Linear):
         moments = moments_of(rows)
         return fit_linear(moments, settings) if moments.n else None
-    with cached(rows.select(LABEL, *settings.features)) as variables:
-        pinned = PinnedRows.of(variables, variables.count())
-    with pinned:
+    with closing(SharedPins()) as own:
+        pinned = (pins or own).of(rows.select(LABEL, *settings.features))
         return fit_trees(pinned, settings) if pinned.count else None
 
 

@@ -79,7 +79,10 @@ def holdout_part() -> Column:
 
 @contextmanager
 def cached_splits(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The training and test sets for repeated use. One cache serves both, so rows clean once."""
+    """The training and test sets for repeated use. One cache serves both, so rows clean once.
+
+    Within the block, it also serves `training_set` and `held_out_set` of the same rows.
+    """
     with cached(with_split(rows)) as both:
         yield both.where(F.col("split") == TRAIN), both.where(F.col("split") == TEST)
 

@@ -12,7 +12,7 @@ from stationml.models.records import Model
 from stationml.models.settings import Boosted, Forest, Settings
 from stationml.operators.cleaning import clean
 from stationml.operators.evaluation import measure
-from stationml.operators.fitting import fit
+from stationml.operators.fitting import SharedPins, fit
 from stationml.operators.scoring import with_prediction
 from stationml.operators.splitting import held_out_set, training_set
 from stationml.runtime import cached, small_table
@@ -33,12 +33,14 @@ class ScoredFolder:
     n_unusable: int
 
 
-def fit_and_save(reports: DataFrame, settings: Forest | Boosted, folder: str) -> Model | None:
+def fit_and_save(
+    reports: DataFrame, settings: Forest | Boosted, folder: str, pins: SharedPins | None = None
+) -> Model | None:
     """Fit trees on the training rows among raw reports and save them; None without such rows.
 
     Reports are cleaned for the settings' own features, so they may lack any other reading.
     """
-    model = fit(training_set(clean(reports, features=settings.features)), settings)
+    model = fit(training_set(clean(reports, features=settings.features)), settings, pins)
     if model:
         save_model(reports.sparkSession, model, folder)
     return model

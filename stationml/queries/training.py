@@ -1,5 +1,7 @@
 """Fitting single models on the training rows, and studies of the linear model."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from stationml.models.settings import DEFAULT_MODELS, LINEAR_GRID, Boosted, Fore
 from stationml.operators import studies
 from stationml.operators.cleaning import all_of, clean
 from stationml.operators.explanation import coefficients, split_importances
-from stationml.operators.fitting import cached_parts, fit
+from stationml.operators.fitting import SharedPins, cached_parts, fit
 from stationml.operators.scoring import score_each, with_prediction, with_predictions
-from stationml.operators.splitting import TRAIN, held_out_set, training_set
+from stationml.operators.splitting import TRAIN, cached_splits, held_out_set, training_set
 from stationml.operators.validation import early_stopping_curve
 from stationml.plans.serving import fit_and_save
 from stationml.queries import dataset
@@ -106,14 +108,17 @@ def feature_subset_models(spark: SparkSession, data_dir: str) -> DataFrame:
     spared = ("sea_level_pressure", "sky_condition_height")
     features = tuple(name for name in FEATURES if name not in spared)
     reports, folder = dataset.observations(spark, data_dir), work_folder(spark, "subset-models")
+    rows, pins = clean(reports, features=features), SharedPins()
 
     def saved_and_loaded(settings: Forest | Boosted) -> Model | None:
         own_folder = f"{folder}/{settings.family}"
-        return fit_and_save(reports, settings, own_folder) and load_model(spark, own_folder)
+        return fit_and_save(reports, settings, own_folder, pins) and load_model(spark, own_folder)
 
     candidates = (Forest(features=features), Boosted(features=features))
-    models = {one.family: one for one in in_parallel(spark, saved_and_loaded, candidates) if one}
-    scored = score_each(held_out_set(clean(reports, features=features)), models)
+    with cached_splits(rows), closing(pins):
+        test_rows = checkpoint(held_out_set(rows))
+        loaded = in_parallel(spark, saved_and_loaded, candidates)
+    scored = score_each(test_rows, {one.family: one for one in loaded if one})
     recovered = ~all_of(map(F.isnotnull, spared))
     family = F.col("model_name").alias("family")
     return scored.select(family, *REPORT_KEY, LABEL, recovered.alias("recovered"), "prediction")

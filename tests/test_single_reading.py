@@ -1,11 +1,15 @@
 """Jobs that need their reports several times read and clean them once."""
 
+from dataclasses import replace
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
-from stationml.models.settings import Linear
-from stationml.queries import dataset, streams
+from stationml.models import growing
+from stationml.models.settings import Boosted, Forest, Linear
+from stationml.operators import fitting
+from stationml.queries import dataset, streams, training
 from stationml.streaming import learning
 from tests.building import raw_table, weather
 
@@ -32,3 +36,23 @@ def test_all_retrainings_share_one_reading(spark, odd_dir, read, monkeypatch):
     monkeypatch.setattr(learning, "start_retraining", quickly)
     assert streams.stream_retrain_and_swap(spark, odd_dir).count()
     assert read.value == COUNT
+
+
+@pytest.fixture
+def small_trees(monkeypatch):
+    """Makes every tree fit a short one."""
+    fit_sizes = growing.fit_sizes
+
+    def fit_small(pinned, candidates):
+        return fit_sizes(pinned, [replace(one, num_trees=2, max_depth=2) for one in candidates])
+
+    for module in (growing, fitting):
+        monkeypatch.setattr(module, "fit_sizes", fit_small)
+
+
+@pytest.mark.usefixtures("small_trees")
+def test_models_on_chosen_features_share_one_reading_and_their_bins(spark, read, monkeypatch):
+    monkeypatch.setattr(growing, "find_thresholds", finding := Mock(wraps=growing.find_thresholds))
+    scored = training.feature_subset_models(spark, "").collect()
+    assert {row.family for row in scored} == {"forest", "boosted"}
+    assert (read.value, finding.call_count) == (COUNT, 1)
