@@ -77,7 +77,8 @@ def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a model of each family, as fitted and as loaded again from its folder."""
     rows, folder = dataset.clean_rows(spark, data_dir), work_folder(spark, "models")
-    with cached_parts(training_set(rows), F.col("split")) as data:
+    with cached_splits(rows), cached_parts(training_set(rows), F.col("split")) as data:
+        test_rows = checkpoint(held_out_set(rows))
 
         def fitted_and_loaded(settings: Settings) -> tuple[Model, Model]:
             model = data.fit(settings, TRAIN)
@@ -93,8 +94,8 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for index, settings in enumerate(DEFAULT_MODELS)
     )
-    test_rows = held_out_set(rows).where(F.lit(bool(pairs)))
-    scored = with_predictions(test_rows, [model for pair in pairs for model in pair])
+    models = [model for pair in pairs for model in pair]
+    scored = with_predictions(test_rows.where(F.lit(bool(pairs))), models)
     return scored.select("*", by_family).select(
         "family", *REPORT_KEY, LABEL, "prediction_fitted", "prediction_loaded"
     )

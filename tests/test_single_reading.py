@@ -56,3 +56,10 @@ def test_models_on_chosen_features_share_one_reading_and_their_bins(spark, read,
     scored = training.feature_subset_models(spark, "").collect()
     assert {row.family for row in scored} == {"forest", "boosted"}
     assert (read.value, finding.call_count) == (COUNT, 1)
+
+
+@pytest.mark.usefixtures("small_trees")
+def test_saved_models_are_fitted_and_tested_from_one_reading(spark, read):
+    scored = training.model_save_load(spark, "").collect()
+    assert {row.family for row in scored} == {"linear", "forest", "boosted"}
+    assert read.value == COUNT
