@@ -285,7 +285,8 @@ def grow_blocks(
             use(block, trees)
 
     blocks = dict.fromkeys(block for forest in forests for block in blocks_of(forest))
-    room = max(spark.sparkContext.defaultParallelism // pinned.tasks(settings), 1)
+    # Even a pass with more tasks than cores leaves some idle as it ends, for a second block to use.
+    room = max(spark.sparkContext.defaultParallelism // pinned.tasks(settings), 2)
     in_parallel(spark, grow, sorted(blocks, key=len, reverse=True), min(room, _MAX_BLOCKS_AT_ONCE))
 
 

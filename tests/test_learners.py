@@ -1,6 +1,7 @@
 """Trees grown from binned rows: MLlib's models, for a fraction of the memory."""
 
 import gc
+import threading
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from pathlib import Path
@@ -159,3 +160,15 @@ def test_pinned_rows_are_stored_in_less_than_their_plain_size(spark, rows):
         written = set(Path(shared_folder(spark)).rglob("part-*")) - before
         assert 0 < sum(file.stat().st_size for file in written) < 8 * len(VARIABLES) * COUNT
         assert sorted(pinned.rows.collect()) == sorted(rows.collect())
+
+
+def test_two_blocks_grow_at_once_with_more_tasks_than_cores(pinned, monkeypatch):
+    both_started = threading.Barrier(2, timeout=60)
+
+    def grow_together(*arguments):
+        both_started.wait()
+        return learners.grow_forest(*arguments)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", pinned.partitions - 1)
+    monkeypatch.setattr(growing, "grow_forest", grow_together)
+    assert len(fit_trees(pinned, Forest(21, 1)).trees) == 21
