@@ -29,6 +29,11 @@ def _fit_and_predict(rows: DataFrame, settings: Settings) -> DataFrame:
     return scored.select(*REPORT_KEY, LABEL, "prediction")
 
 
+def _grow_and_predict(rows: DataFrame, settings: Forest | Boosted) -> DataFrame:
+    with cached_splits(rows):
+        return checkpoint(_fit_and_predict(rows, settings))
+
+
 def _fit_and_rank(rows: DataFrame, settings: Forest | Boosted) -> DataFrame:
     spark, model = rows.sparkSession, fit(rows, settings)
     ranked = split_importances(model_table(spark, {settings.family: model} if model else {}))
@@ -44,12 +49,12 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a forest of 50 trees of depth 10."""
-    return _fit_and_predict(dataset.clean_rows(spark, data_dir), Forest())
+    return _grow_and_predict(dataset.clean_rows(spark, data_dir), Forest())
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of 50 boosted trees of depth 5."""
-    return _fit_and_predict(dataset.clean_rows(spark, data_dir), Boosted())
+    return _grow_and_predict(dataset.clean_rows(spark, data_dir), Boosted())
 
 
 def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:

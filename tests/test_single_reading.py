@@ -63,3 +63,10 @@ def test_saved_models_are_fitted_and_tested_from_one_reading(spark, read):
     scored = training.model_save_load(spark, "").collect()
     assert {row.family for row in scored} == {"linear", "forest", "boosted"}
     assert read.value == COUNT
+
+
+@pytest.mark.usefixtures("small_trees")
+@pytest.mark.parametrize("query", [training.random_forest, training.boosted_trees])
+def test_trees_are_fitted_and_tested_from_one_reading(spark, read, query):
+    assert query(spark, "").collect()
+    assert read.value == COUNT
