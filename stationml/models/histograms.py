@@ -88,6 +88,32 @@ def merged_histograms(
     return sum(chunks.mapPartitions(add_up).collect())
 
 
+def root_histograms(
+    chunks: RDD,
+    groups: Sequence[int],
+    sample: Callable[[tuple], Sample],
+    counts: np.ndarray,
+) -> np.ndarray:
+    """`merged_histograms` for a root that has every row once, and so the given ``counts``."""
+    features, _, width = counts.shape
+
+    def partition_sums(partition: Iterable[tuple]) -> np.ndarray:
+        sums = np.zeros((features, width), complex)
+        for bins, targets, _ in map(sample, partition):
+            values = np.empty(len(targets), complex)
+            values.real, values.imag = targets, targets * targets
+            for own, cells in zip(sums, bins):
+                np.add.at(own, cells.astype(np.intp), values)
+        return sums
+
+    def add_up(own: Iterator[tuple]) -> Iterator[np.ndarray]:
+        expect_short_tasks()
+        for _, group in groupby(own, lambda chunk: groups[chunk[0]]):
+            yield sum(partition_sums(one) for _, one in groupby(group, lambda chunk: chunk[0]))
+
+    return _stacked(counts, sum(chunks.mapPartitions(add_up).collect())[:, None])
+
+
 def variance(stats: np.ndarray) -> np.ndarray:
     """The variance for a weight, a sum and a sum of squares; 0 without weight."""
     count, total, squares = np.maximum(stats[0], 1), stats[1], stats[2]

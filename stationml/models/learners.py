@@ -15,6 +15,7 @@ from stationml.models.histograms import (
     best_splits,
     find_splits,
     merged_histograms,
+    root_histograms,
     variance,
 )
 from stationml.models.routing import Questions, Router, Routes
@@ -148,19 +149,27 @@ def _grow_by_difference(
     sample: Callable[[tuple], Sample],
     thresholds: Sequence[np.ndarray],
     max_depth: int,
-) -> Sapling:
-    """A tree on all features. Only smaller children are counted; the rest is their siblings'."""
+    root_counts: np.ndarray | None,
+) -> tuple[Sapling, np.ndarray]:
+    """A tree on all features. Only smaller children are counted; the rest is their siblings'.
+
+    Every root has the same rows in each bin, so their numbers are handed on from tree to tree.
+    """
     sapling, bin_counts = Sapling(thresholds), np.array([len(edges) + 1 for edges in thresholds])
 
     def opened(nodes: np.ndarray) -> OpenNodes:
         return sapling.opened(nodes, np.tile(np.arange(len(thresholds)), (len(nodes), 1)))
 
     nodes, width = np.array([0]), int(bin_counts.max())
-    stats = merged_histograms(chunks, groups, sample, opened(nodes), width)
+    if root_counts is None:
+        stats = merged_histograms(chunks, groups, sample, opened(nodes), width)
+        root_counts = stats[0]
+    else:
+        stats = root_histograms(chunks, groups, sample, root_counts)
     while True:
         best = best_splits(stats, *opened(nodes)[2:], bin_counts)
         if not len(waiting := sapling.split(nodes, best, max_depth)):
-            return sapling
+            return sapling, root_counts
         is_split, smaller, larger = sapling.children(nodes)
         counted = merged_histograms(chunks, groups, sample, opened(smaller), width)
         rest, nodes = stats[:, :, is_split] - counted, np.concatenate([smaller, larger])
@@ -249,11 +258,13 @@ def boost(
     def descent(chunk: tuple) -> Sample:
         return chunk[1], 2 * (chunk[2] - chunk[3]), np.ones((1, len(chunk[2])), np.uint8)
 
+    root_counts = None
     for number in range(settings.num_trees):
         sample, weight = (descent, settings.step_size) if number else (labels, 1.0)
         if subtracts(groups, thresholds, settings):
-            depth = settings.max_depth
-            sapling = _grow_by_difference(rows.chunks, groups, sample, thresholds, depth)
+            sapling, root_counts = _grow_by_difference(
+                rows.chunks, groups, sample, thresholds, settings.max_depth, root_counts
+            )
         else:
             (sapling,) = _grow(rows.spark, rows.chunks, sample, thresholds, settings)
         yield sapling, float(weight)

@@ -172,3 +172,11 @@ def test_two_blocks_grow_at_once_with_more_tasks_than_cores(pinned, monkeypatch)
     monkeypatch.setattr(SparkContext, "defaultParallelism", pinned.partitions - 1)
     monkeypatch.setattr(growing, "grow_forest", grow_together)
     assert len(fit_trees(pinned, Forest(21, 1)).trees) == 21
+
+
+def test_boosting_counts_the_rows_of_its_roots_once(pinned, inputs, monkeypatch):
+    counting = Mock(wraps=learners.merged_histograms)
+    monkeypatch.setattr(growing, "_LEAST_TASK_ROWS", 5_000)
+    monkeypatch.setattr(learners, "merged_histograms", counting)
+    assert_grown_as_by_mllib(pinned, Boosted(3, 1), inputs)
+    assert counting.call_count == 1
