@@ -7,7 +7,7 @@ many fits run at the same time.
 import math
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import closing
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import count
@@ -302,15 +302,14 @@ def boost_until_stalled(
     # An error this far below the size of the labels is rounding, and lowering it is no gain.
     (largest,) = pinned.rows.agg(F.max(F.abs(LABEL))).first()
     rounding = math.ldexp(0.01, 2 * (math.frexp(largest)[1] - 32))
-    fitting, validation = (
-        replace(pinned, rows=pinned.rows.where(side)) for side in (~is_validation, is_validation)
-    )
-    spark, (chunks, thresholds) = pinned.rows.sparkSession, fitting.binned(settings)
-    terms, lowest = [], math.inf
-    with (
-        closing(BoostedRows(spark, chunks)) as rows,
-        closing(BoostedRows(spark, validation.chunks(settings, thresholds))) as unseen,
-    ):
+    spark, terms, lowest = pinned.rows.sparkSession, [], math.inf
+    with ExitStack() as held:
+        # Binning reads the fitting rows three times and the validation rows once.
+        fitting = held.enter_context(replace(pinned, rows=pinned.rows.where(~is_validation)).kept())
+        chunks, thresholds = fitting.binned(settings)
+        others = replace(pinned, rows=pinned.rows.where(is_validation)).chunks(settings, thresholds)
+        rows = held.enter_context(closing(BoostedRows(spark, chunks)))
+        unseen = held.enter_context(closing(BoostedRows(spark, others)))
         for sapling, weight in boost(rows, fitting.groups(settings), thresholds, settings):
             unseen.add(sapling, weight)
             error = unseen.mean_squared_error()

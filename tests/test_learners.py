@@ -180,3 +180,16 @@ def test_boosting_counts_the_rows_of_its_roots_once(pinned, inputs, monkeypatch)
     monkeypatch.setattr(learners, "merged_histograms", counting)
     assert_grown_as_by_mllib(pinned, Boosted(3, 1), inputs)
     assert counting.call_count == 1
+
+
+def test_early_stopping_picks_the_rows_of_each_side_once(spark, pinned):
+    asked, files = spark.sparkContext.accumulator(0), set(Path(shared_folder(spark)).rglob("rdd-*"))
+
+    @F.arrow_udf("boolean")
+    def is_late(hours: pa.Array) -> pa.Array:
+        asked.add(len(hours))
+        return pa.array(hours.to_numpy() > 1)
+
+    growing.boost_until_stalled(pinned, is_late("hour"), Boosted(2, 1))
+    assert asked.value == 2 * COUNT
+    assert set(Path(shared_folder(spark)).rglob("rdd-*")) == files
