@@ -147,7 +147,7 @@ def test_workers_do_not_walk_their_modules_after_every_pass(spark, pinned):
 
     def watched(own):
         yield from own
-        exempt.add(int(not any(one is vars(histograms) for one in gc.get_objects())))
+        exempt.add(int(not any(one is vars(np) for one in gc.get_objects())))
 
     rows = Mock(spark=spark, chunks=chunks.mapPartitions(watched))
     next(learners.boost(rows, pinned.groups(settings), thresholds, settings))
