@@ -10,6 +10,7 @@ chunk, and any that differ from it are compared again among themselves.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,9 @@ from stationml.llm.arrays import slab_udf
 from stationml.llm.tables import (
     Store,
     attach_verdicts,
+    bloom_filtered_joins,
     row_key,
+    salt_count,
     scratch_tables,
     text_of,
     with_totals,
@@ -28,6 +31,8 @@ from stationml.llm.tables import (
 from stationml.runtime import checkpoint
 
 _GROUP = ["fingerprint", "length"]
+_MEMBER = ["doc", "n_rows", "keeper"]
+_DOCS_PER_SALT = 32  # so many documents share one copy of the text that they are compared with
 
 
 @dataclass(frozen=True)
@@ -86,16 +91,16 @@ def _verdicts(
     normalise = bytes.lower if ignore_case else bytes
     with scratch_tables(docs.sparkSession, "exact-copies") as store:
         prints = store(_fingerprints(texts, normalise, polynomial))
-        prints = store(with_totals(prints, _GROUP, "doc", n_docs=F.count("*")))
-        groups = prints.where("n_docs = 1").select("doc", "n_rows", F.col("doc").alias("keeper"))
+        prints = store(_with_keepers(prints))
+        unique = prints.where("n_docs = 1").select(*_MEMBER, F.col("n_rows").alias("group_size"))
 
-        suspects = texts.join(prints.where("n_docs > 1").drop("n_docs"), "doc")
+        suspects = texts.join(prints.where("n_docs > 1"), "doc")
         normalised = slab_udf(lambda: _each(normalise, pa.binary()), "binary")
-        chunks = _chunks(suspects, polynomial).withColumn("bytes", normalised("bytes"))
-        for confirmed in _confirm(store(chunks), store):
-            groups = groups.unionByName(confirmed)
+        with bloom_filtered_joins(docs.sparkSession):
+            chunks = store(_chunks(suspects, polynomial).withColumn("bytes", normalised("bytes")))
+        copies = with_totals(_confirm(chunks, store), ["keeper"], "doc", group_size=F.sum("n_rows"))
 
-        sized = with_totals(groups, ["keeper"], "doc", group_size=F.sum("n_rows"))
+        sized = unique.unionByName(copies)
         kept = (F.col("doc") == F.col("keeper")).alias("kept")
         keep_id = F.col("keeper.id").alias("keep_id")
         return checkpoint(sized.select("doc", keep_id, "group_size", kept))
@@ -127,39 +132,64 @@ def _fingerprints(
         terms = map(polynomial.shift, fingerprints.to_pylist(), offsets.to_pylist())
         return pa.array(terms, pa.int64())
 
+    def hash_chunks(chunks: DataFrame) -> DataFrame:
+        hashed = chunks.select(
+            "doc",
+            "offset",
+            F.length("bytes").alias("length"),
+            slab_udf(start_hashing, "bigint")("bytes").alias("fingerprint"),
+        )
+        return hashed.groupBy(*hashed.columns).agg(F.count("*").alias("n_rows"))
+
     # Texts of one chunk are hashed where they are read; longer ones are dealt out by chunk.
     is_long = F.length("bytes") > polynomial.chunk_bytes
-    spread = _chunks(texts.where(is_long), polynomial).repartition("doc", "offset")
-    chunks = texts.where(~is_long).withColumn("offset", F.lit(0)).unionByName(spread)
-    hashed = chunks.select(
-        "doc",
-        "offset",
-        F.length("bytes").alias("length"),
-        slab_udf(start_hashing, "bigint")("bytes").alias("fingerprint"),
-    )
-    terms = hashed.groupBy(*hashed.columns).count()
+    whole = hash_chunks(texts.where(~is_long).withColumn("offset", F.lit(0)))
+    terms = hash_chunks(_chunks(texts.where(is_long), polynomial).repartition("doc", "offset"))
     terms = terms.withColumn("term", shifted("fingerprint", "offset").cast("decimal(19,0)"))
-    return terms.groupBy("doc").agg(
+    summed = terms.groupBy("doc").agg(
         (F.sum("term") % polynomial.modulus).cast("bigint").alias("fingerprint"),
         F.sum("length").alias("length"),
-        F.max("count").alias("n_rows"),
+        F.max("n_rows").alias("n_rows"),
     )
+    return summed.unionByName(whole.drop("offset"))
+
+
+def _with_keepers(prints: DataFrame) -> DataFrame:
+    """Add ``n_docs``, how many share a fingerprint and a length, and ``keeper``, the last one."""
+    return with_totals(prints, _GROUP, "doc", n_docs=F.count("*"), keeper=F.max("doc"))
 
 
-def _confirm(chunks: DataFrame, store: Store) -> list[DataFrame]:
-    """Tables of each document's ``keeper``, the last document with the very same bytes.
+def _confirm(chunks: DataFrame, store: Store) -> DataFrame:
+    """Each document's ``keeper``, the last document with the very same bytes.
 
-    There is one table unless different texts share a fingerprint and a length.
+    One comparison is enough unless different texts share a fingerprint and a length.
     """
     confirmed = []
     while True:
-        paired = with_totals(
-            chunks, [*_GROUP, "offset"], "doc", keeper=F.max("doc"), model=F.max_by("bytes", "doc")
-        )
-        equal = F.every(F.col("bytes") == F.col("model")).alias("equal")
-        compared = store(paired.groupBy("doc", "n_rows", "keeper").agg(equal))
-        confirmed.append(compared.where("equal").drop("equal"))
-        collisions = compared.where("NOT equal")
+        keepers, others = chunks.where("doc = keeper"), chunks.where("doc != keeper")
+        compared = store(_compare(others, keepers))
+        confirmed += [keepers.select(_MEMBER).distinct(), compared.where("equal").select(_MEMBER)]
+        collisions = compared.where("NOT equal").select("doc", "n_rows", *_GROUP)
         if collisions.isEmpty():
-            return confirmed
-        chunks = store(chunks.join(collisions, "doc", "left_semi"))
+            return reduce(DataFrame.unionByName, confirmed)
+        regrouped = _with_keepers(collisions)
+        chunks = store(chunks.select("doc", "offset", "bytes").join(regrouped, "doc"))
+
+
+def _compare(others: DataFrame, keepers: DataFrame) -> DataFrame:
+    """Whether all chunks of each of the other documents are ``equal`` to those of its keeper.
+
+    A large group is spread over salts, each of which gets a copy of the keeper's chunks.
+    """
+    # Each row of a repeated keeper would otherwise be compared with the whole group.
+    repeated = keepers.where("n_rows > 1").dropDuplicates(["doc", "offset"])
+    keepers = keepers.where("n_rows = 1").unionByName(repeated)
+
+    most_salts = F.lit(salt_count(others.sparkSession))
+    n_salts = F.least(F.ceil(F.col("n_docs") / _DOCS_PER_SALT), most_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
+    models = keepers.select(*_GROUP, "offset", every_salt, F.col("bytes").alias("model"))
+    salted = others.withColumn("salt", F.pmod(F.xxhash64("doc"), n_salts))
+    paired = salted.join(models.hint("merge"), [*_GROUP, "offset", "salt"])
+    equal = F.every(F.col("bytes") == F.col("model")).alias("equal")
+    return paired.groupBy(*_MEMBER, *_GROUP).agg(equal)

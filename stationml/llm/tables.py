@@ -2,7 +2,7 @@
 
 import itertools
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,14 +55,38 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda table: write_and_read(table, f"{folder}/{next(numbers)}")
 
 
-@contextmanager
-def ending_silent_workers(spark: SparkSession, seconds: int) -> Iterator[None]:
+def ending_silent_workers(spark: SparkSession, seconds: int) -> AbstractContextManager[None]:
     """For the length of a block, end Python workers that stall, so that Spark retries their tasks.
 
     A session that has chosen a timeout of its own keeps it.
     """
     prefix = "spark.sql.execution.pyspark.udf"
     settings = {f"{prefix}.idleTimeoutSeconds": seconds, f"{prefix}.killOnIdleTimeout": True}
+    return _default_settings(spark, settings)
+
+
+def bloom_filtered_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, drop a join's rows without a partner before they are shuffled.
+
+    Spark builds a Bloom filter from the other side, which must be a stored table with a condition.
+    The filter takes 8 MiB at any data size; of rows without a partner, it lets 3% through at 8
+    million keys and 44% at 32 million. A session that has chosen sizes of its own keeps them.
+    """
+    prefix = "spark.sql.optimizer.runtime.bloomFilter"
+    settings = {
+        f"{prefix}.applicationSideScanSizeThreshold": 0,
+        # One task merges the filters of all splits, so a larger table is joined without one.
+        f"{prefix}.creationSideThreshold": "10g",
+        f"{prefix}.numBits": 1 << 26,
+        f"{prefix}.expectedNumItems": 1 << 24,
+        f"{prefix}.maxNumItems": 1 << 24,
+    }
+    return _default_settings(spark, settings)
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: dict[str, int | str]) -> Iterator[None]:
+    """For the length of a block, apply those settings that the session has not made itself."""
     added = settings.keys() - spark.conf.getAll.keys()
     for key in added:
         spark.conf.set(key, settings[key])
@@ -122,13 +146,18 @@ def attach_verdicts(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFr
     Verdicts have a column ``kept``. Of rows that share a key, it stays true for one only.
     """
     names = [name for name in verdicts.columns if name != "doc"]
-    own_key, verdict, tie = (spare_name(docs, stem) for stem in ("doc", "verdict", "tie"))
+    stems = ("doc", "verdict", "tie", "first")
+    own_key, verdict, tie, is_first = (spare_name(docs, stem) for stem in stems)
     packed = verdicts.select(F.col("doc").alias(own_key), F.struct(*names).alias(verdict))
     columns = {name: F.col(verdict)[name] for name in names}
-    columns["kept"] &= F.row_number().over(Window.partitionBy(own_key).orderBy(tie)) == 1
-    # Hashing before the join spares it the texts, unless the caller goes on to use them.
-    joined = docs.withColumns({own_key: key, tie: _row_hash(docs)}).join(packed, own_key)
-    return joined.withColumns(columns).drop(own_key, verdict, tie)
+    columns["kept"] &= F.col(is_first)
+    # Only on keys of the very same type do the window and the join share a shuffle and a sort.
+    key = key.cast(verdicts.schema["doc"].dataType)
+    # Hashing before the shuffle spares it the texts, unless the caller goes on to use them.
+    keyed = docs.withColumns({own_key: key, tie: _row_hash(docs)})
+    previous = F.lag(tie).over(Window.partitionBy(own_key).orderBy(tie))
+    joined = keyed.withColumn(is_first, previous.isNull()).join(packed, own_key)
+    return joined.withColumns(columns).drop(own_key, verdict, tie, is_first)
 
 
 def _row_hash(table: DataFrame) -> Column:

@@ -1,13 +1,15 @@
 """Exact dedup against grouping by the whole text, also where fingerprints collide."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stationml.llm import tables
 from stationml.llm.exact_dedup import Polynomial, mark_exact_copies
-from tests.comparing import by, records
+from tests.comparing import by, plan, records
 from tests.llm.texts import ODD_TEXTS, documents, fold, prose
 
 LONG = prose(120_000, 1)
@@ -61,5 +63,52 @@ def test_null_ids_repeated_rows_clashing_columns_and_case(spark):
     )
 
 
+@pytest.fixture
+def stored(spark, configured, tmp_path):
+    """A function that stores documents, which are then joined by shuffling, as large ones are."""
+    configured("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return lambda rows: tables.write_and_read(documents(spark, rows), str(tmp_path / "docs"))
+
+
+def test_shuffled_joins_keep_nulls_repeats_collisions_and_large_groups_apart(stored):
+    # With a base of 1, the anagrams are told apart only by their bytes.
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *["abcd", "ABCD", "badc"] * 100, "alone", "xy"]
+    rows = list(enumerate(texts))
+    rows += [*rows[-6:], *rows[-6:], (None, None), (None, ""), (None, "abcd"), (0, "badc")]
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[fold(text)].append(doc_id)
+    last = {text: max(set(ids) - {None}) for text, ids in groups.items()}
+
+    marked = records(mark_exact_copies(stored(rows), polynomial=Polynomial(base=1, chunk_bytes=3)))
+    assert Counter((row["doc_id"], row["text"]) for row in marked) == Counter(rows)
+    for row in marked:
+        text = fold(row["text"])
+        assert (row["keep_id"], row["group_size"]) == (last[text], len(groups[text]))
+    kept = [(fold(row["text"]), row["doc_id"]) for row in marked if row["kept"]]
+    assert sorted(kept) == sorted(last.items())
+
+
+def test_texts_are_filtered_before_their_shuffle_and_never_aggregated(spark, stored, monkeypatch):
+    docs, plans, write = stored([(1, "a"), (2, "A"), (3, "b")]), [], tables.write_and_read
+
+    def explain_and_write(table, folder):
+        plans.append(plan(table))
+        return write(table, folder)
+
+    monkeypatch.setattr(tables, "write_and_read", explain_and_write)
+    settings = spark.conf.getAll
+    mark_exact_copies(docs)
+    (fetch,) = (text for text in plans if "text#" in text and "Join" in text)
+    assert fetch.index("might_contain") < fetch.index(") Exchange")
+    assert not any(re.search(r"Functions .*max_by\(bytes|Broadcast", text) for text in plans)
+    assert spark.conf.getAll == settings
+
+
+def test_rows_and_their_verdicts_are_each_shuffled_and_sorted_once(stored):
+    steps = plan(mark_exact_copies(stored([(1, "a"), (2, "b")])).where("kept"))
+    assert steps.count(") Exchange\n") == steps.count(") Sort\n") == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mark_exact_copies(documents(spark, [])).isEmpty()
