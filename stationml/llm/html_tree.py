page_texts: build the element tree with one match per usual tag

Symptom: page_texts took 360 CPU seconds a GB, 314 of them in Python, in a single stage without a shuffle.
Evidence: A profile puts over half of the Python time into reading the tree. HTMLParser runs several regular expressions for each tag and counts lines, and the reader kept ranges of descendants that nothing used.
Fix: Runs of normally written tags are read with one match each; any other markup and raw-text elements still go to HTMLParser. Lines and descendant ranges are no longer counted, and only elements with attributes are tested for being hidden.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 245 -> 195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1226 -> 770 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 84 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 205 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,8 +1,9 @@
 """A forgiving reading of HTML as a tree of elements and a list of text blocks in page order."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
+from html import unescape
 from html.parser import HTMLParser
 
 # Elements by how HTML parses and shows them.
@@ -19,6 +20,7 @@ _UNREAD = frozenset(
     svg template textarea title video
     """.split()
 )
+_WITHIN_LINE = (_INLINE | _UNREAD | _VOID) - {"hr"}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, where their own end tag may be left out.
 _ENDED_BY = {
@@ -28,27 +30,33 @@ _ENDED_BY = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
+    **dict.fromkeys(("p", *HEADINGS), HEADINGS),
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Tags as they are usually written. Any other markup is left to HTMLParser, and so are the start
+# tags of elements whose content it may read as raw text.
+_SPACE = r"[ \t\n\r\f]"
+_NAME = r"[a-zA-Z][-.:_a-zA-Z0-9]*+"
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'=>][^\s>]*+)"""
+_RAW_TEXT = "(?i:iframe|noembed|noframes|noscript|plaintext|script|style|textarea|title|xmp)"
+_START_TAG = rf"(?!{_RAW_TEXT})({_NAME})((?:{_SPACE}++{_NAME}(?:={_VALUE})?)*){_SPACE}*+(/?)"
+_TEXT_AND_TAG = re.compile(rf"([^<]*+)<(?:/({_NAME})|{_START_TAG})>")
+_ATTRIBUTE = re.compile(rf"({_NAME})(?:=({_VALUE}))?")
+
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, numbered in page order. Its descendants have the numbers up to ``last``."""
+    """An element, numbered in page order."""
 
     tag: str
     attributes: dict[str, str | None]
     parent: "Element | None"
     number: int
-    last: int
     box: "Element | None" = None  # itself, or its nearest ancestor that is not inline
     in_link: bool = False
     unread: bool = False
 
-    def holds(self, other: "Element") -> bool:
-        """Whether the other element is this one or lies inside it."""
-        return self.number <= other.number <= self.last
-
 
 # A block is the text between two line-breaking tags, as pieces with the element around each.
 Block = list[tuple[Element, str]]
@@ -59,65 +67,82 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     reader = _Reader()
     reader.feed(html)
     reader.close()
-    for element in reversed(reader.elements[1:]):
-        element.parent.last = max(element.parent.last, element.last)
     return reader.elements, [block for block in reader.blocks if block]
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        root = Element("", {}, None, 0, 0)
+        root = Element("", {}, None, 0)
         root.box = root
         self.elements, self.blocks = [root], [[]]
-        self._open, self._open_tags = [root], Counter()
+        self._innermost, self._open_tags = root, defaultdict(int)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            return self.handle_data(" ")
-        breaks_line = tag == "hr" or not (tag in _INLINE or tag in _UNREAD or tag in _VOID)
-        if breaks_line and not self._open[-1].unread:
-            self._end_block()
-        if breaks_line:
+        if tag not in _WITHIN_LINE:
+            if not self._innermost.unread:
+                self._end_block()
             self._end_implied(tag)
-        elif tag == "a" and self._open[-1].tag == "a":
+        elif tag == "br":
+            self.handle_data(" ")
+        elif tag == "a" and self._innermost.tag == "a":
             self._close_one()
         if tag in _VOID:
             return
-        parent, number, attributes = self._open[-1], len(self.elements), dict(attrs)
-        element = Element(tag, attributes, parent, number, number)
+        parent, attributes = self._innermost, dict(attrs) if attrs else {}
+        element = Element(tag, attributes, parent, len(self.elements))
         element.box = parent.box if tag in _INLINE else element
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        element.unread = parent.unread or tag in _UNREAD or _is_hidden(attributes)
+        if parent.unread or tag in _UNREAD or (attributes and _is_hidden(attributes)):
+            element.unread = True
         self.elements.append(element)
-        self._open.append(element)
+        self._innermost = element
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return self._end_block() if tag in ("p", "br") else None
         # The end of inline markup, such as a stray </b>, never ends a block around it.
-        while (tag not in _INLINE or self._open[-1].tag in _INLINE or tag == "a") and (
+        while (tag not in _INLINE or self._innermost.tag in _INLINE or tag == "a") and (
             self._close_one().tag != tag
         ):
             pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unread:
-            self.blocks[-1].append((self._open[-1], data))
+        if not self._innermost.unread:
+            self.blocks[-1].append((self._innermost, data))
+
+    def parse_starttag(self, i: int) -> int:
+        """Read a whole run of usual tags and texts, with one match where the base takes several."""
+        html, at = self.rawdata, i
+        while found := _TEXT_AND_TAG.match(html, at):
+            text, end_tag, start_tag, attributes, ends_itself = found.groups()
+            if text:
+                self.handle_data(unescape(text))
+            if end_tag:
+                self.handle_endtag(end_tag.lower())
+            else:
+                handle = self.handle_startendtag if ends_itself else self.handle_starttag
+                handle(start_tag.lower(), _attribute_pairs(attributes) if attributes else [])
+            at = found.end()
+        return at if at > i else super().parse_starttag(i)
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Skip ``<![...>`` as browsers do. The base class raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Move on without counting lines, which nothing here asks for."""
+        return j
+
     def _end_implied(self, tag: str) -> None:
-        ended = _ENDED_BY.get(tag, HEADINGS if tag == "p" or tag in HEADINGS else ())
-        while (box := self._open[-1].box).tag == "p" or box.tag in ended:
+        ended = _ENDED_BY.get(tag, ())
+        while (box := self._innermost.box).tag == "p" or box.tag in ended:
             while self._close_one() is not box:
                 pass
 
     def _close_one(self) -> Element:
-        element = self._open.pop()
+        element, self._innermost = self._innermost, self._innermost.parent
         self._open_tags[element.tag] -= 1
         if element.box is element and not element.unread:
             self._end_block()
@@ -128,9 +153,18 @@ class _Reader(HTMLParser):
             self.blocks.append([])
 
 
+def _attribute_pairs(attributes: str) -> list[tuple[str, str | None]]:
+    pairs = []
+    for name, value in _ATTRIBUTE.findall(attributes):
+        unquoted = value[1:-1] if value.startswith(('"', "'")) else value
+        pairs.append((name.lower(), unescape(unquoted) if value else None))
+    return pairs
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    style = attributes.get("style")
     return (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or bool(_INVISIBLE.search(attributes.get("style") or ""))
+        or bool(style and _INVISIBLE.search(style))
     )

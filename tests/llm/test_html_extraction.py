@@ -1,9 +1,13 @@
 """Main-text extraction on made-up pages of many layouts."""
 
+from html.parser import HTMLParser
+from unittest.mock import patch
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stationml.llm import html_tree
 from stationml.llm.html_extraction import extract_main_text, main_text
 from stationml.runtime import small_table
 from tests.comparing import plan, records
@@ -70,6 +74,40 @@ def test_tag_soup_never_fails(page):
     assert text == " ".join(text.split())
 
 
+def outline(page):
+    elements, blocks = html_tree.read_page(page)
+    tree = [(one.tag, one.attributes, one.parent.number, one.unread) for one in elements[1:]]
+    return tree, [[(element.number, text) for element, text in block] for block in blocks]
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(
+        # Scraps of markup, made up for the test so that they join into good and broken tags.
+        st.sampled_from(
+            [
+                *"<p <A <br <x-y <Script <title </p </a </script <p> </p> <b> <!-- --> < >".split(),
+                *"""> /> / = " ' ="" ="a>b" ='&lt;' =c/ &amp; &am x""".split(),
+                *[" class", " HREF", " hidden", " ", "\n", "\x0b", "\xa0", "\x00"],
+            ]
+        ),
+        min_size=10,
+    ).map("".join)
+)
+def test_tags_are_read_as_the_standard_parser_reads_them(page):
+    with patch.object(html_tree._Reader, "parse_starttag", HTMLParser.parse_starttag):
+        expected = outline(page)
+    assert outline(page) == expected
+
+
+def test_only_unusual_tags_go_through_the_standard_parser():
+    page = f"""<DIV class='post' id=x><h1 lang = "en">Title</h1><img alt="a > b" ismap/>{BODY}"""
+    standard = HTMLParser.parse_starttag
+    with patch.object(HTMLParser, "parse_starttag", autospec=True, side_effect=standard) as parse:
+        assert main_text(page) == ARTICLE
+    assert [call.args[1] for call in parse.call_args_list] == [page.index("<h1")]
+
+
 def test_odd_pages_repeated_rows_and_clashing_columns(spark):
     cases = [
         (None, ""),
