page_texts: walk only the parts of a page that its score needs

Symptom: page_texts still took 223 Python CPU seconds a GB, most of them after the page had been parsed.
Evidence: A profile shows six sums over the whole element tree for every page, and class names split into words even inside menus that were already known to be clutter.
Fix: Titles and main elements mark just their own ancestors, elements inside clutter or code inherit that without further tests, and unlinked text is summed only where a suspected container holds a title. A usual page needs two sums.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 245 -> 195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1226 -> 770 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 84 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 205 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,8 +6,8 @@ The best container is kept, and with it those of its siblings that read like mor
 """
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,6 +36,7 @@ _ARTICLE_WORDS = _STORY_WORDS | frozenset("body content main text".split())
 _TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption li ol p pre ul".split())
 _LINE_TAGS = HEADINGS | frozenset("li p td".split())  # may be one link and still be no menu
 
+_NAMING_ATTRIBUTES = frozenset(("class", "id", "role"))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 2.0
@@ -74,13 +75,13 @@ def main_text(html: str) -> str:
 
 
 def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
+    if _NAMING_ATTRIBUTES.isdisjoint(element.attributes):
         return set()
-    names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
+    names = " ".join([element.attributes.get(name) or "" for name in _NAMING_ATTRIBUTES])
     return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
-def _totals(elements: list[Element], own: Counter) -> Counter:
+def _totals(elements: list[Element], own: defaultdict[Element, int]) -> defaultdict[Element, int]:
     """Add each element's amount to those of all its ancestors."""
     for element in reversed(elements[1:]):
         if element in own:
@@ -88,30 +89,52 @@ def _totals(elements: list[Element], own: Counter) -> Counter:
     return own
 
 
-def _clutter(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that are, or lie in, menus, headers, adverts, forms, comments and the like."""
-    chars = Counter()
+def _holders(elements: Iterable[Element], tag: str) -> set[Element]:
+    """Those of some elements that have a tag, and all their ancestors."""
+    holders = set()
+    for element in [one for one in elements if one.tag == tag]:
+        while element is not None and element not in holders:
+            holders.add(element)
+            element = element.parent
+    return holders
+
+
+def _unlinked_chars(elements: list[Element], blocks: list[Block]) -> defaultdict[Element, int]:
+    """How much text outside links each element holds."""
+    chars = defaultdict(int)
     for element, text in (piece for block in blocks for piece in block):
         chars[element] += 0 if element.in_link else len(text.strip())
-    chars = _totals(elements, chars)
-    mains = _totals(elements, Counter(one for one in elements if one.tag == "main"))
-    titles = _totals(elements, Counter(one for one in elements if one.tag == "h1"))
+    return _totals(elements, chars)
+
 
+def _clutter(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements that are, or lie in, menus, headers, adverts, forms, comments and the like."""
+    mains, titles, chars = _holders(elements, "main"), _holders(elements, "h1"), None
     clutter, in_story, in_code = set(), set(), set()
     for element in elements[1:]:
-        names = _name_words(element)
-        if element.tag == "article" or names & _STORY_WORDS or element.parent in in_story:
-            in_story.add(element)
+        if element.parent in clutter:
+            clutter.add(element)
+            continue
         if element.tag == "pre" or element.parent in in_code:
             in_code.add(element)
-        marks = names & _CLUTTER_WORDS | {element.tag} & _CLUTTER_TAGS
+            continue
+        names = _name_words(element)
+        if element.parent in in_story or element.tag == "article" or names & _STORY_WORDS:
+            in_story.add(element)
+        marks = names & _CLUTTER_WORDS
+        if element.tag in _CLUTTER_TAGS:
+            marks.add(element.tag)
+        if not marks or element in mains or element.tag in ("html", "body"):
+            continue
         # Articles have headers too, and some pages wrap everything in a form or a "has-sidebar".
         if marks == {"header"}:
-            is_spared = element.tag in HEADINGS or (titles[element] and element in in_story)
+            is_spared = element.tag in HEADINGS or (element in titles and element in in_story)
+        elif element in titles:
+            chars = chars or _unlinked_chars(elements, blocks)
+            is_spared = 2 * chars[element] > chars[elements[0]]
         else:
-            is_spared = titles[element] and 2 * chars[element] > chars[elements[0]]
-        is_spared = is_spared or mains[element] or element.tag in ("html", "body")
-        if element.parent in clutter or (marks and not is_spared and element not in in_code):
+            is_spared = False
+        if not is_spared:
             clutter.add(element)
     return clutter
 
@@ -132,20 +155,23 @@ class _Page:
     """The scores of the elements that hold a page's paragraphs."""
 
     def __init__(self, elements: list[Element], paragraphs: list[_Paragraph]) -> None:
-        chars, link_chars, points, self.own_points = Counter(), Counter(), Counter(), Counter()
+        chars, link_chars = defaultdict(int), defaultdict(int)
+        points, self.own_points = defaultdict(float), {}
         for box, text, linked in paragraphs:
             chars[box] += len(text)
             link_chars[box] += linked
             earned = min(len(text) / 25, 1) + len(text) / 100 + sum(map(text.count, ",，、،"))
             while box.tag in _TEXT_TAGS:
                 box = box.parent.box
-            self.own_points[box] += earned
+            self.own_points[box] = self.own_points.get(box, 0) + earned
             for share, ancestor in zip(_ANCESTOR_SHARES, _boxes_around(box)):
                 points[ancestor] += earned * share
 
-        chars, link_chars = _totals(elements, chars), _totals(elements, link_chars)
-        self.density = {one: link_chars[one] / chars[one] for one in elements if one in chars}
-        self.titles = _totals(elements, Counter(one for one in self.density if one.tag == "h1"))
+        chars = _totals(elements, chars)
+        with_text = [one for one in elements if one in chars]
+        link_chars = _totals(with_text, link_chars)
+        self.density = {one: link_chars[one] / chars[one] for one in with_text}
+        self.titles = _holders(with_text, "h1")
         self.scores = {box: total * (1 - self.density[box]) for box, total in points.items()}
         self.children = defaultdict(list)
         for element in self.density:
@@ -194,7 +220,7 @@ class _Page:
             (sibling,) = self.children[sibling]
         if top not in self.titles and _is_named_article(top.parent):
             return sibling in self.own_points
-        return self.own_points[sibling] * (1 - self.density[sibling]) >= least
+        return self.own_points.get(sibling, 0) * (1 - self.density[sibling]) >= least
 
 
 def _boxes_around(box: Element | None) -> Iterator[Element]:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationml.llm import html_tree
+from stationml.llm import html_extraction, html_tree
 from stationml.llm.html_extraction import extract_main_text, main_text
 from stationml.runtime import small_table
 from tests.comparing import plan, records
@@ -108,6 +108,25 @@ def test_only_unusual_tags_go_through_the_standard_parser():
     assert [call.args[1] for call in parse.call_args_list] == [page.index("<h1")]
 
 
+@pytest.mark.parametrize(("layout", "n_sums"), [("named divs", 2), ("wrapped", 3)])
+def test_the_text_around_a_title_is_summed_only_if_it_is_marked_as_clutter(layout, n_sums):
+    with patch.object(html_extraction, "_totals", wraps=html_extraction._totals) as totals:
+        assert main_text(LAYOUTS[layout]) == ARTICLE
+    assert totals.call_count == n_sums
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<form><div><main>kept</main></div></form><form>dropped</form>", "kept"),
+        ('<pre>a <b><span class="comment">b</span></b></pre><nav><pre>c</pre></nav>', "a b"),
+        ("<aside><h1>Small</h1></aside><p>A longer text.", "A longer text."),
+    ],
+)
+def test_marks_of_clutter_spare_the_main_element_and_code(page, text):
+    assert main_text(page) == text
+
+
 def test_odd_pages_repeated_rows_and_clashing_columns(spark):
     cases = [
         (None, ""),
