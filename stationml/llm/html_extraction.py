page_texts: leave well-spaced paragraphs unsplit

Symptom: page_texts still took 185 Python CPU seconds a GB, about a fifth of them to assemble paragraphs.
Evidence: Half of that step went into splitting every paragraph into words and joining them again, also where its spacing was already right. The unlinked text was joined even for paragraphs without links.
Fix: A paragraph is split only if it holds two spaces in a row or an unprintable character, which all other white space is. The unlinked text is built only where there are links.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 245 -> 195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1226 -> 770 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 84 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 205 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -143,14 +143,20 @@ def _paragraphs(blocks: list[Block], clutter: set[Element]) -> list[_Paragraph]:
     paragraphs = []
     for block in blocks:
         pieces = [(element, text) for element, text in block if element not in clutter]
-        if text := " ".join("".join(text for _, text in pieces).split()):
-            plain = " ".join(text for element, text in pieces if not element.in_link)
-            has_links = any(element.in_link for element, _ in pieces)
-            link_chars = max(len(text) - len(" ".join(plain.split())), 0) if has_links else 0
-            paragraphs.append(_Paragraph(pieces[0][0].box, text, link_chars))
+        if pieces and (text := _single_spaced("".join([text for _, text in pieces]))):
+            unlinked = [text for element, text in pieces if not element.in_link]
+            plain = _single_spaced(" ".join(unlinked)) if len(unlinked) < len(pieces) else text
+            paragraphs.append(_Paragraph(pieces[0][0].box, text, max(len(text) - len(plain), 0)))
     return paragraphs
 
 
+def _single_spaced(text: str) -> str:
+    """A text's words with one space between them. It is split up only if that changes it."""
+    text = text.strip()
+    # Of all white space, only the space itself counts as printable.
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 class _Page:
     """The scores of the elements that hold a page's paragraphs."""
 

@@ -1,5 +1,7 @@
 """Main-text extraction on made-up pages of many layouts."""
 
+import sys
+import tracemalloc
 from html.parser import HTMLParser
 from unittest.mock import patch
 
@@ -127,6 +129,22 @@ def test_marks_of_clutter_spare_the_main_element_and_code(page, text):
     assert main_text(page) == text
 
 
+def test_every_kind_of_white_space_becomes_one_space():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        assert main_text(f"<p>{space}a{space}b{space}<p>{space}<p>c{space * 2}d") == "a b c d"
+
+
+def test_a_well_spaced_paragraph_is_not_split_into_words():
+    page = f"<p>{'word ' * 100_000}</p>"
+    tracemalloc.start()
+    try:
+        text = main_text(page)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert text == page[3:-5] and peak < 4 * len(page)
+
+
 def test_odd_pages_repeated_rows_and_clashing_columns(spark):
     cases = [
         (None, ""),
